@@ -14,7 +14,6 @@ from chatledger.session import write_together
 from chatledger.sources import files
 from chatledger.sources.export import Export
 from chatledger.sources.loads import KeyedTable, LoadLog
-from chatledger.sources.tables import balanced_by_month
 
 _EVENTS = {"chats": schemas.CHATS, "bans": schemas.BANS, "deletions": schemas.DELETIONS}
 
@@ -41,14 +40,14 @@ class ChatStatsStore:
             kind = COLLECTIONS[name]
             events = kind.normalize(arrivals.read(kind.raw_table), coverage).accepted
             by_month = events.withColumn("period", period_or_undated("timestamp"))
-            writes.append(partial(log.write, balanced_by_month(by_month), load))
+            writes.append(partial(log.write, by_month, load))
         write_together(arrivals.spark, writes)
 
         logs = self.events.values()
         touched = {period for log in logs for period in log.periods(load)} - {UNDATED}
         recounted = statistics.chat_stats(*(log.read(touched, before=load + 1) for log in logs))
         previous = self.stats.read(touched, before=load)
-        self.stats.upsert(balanced_by_month(recounted.subtract(previous)), load)
+        self.stats.upsert(recounted.subtract(previous), load)
 
     def changes(self, load: int) -> DataFrame:
         """The statistics after a load, and whether it inserted, updated or left each row."""

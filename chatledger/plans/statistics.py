@@ -44,7 +44,7 @@ def chat_facts(chats: DataFrame, bans: DataFrame, deletions: DataFrame) -> DataF
     )
 
 
-def states(fact: int) -> Column:
+def states(fact: int | Column) -> Column:
     """Whether a row's ``facts`` include this one."""
     return F.col("facts").bitwiseAND(fact) != 0
 

@@ -20,6 +20,8 @@ FIRST_LATE_ID = "62a28980"
 
 # Models learn from what happened before this instant, and are judged on what came after.
 HELD_OUT_FROM = "2022-05-01 00:00:00"
+# The month whose membership badges are hidden from the model that estimates lost ones.
+HELD_OUT_MONTH = "2021-10"
 
 AGENCY = Agency("Agency", male_group_prefix="Knights", speakers={"English": ("Velmira",)})
 

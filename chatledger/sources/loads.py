@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatledger.operators.joins import stack
 from chatledger.operators.ranking import first_per_key
 from chatledger.schemas import Schema, ddl
 from chatledger.session import WRITE_SETTINGS, session_settings
@@ -29,7 +30,8 @@ class LoadLog:
     def write(self, rows: DataFrame, load: int) -> None:
         """Store the rows of one load."""
         partitions = ["period", "load"] if "period" in self.schema else ["load"]
-        writer = rows.select(*self.schema, F.lit(load).alias("load")).write
+        numbered = rows.select(*self.schema, F.lit(load).alias("load"))
+        writer = numbered.hint("rebalance", *partitions[:-1]).write
         with session_settings(rows.sparkSession, WRITE_SETTINGS):
             writer.option("partitionOverwriteMode", "dynamic").parquet(
                 self.path, "overwrite", partitions
@@ -79,6 +81,17 @@ class KeyedTable:
             rows = rows.unionByName(others.withColumn("retired", F.lit(False)))
         self._log.write(rows, load)
 
+    def exchange(self, old: DataFrame, new: DataFrame, load: int) -> None:
+        """Put ``new`` rows in the place of the stored rows ``old``, writing only what differs."""
+        both = stack([old.withColumn("retired", F.lit(True)), new.withColumn("retired", F.lit(False))])
+        differing = (
+            both.repartition(*self.keys)
+            .groupBy(*self.schema)
+            .agg(F.count("*").alias("sides"), F.max("retired").alias("retired"))
+            .where(F.col("sides") == 1)
+        )
+        self.upsert(first_per_key(differing, self.keys, ["retired"]), load)
+
     def periods(self) -> list[str]:
         """The months that have been written."""
         return self._log.periods()
