@@ -24,9 +24,15 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def scrub_custom_emoji(message: Column | str) -> Column:
+def may_have_custom_emoji(message: Column) -> Column:
+    """A quick test that spares most messages the regular expression."""
+    return message.contains(CUSTOM_EMOJI[-1])
+
+
+def scrub_custom_emoji(message: Column) -> Column:
     """Replace each custom emoji, whose label is the channel's own, with one placeholder."""
-    return F.regexp_replace(message, CUSTOM_EMOJI, EMOJI_PLACEHOLDER)
+    scrubbed = F.regexp_replace(message, CUSTOM_EMOJI, EMOJI_PLACEHOLDER)
+    return F.when(may_have_custom_emoji(message), scrubbed).otherwise(message)
 
 
 def custom_emoji_labels(message: Column | str) -> Column:
@@ -71,8 +77,10 @@ def shingles(text: Column | str, width: int) -> Column:
 
 def script_of(body: Column) -> Column:
     """The first of ``SCRIPTS`` that occurs in a message, or 'other'."""
-    found = [F.when(body.rlike(letters), name) for name, letters in SCRIPTS.items()]
-    return F.coalesce(*found, F.lit("other"))
+    found = {name: F.when(body.rlike(letters), name) for name, letters in SCRIPTS.items()}
+    is_ascii = F.octet_length(body) == F.length(body)
+    first = F.when(is_ascii, found["latin"]).otherwise(F.coalesce(*found.values()))
+    return F.coalesce(first, F.lit("other"))
 
 
 def _run_text(run: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger import schemas
-from chatledger.operators.joins import stack, with_keys_in, without_keys_in
+from chatledger.operators.joins import with_keys_in, without_keys_in
 from chatledger.operators.ranking import first_per_key
 from chatledger.plans import directory, normalize
 from chatledger.plans.normalize import COVERAGE, Coverage
@@ -41,32 +41,16 @@ def store_traced_chats(raw: DataFrame, path: str, coverage: Coverage = COVERAGE)
 
 def merge_chat_dump(
     table: MonthlyTable, dump: DataFrame, quarantine: str, coverage: Coverage = COVERAGE
-) -> list[str]:
+) -> DataFrame:
     """Leave one row per chat id in a traced table, filling its gaps from a second collector's dump.
 
-    The first stored document of a chat wins, else its first line in the dump. Only ids are compared
-    across all history; the months that change are rewritten, and returned.
+    A chat's first stored document wins, else its first line in the dump. Returns the inserted rows.
     """
     accepted, rejected = normalize.normalize_chat_dump(dump, coverage)
-    stored = table.read()
-    repeated = stored.groupBy("id").count().where(F.col("count") > 1)
-    missing = first_per_key(without_keys_in(accepted, stored, ["id"]), ["id"], ["lineId"])
-    winners = stack(
-        [
-            first_per_key(with_keys_in(stored, repeated, ["id"]), ["id"], [F.asc_nulls_last("_id")]),
-            missing.drop("lineId").withColumn("source", F.lit("dump")),
-        ]
-    )
     rejects = quarantine_table(table.spark, quarantine, "chat_dump")
-    winners, _ = write_together(
-        table.spark, [partial(materialize, winners), partial(rejects.replace, rejected)]
-    )
-    affected = stack([winners, with_keys_in(stored, winners, ["id"])]).select("period").distinct()
-    periods = sorted(row.period for row in affected.collect())
-    if periods:
-        others = without_keys_in(stored.where(F.col("period").isin(periods)), winners, ["id"])
-        table.refresh(balanced_by_month(stack([others, winners])), periods)
-    return periods
+    write_together(table.spark, [partial(_drop_repeats, table), partial(rejects.replace, rejected)])
+    traced = accepted.withColumns({"source": F.lit("dump"), "_id": F.lit(None).cast("string")})
+    return _insert_missing(table, traced, first_by="lineId")
 
 
 def merge_legacy_superchats(
@@ -74,14 +58,8 @@ def merge_legacy_superchats(
 ) -> DataFrame:
     """Insert the old-format payments whose ids the table lacks, and return them."""
     usable, rejected = normalize.normalize_legacy_superchats(legacy, coverage)
-    missing = first_per_key(without_keys_in(usable, table.read(), ["id"]), ["id"], ["_id"])
-    inserted = materialize(missing.drop("_id"))
-    writes = [
-        partial(table.append, balanced_by_month(inserted)),
-        partial(quarantine_table(table.spark, quarantine, "legacy_superchats").replace, rejected),
-    ]
-    write_together(table.spark, writes)
-    return inserted
+    quarantine_table(table.spark, quarantine, "legacy_superchats").replace(rejected)
+    return _insert_missing(table, usable, first_by="_id")
 
 
 def ingest_channel_pages(pages: DataFrame, quarantine: str) -> DataFrame:
@@ -96,3 +74,23 @@ def refresh_channel_index(index: Versioned, crawled: DataFrame) -> DataFrame:
     previous = index.read()
     index.replace(crawled)
     return directory.index_changes(previous, index.read())
+
+
+def _insert_missing(table: MonthlyTable, rows: DataFrame, first_by: str) -> DataFrame:
+    # Asking the large table for the few incoming ids lets Spark broadcast them when they are small.
+    known = with_keys_in(table.read(), rows, ["id"])
+    missing = first_per_key(without_keys_in(rows, known, ["id"]), ["id"], [first_by])
+    inserted = materialize(missing.select(*table.schema))
+    table.append(balanced_by_month(inserted))
+    return inserted
+
+
+def _drop_repeats(table: MonthlyTable) -> None:
+    """Keep the first document of each id, rewriting only the months that hold a repeated one."""
+    stored = table.read()
+    repeated = stored.groupBy("id").count().where(F.col("count") > 1)
+    affected = with_keys_in(stored, materialize(repeated), ["id"]).select("period").distinct()
+    periods = [row.period for row in affected.collect()]
+    if periods:
+        firsts = first_per_key(stored.where(F.col("period").isin(periods)), ["id"], ["_id"])
+        table.refresh(balanced_by_month(firsts), periods)

@@ -4,17 +4,17 @@ import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.operators.joins import flag_keys_in
 from chatledger.sources.tables import no_rows
 from chatledger.workspace import materialize
 
 TOPIC_MIX = {"videoId": "string", "topic": "int", "weight": "double", "topTerms": "string"}
 
 # Japanese and Chinese have no spaces, so overlapping pairs of characters stand in for their words.
-_UNSPACED = r"\p{IsHan}぀-ヿ"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}"
 _WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]{{2,}}"
 _CHARACTER_PAIR = rf"(?=([{_UNSPACED}]{{2}}))."
 
@@ -31,20 +31,30 @@ def stream_topics(
 ) -> DataFrame:
     """Each stream's ``weight`` of every topic, summing to 1, with the terms that set the topic apart.
 
-    A stream is one document. Its term counts are summed chat by chat into a vector of fixed size, so
-    its text is never gathered. A stream without any known term has equal weights.
+    A stream is one document. It holds each term of the vocabulary once for every doubling of the chats
+    that use it, which keeps floods from dominating and bounds the size of the busiest stream.
     """
-    termed = chats.select("videoId", topic_terms("body").alias("terms"))
-    frequencies = termed.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = frequencies.orderBy(F.desc("count"), "term").limit(vocabulary_size)
+    usage = materialize(
+        chats.select("videoId", F.explode_outer(topic_terms("body")).alias("term"))
+        .groupBy("videoId", "term")
+        .agg(F.ceil(F.log2(F.count("*") + 1)).cast("int").alias("mentions"))
+    )
+    spread = usage.dropna().groupBy("term").count()
+    commonest = spread.orderBy(F.desc("count"), "term").limit(vocabulary_size)
     vocabulary = [row.term for row in commonest.collect()]
     if not vocabulary:
         return no_rows(chats.sparkSession, TOPIC_MIX)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    documents = materialize(
-        counter.transform(termed).groupBy("videoId").agg(Summarizer.sum(F.col("counts")).alias("features"))
+    mentioned = F.when(F.col("known"), F.array_repeat("term", "mentions"))
+    bags = (
+        flag_keys_in(usage, commonest, ["term"], "known")
+        .groupBy("videoId")
+        .agg(F.flatten(F.collect_list(mentioned)).alias("terms"))
+        # Inference is slow for so few bytes, so the documents are spread over all cores.
+        .repartition(chats.sparkSession.sparkContext.defaultParallelism, "videoId")
     )
-    learner = LDA(k=topics, maxIter=passes, subsamplingRate=0.25, learningOffset=2.0, seed=seed)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    documents = materialize(counter.transform(bags).drop("terms"))
+    learner = LDA(k=topics, maxIter=passes, subsamplingRate=0.1, learningOffset=1.0, seed=seed)
     model = learner.fit(documents)
     labels = F.lit(_labels(model.topicsMatrix().toArray(), vocabulary))
     weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(1 / topics)

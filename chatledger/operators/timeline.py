@@ -21,11 +21,7 @@ def slot_spans(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
 
     No pause within a slot can exceed ``gap``, so a span always lies within one session.
     """
-    return events.groupBy(*keys, slot("timestamp", gap).alias("slot")).agg(
-        F.min("timestamp").alias("start"),
-        F.max("timestamp").alias("end"),
-        F.count("*").alias("events"),
-    )
+    return events.groupBy(*keys, slot("timestamp", gap).alias("slot")).agg(*_extent())
 
 
 def number_sessions(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
@@ -39,52 +35,43 @@ def number_sessions(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFram
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Unite spans into sessions, with the same three columns."""
-    return (
-        number_sessions(spans, keys, gap)
-        .groupBy(*keys, "session")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.sum("events").alias("events"),
-        )
-        .drop("session")
-    )
+    sessions = number_sessions(spans, keys, gap).groupBy(*keys, "session")
+    return sessions.agg(*_merged_extent()).drop("session")
 
 
-def number_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str = "run"
-) -> DataFrame:
-    """Number each key's maximal runs of equal ``value`` from 1, ordered by ``slot``, then ``order``.
+def value_runs(events: DataFrame, keys: Sequence[str], value: str, ties: Sequence[str]) -> DataFrame:
+    """Each key's maximal runs of one non-null ``value``, ordered by timestamp, ``ties`` and value.
 
-    Runs are numbered within each slot. The slots' summaries then say how many runs came before, and
-    whether a slot carries on the last run of the one before it.
+    A run has its number ``run``, its ``start``, ``end`` and ``events``, and the start of the ``next``.
+    Most days hold one value and need no ordering. The others are cut into runs on their own, and only
+    their first and last run, which may reach into other days, enter the key's window.
     """
     slotted = [*keys, "slot"]
-    inside = Window.partitionBy(*slotted).orderBy(*order)
-    opens = (F.row_number().over(inside) == 1) | ~F.lag(value).over(inside).eqNullSafe(F.col(value))
-    local = materialize(
-        rows.withColumn("_opens", opens).withColumn("_run", F.count_if("_opens").over(inside))
+    events = events.withColumn("slot", slot("timestamp", DAY))
+    mixed = (F.min(value) != F.max(value)).alias("mixed")
+    days = materialize(events.groupBy(*slotted).agg(*_extent(), F.min(value).alias(value), mixed))
+    mixed_days = materialize(days.where("mixed").select(*slotted))
+    parts = materialize(_runs_within(with_keys_in(events, mixed_days, slotted), slotted, value, ties))
+
+    part, is_last = F.col("part"), F.col("next").isNull()
+    whole_days = days.where(~F.col("mixed")).withColumn("part", F.lit(1))
+    outer = stack([whole_days, parts.where((part == 1) | is_last)])
+    in_order = Window.partitionBy(*keys).orderBy("slot", part)
+
+    def numbered(pieces: DataFrame) -> DataFrame:
+        opens = ~F.lag(value).over(in_order).eqNullSafe(F.col(value))
+        step = F.when(part == 1, opens.cast("int")).otherwise(part - 1)
+        return pieces.withColumn("step", step).withColumn("run", F.sum("step").over(in_order))
+
+    joined_up = (
+        numbered(outer)
+        .withColumn("next", F.coalesce("next", F.lead("start").over(in_order)))
+        .groupBy(*keys, "run", value)
+        .agg(*_merged_extent(), F.max_by("next", "slot").alias("next"))
     )
-    summaries = (
-        local.where("_opens")
-        .groupBy(*slotted)
-        .agg(
-            F.max("_run").alias("_runs"),
-            F.min_by(value, "_run").alias("_first"),
-            F.max_by(value, "_run").alias("_last"),
-        )
-    )
-    across = Window.partitionBy(*keys).orderBy("slot")
-    carries_on = (F.row_number().over(across) > 1) & F.lag("_last").over(across).eqNullSafe(
-        F.col("_first")
-    )
-    offsets = (
-        summaries.withColumn("_carried", carries_on.cast("int"))
-        .withColumn("_new", F.col("_runs") - F.col("_carried"))
-        .select(*slotted, (sum_before("_new", keys, "slot") - F.col("_carried")).alias("_offset"))
-    )
-    number = F.col("_offset") + F.col("_run")
-    return local.join(offsets, slotted).select(*rows.columns, number.alias(name))
+    openings = numbered(with_keys_in(outer, mixed_days, keys)).where(part == 1).select(*slotted, "run")
+    inner = lookup_join(parts.where((part > 1) & ~is_last), openings, slotted, "inner")
+    return stack([joined_up, inner.withColumn("run", F.col("run") + part - 1)]).select(joined_up.columns)
 
 
 def as_of_join(
@@ -210,3 +197,27 @@ def first_burst(
         .groupBy(*keys)
         .agg(F.timestamp_millis(F.min("at")).alias("timestamp"))
     )
+
+
+def _runs_within(
+    events: DataFrame, keys: Sequence[str], value: str, ties: Sequence[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("timestamp", *ties, value)
+    return (
+        events.groupBy(*keys, "timestamp", *ties, value)
+        .agg(*_extent())
+        .withColumn("opens", ~F.lag(value).over(in_order).eqNullSafe(F.col(value)))
+        .withColumn("part", F.count_if("opens").over(in_order))
+        .groupBy(*keys, "part", value)
+        .agg(*_merged_extent())
+        .withColumn("next", F.lead("start").over(Window.partitionBy(*keys).orderBy("part")))
+    )
+
+
+def _extent() -> list[Column]:
+    timestamp = F.col("timestamp")
+    return [F.min(timestamp).alias("start"), F.max(timestamp).alias("end"), F.count("*").alias("events")]
+
+
+def _merged_extent() -> list[Column]:
+    return [F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events")]

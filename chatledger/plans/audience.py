@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from chatledger.functions import times
 from chatledger.functions.membership import has_badge, is_known
-from chatledger.operators.joins import flag_keys_in, lookup_join, stack
+from chatledger.operators.joins import lookup_join, stack
 from chatledger.operators.overlap import shared_members
-from chatledger.operators.timeline import number_runs, rolling_distinct
+from chatledger.operators.timeline import rolling_distinct, value_runs
 from chatledger.plans.moderation import VIEWER_CHANNEL
 from chatledger.plans.roster import NO_GROUP
 
@@ -112,37 +112,15 @@ def rolling_active_chatters(chats: DataFrame) -> DataFrame:
 
 def membership_spells(chats: DataFrame) -> DataFrame:
     """Each viewer's history on each channel, as numbered spells with an unchanged badge."""
-    membership = F.col("membership")
-    known = chats.where(is_known(membership)).withColumn("slot", times.slot("timestamp", times.HOUR))
-    slotted = [*VIEWER_CHANNEL, "slot"]
-    changing = (
-        known.groupBy(*slotted)
-        .agg((F.min(F.xxhash64(membership)) != F.max(F.xxhash64(membership))).alias("changes"))
-        .where("changes")
-    )
-    # The order of chats matters only in the rare hours in which the badge changes. Any other hour
-    # shrinks to one row before it is shuffled.
-    place = F.when(F.col("changing"), F.struct("timestamp", "id")).alias("place")
-    pieces = (
-        flag_keys_in(known, changing, slotted, "changing")
-        .groupBy(*slotted, place, membership)
-        .agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), F.count("*").alias("chats"))
-    )
-    # Each piece also reports to the spell before its own, which ends where the next one starts.
-    own = F.col("own")
-    return (
-        number_runs(pieces, VIEWER_CHANNEL, ["place", "membership"], "membership")
-        .select("*", F.explode(F.lit([True, False])).alias("own"))
-        .withColumn("spell", F.when(own, F.col("run")).otherwise(F.col("run") - 1).cast("int"))
-        .where(F.col("spell") > 0)
-        .groupBy(*VIEWER_CHANNEL, "spell")
-        .agg(
-            F.max(F.when(own, membership)).alias("membership"),
-            F.min(F.when(own, F.col("start"))).alias("validFrom"),
-            F.max(F.when(own, F.col("end"))).alias("lastSeen"),
-            F.min(F.when(~own, F.col("start"))).alias("validTo"),
-            F.sum(F.when(own, F.col("chats"))).alias("chats"),
-        )
+    known = chats.where(is_known(F.col("membership")))
+    return value_runs(known, VIEWER_CHANNEL, "membership", ties=["id"]).select(
+        *VIEWER_CHANNEL,
+        F.col("run").cast("int").alias("spell"),
+        "membership",
+        F.col("start").alias("validFrom"),
+        F.col("end").alias("lastSeen"),
+        F.col("next").alias("validTo"),
+        F.col("events").alias("chats"),
     )
 
 

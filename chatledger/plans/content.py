@@ -11,6 +11,7 @@ from chatledger.operators.similarity import near_matches
 from chatledger.operators.timeline import counts_around, number_sessions, slot_spans
 from chatledger.plans.audience import VIEWER, audience_shares
 from chatledger.plans.moderation import flag_deleted
+from chatledger.workspace import materialize
 
 
 def script_mix(chats: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def custom_emoji_usage(chats: DataFrame) -> DataFrame:
 
     mentions = F.concat(tagged(labels, False), tagged(F.array_distinct(labels), True))
     return (
-        chats.where(F.col("message").rlike(text.CUSTOM_EMOJI))
+        chats.where(text.may_have_custom_emoji(F.col("message")))
         .select("channelId", VIEWER, F.inline(mentions))
         .groupBy("channelId", "label")
         .agg(
@@ -65,7 +66,7 @@ def copy_paste_waves(
 ) -> DataFrame:
     """Bursts in which many viewers post one long text in a stream, with no pause over ``gap`` ms."""
     keys = ["videoId", "text"]
-    pasted = chats.withColumn("text", text.comparable("body")).where(F.length("text") >= min_length)
+    pasted = _long_texts(chats, text.comparable("body"), min_length)
     whole = Window.partitionBy(*keys, "session")
     extent = {
         "firstChat": F.min("start").over(whole),
@@ -73,7 +74,7 @@ def copy_paste_waves(
         "chats": F.sum("events").over(whole),
     }
     # Authors are counted in a second pass, and only for waves with enough chats to qualify.
-    wave_slots = (
+    wave_slots = materialize(
         number_sessions(slot_spans(pasted, keys, gap), keys, gap)
         .withColumns(extent)
         .where(F.col("chats") >= min_authors)
@@ -89,9 +90,14 @@ def copy_paste_waves(
 def missed_spam_variants(chats: DataFrame, deletions: DataFrame, min_length: int = 30) -> DataFrame:
     """Long texts that were never deleted, each with a deleted text that it nearly matches."""
     texts = (
-        flag_deleted(chats.select("id", F.lower("body").alias("text")), deletions)
-        .where(F.length("text") >= min_length)
+        flag_deleted(_long_texts(chats, F.lower("body"), min_length), deletions)
         .groupBy("text")
         .agg(F.max("deleted_by_mod").alias("target"))
     )
     return near_matches(texts).withColumnRenamed("match", "deletedText")
+
+
+def _long_texts(chats: DataFrame, lowered: Column, min_length: int) -> DataFrame:
+    # Lower-casing can lengthen a text, but never beyond its size in bytes, which is cheap to test.
+    may_be_long = F.octet_length("body") >= min_length
+    return chats.withColumn("text", lowered).where(may_be_long & (F.length("text") >= min_length))

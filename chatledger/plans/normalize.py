@@ -136,7 +136,7 @@ def _chats(raw: DataFrame, checks: Checks, coverage: Coverage, keep: Sequence[st
     schemaless = PRESENT_KEYS in raw.columns
     absent = ~F.array_contains(PRESENT_KEYS, "membership") if schemaless else recorded.isNull()
     derived = {
-        "body": text.scrub_custom_emoji("message"),
+        "body": text.scrub_custom_emoji(F.col("message")),
         "membership": F.when(in_outage, UNKNOWN).when(absent, NON_MEMBER).otherwise(recorded),
     }
     return _screen(raw, checks, schemas.CHATS, derived, keep)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.times import HOUR, period_of, period_or_undated, stored_at, truncate
 from chatledger.operators.joins import lookup_join, stack
+from chatledger.workspace import materialize
 
 
 def event_counts(raws: Mapping[str, DataFrame]) -> DataFrame:
@@ -60,7 +61,7 @@ def membership_outages(
     chats = raw_chats.where(F.col("timestamp").isNotNull()).withColumn("hour", truncate("timestamp", HOUR))
     blank = F.col("badges") * 100 < F.col("chats") * badge_percent
     # The window sees one row per hour, so at most 8,784 for each year of history.
-    blank_hours = (
+    blank_hours = materialize(
         chats.groupBy("hour")
         .agg(F.count("*").alias("chats"), F.count("membership").alias("badges"))
         .withColumn("run", F.count_if(~blank).over(Window.orderBy("hour")))

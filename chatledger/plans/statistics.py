@@ -1,9 +1,8 @@
 """The monthly statistics per channel that make up the Elements edition."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger import schemas
 from chatledger.functions.membership import has_badge
 from chatledger.functions.times import period_of
 from chatledger.operators.joins import stack
@@ -85,9 +84,12 @@ def superchat_stats(payments: DataFrame) -> DataFrame:
     """Counts, yen revenue, message lengths and commonest currency and colour per channel and month.
 
     Takes superchats with ``amountJPY``. Payments without a rate or without text are left out of the
-    respective mean, and a tie for commonest goes to the smallest value.
+    respective mean, and a tie for commonest goes to the smallest value. One scan tallies payments
+    by payer, by currency and by colour; a second aggregation reads everything off those tallies.
     """
-    cells = payments.groupBy(*CHANNEL_MONTH, "currency", "color").agg(
+    breakdowns = ["authorChannelId", "currency", "color"]
+    sets = [[*CHANNEL_MONTH, column] for column in breakdowns]
+    tallies = payments.groupingSets(sets, *CHANNEL_MONTH, *breakdowns).agg(
         F.count("*").alias("rows"),
         F.sum("amountJPY").alias("yen"),
         F.count("amountJPY").alias("priced"),
@@ -95,28 +97,22 @@ def superchat_stats(payments: DataFrame) -> DataFrame:
         F.count("body").alias("messages"),
     )
 
-    def standing(column: str) -> Column:
-        votes = F.sum("rows").over(Window.partitionBy(*CHANNEL_MONTH, column))
-        entry = F.struct((-votes).alias("rarity"), F.col(column).alias("value"))
-        return F.when(F.col(column).isNotNull(), entry)
-
-    totals = (
-        # One shuffle of the few cells serves both windows and the aggregation.
-        cells.repartition(*CHANNEL_MONTH)
-        .withColumns({"currencies": standing("currency"), "colors": standing("color")})
-        .groupBy(*CHANNEL_MONTH)
-        .agg(
-            F.sum("rows").alias("superChats"),
-            *total_and_average(F.sum("yen"), F.sum("priced"), "SC"),
-            *total_and_average(F.sum("length"), F.sum("messages"), "MessageLength"),
-            F.min("currencies")["value"].alias("mostFrequentCurrency"),
-            F.min("colors")["value"].alias("mostFrequentColor"),
-        )
-    )
-    payers = payments.groupBy(*CHANNEL_MONTH).agg(
-        F.count_distinct("authorChannelId").alias("uniqueSuperChatters")
+    def total(measure: str) -> Column:
+        # Each breakdown covers every payment, so only one of them is summed.
+        return F.sum(F.when(F.col("currency").isNotNull(), F.col(measure)))
+
+    def commonest(column: str) -> Column:
+        standing = F.when(F.col(column).isNotNull(), F.struct(-F.col("rows"), column))
+        return F.min_by(column, standing)
+
+    return tallies.groupBy(*CHANNEL_MONTH).agg(
+        total("rows").alias("superChats"),
+        F.count("authorChannelId").alias("uniqueSuperChatters"),
+        *total_and_average(total("yen"), total("priced"), "SC"),
+        *total_and_average(total("length"), total("messages"), "MessageLength"),
+        commonest("currency").alias("mostFrequentCurrency"),
+        commonest("color").alias("mostFrequentColor"),
     )
-    return totals.join(payers, CHANNEL_MONTH).select(*schemas.SUPERCHAT_STATS)
 
 
 def combined_stats(chat_stats: DataFrame, superchat_stats: DataFrame) -> DataFrame:

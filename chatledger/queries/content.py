@@ -14,14 +14,14 @@ def script_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.script_mix(Events(spark, data_dir).chats)
 
 
-SCRIPT_MIX_SQL = f"""
+SCRIPT_MIX_SQL = rf"""
     WITH {EVENTS_SQL}
     SELECT *, chats / sum(chats) OVER (PARTITION BY channelId, period) AS share
     FROM (SELECT channelId, period,
-                 CASE WHEN regexp_matches(body, '[぀-ヿ]') THEN 'kana'
-                      WHEN regexp_matches(body, '[가-힣]') THEN 'hangul'
-                      WHEN regexp_matches(body, '[一-鿿]') THEN 'han'
-                      WHEN regexp_matches(body, '[Ѐ-ӿ]') THEN 'cyrillic'
+                 CASE WHEN regexp_matches(body, '[\x{{3040}}-\x{{30FF}}]') THEN 'kana'
+                      WHEN regexp_matches(body, '[\x{{AC00}}-\x{{D7A3}}]') THEN 'hangul'
+                      WHEN regexp_matches(body, '[\x{{4E00}}-\x{{9FFF}}]') THEN 'han'
+                      WHEN regexp_matches(body, '[\x{{0400}}-\x{{04FF}}]') THEN 'cyrillic'
                       WHEN regexp_matches(body, '[A-Za-z]') THEN 'latin' ELSE 'other' END AS script,
                  count(*) AS chats, count(DISTINCT authorChannelId) AS uniqueChatters
           FROM chats GROUP BY ALL)

@@ -77,8 +77,7 @@ class KeyedTable:
         if "retired" not in rows.columns:
             rows = rows.withColumn("retired", F.lit(False))
         if "period" not in self.schema and load > 0 and load % self.snapshot_every == 0:
-            others = self.read(before=load).join(rows, list(self.keys), "left_anti")
-            rows = rows.unionByName(others.withColumn("retired", F.lit(False)))
+            rows = self._newest(stack([self._versions(None, load), rows.withColumn("load", F.lit(load))]))
         self._log.write(rows, load)
 
     def exchange(self, old: DataFrame, new: DataFrame, load: int) -> None:
@@ -98,15 +97,18 @@ class KeyedTable:
 
     def read(self, periods: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
         """The current rows, optionally of some months only or as they were before a load."""
-        versions = self._log.read(periods, before).where(F.col("load") >= self._snapshot(before))
-        current = first_per_key(versions, self.keys, [F.desc("load")])
-        return current.where(~F.col("retired")).select(*self.schema)
+        newest = self._newest(self._versions(periods, before))
+        return newest.where(~F.col("retired")).select(*self.schema)
 
     @property
     def _log(self) -> LoadLog:
         return LoadLog(self.spark, self.path, {**self.schema, "retired": "boolean"})
 
-    def _snapshot(self, before: int | None) -> int:
+    def _versions(self, periods: Iterable[str] | None, before: int | None) -> DataFrame:
         loads = map(int, files.partition_values(self.spark, self.path, "load"))
         whole = (load for load in loads if load % self.snapshot_every == 0)
-        return max((load for load in whole if before is None or load < before), default=0)
+        snapshot = max((load for load in whole if before is None or load < before), default=0)
+        return self._log.read(periods, before).where(F.col("load") >= snapshot)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.keys, [F.desc("load")])

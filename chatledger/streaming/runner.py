@@ -39,7 +39,9 @@ class Runner:
         """After each batch, store the rows of a running aggregation that it touched."""
 
         def store(touched: DataFrame, batch: int) -> None:
-            table.upsert(touched, batch)
+            # Stateful queries switch adaptive execution off, but the write needs it to size its files.
+            with session_settings(touched.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                table.upsert(touched, batch)
 
         writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
         return self._start(aggregates.sparkSession, name, writer)
