@@ -22,12 +22,17 @@ def parse_whole(text: Column, kind: str) -> Column:
     """Parse text that is exactly one JSON value of the given Spark type; otherwise null.
 
     Spark's parser forgives trailing text and keeps the start of a cut-off document. So the text is
-    wrapped in an object that ends with the text's own hash, and is whole only if that hash is read.
+    wrapped in an object whose last key is the text's own hash, and is whole only if that key follows.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.array(F.from_json(wrapped, f"value {kind}, seal bigint", _STRICT))
-    return F.get(F.filter(parsed, lambda found: found["seal"] == seal), 0)["value"]
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"value": ['), text, F.lit('], "'), seal, F.lit('": []}'))
+
+    def unwrap(parsed: Column) -> Column:
+        sealed = F.map_keys(parsed) == F.array(F.lit("value"), seal)
+        return F.when(sealed & (F.size(parsed["value"]) == 1), F.get(parsed["value"], 0))
+
+    # Passing the parsed text as an argument has it parsed once, however often it is looked at.
+    return F.transform(F.array(F.from_json(wrapped, f"map<string, array<{kind}>>", _STRICT)), unwrap)[0]
 
 
 def has_type(value: Column, *kinds: str) -> Column:

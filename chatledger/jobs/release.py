@@ -1,12 +1,18 @@
-"""Checking a written dataset before it is handed out."""
+"""Checking a written dataset and packaging it to be handed out."""
+
+import dataclasses
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.plans.quality import chat_balance
-from chatledger.sources.editions import Folders, open_editions, quarantine_table
+from chatledger.session import write_together
+from chatledger.sources import files
+from chatledger.sources.editions import Edition, Folders, open_editions, quarantine_table
 from chatledger.sources.export import Export
-from chatledger.sources.tables import Table
+from chatledger.sources.monthly_files import write_monthly_files
+from chatledger.sources.tables import MonthlyTable, Table
 from chatledger.workspace import materialize
 
 
@@ -39,6 +45,26 @@ def reconcile(export: Export, folders: Folders, linkable: bool = False) -> DataF
     return balance
 
 
+def package(edition: Edition, folder: str) -> DataFrame:
+    """Copy event tables into the flat layout of a download, and list the rows under each name.
+
+    Monthly tables become ``<table>_yyyy-MM.parquet``, so that a reader can fetch a single month.
+    """
+    spark, writes = edition["chats"].spark, []
+    for name, table in edition.items():
+        if isinstance(table, MonthlyTable):
+            writes.append(partial(write_monthly_files, table.read(), folder, name))
+        else:
+            copy = dataclasses.replace(table, path=files.join(folder, f"{name}.parquet"))
+            writes.append(partial(copy.replace, table.read()))
+    write_together(spark, writes)
+    packaged = spark.read.schema("channelId string").parquet(*files.matching(spark, files.join(folder, "*.parquet")))
+    name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+    return packaged.groupBy(name.alias("fileName")).agg(
+        F.count("*").alias("rowCount"), F.count_distinct("channelId").alias("channels")
+    )
+
+
 def _require_exact_columns(table: Table) -> None:
     # The files' own schemas, since a declared one would hide an extra column.
     found = table.spark.read.option("mergeSchema", True).parquet(table.path).columns

@@ -36,7 +36,7 @@ def segment_viewers(
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment"),
     ]
-    if viewers.isEmpty():
+    if viewers.select(*MEASURES).distinct().count() < 2:
         placed = points.withColumn("segment", F.lit(0))
     else:
         placed = Pipeline(stages=stages).fit(points).transform(points)

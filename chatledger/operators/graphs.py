@@ -12,7 +12,7 @@ from chatledger.operators.joins import lookup_join, stack
 from chatledger.workspace import materialize
 
 # PageRank steps that are chained in one plan before the scores are stored.
-_STEPS_PER_PLAN = 8
+_STEPS_PER_PLAN = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each node's weighted PageRank ``score``; nodes without outgoing edges give to all alike.
 
-    Iteration ends when the scores, which sum to 1, move by less than ``tolerance`` in total.
+    Iteration ends when a step moves the scores, which sum to 1, by less than ``tolerance`` in all.
     """
     out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
@@ -51,14 +51,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     sunk, movement = counts["sinks"] / size, float(counts["all"] > 0)
     while movement > tolerance:
         base = (1 - damping + damping * sunk) / size
-        scores = scores.withColumn("start", F.col("score"))
         for _ in range(_STEPS_PER_PLAN):
             scores = _pass_scores(links, scores, damping, base)
         scores, totals = _stored_with(
             scores,
             all=F.sum("score"),
             sunk=F.sum(F.when(F.col("sink"), F.col("score")).otherwise(0.0)),
-            movement=F.sum(F.abs(F.col("score") - F.col("start"))),
+            movement=F.sum(F.abs(F.col("score") - F.col("previous"))),
         )
         # What the sinks give was held fixed within the plan; rescaling makes up for that.
         scores = scores.select("src", (F.col("score") / totals["all"]).alias("score"))
@@ -102,12 +101,13 @@ def modularity(edges: DataFrame, division: DataFrame) -> float:
 
 
 def _pass_scores(links: DataFrame, scores: DataFrame, damping: float, base: float) -> DataFrame:
+    # A merge join takes the scores where the last step left them, so each step is one shuffle.
     return (
-        lookup_join(links, scores.select("src", "score", "start"), ["src"], "inner")
+        links.join(scores.select("src", "score").hint("merge"), "src")
         .groupBy(F.col("dst").alias("src"))
         .agg(
             (base + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-            F.max(F.when(F.col("sink").isNotNull(), F.col("start"))).alias("start"),
+            F.max(F.when(F.col("sink").isNotNull(), F.col("score"))).alias("previous"),
             F.max("sink").alias("sink"),
         )
     )

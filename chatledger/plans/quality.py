@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatledger.functions.money import HIGHEST_YEN, tier_field
 from chatledger.functions.times import HOUR, period_of, period_or_undated, stored_at, truncate
 from chatledger.operators.joins import lookup_join, stack
 from chatledger.workspace import materialize
@@ -85,6 +86,59 @@ def membership_outages(
     )
 
 
+def collector_coverage(chats: DataFrame, other_chats: DataFrame) -> DataFrame:
+    """Estimate each month's true number of chats from how far two independent collectors agree.
+
+    This is Chapman's capture-recapture estimate, and ``coverage`` is the first collector's share of it.
+    A chat belongs to the earliest month in which either collector has it.
+    """
+    store, dump, both = F.col("storeChats"), F.col("dumpChats"), F.col("commonChats")
+    return (
+        _labelled({"store": chats, "dump": other_chats}, "id", "timestamp")
+        .groupBy("id")
+        .agg(
+            F.min("timestamp").alias("timestamp"),
+            F.max(F.col("collection") == "store").alias("inStore"),
+            F.max(F.col("collection") == "dump").alias("inDump"),
+        )
+        .groupBy(period_of("timestamp").alias("period"))
+        .agg(
+            F.count_if("inStore").alias("storeChats"),
+            F.count_if("inDump").alias("dumpChats"),
+            F.count_if(F.col("inStore") & F.col("inDump")).alias("commonChats"),
+        )
+        .withColumn("estimatedChats", (store + 1.0) * (dump + 1) / (both + 1) - 1)
+        .withColumn("coverage", store / F.col("estimatedChats"))
+    )
+
+
+def exchange_rate_audit(payments: DataFrame, leeway: float = 4.0) -> DataFrame:
+    """Judge each currency's rate by the tiers of its payments, which imply a price in yen.
+
+    A payment is ``tooLow`` or ``tooHigh`` if it misses its tier's band by more than a factor of
+    ``leeway``, which allows for regional prices. The ``verdict`` goes by the majority.
+    """
+    significance, yen = F.col("significance").cast("int"), F.col("amountJPY")
+    floor = tier_field(significance, "lowest_yen")
+    ceiling = F.coalesce(tier_field(significance + 1, "lowest_yen"), F.lit(HIGHEST_YEN))
+    verdict = (
+        F.when(F.col("rate").isNull(), "missing")
+        .when(F.col("tooLow") * 2 > F.col("superChats"), "too_low")
+        .when(F.col("tooHigh") * 2 > F.col("superChats"), "too_high")
+        .otherwise("plausible")
+    )
+    return (
+        payments.where(floor.isNotNull())
+        .groupBy("currency", "rate")
+        .agg(
+            F.count("*").alias("superChats"),
+            F.count_if(yen < floor / leeway).alias("tooLow"),
+            F.count_if(yen > ceiling * leeway).alias("tooHigh"),
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
 def chat_balance(
     raw: DataFrame, rejected: DataFrame, complete: DataFrame, standard: DataFrame, stats: DataFrame
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From the private Complete tables to the public Standard ones. No step shuffles."""
+"""From the private Complete tables to the public Standard ones."""
 
 import hashlib
 from dataclasses import dataclass, field
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatledger import schemas
 from chatledger.functions import times
-from chatledger.functions.membership import is_member
+from chatledger.functions.membership import NON_MEMBER, UNKNOWN, is_member
 from chatledger.functions.privacy import pseudonym, secret
 from chatledger.functions.text import body_length
 from chatledger.schemas import Schema
@@ -79,6 +79,39 @@ STANDARD_FORMS = {
 }
 
 
+def with_membership(public_chats: DataFrame) -> DataFrame:
+    """Add a coarse ``membership``, with which public chats suit every analysis that needs no text."""
+    member = F.col("isMember")
+    level = F.when(member, "member").when(~member, NON_MEMBER).otherwise(UNKNOWN)
+    return public_chats.withColumn("membership", level)
+
+
+def reidentification_risk(chats: DataFrame) -> DataFrame:
+    """For each month and choice of ``timeUnit``, how many chats would give their author away.
+
+    Whoever watches a stream sees the time and length of each chat. If only one viewer has public chats
+    with that video, time and length, this reveals their pseudonym, and with it all their activity.
+    """
+    slots = [
+        F.struct(F.lit(unit).alias("timeUnit"), times.slot("timestamp", width).alias("slot"))
+        for unit, width in TIME_UNITS.items()
+    ]
+    author = F.col("authorChannelId")
+    sole_author = F.when(F.min(author) == F.max(author), F.min(author))
+    return (
+        chats.withColumn("length", body_length("body"))
+        .select("*", F.inline(F.array(*slots)))
+        .groupBy("period", "timeUnit", "videoId", "slot", "length")
+        .agg(F.count("*").alias("chats"), sole_author.alias("exposed"))
+        .groupBy("period", "timeUnit")
+        .agg(
+            F.sum("chats").alias("chats"),
+            F.sum(F.when(F.col("exposed").isNotNull(), F.col("chats")).otherwise(0)).alias("exposedChats"),
+            F.count_distinct("exposed").alias("exposedViewers"),
+        )
+    )
+
+
 def _public(rows: DataFrame, schema: Schema, privacy: Privacy, **derived: Column) -> DataFrame:
     salt = secret(rows.sparkSession, privacy.salt)
     hashed = ["authorChannelId", "id"] if privacy.linkable else ["authorChannelId"]

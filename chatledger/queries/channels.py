@@ -55,7 +55,7 @@ INGEST_CHANNEL_PAGES_SQL = f"""
 def refresh_channel_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored index with a newer crawl, and say what was added, changed and dropped."""
     events, folders = Events(spark, data_dir), scratch_dataset(spark)
-    index = channel_history(spark, folders.complete)
+    index = channel_history(spark, folders.staging)
     index.replace(events.channels)
     crawled = merges.ingest_channel_pages(events.export.read("channel_pages"), folders.quarantine)
     return merges.refresh_channel_index(index, crawled)

@@ -8,6 +8,7 @@ from chatledger.events import Events
 from chatledger.jobs import build, extraction, publication, release
 from chatledger.jobs.publication import publish_standard
 from chatledger.months import Months
+from chatledger.plans import standard, statistics
 from chatledger.plans.moderation import flag_deleted
 from chatledger.plans.standard import Privacy
 from chatledger.queries.channels import BUILD_CHANNEL_INDEX_SQL
@@ -21,6 +22,7 @@ from chatledger.queries.extraction import (
 )
 from chatledger.queries.statistics import CHAT_STATS_SQL, SUPERCHAT_STATS_SQL
 from chatledger.session import write_together
+from chatledger.sources.editions import standard_edition
 from chatledger.sources.export import Export
 from chatledger.sources.tables import balanced_by_month
 from chatledger.workspace import scratch_folder
@@ -56,7 +58,7 @@ BUILD_DATASET_SQL = f"""
 def publish_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all events, publish the months of 2022 to every edition, and list what they hold."""
     export, folders = Export(spark, data_dir), scratch_dataset(spark)
-    staging = extraction.extract(export, scratch_folder(spark, "staging"), folders.quarantine)
+    staging = extraction.extract(export, folders.staging, folders.quarantine)
     rates = export.read("exchange_rates")
     return publication.publish_editions(staging, rates, folders, _PRIVACY, Months("2022-*"))
 
@@ -165,3 +167,50 @@ RECONCILE_EDITIONS_SQL = f"""
                  count(DISTINCT authorChannelId) FILTER ({USABLE_CHAT_SQL}) AS viewers
           FROM raw_chats GROUP BY ALL)
 """
+
+
+def package_standard_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dataset, lay its public tables out as one named output per month, and list those."""
+    folders = scratch_dataset(spark)
+    build.build_dataset(Export(spark, data_dir), folders, _PRIVACY)
+    return release.package(standard_edition(spark, folders.standard), scratch_folder(spark, "download"))
+
+
+PACKAGE_STANDARD_EDITION_SQL = f"""
+    SELECT concat_ws('_', tableName, nullif(period, 'all')) || '.parquet' AS fileName,
+           count(*) AS rowCount, count(DISTINCT channelId) AS channels
+    FROM ({STORED_ROWS_SQL}) GROUP BY ALL
+"""
+
+
+def public_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduce the chat statistics from the Standard edition alone, as any of its readers could."""
+    events, folder = Events(spark, data_dir), scratch_dataset(spark).standard
+    private = {
+        "chats": balanced_by_month(events.chats),
+        "ban_events": events.bans,
+        "deletion_events": events.deletions,
+    }
+    writes = [partial(publish_standard, name, rows, folder, _PRIVACY) for name, rows in private.items()]
+    chats, bans, deletions = (table.read() for table in write_together(spark, writes))
+    return statistics.chat_stats(standard.with_membership(chats), bans, deletions)
+
+
+PUBLIC_CHAT_STATS_SQL = CHAT_STATS_SQL
+
+
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many viewers an onlooker could single out at each precision of public timestamps."""
+    return standard.reidentification_risk(Events(spark, data_dir).chats)
+
+
+REIDENTIFICATION_RISK_SQL = f"""
+    WITH {EVENTS_SQL}
+    SELECT period, timeUnit, count(*) AS chats, count(*) FILTER (authors = 1) AS exposedChats,
+           count(DISTINCT authorChannelId) FILTER (authors = 1) AS exposedViewers
+    FROM (SELECT *, count(DISTINCT authorChannelId) OVER (
+                     PARTITION BY timeUnit, videoId, date_trunc(timeUnit, timestamp), length(body)
+                 ) AS authors
+          FROM chats, unnest(['millisecond', 'second', 'minute', 'hour', 'day']) units(timeUnit))
+    GROUP BY ALL
+"""

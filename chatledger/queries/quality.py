@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatledger.events import Events
 from chatledger.plans import quality
-from chatledger.queries.extraction import EVENT_TIME_SQL
+from chatledger.plans.normalize import normalize_chat_dump
+from chatledger.queries.backfills import INGEST_CHAT_DUMP_SQL, TIERS_SQL
+from chatledger.queries.extraction import EVENT_TIME_SQL, EVENTS_SQL
 from chatledger.sources.export import Export
 
 _DOCUMENTS_SQL = f"""
@@ -64,3 +66,42 @@ DETECT_MEMBERSHIP_OUTAGES_SQL = f"""
            count(*) AS chats, count(membership) AS badges
     FROM timed JOIN runs USING (hourStart) WHERE blank GROUP BY run HAVING viewers >= 10
 """
+
+
+def collector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from the second collector's dump what share of each month's chats was collected."""
+    events = Events(spark, data_dir)
+    return quality.collector_coverage(events.chats, normalize_chat_dump(events.export.read("chat_dump")).accepted)
+
+
+COLLECTOR_COVERAGE_SQL = f"""
+    WITH {EVENTS_SQL}, dumped AS ({INGEST_CHAT_DUMP_SQL}),
+    known AS (
+        SELECT min(period) AS period, id IN (SELECT id FROM chats) AS inStore,
+               id IN (SELECT id FROM dumped) AS inDump
+        FROM (SELECT id, period FROM chats UNION SELECT id, period FROM dumped) GROUP BY id)
+    SELECT period, count(*) FILTER (inStore) AS storeChats, count(*) FILTER (inDump) AS dumpChats,
+           count(*) FILTER (inStore AND inDump) AS commonChats,
+           (storeChats + 1) * (dumpChats + 1) / (commonChats + 1) - 1 AS estimatedChats,
+           storeChats / estimatedChats AS coverage
+    FROM known GROUP BY period
+"""
+
+
+def exchange_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot exchange rates that are missing, or that put most payments far outside their tier."""
+    return quality.exchange_rate_audit(Events(spark, data_dir).payments)
+
+
+EXCHANGE_RATE_AUDIT_SQL = f"""
+    WITH {EVENTS_SQL},
+    tiers AS (
+        SELECT *, lead(lowest_yen, 1, 50000) OVER (ORDER BY significance) AS highest_yen
+        FROM ({TIERS_SQL}))
+    SELECT currency, rate, count(*) AS superChats,
+           count(*) FILTER (amountJPY < lowest_yen / 4) AS tooLow,
+           count(*) FILTER (amountJPY > highest_yen * 4) AS tooHigh,
+           CASE WHEN rate IS NULL THEN 'missing' WHEN tooLow > superChats / 2 THEN 'too_low'
+                WHEN tooHigh > superChats / 2 THEN 'too_high' ELSE 'plausible' END AS verdict
+    FROM payments JOIN tiers USING (significance) GROUP BY currency, rate
+"""

@@ -16,6 +16,7 @@ Edition = dict[str, Table]
 class Folders:
     """Where a dataset goes. The folders are separate because their readers have different rights."""
 
+    staging: str
     complete: str
     standard: str
     elements: str

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatledger.schemas import Schema, ddl
 from chatledger.sources import files
-from chatledger.sources.tables import MonthlyTable, ParquetTable, balanced_by_month, no_rows
+from chatledger.sources.tables import MonthlyTable, ParquetTable, no_rows
 
 _MONTH_IN_PATH = r".*_(\d{4}-\d\d)\.parquet"
 
@@ -17,7 +17,7 @@ def write_monthly_files(rows: DataFrame, folder: str, table: str) -> None:
     spark, schema = rows.sparkSession, dict(rows.dtypes)
     incoming = files.join(folder, f".incoming-{uuid.uuid4().hex}")
     files.make_temporary(spark, incoming)
-    MonthlyTable(spark, incoming, schema).append(balanced_by_month(rows))
+    MonthlyTable(spark, incoming, schema).append(rows)
     columns = _without_period(schema)
     for period in files.partition_values(spark, incoming, "period"):
         written = ParquetTable(spark, files.join(incoming, f"period={period}"), columns)

@@ -4,6 +4,7 @@ Writers select exactly the declared columns, so nothing else can reach a publish
 """
 
 import dataclasses
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Container
 from dataclasses import dataclass
@@ -21,13 +22,19 @@ _CSV_FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A null is written as an empty field and an empty string as "". The reader keeps them apart only
-# if its own name for null is some text that never occurs, such as these two non-characters.
-_CSV_READING = {"multiLine": True, "nullValue": "\uffff\uffff", "mode": "FAILFAST"}
+_CSV_READING = {
+    "mode": "FAILFAST",
+    "multiLine": True,
+    "enforceSchema": False,
+    # Left unset, this is U+0000, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    # A null is written as an empty field and an empty string as "". The reader keeps them apart only
+    # if its own name for null is some text that never occurs.
+    "nullValue": uuid.uuid4().hex,
+}
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -120,7 +127,7 @@ class CsvTable(Table):
     order: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.schema)).option("enforceSchema", False)
+        reader = self.spark.read.schema(ddl(self.schema))
         return reader.options(**_CSV_FORMAT, **_CSV_READING).csv(self.path)
 
     def replace(self, rows: DataFrame) -> None:
@@ -134,7 +141,7 @@ class CsvTable(Table):
         rows = rows.select(*self.schema)
         if self.order:
             rows = rows.orderBy(*self.order)
-        rows.write.options(**_CSV_FORMAT).csv(self.path, mode)
+        rows.write.options(**_CSV_FORMAT, lineSep="\n").csv(self.path, mode)
 
 
 @dataclass(frozen=True)

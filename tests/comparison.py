@@ -4,9 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from chatledger.queries.extraction import EVENTS_SQL
 from chatledger.schemas import RAW_TABLES
 
 
@@ -20,6 +22,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_frame(sql: str, folder: str) -> pd.DataFrame:
+    """Run a statement that may use chats, superchats, payments, bans and deletions."""
+    return run_sql(f"WITH {EVENTS_SQL} FROM ({sql})", folder).to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Require the same columns, types and rows, in any row order."""
     found, expected = _comparable(result.toArrow()), _comparable(run_sql(sql, folder))

@@ -39,3 +39,9 @@ def sample_dir() -> str:
 def awkward_dir(spark, tmp_path_factory) -> str:
     """A small export that is dense with nulls, repeats, ties and boundary values."""
     return write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def export_dir(request) -> str:
+    """Each of the two exports in turn."""
+    return request.getfixturevalue(request.param)
