@@ -15,6 +15,7 @@ _READABLE_FROM = {
     "int": "BIGINT",
     "bigint": "BIGINT",
     "double": "BIGINT|DECIMAL|DOUBLE",
+    "array": "ARRAY",
 }
 
 
@@ -50,4 +51,4 @@ def typed(value: Column, kind: str) -> Column:
     if kind == "timestamp":
         text = member(value, "$date", "string")
         return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
-    return F.when(has_type(value, kind), value.try_cast(kind))
+    return F.when(has_type(value, kind.partition("<")[0]), value.try_cast(kind))

@@ -58,7 +58,8 @@ def package(edition: Edition, folder: str) -> DataFrame:
             copy = dataclasses.replace(table, path=files.join(folder, f"{name}.parquet"))
             writes.append(partial(copy.replace, table.read()))
     write_together(spark, writes)
-    packaged = spark.read.schema("channelId string").parquet(*files.matching(spark, files.join(folder, "*.parquet")))
+    outputs = files.matching(spark, files.join(folder, "*.parquet"))
+    packaged = spark.read.schema("channelId string").parquet(*outputs)
     name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
     return packaged.groupBy(name.alias("fileName")).agg(
         F.count("*").alias("rowCount"), F.count_distinct("channelId").alias("channels")

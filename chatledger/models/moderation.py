@@ -1,6 +1,6 @@
 """Learning from moderators: which texts get deleted, and which viewers get banned."""
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,23 +12,31 @@ from chatledger.operators.joins import lookup_join
 from chatledger.operators.ranking import first_per_key
 from chatledger.plans.moderation import VIEWER_VIDEO, flag_banned, flag_deleted
 
-
-def text_tokens(body: Column | str) -> Column:
-    """The words of a message and its three-character pieces, which also serve scripts without spaces."""
-    return F.concat(text.terms(body), text.shingles(F.lower(body), 3))
+# A message's words and its three-character pieces, which also serve scripts without spaces. As a
+# stage of the pipeline this is saved with the model, which can then score any table with a ``body``.
+_TOKENIZE = r"""
+    SELECT *, concat(regexp_extract_all(lower(body), r'\S+', 0),
+                     regexp_extract_all(lower(body), r'(?s)(?=(.{3})).', 1)) AS tokens
+    FROM __THIS__
+"""
 
 
 def score_toxicity(chats: DataFrame, deletions: DataFrame, held_out_from: str, folder: str) -> Outcome:
     """Score each chat from ``held_out_from`` on by how likely its text alone is to be deleted."""
     firsts = first_per_key(chats.select("id", "timestamp", "body"), ["id"], ["timestamp", "body"])
-    examples = flag_deleted(firsts, deletions).select(
-        "id",
-        text_tokens("body").alias("tokens"),
-        F.col("deleted_by_mod").alias("label"),
-        (F.col("timestamp") >= instant(held_out_from)).alias("heldOut"),
+    held_out = F.col("timestamp") >= instant(held_out_from)
+    # Chat is repetitive, so training chats lose their ids and become one weighted example per text.
+    examples = (
+        flag_deleted(firsts, deletions)
+        .groupBy(F.when(held_out, F.col("id")).alias("id"), "body", F.col("deleted_by_mod").alias("label"))
+        .agg(F.count("*").alias("weight"))
+        .withColumn("heldOut", F.col("id").isNotNull())
     )
-    features = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**16, binary=True)
-    return classify(examples, [features], ["id"], folder, penalty=0.3)
+    features = [
+        SQLTransformer(statement=_TOKENIZE),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**16, binary=True),
+    ]
+    return classify(examples, features, ["id"], folder, penalty=0.3)
 
 
 def score_ban_risk(chats: DataFrame, bans: DataFrame, held_out_from: str, folder: str) -> Outcome:

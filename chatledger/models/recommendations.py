@@ -8,23 +8,18 @@ from chatledger.models.training import Outcome
 from chatledger.operators.joins import lookup_join, stack, with_keys_in
 from chatledger.operators.overlap import shared_members
 from chatledger.operators.ranking import top_k
-from chatledger.plans.audience import VIEWER
+from chatledger.plans.audience import VIEWER, main_channel
 from chatledger.plans.moderation import VIEWER_CHANNEL
 from chatledger.sources.reports import report_metrics
 from chatledger.workspace import materialize
 
-# Viewers that every channel is assumed to have besides its own, so that tiny audiences count less.
-_SHRINKAGE = 10
 
-
-def recommend_channels(
-    chats: DataFrame, held_out_from: str, folder: str, count: int = 5, neighbours: int = 20
-) -> Outcome:
+def recommend_channels(chats: DataFrame, held_out_from: str, folder: str, count: int = 5) -> Outcome:
     """For each viewer, the ``count`` best channels that they hadn't chatted on by ``held_out_from``.
 
-    The model is each channel's nearest ``neighbours``, weighted by how much of its audience they
-    share. A viewer's channels vote for their neighbours, and popularity fills the remaining places.
-    Later chats only serve to report the hit rate, beside that of popularity alone.
+    A channel's score is the share of the audience of the viewer's main channel that chats there too,
+    or its share of all visits if that is more. Later chats only serve to report the hit rate, beside
+    that of popularity alone.
     """
     visits = materialize(
         chats.groupBy(*VIEWER_CHANNEL).agg(
@@ -33,7 +28,7 @@ def recommend_channels(
     )
     history = visits.where(F.col("chats") > 0)
     popular = materialize(_popularity(history))
-    candidates = materialize(_candidates(history, popular, count, neighbours))
+    candidates = materialize(_candidates(history, _affinities(history), popular, count))
     recommended = top_k(candidates, [VIEWER], [F.desc("score"), "channelId"], count)
     baseline = top_k(candidates, [VIEWER], [F.asc_nulls_last("place")], count)
 
@@ -53,26 +48,35 @@ def _popularity(history: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(history: DataFrame, popular: DataFrame, count: int, neighbours: int) -> DataFrame:
-    pairs = shared_members(history, "channelId", VIEWER)
+def _affinities(history: DataFrame) -> DataFrame:
+    """For each ``main`` channel, the other channels in order of the share of its audience they have."""
     directions = [
         F.struct(
-            F.col(own).alias("channelId"),
-            F.col(other).alias("neighbour"),
-            (F.col("shared") / (F.col(size) + _SHRINKAGE)).alias("affinity"),
+            F.col(own).alias("main"),
+            F.col(other).alias("channelId"),
+            (F.col("shared") / F.col(size)).alias("score"),
         )
         for own, other, size in (("a", "b", "sizeA"), ("b", "a", "sizeB"))
     ]
-    related = pairs.select(F.inline(F.array(*directions)))
-    nearest = top_k(related, ["channelId"], [F.desc("affinity"), "neighbour"], neighbours)
-    votes = lookup_join(history, nearest, ["channelId"], "inner").select(
-        VIEWER, F.col("neighbour").alias("channelId"), (F.log1p("chats") * F.col("affinity")).alias("score")
+    ranking = Window.partitionBy("main").orderBy(F.desc("score"), "channelId")
+    related = shared_members(history, "channelId", VIEWER).select(F.inline(F.array(*directions)))
+    return related.withColumn("place", F.row_number().over(ranking).cast("bigint"))
+
+
+def _candidates(history: DataFrame, affinities: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """New channels that are sure to include each viewer's best, without scoring all for everyone.
+
+    Whoever knows n channels finds their best new ones within the first n + count of either ranking.
+    """
+    places = (
+        history.groupBy(VIEWER)
+        .agg(main_channel().alias("main"), F.count("*").alias("known"))
+        .select(VIEWER, "main", F.explode(F.sequence(F.lit(1), F.col("known") + count)).alias("place"))
     )
-    # Someone who knows n channels finds enough new ones among the n + count most popular.
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    fillers = lookup_join(history.groupBy(VIEWER).count().select(VIEWER, places), popular, ["place"], "inner")
+    related = lookup_join(places, affinities, ["main", "place"], "inner").drop("place")
+    fillers = lookup_join(places, popular, ["place"], "inner")
     return (
-        stack([votes, fillers, history])
+        stack([related, fillers, history])
         .groupBy(*VIEWER_CHANNEL)
         .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.sum("chats").alias("chats"))
         .where(F.col("chats").isNull())

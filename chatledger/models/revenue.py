@@ -45,7 +45,8 @@ def predict_video_revenue(
         .agg(F.min("start").alias("start"), *[F.log1p(size).alias(n) for n, size in sizes.items()])
         .where(F.col("start") >= instant(payments_from))
     )
-    earned = payments.where(F.col("amountJPY") > 0).groupBy("videoId").agg(F.sum("amountJPY").alias("totalSC"))
+    paid = payments.where(F.col("amountJPY") > 0)
+    earned = paid.groupBy("videoId").agg(F.sum("amountJPY").alias("totalSC"))
     examples = materialize(
         videos.join(earned, "videoId", "left")
         .fillna({"totalSC": 0})

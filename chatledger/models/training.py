@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from chatledger.operators.joins import stack
 from chatledger.operators.ranking import sum_before
@@ -21,7 +21,7 @@ from chatledger.workspace import materialize
 
 
 class Outcome(NamedTuple):
-    """A model's results, and the figures by which to judge them."""
+    """A model's results, and the figures that say how good they are."""
 
     rows: DataFrame
     metrics: dict[str, float | None]
@@ -43,9 +43,12 @@ def predict_held_out(examples: DataFrame, stages: Sequence, folder: str) -> Data
 def classify(
     examples: DataFrame, features: Sequence[Transformer], columns: Sequence[str], folder: str, penalty: float
 ) -> Outcome:
-    """Score the held-out examples with a logistic regression on their boolean ``label``."""
-    learner = LogisticRegression(labelCol="target", regParam=penalty, maxIter=25, tol=1e-4)
-    numeric = materialize(examples.withColumn("target", F.col("label").cast("double")))
+    """Score the held-out examples by logistic regression on their ``label`` and optional ``weight``."""
+    learner = LogisticRegression(
+        labelCol="target", weightCol="weight", regParam=penalty, maxIter=25, tol=1e-4
+    )
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
+    numeric = materialize(examples.withColumns({"target": F.col("label").cast("double"), "weight": weight}))
     predicted = predict_held_out(numeric, [*features, learner], folder)
     score = vector_to_array("probability")[1].alias("score")
     scored = materialize(predicted.select(*columns, "label", score))
@@ -73,9 +76,10 @@ def _blank_examples(training: DataFrame) -> DataFrame:
 
     They are a faint prior, which keeps the fit defined when there is little or nothing to learn from.
     """
-    blanks = [F.col("id").cast("double").alias("target")]
-    for field in training.drop("target").schema:
-        if isinstance(field.dataType, NumericType | ArrayType):
-            blank = F.array() if isinstance(field.dataType, ArrayType) else F.lit(0)
-            blanks.append(blank.cast(field.dataType).alias(field.name))
-    return training.sparkSession.range(0, 2, 1, 1).select(*blanks)
+    blanks = {
+        field.name: F.lit(0 if isinstance(field.dataType, NumericType) else "").cast(field.dataType)
+        for field in training.schema
+        if isinstance(field.dataType, NumericType | StringType)
+    }
+    blanks |= {"target": F.col("id").cast("double"), "weight": F.lit(1)}
+    return training.sparkSession.range(0, 2, 1, 1).select(*[blank.alias(n) for n, blank in blanks.items()])

@@ -30,8 +30,9 @@ def near_matches(
     texts = materialize(texts.withColumn("textId", F.xxhash64("text")).repartition(tasks, "textId"))
     buckets = materialize(_minhash_buckets(texts))
     targets = buckets.where("target").select("bucket", F.col("textId").alias("matchId"))
+    first_targets = top_k(targets, ["bucket"], ["matchId"], tries)
     candidates = (
-        lookup_join(buckets.where(~F.col("target")), top_k(targets, ["bucket"], ["matchId"], tries), ["bucket"], "inner")
+        lookup_join(buckets.where(~F.col("target")), first_targets, ["bucket"], "inner")
         .groupBy("textId", "matchId")
         .agg((F.max("rank") == tries).alias("crowded"))
     )

@@ -179,18 +179,20 @@ def first_burst(
 ) -> DataFrame:
     """Each key's earliest ``timestamp`` with ``size`` distinct members in the ``width`` ms up to it.
 
-    Such a range is the end of one slot plus the start of the next, so it is decided by the first
-    and the last ``size`` members of each slot, and only those enter the sliding window.
+    Such a range is the end of one slot plus the start of the next. So a slot is decided by its own
+    first ``size`` members and the last ``size`` of the slot before, and its window sees only those.
     """
     slotted = [*keys, "slot"]
-    spans = slot_spans(events, [*keys, member], width)
-    ends = F.array(
-        F.struct(F.lit(1).alias("direction"), F.unix_millis("start").alias("at")),
-        F.struct(F.lit(-1).alias("direction"), F.unix_millis("end").alias("at")),
+
+    def appearance(edge: str, slots_later: int, direction: int) -> Column:
+        at = F.unix_millis(edge).alias("at")
+        return F.struct((F.col("slot") + slots_later).alias("slot"), F.lit(direction).alias("direction"), at)
+
+    appearances = slot_spans(events, [*keys, member], width).select(
+        *keys, member, F.inline(F.array(appearance("start", 0, 1), appearance("end", 1, -1)))
     )
-    inwards = [F.col("direction") * F.col("at"), member]
-    deciding = top_k(spans.select(*slotted, member, F.inline(ends)), [*slotted, "direction"], inwards, size)
-    trailing = Window.partitionBy(*keys).orderBy("at").rangeBetween(-width, 0)
+    deciding = top_k(appearances, [*slotted, "direction"], [F.col("direction") * F.col("at"), member], size)
+    trailing = Window.partitionBy(*slotted).orderBy("at").rangeBetween(-width, 0)
     return (
         deciding.withColumn("members", F.size(F.collect_set(member).over(trailing)))
         .where(F.col("members") >= size)

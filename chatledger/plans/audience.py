@@ -17,6 +17,11 @@ UNLISTED = "Unlisted"
 ACTIVITY_SPANS = {"daily": 1, "weekly": 7, "fourWeekly": 28}
 
 
+def main_channel() -> Column:
+    """Aggregates a viewer's ``chats`` per channel to the channel with most; ties go to the smallest id."""
+    return F.min_by("channelId", F.when(F.col("chats") > 0, F.struct(-F.col("chats"), "channelId")))
+
+
 def audience_shares(chats: DataFrame, whole: list[str], parts: list[Column]) -> DataFrame:
     """Chats and chatters in each of a few ``parts``, and each part's ``share`` of the chats."""
     return (
@@ -81,7 +86,7 @@ def audience_migration(chats: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("chats"))
         .repartition(VIEWER)
         .groupBy(VIEWER, "period")
-        .agg(_main_channel().alias("toChannelId"))
+        .agg(main_channel().alias("toChannelId"))
         .withColumn("fromChannelId", F.lag("toChannelId").over(history))
         .withColumn("consecutive", F.lag(month).over(history) == month - 1)
         .where(F.col("consecutive") & (F.col("fromChannelId") != F.col("toChannelId")))
@@ -142,7 +147,7 @@ def viewer_profiles(chats: DataFrame, payments: DataFrame, bans: DataFrame) -> D
             F.max("lastSeen").alias("lastSeen"),
             F.sum("chats").alias("chats"),
             F.count("channelId").alias("channels"),
-            _main_channel().alias("mainChannelId"),
+            main_channel().alias("mainChannelId"),
             F.max("everMember").alias("everMember"),
             F.sum("superChats").alias("superChats"),
             F.sum("totalSC").alias("totalSC"),
@@ -151,8 +156,3 @@ def viewer_profiles(chats: DataFrame, payments: DataFrame, bans: DataFrame) -> D
         .where(F.col("firstSeen").isNotNull())
         .fillna({"chats": 0, "everMember": False, "superChats": 0, "totalSC": 0})
     )
-
-
-def _main_channel() -> Column:
-    standing = F.when(F.col("chats") > 0, F.struct(-F.col("chats"), "channelId"))
-    return F.min_by("channelId", standing)

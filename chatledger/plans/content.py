@@ -25,7 +25,8 @@ def custom_emoji_usage(chats: DataFrame) -> DataFrame:
     labels = text.custom_emoji_labels("message")
 
     def tagged(found: Column, per_chat: bool) -> Column:
-        return F.transform(found, lambda label: F.struct(label.alias("label"), F.lit(per_chat).alias("perChat")))
+        tag = F.lit(per_chat).alias("perChat")
+        return F.transform(found, lambda label: F.struct(label.alias("label"), tag))
 
     mentions = F.concat(tagged(labels, False), tagged(F.array_distinct(labels), True))
     return (
@@ -42,16 +43,15 @@ def custom_emoji_usage(chats: DataFrame) -> DataFrame:
 
 def chat_peaks(chats: DataFrame, count: int = 3) -> DataFrame:
     """Each stream's busiest minutes, and their ``lift`` over its mean, silent minutes included."""
-    stream = Window.partitionBy("videoId")
-    length = F.max("slot").over(stream) - F.min("slot").over(stream) + 1
-    minutes = (
-        chats.groupBy("videoId", slot("timestamp", MINUTE).alias("slot"))
-        .agg(F.count("*").alias("chats"))
-        .withColumn("lift", F.col("chats") / (F.sum("chats").over(stream) / length))
-    )
+    minutes = slot_spans(chats, ["videoId"], MINUTE).withColumnRenamed("events", "chats")
+    length = F.max("slot") - F.min("slot") + 1
+    means = minutes.groupBy("videoId").agg((F.sum("chats") / length).alias("mean"))
     minute = F.timestamp_millis(F.col("slot") * MINUTE).alias("minute")
-    peaks = top_k(minutes, ["videoId"], [F.desc("chats"), "slot"], count)
-    return peaks.select("videoId", "rank", minute, "chats", "lift")
+    return (
+        top_k(minutes, ["videoId"], [F.desc("chats"), "slot"], count)
+        .join(means, "videoId")
+        .select("videoId", "rank", minute, "chats", (F.col("chats") / F.col("mean")).alias("lift"))
+    )
 
 
 def superchat_response(superchats: DataFrame, chats: DataFrame, width: int = MINUTE) -> DataFrame:

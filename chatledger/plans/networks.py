@@ -42,12 +42,15 @@ def channel_influence(migration: DataFrame) -> DataFrame:
 def channel_communities(overlap: DataFrame, channels: DataFrame) -> DataFrame:
     """Communities of channels that share viewers, and their modularity beside that of affiliations."""
     edges = materialize(overlap.select("channelA", "channelB", "shared").toDF("src", "dst", "weight"))
-    found = materialize(graphs.communities(edges)).toDF("channelId", "community")
+    found = materialize(graphs.communities(edges))
+    reached = graphs.modularity(edges, found)
+    if reached < 0:
+        # A graph without structure is better left in its connected parts, which never score below 0.
+        found = graphs.connected_components(edges)
+        reached = graphs.modularity(edges, found)
+    found = found.toDF("channelId", "community")
     affiliations = found.join(channels, "channelId", "left").select(
         "channelId", F.coalesce("affiliation", F.lit(UNLISTED))
     )
-    scores = {
-        "modularity": F.lit(graphs.modularity(edges, found)),
-        "baselineModularity": F.lit(graphs.modularity(edges, affiliations)),
-    }
-    return found.withColumns(scores)
+    baseline = graphs.modularity(edges, affiliations)
+    return found.withColumns({"modularity": F.lit(reached), "baselineModularity": F.lit(baseline)})

@@ -113,7 +113,7 @@ def collector_coverage(chats: DataFrame, other_chats: DataFrame) -> DataFrame:
 
 
 def exchange_rate_audit(payments: DataFrame, leeway: float = 4.0) -> DataFrame:
-    """Judge each currency's rate by the tiers of its payments, which imply a price in yen.
+    """Check each currency's rate against the tiers of its payments, which imply a price in yen.
 
     A payment is ``tooLow`` or ``tooHigh`` if it misses its tier's band by more than a factor of
     ``leeway``, which allows for regional prices. The ``verdict`` goes by the majority.

@@ -18,7 +18,7 @@ LAST_FULL_MONTH = "2022-06"
 # Documents from this id on were stored on 2022-06-10 or later. Incremental jobs get them as new.
 FIRST_LATE_ID = "62a28980"
 
-# Models learn from what happened before this instant, and are judged on what came after.
+# Models learn from what happened before this instant, and are tested on what came after.
 HELD_OUT_FROM = "2022-05-01 00:00:00"
 # The month whose membership badges are hidden from the model that estimates lost ones.
 HELD_OUT_MONTH = "2021-10"

@@ -71,7 +71,8 @@ DETECT_MEMBERSHIP_OUTAGES_SQL = f"""
 def collector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from the second collector's dump what share of each month's chats was collected."""
     events = Events(spark, data_dir)
-    return quality.collector_coverage(events.chats, normalize_chat_dump(events.export.read("chat_dump")).accepted)
+    dumped = normalize_chat_dump(events.export.read("chat_dump")).accepted
+    return quality.collector_coverage(events.chats, dumped)
 
 
 COLLECTOR_COVERAGE_SQL = f"""

@@ -16,6 +16,15 @@ _ALSO_ACCEPTED = {
     "bigint": {"int", "smallint", "tinyint"},
     "int": {"smallint", "tinyint"},
 }
+# How the columns of a table kept as one text file per row come from the file's name and content.
+_FROM_TEXT_FILES = {
+    "exchange_rates": ["_metadata.file_name AS currency", "double(value) AS rate"],
+    "channel_pages": [
+        "bigint(substring_index(_metadata.file_name, '.', 1)) AS fetchId",
+        "int(NULL) AS pageOffset",
+        "value AS body",
+    ],
+}
 
 
 class SchemaError(ValueError):
@@ -26,6 +35,9 @@ class SchemaError(ValueError):
 class Export:
     """The raw tables in a folder, each as ``<name>.parquet`` or as documents in ``<name>.jsonl``.
 
+    Two small tables may also be plain folders of text files: ``exchange_rates/<currency>`` holding
+    the rate, and ``channel_pages/<fetchId>.json`` holding the response.
+
     Document ids rise with the time of storing, so ``before_id`` shows the export as it was earlier
     and ``from_id`` shows only what has arrived since.
     """
@@ -37,8 +49,8 @@ class Export:
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        for suffix in ("parquet", "jsonl"):
-            path = files.join(self.folder, f"{name}.{suffix}")
+        for suffix in (".parquet", ".jsonl", *([""] if name in _FROM_TEXT_FILES else [])):
+            path = files.join(self.folder, name + suffix)
             if files.exists(self.spark, path):
                 return path
         raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.jsonl.")
@@ -46,13 +58,15 @@ class Export:
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema; raises ``SchemaError`` if the files don't have it."""
         path, schema = self.path(name), RAW_TABLES[name]
-        if path.endswith(".jsonl"):
-            lines = self.spark.read.text(path).toDF("line")
-            rows = parse_documents(lines, schema).select(*schema, PRESENT_KEYS)
-        else:
+        if path.endswith(".parquet"):
             # Unchecked, a missing column would read as nulls and quietly reject every row.
             require_columns(self.spark.read.parquet(path), schema, name)
             rows = self.spark.read.schema(ddl(schema)).parquet(path)
+        elif path.endswith(".jsonl"):
+            lines = self.spark.read.text(path).toDF("line")
+            rows = parse_documents(lines, schema).select(*schema, PRESENT_KEYS)
+        else:
+            rows = self.spark.read.text(path, wholetext=True).selectExpr(*_FROM_TEXT_FILES[name])
         if self.from_id and "_id" in schema:
             rows = rows.where(F.col("_id") >= self.from_id)
         if self.before_id and "_id" in schema:

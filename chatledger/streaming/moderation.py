@@ -18,6 +18,7 @@ from chatledger.sources import files
 from chatledger.sources.loads import LoadLog
 from chatledger.streaming.inbox import Inbox
 from chatledger.streaming.runner import Runner
+from chatledger.workspace import cached
 
 
 class LiveDeletedChats:
@@ -99,9 +100,17 @@ class LiveFloodAlerts:
     def add(self, posts: DataFrame, batch: int) -> None:
         """Log a batch, and append an alert for each flood of the texts in it."""
         self.history.write(posts, batch)
-        fresh, nearby, _ = _with_surroundings(self.history, batch, self.width)
-        related = with_keys_in(nearby, fresh, list(self.KEYS))
-        self.alerts.write(first_burst(related, list(self.KEYS), "id", self.repeats, self.width), batch)
+        _, nearby, _ = _with_surroundings(self.history, batch, self.width)
+        nearby = nearby.withColumn("thread", F.xxhash64(*self.KEYS))
+        # Few viewers repeat themselves at all, and finding those shuffles only hashes.
+        suspects = (
+            nearby.groupBy("thread")
+            .agg(((F.count("*") >= self.repeats) & (F.max("load") == batch)).alias("suspect"))
+            .where("suspect")
+        )
+        with cached(suspects):
+            related = lookup_join(nearby, suspects, ["thread"], "left_semi")
+            self.alerts.write(first_burst(related, list(self.KEYS), "id", self.repeats, self.width), batch)
 
     def read(self) -> DataFrame:
         """When each flood first crossed the line; a late chat can move that earlier."""

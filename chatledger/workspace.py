@@ -30,9 +30,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of the block; lost parts are computed again."""
+    """Compute rows once and keep them on the executors for the length of the block.
+
+    Unlike ``materialize`` this leaves no files behind, which suits a stream's endless batches. The
+    lineage stays, so parts lost with an executor are computed again.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

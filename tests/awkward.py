@@ -94,6 +94,12 @@ class _Dice(random.Random):
             runs=self.pick([[self.pick(RUNS * 4 + [{}]) for _ in range(self.randrange(4))]]),
         )
 
+    def ban(self) -> dict:
+        return self.event(channelId=self.pick([*VIEWERS, "lurker"]))
+
+    def deletion(self) -> dict:
+        return self.event(targetId=self.chat_id(), retracted=self.pick([False, False, True]))
+
     def listing(self) -> dict:
         return {
             "id": self.pick([*CHANNELS, "quiet", "quieter"]),
@@ -142,15 +148,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         dice.chat(authorChannelId=f"u{n}", message=f"http://spam.example/{n}\thttp://spam.example/{n + 1}")
         for n in range(30)
     ]
-    pages = [json.dumps([dice.listing(), 7, {**dice.listing(), "video_count": n}]) for n in (3, 3.0, -1, 10**10)]
+    counts = (3, 3.0, -1, 10**10)
+    pages = [json.dumps([dice.listing(), 7, {**dice.listing(), "video_count": n}]) for n in counts]
     return {
         "raw_chats": dice.with_copies([*chats, dice.chat(_id="not hex")]),
         "raw_superchats": dice.with_copies([dice.payment() for _ in range(300)]),
         "legacy_superchats": dice.with_copies([dice.payment() for _ in range(200)]),
-        "raw_bans": dice.with_copies([dice.event(channelId=dice.pick([*VIEWERS, "lurker"])) for _ in range(90)]),
-        "raw_deletions": dice.with_copies(
-            [dice.event(targetId=dice.chat_id(), retracted=dice.pick([False, False, True])) for _ in range(200)]
-        ),
+        "raw_bans": dice.with_copies([dice.ban() for _ in range(90)]),
+        "raw_deletions": dice.with_copies([dice.deletion() for _ in range(200)]),
         "chat_dump": [(3 * number, dice.dump_line()) for number in range(400)],
         "raw_channels": [{"listIndex": 30 - number, **dice.listing()} for number in range(30)],
         "channel_pages": [(n, 0, body) for n, body in enumerate([pages[0][:-1], *pages, "{}", "[]", None])],

@@ -136,7 +136,8 @@ def test_merging_a_dump_keeps_first_copies_and_touches_few_files(spark, folders)
         chat(_id="3", id="once", timestamp=JULY),
     ]
     noon = {"$date": "2022-03-10T12:00:00Z"}
-    lines = [json.dumps(chat(id=i, timestamp=noon, message=m)) for i, m in [("once", "x"), ("new", "y"), ("new", "z")]]
+    dumped = [("once", "x"), ("new", "y"), ("new", "z")]
+    lines = [json.dumps(chat(id=chat_id, timestamp=noon, message=text)) for chat_id, text in dumped]
     dump = frame(spark, schemas.CHAT_DUMP, list(enumerate([*lines, "{"])))
     table = merges.store_traced_chats(frame(spark, schemas.RAW_CHATS, stored), folders.complete)
     july = data_files(f"{table.path}/period=2022-07")
@@ -149,7 +150,8 @@ def test_merging_a_dump_keeps_first_copies_and_touches_few_files(spark, folders)
         ("twice", "2022-06", "hi", "store"),
     ]
     assert data_files(f"{table.path}/period=2022-07") == july
-    assert tuples(quarantine_table(spark, folders.quarantine, "chat_dump").read()) == [(3, "{", "malformed_json")]
+    rejects = quarantine_table(spark, folders.quarantine, "chat_dump")
+    assert tuples(rejects.read()) == [(3, "{", "malformed_json")]
 
 
 def test_legacy_payments_are_inserted_once(spark, export, folders):

@@ -102,7 +102,8 @@ def test_video_revenue(events, sample_dir, tmp_path):
     error = ((np.log1p(found.predictedSC) - actual) ** 2).mean()
     baseline = ((np.log1p(videos.totalSC[~videos.later]).mean() - actual) ** 2).mean()
 
-    assert list(zip(found.videoId, found.totalSC)) == list(videos[videos.later].drop(columns="later").itertuples(False))
+    assert list(found.videoId) == list(videos.videoId[videos.later])
+    assert list(found.totalSC) == list(videos.totalSC[videos.later])
     assert metrics == pytest.approx({"meanSquaredError": error, "baselineMeanSquaredError": baseline})
     assert error <= 0.95 * baseline
     assert_same_scores(found, blind.toPandas(), ["videoId"], "predictedSC")
@@ -132,7 +133,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(events, sample_dir
         f"SELECT DISTINCT authorChannelId, channelId, timestamp < '{HELD_OUT_FROM}' AS past FROM chats",
         sample_dir,
     )
-    known, later = (part.groupby("authorChannelId").channelId.agg(set) for part in (visits[visits.past], visits[~visits.past]))
+    known = visits[visits.past].groupby("authorChannelId").channelId.agg(set)
+    later = visits[~visits.past].groupby("authorChannelId").channelId.agg(set)
     audiences = visits[visits.past].channelId.value_counts()
     popular = sorted(audiences.index, key=lambda channel: (-audiences[channel], channel))
     found = rows.toPandas().sort_values("rank").groupby("authorChannelId").agg(list)
@@ -161,7 +163,8 @@ def test_topics_separate_streams_that_talk_about_different_things(spark):
     np.testing.assert_allclose(mix.groupby("videoId").weight.sum(), 1)
     assert list(mix.weight[mix.videoId == "silent"]) == [0.5, 0.5]
     assert len(main) == 60 and "example" not in " ".join(main)
-    assert all((terms.split()[0] in subjects["game"]) == video.startswith("game") for video, terms in main.items())
+    for video, terms in main.items():
+        assert terms.split()[0] in subjects[video[:4]]
 
 
 @pytest.mark.parametrize(

@@ -101,7 +101,8 @@ def test_custom_emoji_spans(spark):
 
 
 def test_message_runs(spark):
-    mixed = [{"text": "hi "}, {"emoji": {"emojiId": "x", "isCustomEmoji": False}}, {"emoji": {"emojiId": "y"}}]
+    custom = {"emoji": {"emojiId": "x", "isCustomEmoji": False}}
+    mixed = [{"text": "hi "}, custom, {"emoji": {"emojiId": "y"}}]
     messages = [mixed, [], None, [{"text": "a"}, {}], [None]]
     kind = schemas.LEGACY_SUPERCHATS["runs"]
 

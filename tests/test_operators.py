@@ -21,6 +21,7 @@ MIDNIGHT = "2022-03-01 00:00:00"
 EVENTS = "key string, timestamp timestamp, id int, value string"
 
 few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
+small_or_huge = st.integers(-2, 2) | st.integers(-(2**63), 2**63 - 1)
 
 
 def made_up_events(seed: int, width: int, count: int = 400) -> list[tuple]:
@@ -62,7 +63,8 @@ def test_sessions_end_only_after_more_than_the_gap(spark):
 def test_value_runs_continue_across_days(spark):
     events, expected = made_up_events(2, DAY), []
     for key, own in by_key(events).items():
-        runs = [[(at(MIDNIGHT, ms), v) for ms, _, v in run] for _, run in itertools.groupby(own, lambda e: e[2])]
+        dated = [(at(MIDNIGHT, ms), value) for ms, _, value in own]
+        runs = [list(run) for _, run in itertools.groupby(dated, lambda event: event[1])]
         for number, run in enumerate(runs, 1):
             following = runs[number][0][0] if number < len(runs) else None
             expected.append((key, number, run[0][1], run[0][0], run[-1][0], len(run), following))
@@ -77,7 +79,8 @@ def test_as_of_join_takes_the_latest_state_however_old(spark):
         latest = max((state[1:3] for state in states if state[0] == key and state[1] <= ms), default=None)
         expected.append((key, at(MIDNIGHT, ms), latest and latest[1]))
 
-    joined = timeline.as_of_join(as_frame(spark, rows), as_frame(spark, states), ["key"], F.col("id"), "found")
+    tables = as_frame(spark, rows), as_frame(spark, states)
+    joined = timeline.as_of_join(*tables, ["key"], F.col("id"), "found")
     assert tuples(joined, "key", "timestamp", "found") == expected
 
 
@@ -115,7 +118,7 @@ def test_first_burst_includes_both_ends_of_its_range(spark, size):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.sampled_from("ab"), st.integers(-2, 2) | st.integers(-(2**63), 2**63 - 1)), min_size=30))
+@given(st.lists(st.tuples(st.sampled_from("ab"), small_or_huge), min_size=30))
 def test_value_ranks_count_the_smaller_values(spark, rows):
     expected = [
         (key, value, copies, sum(k == key and v < value for k, v in rows), sum(k == key for k, _ in rows))
@@ -162,4 +165,5 @@ def test_quadratic_fit_is_exact_in_the_millions_and_needs_three_distinct_x(spark
 
     assert fit.count() == len(rows)
     for key, _, y, *found in tuples(fit):
-        assert found == (pytest.approx([y, 1000, 0.02, 1e-9], rel=1e-10, abs=0) if key == "curve" else [None] * 4)
+        expected = [y, 1000, 0.02, 1e-9] if key == "curve" else [None] * 4
+        assert found == pytest.approx(expected, rel=1e-10, abs=0)

@@ -37,7 +37,7 @@ def plan_of(capsys):
     return explain
 
 
-def test_chat_stats_read_three_columns_of_the_chosen_months_and_join_nothing(spark, events, tmp_path, plan_of):
+def test_chat_stats_prune_columns_and_months_and_join_nothing(spark, events, tmp_path, plan_of):
     table = complete_edition(spark, tmp_path)["chats"]
     table.refresh(events.chats)
 

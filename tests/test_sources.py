@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from chatledger import schemas
 from chatledger.events import Events
+from chatledger.functions.text import EMOJI_PLACEHOLDER
 from chatledger.months import Months
+from chatledger.queries.backfills import flatten_message_runs
 from chatledger.sources.editions import elements_edition
 from chatledger.sources.export import Export, SchemaError
 from chatledger.sources.loads import KeyedTable
@@ -50,7 +52,7 @@ def test_an_export_with_wrong_columns_fails_clearly(spark, tmp_path):
     bans = frame(spark, schemas.RAW_BANS, [ban("u1")])
     bans.drop("originVideoId").withColumn("channelId", F.lit(1)).write.parquet(f"{tmp_path}/raw_bans.parquet")
 
-    with pytest.raises(SchemaError, match="raw_bans: .*channelId is int, not string.*originVideoId is missing"):
+    with pytest.raises(SchemaError, match="channelId is int, not string; column originVideoId is missing"):
         Export(spark, tmp_path).read("raw_bans")
     with pytest.raises(FileNotFoundError, match="raw_chats"):
         Export(spark, tmp_path).read("raw_chats")
@@ -68,6 +70,22 @@ def test_an_export_may_hold_json_documents(spark, tmp_path):
     assert tuples(events.bans) == [(None, "u2", "v1", "A")]
 
 
+def test_rates_and_pages_may_be_loose_files(spark, tmp_path):
+    contents = {"exchange_rates/USD": "110.5\n", "exchange_rates/JPY": "1", "channel_pages/12.json": "[\n]"}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+
+    assert tuples(Export(spark, tmp_path).read("exchange_rates")) == [("JPY", 1.0), ("USD", 110.5)]
+    assert tuples(Export(spark, tmp_path).read("channel_pages")) == [(12, None, "[\n]")]
+
+
+def test_old_format_payments_may_be_json_documents(spark, tmp_path):
+    runs = [{"text": "hi"}, {"emoji": {"emojiId": "x", "isCustomEmoji": False}}]
+    (tmp_path / "legacy_superchats.jsonl").write_text(json.dumps({"_id": "1", "runs": runs}))
+    assert tuples(flatten_message_runs(spark, tmp_path)) == [("1", f"hi{EMOJI_PLACEHOLDER}", True)]
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(st.none() | st.text() | st.text(',"\\\r\n #\0'), min_size=30))
 @example(texts=[None, "", '""', " a ", "a\r\nb", "\r", 'x\\"', "#x", "null", "名前😀"])
@@ -134,7 +152,8 @@ def test_monthly_files_are_named_replaced_and_chosen_by_pattern(spark, tmp_path)
     write_monthly_files(frame(spark, MONTHLY, [(1, "2021-12"), (2, "2022-01")]), tmp_path, "chats")
     write_monthly_files(frame(spark, MONTHLY, [(3, "2022-01"), (3, "2022-01")]), tmp_path, "chats")
     # One plain file from another tool, with an extra column in front.
-    pq.write_table(frame(spark, "extra int, value int", [(0, 4)]).toArrow(), tmp_path / "chats_2022-02.parquet")
+    foreign = frame(spark, "extra int, value int", [(0, 4)]).toArrow()
+    pq.write_table(foreign, tmp_path / "chats_2022-02.parquet")
 
     def read(pattern: str) -> list[tuple]:
         return tuples(read_monthly_files(spark, tmp_path, pattern, MONTHLY))

@@ -19,7 +19,7 @@ ON_B = {"originChannelId": "B", "originVideoId": "v2"}
 
 @pytest.fixture(scope="module")
 def events(spark, tmp_path_factory) -> Events:
-    def paid(viewer: str, amount: float, currency: str, color: str | None, message: str | None, **more) -> dict:
+    def paid(viewer, amount, currency, color, message, **more) -> dict:
         price = {"purchaseAmount": amount, "currency": currency, "color": color}
         return superchat(timestamp=JANUARY, authorChannelId=viewer, message=message, **price, **more)
 
