@@ -1,3 +1 @@
 """Datasets and analytics for live-stream chat, paid messages and moderation, on PySpark."""
-
-__version__ = "0.1.0"

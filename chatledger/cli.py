@@ -1,12 +1,12 @@
 """The command line: one subcommand per batch job, and one for the ready-made queries."""
 
-import argparse
 import logging
 import os
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chatledger.jobs import build, extraction, merges, publication, release
 from chatledger.months import Months
@@ -26,106 +26,114 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chatledger").setLevel(logging.INFO)
-    export = Export(create_session(f"chatledger {options.command}"), options.export)
-    options.run(export, options).show(options.show, truncate=40)
+    spark = create_session(f"chatledger {options.command}")
+    options.run(spark, options).show(options.show, truncate=40)
 
 
-def _build(export: Export, options: argparse.Namespace) -> DataFrame:
+def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build all history into the three editions; resumes if it was stopped."""
-    privacy = _privacy(options)
+    export, privacy = Export(spark, options.export), _privacy(options)
     return build.build_dataset(export, options.dataset, privacy, complete_only=options.complete_only)
 
 
-def _channels(export: Export, options: argparse.Namespace) -> DataFrame:
+def _channels(spark: SparkSession, options: Namespace) -> DataFrame:
     """Refresh and publish the channel index."""
-    folders = options.dataset
+    export, folders = Export(spark, options.export), options.dataset
     if options.from_pages:
         listed = merges.ingest_channel_pages(export.read("channel_pages"), folders.quarantine)
     else:
         listed = directory.channel_index(export.read("raw_channels"))
-    history = channel_history(export.spark, folders.staging)
+    history = channel_history(spark, folders.staging)
     changes = merges.refresh_channel_index(history, listed)
     publication.publish_channels(history.read(), folders.elements)
     return changes.groupBy("change").count()
 
 
-def _extract(export: Export, options: argparse.Namespace) -> DataFrame:
+def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
     """Extract recent months and both moderation logs into the staging folder."""
-    places = options.dataset.staging, options.dataset.quarantine
-    months = options.as_of, options.months_back, options.skip_unfinished
-    return publication.manifest({"staging": extraction.extract_recent(export, *places, *months)})
+    staging = extraction.extract_recent(
+        Export(spark, options.export),
+        options.dataset.staging,
+        options.dataset.quarantine,
+        options.as_of,
+        options.months_back,
+        options.skip_unfinished,
+    )
+    return publication.manifest({"staging": staging})
 
 
-def _publish(export: Export, options: argparse.Namespace) -> DataFrame:
+def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish staged months to the three editions."""
-    staging = complete_edition(export.spark, options.dataset.staging)
-    rates, privacy = export.read("exchange_rates"), _privacy(options)
     return publication.publish_editions(
-        staging, rates, options.dataset, privacy, options.months, options.append_only
+        complete_edition(spark, options.dataset.staging),
+        Export(spark, options.export).read("exchange_rates"),
+        options.dataset,
+        _privacy(options),
+        options.months,
+        options.append_only,
     )
 
 
-def _reconcile(export: Export, options: argparse.Namespace) -> DataFrame:
+def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Account for every raw chat in a written dataset; fails if a month doesn't balance."""
-    return release.reconcile(export, options.dataset, options.linkable)
+    return release.reconcile(Export(spark, options.export), options.dataset, options.months, options.linkable)
 
 
-def _package(export: Export, options: argparse.Namespace) -> DataFrame:
-    """Reconcile a dataset, then copy its Standard edition into one named output per month."""
-    _reconcile(export, options)
-    public = standard_edition(export.spark, options.dataset.standard, options.linkable)
-    return release.package(public, options.target)
+def _package(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the Standard edition into one named output per month."""
+    public = standard_edition(spark, options.dataset.standard, options.linkable)
+    return release.package(public, options.download)
 
 
-def _query(export: Export, options: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query."""
-    result = all_queries()[options.name](export.spark, export.folder)
+    result = all_queries()[options.name](spark, options.export)
     if not options.save:
         return result
     result.write.parquet(options.save)
-    return export.spark.read.parquet(options.save)
+    return spark.read.parquet(options.save)
 
 
-def _privacy(options: argparse.Namespace) -> Privacy:
+def _privacy(options: Namespace) -> Privacy:
     salt = os.environ.get(SALT_VARIABLE)
     if not salt:
         raise SystemExit(f"Set {SALT_VARIABLE} to the secret salt for pseudonyms.")
     return Privacy(salt, options.linkable, options.time_unit)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="chatledger", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, run: Callable, has_dataset: bool = True) -> Callable:
-        add = commands.add_parser(name, help=run.__doc__, description=run.__doc__).add_argument
-        commands.choices[name].set_defaults(run=run)
-        add("export", help="folder of raw tables")
-        if has_dataset:
-            add("dataset", type=Folders.under, help="folder that holds the editions")
-        add("--show", type=int, default=20, metavar="ROWS", help="how much of the result to print")
-        return add
-
-    builds, publishes = command("build", _build), command("publish", _publish)
-    builds("--complete-only", action="store_true", help="stop before writing anything public")
-    publishes("--months", type=Months, default="*", help="a glob such as '2022-*'")
-    publishes("--append-only", action="store_true", help="add to the statistics, don't replace them")
-    for add in (builds, publishes):
-        add("--time-unit", choices=TIME_UNITS, default="millisecond", help="of public timestamps")
-    packages = command("package", _package)
-    packages("target", help="folder for the download")
-    for add in (builds, publishes, packages, command("reconcile", _reconcile)):
-        add("--linkable", action="store_true", help="public chats and deletions have hashed ids")
-
-    add = command("extract", _extract)
-    add("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
-    add("--months-back", type=int, default=0, help="negative for all history")
-    add("--skip-unfinished", action="store_true", help="leave out the month of --as-of")
-
-    add = command("channels", _channels)
-    add("--from-pages", action="store_true", help="read channel_pages in place of raw_channels")
-
-    add = command("query", _query, has_dataset=False)
-    add("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    add("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
+def _parser() -> ArgumentParser:
+    switch = {"action": "store_true"}
+    arguments = {
+        "export": {"help": "folder of raw tables"},
+        "dataset": {"type": Folders.under, "help": "folder that holds the editions"},
+        "download": {"help": "folder for the named outputs"},
+        "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+        "--as-of": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "or today"},
+        "--months-back": {"type": int, "default": 0, "help": "negative for all history"},
+        "--skip-unfinished": {**switch, "help": "leave out the month of --as-of"},
+        "--months": {"type": Months, "default": "*", "help": "a glob such as '2022-*'"},
+        "--append-only": {**switch, "help": "add to the statistics instead of replacing them"},
+        "--complete-only": {**switch, "help": "stop before writing anything public"},
+        "--from-pages": {**switch, "help": "read channel_pages instead of raw_channels"},
+        "--linkable": {**switch, "help": "public chats and deletions carry hashed chat ids"},
+        "--time-unit": {"choices": TIME_UNITS, "default": "millisecond", "help": "of public timestamps"},
+        "--save": {"metavar": "FOLDER", "help": "write the whole result to this new folder as Parquet"},
+        "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "how much of the result to print"},
+    }
+    commands = {
+        "build": (_build, "export dataset --complete-only --linkable --time-unit"),
+        "channels": (_channels, "export dataset --from-pages"),
+        "extract": (_extract, "export dataset --as-of --months-back --skip-unfinished"),
+        "publish": (_publish, "export dataset --months --append-only --linkable --time-unit"),
+        "reconcile": (_reconcile, "export dataset --months --linkable"),
+        "package": (_package, "dataset download --linkable"),
+        "query": (_query, "export name --save"),
+    }
+    parser = ArgumentParser(prog="chatledger", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    for name, (run, takes) in commands.items():
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in [*takes.split(), "--show"]:
+            command.add_argument(argument, **arguments[argument])
     return parser

@@ -3,19 +3,22 @@
 An absent key is a SQL null, while a JSON null is a variant that holds null.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
-# The variant types from which each declared type may be read.
+# How the names of the variant types start from which each declared type may be read.
 _READABLE_FROM = {
-    "string": "STRING",
-    "boolean": "BOOLEAN",
-    "int": "BIGINT",
-    "bigint": "BIGINT",
-    "double": "BIGINT|DECIMAL|DOUBLE",
-    "array": "ARRAY",
+    "string": ["STRING"],
+    "boolean": ["BOOLEAN"],
+    "int": ["BIGINT"],
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "array": ["ARRAY"],
 }
 
 
@@ -38,7 +41,8 @@ def parse_whole(text: Column, kind: str) -> Column:
 
 def has_type(value: Column, *kinds: str) -> Column:
     """Whether a variant can be read as one of the given Spark types without changing meaning."""
-    return F.schema_of_variant(value).rlike(f"^({'|'.join(_READABLE_FROM[k] for k in kinds)})")
+    found = F.schema_of_variant(value)
+    return reduce(operator.or_, (found.startswith(name) for kind in kinds for name in _READABLE_FROM[kind]))
 
 
 def member(value: Column, key: str, kind: str = "variant") -> Column:

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chatledger.jobs.extraction import laid_out
 from chatledger.jobs.publication import manifest, report_unrated
 from chatledger.plans import directory, revenue, statistics
 from chatledger.plans.normalize import COLLECTIONS, COVERAGE, Coverage
@@ -47,7 +46,7 @@ def build_dataset(
         origins[kind.table] = f"{state_of(kind.raw_table)} {coverage}"
         tables = complete[kind.table], quarantine_table(spark, folders.quarantine, kind.raw_table)
         for table, rows in zip(tables, kind.normalize(export.read(kind.raw_table), coverage)):
-            steps.append(partial(_build, table, laid_out(table, rows), origins[kind.table]))
+            steps.append(partial(_build, table, rows, origins[kind.table]))
     write_together(spark, steps)
     if complete_only:
         return manifest({"complete": complete})

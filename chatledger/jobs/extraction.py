@@ -13,7 +13,7 @@ from chatledger.plans.quality import rejected_documents
 from chatledger.session import write_together
 from chatledger.sources.editions import Edition, complete_edition, quarantine_table
 from chatledger.sources.export import Export
-from chatledger.sources.tables import MonthlyTable, Table, balanced_by_month
+from chatledger.sources.tables import MonthlyTable
 
 
 def extract(
@@ -28,6 +28,7 @@ def extract(
 
     Chats and superchats replace the months that occur in them. Given ``months``, exactly those are
     replaced, even by nothing. The moderation logs have undated entries and are replaced whole.
+    Nothing is shuffled: an export lies in order of arrival, so each task writes to only a few months.
     """
     edition = complete_edition(export.spark, store)
     writes = []
@@ -39,7 +40,7 @@ def extract(
             raw = raw.where(months.has_instant(F.col("timestamp")) | F.col("timestamp").isNull())
         accepted, rejected = kind.normalize(raw, coverage)
         rejects = quarantine_table(export.spark, quarantine, kind.raw_table)
-        writes += [partial(_store, table, accepted, months), partial(_store, rejects, rejected, months)]
+        writes += [partial(table.refresh, accepted, months), partial(rejects.refresh, rejected, months)]
     write_together(export.spark, writes)
     return edition
 
@@ -64,15 +65,6 @@ def validate(export: Export, quarantine: str, coverage: Coverage = COVERAGE) ->
     for name, kind in COLLECTIONS.items():
         rejected = kind.normalize(export.read(kind.raw_table), coverage).rejected
         tables[name] = quarantine_table(export.spark, quarantine, kind.raw_table)
-        writes.append(partial(tables[name].replace, laid_out(tables[name], rejected)))
+        writes.append(partial(tables[name].replace, rejected))
     write_together(export.spark, writes)
     return rejected_documents({name: table.read() for name, table in tables.items()})
-
-
-def laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows from an export, arranged for a table. Later copies inherit the layout unshuffled."""
-    return balanced_by_month(rows) if isinstance(table, MonthlyTable) else rows
-
-
-def _store(table: Table, rows: DataFrame, months: Months | None) -> None:
-    table.refresh(laid_out(table, rows), months)

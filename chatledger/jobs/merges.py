@@ -24,7 +24,7 @@ def ingest_chat_dump(
     accepted, rejected = normalize.normalize_chat_dump(dump, coverage)
     table = MonthlyTable(spark, path, {"lineId": "bigint", **schemas.CHATS})
     writes = [
-        partial(table.replace, balanced_by_month(accepted)),
+        partial(table.replace, accepted),
         partial(quarantine_table(spark, quarantine, "chat_dump").replace, rejected),
     ]
     write_together(spark, writes)
@@ -35,7 +35,7 @@ def store_traced_chats(raw: DataFrame, path: str, coverage: Coverage = COVERAGE)
     """Extract chats into a table that dumps can be merged into, as it knows each row's origin."""
     table = MonthlyTable(raw.sparkSession, path, schemas.TRACED_CHATS)
     chats = normalize.normalize_chats(raw, coverage, keep=["_id"]).accepted
-    table.refresh(balanced_by_month(chats.withColumn("source", F.lit("store"))))
+    table.refresh(chats.withColumn("source", F.lit("store")))
     return table
 
 

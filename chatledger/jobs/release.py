@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.functions.times import period_or_undated
+from chatledger.months import ALL_MONTHS, Months
 from chatledger.plans.quality import chat_balance
 from chatledger.session import write_together
 from chatledger.sources import files
@@ -20,8 +22,10 @@ class ReleaseError(RuntimeError):
     """A written dataset is not fit to be handed out."""
 
 
-def reconcile(export: Export, folders: Folders, linkable: bool = False) -> DataFrame:
-    """Account for every raw chat in the written tables, and return the balance of each month.
+def reconcile(
+    export: Export, folders: Folders, months: Months = ALL_MONTHS, linkable: bool = False
+) -> DataFrame:
+    """Account for every raw chat of the chosen months in the written tables, and return their balances.
 
     Raises ``ReleaseError`` if a month doesn't balance or a public table has unpublished columns.
     """
@@ -29,15 +33,15 @@ def reconcile(export: Export, folders: Folders, linkable: bool = False) -> DataF
     for table in editions["standard"].values():
         if table.exists() and not table.read().isEmpty():
             _require_exact_columns(table)
-    balance = materialize(
-        chat_balance(
-            export.read("raw_chats"),
-            quarantine_table(export.spark, folders.quarantine, "raw_chats").read(),
-            editions["complete"]["chats"].read(),
-            editions["standard"]["chats"].read(),
-            editions["elements"]["chat_stats"].read(),
-        )
-    )
+    ledgers = [
+        export.read("raw_chats").withColumn("period", period_or_undated("timestamp")),
+        quarantine_table(export.spark, folders.quarantine, "raw_chats").read(),
+        editions["complete"]["chats"].read(),
+        editions["standard"]["chats"].read(),
+        editions["elements"]["chat_stats"].read(),
+    ]
+    chosen = months.has_period(F.col("period"))
+    balance = materialize(chat_balance(*(rows.where(chosen) for rows in ledgers)))
     unbalanced = balance.where(~F.col("balanced")).select("period").collect()
     if unbalanced:
         periods = ", ".join(sorted(row.period for row in unbalanced))

@@ -58,7 +58,7 @@ def normalize_chat_dump(dump: DataFrame, coverage: Coverage = COVERAGE) -> Scree
     documents = parse_documents(dump, schemas.RAW_CHATS)
     checks = {
         "malformed_json": F.col("wellFormed"),
-        "bad_timestamp": _present("timestamp") | ~F.array_contains(PRESENT_KEYS, "timestamp"),
+        "bad_timestamp": _present("timestamp") | ~F.col(PRESENT_KEYS)["timestamp"],
         **_chat_checks(coverage),
     }
     return _chats(documents, checks, coverage, keep=["lineId"])
@@ -134,7 +134,7 @@ def _chats(raw: DataFrame, checks: Checks, coverage: Coverage, keep: Sequence[st
         in_outage |= (timestamp >= instant(start)) & (timestamp < instant(end))
     # Only an absent key means "no badge". In a typed table a null stands for it.
     schemaless = PRESENT_KEYS in raw.columns
-    absent = ~F.array_contains(PRESENT_KEYS, "membership") if schemaless else recorded.isNull()
+    absent = ~F.col(PRESENT_KEYS)["membership"] if schemaless else recorded.isNull()
     derived = {
         "body": text.scrub_custom_emoji(F.col("message")),
         "membership": F.when(in_outage, UNKNOWN).when(absent, NON_MEMBER).otherwise(recorded),

@@ -142,7 +142,7 @@ def exchange_rate_audit(payments: DataFrame, leeway: float = 4.0) -> DataFrame:
 def chat_balance(
     raw: DataFrame, rejected: DataFrame, complete: DataFrame, standard: DataFrame, stats: DataFrame
 ) -> DataFrame:
-    """Account for each month's raw chats in the quarantine, both editions and the statistics."""
+    """Account for each ``period``'s raw chats in the quarantine, both editions and the statistics."""
 
     def counted(chats: DataFrame, name: str) -> DataFrame:
         return chats.groupBy("period").agg(
@@ -151,7 +151,7 @@ def chat_balance(
         )
 
     ledgers = [
-        counted(raw.withColumn("period", period_or_undated("timestamp")), "raw"),
+        counted(raw, "raw"),
         counted(rejected, "rejected"),
         counted(complete, "complete"),
         counted(standard, "standard"),

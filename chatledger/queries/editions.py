@@ -24,7 +24,6 @@ from chatledger.queries.statistics import CHAT_STATS_SQL, SUPERCHAT_STATS_SQL
 from chatledger.session import write_together
 from chatledger.sources.editions import standard_edition
 from chatledger.sources.export import Export
-from chatledger.sources.tables import balanced_by_month
 from chatledger.workspace import scratch_folder
 
 _PRIVACY = Privacy(TRIAL_SALT)
@@ -77,7 +76,7 @@ PUBLISH_EDITIONS_SQL = f"""
 
 def publish_standard_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish chats under pseudonyms, without text, names, chat ids or roles."""
-    chats = balanced_by_month(Events(spark, data_dir).chats)
+    chats = Events(spark, data_dir).chats
     return publish_standard("chats", chats, scratch_dataset(spark).standard, _PRIVACY).read()
 
 
@@ -89,7 +88,7 @@ PUBLISH_STANDARD_CHATS_SQL = f"""
 
 def publish_standard_superchats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish paid messages under pseudonyms, without text, names, ids or colour."""
-    superchats = balanced_by_month(Events(spark, data_dir).superchats)
+    superchats = Events(spark, data_dir).superchats
     return publish_standard("superchats", superchats, scratch_dataset(spark).standard, _PRIVACY).read()
 
 
@@ -129,7 +128,7 @@ def publish_linkable_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     events, folder = Events(spark, data_dir), scratch_dataset(spark).standard
     privacy = Privacy(TRIAL_SALT, linkable=True, time_unit="minute")
     writes = [
-        partial(publish_standard, "chats", balanced_by_month(events.chats), folder, privacy),
+        partial(publish_standard, "chats", events.chats, folder, privacy),
         partial(publish_standard, "deletion_events", events.deletions, folder, privacy),
     ]
     chats, deletions = write_together(spark, writes)
@@ -186,11 +185,7 @@ PACKAGE_STANDARD_EDITION_SQL = f"""
 def public_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the chat statistics from the Standard edition alone, as any of its readers could."""
     events, folder = Events(spark, data_dir), scratch_dataset(spark).standard
-    private = {
-        "chats": balanced_by_month(events.chats),
-        "ban_events": events.bans,
-        "deletion_events": events.deletions,
-    }
+    private = {"chats": events.chats, "ban_events": events.bans, "deletion_events": events.deletions}
     writes = [partial(publish_standard, name, rows, folder, _PRIVACY) for name, rows in private.items()]
     chats, bans, deletions = (table.read() for table in write_together(spark, writes))
     return statistics.chat_stats(standard.with_membership(chats), bans, deletions)

@@ -16,7 +16,6 @@ from chatledger.queries.extraction import EVENTS_SQL
 from chatledger.queries.statistics import SUPERCHAT_STATS_SQL
 from chatledger.sources.monthly_files import read_monthly_files, write_monthly_files
 from chatledger.sources.reports import report_findings
-from chatledger.sources.tables import balanced_by_month
 
 
 def superchat_yen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ SUPERCHAT_YEN_SQL = f"""
 def superchat_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load monthly superchat files by name, add length and impact, and report tiers without one."""
     folders = scratch_dataset(spark)
-    superchats = balanced_by_month(Events(spark, data_dir).superchats)
+    superchats = Events(spark, data_dir).superchats
     write_monthly_files(superchats, folders.complete, "superchats")
     loaded = read_monthly_files(spark, folders.complete, "superchats_*.parquet", schemas.SUPERCHATS)
     weighted = revenue.with_impact(loaded)

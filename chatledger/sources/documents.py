@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatledger.functions.documents import member, parse_whole, typed
 from chatledger.schemas import Schema
 
-# Lists the declared keys that a document has; typed columns can't tell an absent key from a null.
+# Says which declared keys a document has; typed columns can't tell an absent key from a null.
 PRESENT_KEYS = "presentKeys"
 
 
@@ -19,12 +19,12 @@ def parse_documents(lines: DataFrame, schema: Schema) -> DataFrame:
     # A generator is evaluated once, whereas a projection would be copied into later filters.
     parsed = F.explode(F.array(parse_whole(F.col("line"), f"struct<{fields}>")))
     document = F.col("document")
-    present = [F.when(document[name].isNotNull(), name) for name in schema]
+    present = [document[name].isNotNull().alias(name) for name in schema]
     return lines.select("*", parsed.alias("document")).select(
         *lines.columns,
         *[_field(document, name, kind).alias(name) for name, kind in schema.items()],
         document.isNotNull().alias("wellFormed"),
-        F.array_compact(F.array(*present)).alias(PRESENT_KEYS),
+        F.struct(*present).alias(PRESENT_KEYS),
     )
 
 

@@ -16,7 +16,7 @@ from chatledger.operators.ranking import first_per_key
 from chatledger.schemas import Schema, ddl
 from chatledger.session import WRITE_SETTINGS, session_settings
 from chatledger.sources import files
-from chatledger.sources.tables import no_rows
+from chatledger.sources.tables import balanced_by_month, no_rows
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,7 @@ class LoadLog:
     def write(self, rows: DataFrame, load: int) -> None:
         """Store the rows of one load."""
         partitions = ["period", "load"] if "period" in self.schema else ["load"]
-        numbered = rows.select(*self.schema, F.lit(load).alias("load"))
-        writer = numbered.hint("rebalance", *partitions[:-1]).write
+        writer = rows.select(*self.schema, F.lit(load).alias("load")).write
         with session_settings(rows.sparkSession, WRITE_SETTINGS):
             writer.option("partitionOverwriteMode", "dynamic").parquet(
                 self.path, "overwrite", partitions
@@ -76,7 +75,9 @@ class KeyedTable:
         """Insert or update rows by key. Those with a true ``retired`` column are taken out."""
         if "retired" not in rows.columns:
             rows = rows.withColumn("retired", F.lit(False))
-        if "period" not in self.schema and load > 0 and load % self.snapshot_every == 0:
+        if "period" in self.schema:
+            rows = balanced_by_month(rows)
+        elif load > 0 and load % self.snapshot_every == 0:
             rows = self._newest(stack([self._versions(None, load), rows.withColumn("load", F.lit(load))]))
         self._log.write(rows, load)
 

@@ -116,7 +116,7 @@ class MonthlyTable(Table):
 
 
 def balanced_by_month(rows: DataFrame) -> DataFrame:
-    """Arrange rows for a monthly write: few files for a small month, many tasks for a large one."""
+    """Regroup shuffled rows for a monthly write: one file for a small month, many tasks for a large one."""
     return rows.hint("rebalance", "period")
 
 

@@ -58,7 +58,7 @@ def replay(export: Export, collections: Sequence[str], job: Job, deliveries: int
     delivery = sum(((arrival > border).cast("int") for border in borders), F.lit(0))
 
     def hold_back(name: str) -> None:
-        divided = raws[name].withColumn("delivery", delivery).hint("rebalance", "delivery")
+        divided = raws[name].withColumn("delivery", delivery)
         divided.write.parquet(files.join(folder, "held", name), partitionBy="delivery")
         files.make_temporary(spark, files.join(folder, "inbox", name))
 

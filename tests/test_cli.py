@@ -20,11 +20,12 @@ def test_the_monthly_routine(export, tmp_path, monkeypatch, capsys):
     cli.main(["channels", *folders])
     cli.main(["extract", *folders, "--as-of=2022-04-15", "--months-back=1", "--skip-unfinished"])
     cli.main(["publish", *folders, "--months=2022-*", "--linkable", "--time-unit=minute"])
-    cli.main(["reconcile", *folders, "--linkable"])
+    cli.main(["reconcile", *folders, "--months=2022-03", "--linkable"])
+    cli.main(["package", folders[1], str(tmp_path / "download"), "--linkable"])
 
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|elements|channels|all|1|1|" in shown and "|standard|superchats|2022-03|1|1|" in shown
-    assert "|2022-03|1|0|1|1|1|1|1|true|" in shown
+    assert "|2022-03|1|0|1|1|1|1|1|true|" in shown and "|chats_2022-03.parquet|1|1|" in shown
 
 
 def test_nothing_is_built_without_a_salt(export, tmp_path, monkeypatch):

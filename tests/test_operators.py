@@ -165,5 +165,5 @@ def test_quadratic_fit_is_exact_in_the_millions_and_needs_three_distinct_x(spark
 
     assert fit.count() == len(rows)
     for key, _, y, *found in tuples(fit):
-        expected = [y, 1000, 0.02, 1e-9] if key == "curve" else [None] * 4
-        assert found == pytest.approx(expected, rel=1e-10, abs=0)
+        curve = pytest.approx([y, 1000, 0.02, 1e-9], rel=1e-10, abs=0)
+        assert found == (curve if key == "curve" else [None] * 4)
