@@ -3,7 +3,9 @@
 import dataclasses
 import hashlib
 import logging
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,13 +15,21 @@ from chatledger.plans.normalize import COLLECTIONS, COVERAGE, Coverage
 from chatledger.plans.standard import STANDARD_FORMS, Privacy
 from chatledger.session import write_together
 from chatledger.sources import files
-from chatledger.sources.editions import Folders, open_editions, quarantine_table
+from chatledger.sources.editions import Edition, Folders, open_editions, quarantine_table
 from chatledger.sources.export import Export
 from chatledger.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
+class _Step(NamedTuple):
+    """A table, its rows, and a description of everything that those depend on."""
+
+    table: Table
+    rows: DataFrame
+    origins: list[str]
+
+
 def build_dataset(
     export: Export,
     folders: Folders,
@@ -33,44 +43,60 @@ def build_dataset(
     stamp still fits, so it picks up after a stop, and redoes just what a new export or salt affects.
     ``complete_only`` ends the run before anything public is written.
     """
-    spark = export.spark
-    editions = open_editions(spark, folders, privacy.linkable)
-    complete, standard, elements = editions.values()
-
-    def state_of(raw_table: str) -> str:
-        path = export.path(raw_table)
-        return f"{path} ({files.describe(spark, path)}) {export.from_id} {export.before_id}"
-
-    origins, steps = {}, []
-    for kind in COLLECTIONS.values():
-        origins[kind.table] = f"{state_of(kind.raw_table)} {coverage}"
-        tables = complete[kind.table], quarantine_table(spark, folders.quarantine, kind.raw_table)
-        for table, rows in zip(tables, kind.normalize(export.read(kind.raw_table), coverage)):
-            steps.append(partial(_build, table, rows, origins[kind.table]))
-    write_together(spark, steps)
+    editions = open_editions(export.spark, folders, privacy.linkable)
+    origins = {kind.table: f"{export.describe(kind.raw_table)} {coverage}" for kind in COLLECTIONS.values()}
+    private = _private_steps(export, editions["complete"], folders.quarantine, coverage, origins)
+    write_together(export.spark, [partial(_build, *step) for step in private])
     if complete_only:
-        return manifest({"complete": complete})
+        return manifest({"complete": editions["complete"]})
 
-    stored = {name: table.read() for name, table in complete.items()}
-    chat_tables = ["chats", "ban_events", "deletion_events"]
-    chat_stats = statistics.chat_stats(*map(stored.get, chat_tables))
+    stored = {name: table.read() for name, table in editions["complete"].items()}
     payments = revenue.with_yen(stored["superchats"], export.read("exchange_rates"))
-    payment_origins = origins["superchats"], state_of("exchange_rates")
-    channels = directory.channel_index(export.read("raw_channels"))
-    steps = [
-        partial(_build, elements["chat_stats"], chat_stats, *map(origins.get, chat_tables)),
-        partial(_build, elements["superchat_stats"], statistics.superchat_stats(payments), *payment_origins),
-        partial(_build, elements["channels"], channels, state_of("raw_channels")),
-        partial(report_unrated, payments, folders.reports),
+    public = [
+        *_standard_steps(stored, editions["standard"], privacy, origins),
+        *_elements_steps(export, stored, payments, editions["elements"], origins),
     ]
-    for name, rows in stored.items():
-        public = STANDARD_FORMS[name](rows, privacy)
-        steps.append(partial(_build, standard[name], public, origins[name], privacy.fingerprint))
-    write_together(spark, steps)
+    report = partial(report_unrated, payments, folders.reports)
+    write_together(export.spark, [*(partial(_build, *step) for step in public), report])
     return manifest(editions)
 
 
-def _build(table: Table, rows: DataFrame, *origins: str) -> None:
+def _private_steps(
+    export: Export, complete: Edition, quarantine: str, coverage: Coverage, origins: dict[str, str]
+) -> Iterator[_Step]:
+    for kind in COLLECTIONS.values():
+        accepted, rejected = kind.normalize(export.read(kind.raw_table), coverage)
+        rejects = quarantine_table(export.spark, quarantine, kind.raw_table)
+        yield _Step(complete[kind.table], accepted, [origins[kind.table]])
+        yield _Step(rejects, rejected, [origins[kind.table]])
+
+
+def _standard_steps(
+    stored: dict[str, DataFrame], standard: Edition, privacy: Privacy, origins: dict[str, str]
+) -> Iterator[_Step]:
+    for name, rows in stored.items():
+        yield _Step(standard[name], STANDARD_FORMS[name](rows, privacy), [origins[name], privacy.fingerprint])
+
+
+def _elements_steps(
+    export: Export,
+    stored: dict[str, DataFrame],
+    payments: DataFrame,
+    elements: Edition,
+    origins: dict[str, str],
+) -> Iterator[_Step]:
+    sources = ["chats", "ban_events", "deletion_events"]
+    chat_stats = statistics.chat_stats(*(stored[name] for name in sources))
+    yield _Step(elements["chat_stats"], chat_stats, [origins[name] for name in sources])
+
+    priced = [origins["superchats"], export.describe("exchange_rates")]
+    yield _Step(elements["superchat_stats"], statistics.superchat_stats(payments), priced)
+
+    channels = directory.channel_index(export.read("raw_channels"))
+    yield _Step(elements["channels"], channels, [export.describe("raw_channels")])
+
+
+def _build(table: Table, rows: DataFrame, origins: list[str]) -> None:
     digest = hashlib.sha256("\n".join(origins).encode()).hexdigest()[:16]
     stamp = files.join(table.path, f"_BUILT_{digest}")
     if files.exists(table.spark, stamp):

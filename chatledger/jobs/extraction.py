@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.functions.times import UNDATED, period_or_undated
 from chatledger.months import Months
 from chatledger.plans.normalize import COLLECTIONS, COVERAGE, Coverage
 from chatledger.plans.quality import rejected_documents
@@ -34,13 +35,12 @@ def extract(
     writes = []
     for name in collections:
         kind = COLLECTIONS[name]
-        raw, table = export.read(kind.raw_table), edition[kind.table]
-        if months and isinstance(table, MonthlyTable):
-            # Undated rows belong to no month, and would otherwise never reach the quarantine.
-            raw = raw.where(months.has_instant(F.col("timestamp")) | F.col("timestamp").isNull())
-        accepted, rejected = kind.normalize(raw, coverage)
-        rejects = quarantine_table(export.spark, quarantine, kind.raw_table)
-        writes += [partial(table.refresh, accepted, months), partial(rejects.refresh, rejected, months)]
+        raw, covered = export.read(kind.raw_table), set()
+        tables = edition[kind.table], quarantine_table(export.spark, quarantine, kind.raw_table)
+        if isinstance(tables[0], MonthlyTable):
+            raw, covered = _select_months(raw, months, {p for table in tables for p in table.periods()})
+        for table, rows in zip(tables, kind.normalize(raw, coverage)):
+            writes.append(partial(table.refresh, rows, covered))
     write_together(export.spark, writes)
     return edition
 
@@ -68,3 +68,13 @@ def validate(export: Export, quarantine: str, coverage: Coverage = COVERAGE) ->
         writes.append(partial(tables[name].replace, rejected))
     write_together(export.spark, writes)
     return rejected_documents({name: table.read() for name, table in tables.items()})
+
+
+def _select_months(raw: DataFrame, months: Months | None, stored: set[str]) -> tuple[DataFrame, set[str]]:
+    """The raw rows that a run covers, and the stored months that it must replace."""
+    if months is None:
+        occurring = raw.select(period_or_undated("timestamp")).distinct()
+        return raw, {row[0] for row in occurring.collect()} if stored else set()
+    # Undated rows belong to no month, and would otherwise never reach the quarantine.
+    chosen = months.has_instant(F.col("timestamp")) | F.col("timestamp").isNull()
+    return raw.where(chosen), {UNDATED, *(period for period in stored if period in months)}

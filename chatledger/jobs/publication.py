@@ -26,7 +26,7 @@ EVENT_TABLES_BY_MONTH = ("chats", "superchats")
 
 
 def publish_standard(
-    name: str, rows: DataFrame, folder: str, privacy: Privacy, months: Months | None = None
+    name: str, rows: DataFrame, folder: str, privacy: Privacy, months: Container[str] = ()
 ) -> Table:
     """Write the public form of the Complete table ``name`` to the Standard edition in a folder."""
     table = standard_edition(rows.sparkSession, folder, privacy.linkable)[name]

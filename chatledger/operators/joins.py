@@ -17,6 +17,9 @@ def lookup_join(
     which isn't so when the lookup has just been grouped by the same keys. Joining on the keys' hash
     as well gives the lookup a shuffle of its own.
     """
+    types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(types[key] != lookup_types[key] for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike.")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_keyHash", key_hash).join(
         lookup.withColumn("_keyHash", key_hash), ["_keyHash", *keys], how

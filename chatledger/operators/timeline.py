@@ -1,8 +1,8 @@
 """Operators over events in time order.
 
 One key may hold most of the events, so none of these puts a key's events into one window. Events
-are first reduced to time slots, and a window sees either one slot or one summary per slot. Both are
-bounded by the calendar, however heavy the traffic.
+are cut into time slots, with copies merged, and a window sees either one short slot or a summary of
+each slot, whose number is bounded by the calendar however heavy the traffic.
 """
 
 from collections.abc import Mapping, Sequence
@@ -43,23 +43,24 @@ def value_runs(events: DataFrame, keys: Sequence[str], value: str, ties: Sequenc
     """Each key's maximal runs of one non-null ``value``, ordered by timestamp, ``ties`` and value.
 
     A run has its number ``run``, its ``start``, ``end`` and ``events``, and the start of the ``next``.
-    Most days hold one value and need no ordering. The others are cut into runs on their own, and only
-    their first and last run, which may reach into other days, enter the key's window.
+    Most hours hold one value and need no ordering. The others are cut into runs on their own, and only
+    their first and last run, which may reach into other hours, enter the key's window.
     """
     slotted = [*keys, "slot"]
-    events = events.withColumn("slot", slot("timestamp", DAY))
+    events = events.withColumn("slot", slot("timestamp", HOUR))
     mixed = (F.min(value) != F.max(value)).alias("mixed")
-    days = materialize(events.groupBy(*slotted).agg(*_extent(), F.min(value).alias(value), mixed))
-    mixed_days = materialize(days.where("mixed").select(*slotted))
-    parts = materialize(_runs_within(with_keys_in(events, mixed_days, slotted), slotted, value, ties))
+    hours = materialize(events.groupBy(*slotted).agg(*_extent(), F.min(value).alias(value), mixed))
+    mixed_hours = materialize(hours.where("mixed").select(*slotted))
+    parts = materialize(_runs_within(with_keys_in(events, mixed_hours, slotted), slotted, value, ties))
 
     part, is_last = F.col("part"), F.col("next").isNull()
-    whole_days = days.where(~F.col("mixed")).withColumn("part", F.lit(1))
-    outer = stack([whole_days, parts.where((part == 1) | is_last)])
+    whole_hours = hours.where(~F.col("mixed")).withColumn("part", F.lit(1))
+    outer = stack([whole_hours, parts.where((part == 1) | is_last)])
     in_order = Window.partitionBy(*keys).orderBy("slot", part)
 
     def numbered(pieces: DataFrame) -> DataFrame:
         opens = ~F.lag(value).over(in_order).eqNullSafe(F.col(value))
+        # An hour's last part moves the count past the inner parts, which aren't in the window.
         step = F.when(part == 1, opens.cast("int")).otherwise(part - 1)
         return pieces.withColumn("step", step).withColumn("run", F.sum("step").over(in_order))
 
@@ -69,7 +70,7 @@ def value_runs(events: DataFrame, keys: Sequence[str], value: str, ties: Sequenc
         .groupBy(*keys, "run", value)
         .agg(*_merged_extent(), F.max_by("next", "slot").alias("next"))
     )
-    openings = numbered(with_keys_in(outer, mixed_days, keys)).where(part == 1).select(*slotted, "run")
+    openings = numbered(with_keys_in(outer, mixed_hours, keys)).where(part == 1).select(*slotted, "run")
     inner = lookup_join(parts.where((part > 1) & ~is_last), openings, slotted, "inner")
     return stack([joined_up, inner.withColumn("run", F.col("run") + part - 1)]).select(joined_up.columns)
 

@@ -119,7 +119,7 @@ def revenue_concentration(payments: DataFrame) -> DataFrame:
     return spends.groupBy("channelId").agg(
         payers.alias("payers"),
         total.alias("totalSC"),
-        (F.sum(weight * spend) / payers / total).alias("gini"),
+        (F.sum(weight * spend) / (payers.cast("double") * total)).alias("gini"),
         (F.sum(in_top * spend) / total).alias("topTenthShare"),
     )
 

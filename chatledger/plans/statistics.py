@@ -90,6 +90,7 @@ def superchat_stats(payments: DataFrame) -> DataFrame:
     breakdowns = ["authorChannelId", "currency", "color"]
     sets = [[*CHANNEL_MONTH, column] for column in breakdowns]
     tallies = payments.groupingSets(sets, *CHANNEL_MONTH, *breakdowns).agg(
+        (F.grouping("currency") == 0).alias("byCurrency"),
         F.count("*").alias("rows"),
         F.sum("amountJPY").alias("yen"),
         F.count("amountJPY").alias("priced"),
@@ -99,7 +100,7 @@ def superchat_stats(payments: DataFrame) -> DataFrame:
 
     def total(measure: str) -> Column:
         # Each breakdown covers every payment, so only one of them is summed.
-        return F.sum(F.when(F.col("currency").isNotNull(), F.col(measure)))
+        return F.sum(F.when(F.col("byCurrency"), F.col(measure)))
 
     def commonest(column: str) -> Column:
         standing = F.when(F.col(column).isNotNull(), F.struct(-F.col("rows"), column))

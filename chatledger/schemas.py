@@ -14,6 +14,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+def without_period(schema: Schema) -> Schema:
+    """The columns inside the files of a monthly table, whose month is in their path."""
+    return {name: kind for name, kind in schema.items() if name != "period"}
+
+
 _DOCUMENT = {"_id": "string", "timestamp": "timestamp"}
 _AUTHORED = {"id": "string", "authorName": "string", "authorChannelId": "string"}
 _ROLES = {"isModerator": "boolean", "isVerified": "boolean", "isOwner": "boolean"}

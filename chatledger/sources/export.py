@@ -55,6 +55,11 @@ class Export:
                 return path
         raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.jsonl.")
 
+    def describe(self, name: str) -> str:
+        """Text that changes when a table's files do, or the part of it that is shown."""
+        path = self.path(name)
+        return f"{path} ({files.describe(self.spark, path)}) from {self.from_id} before {self.before_id}"
+
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema; raises ``SchemaError`` if the files don't have it."""
         path, schema = self.path(name), RAW_TABLES[name]

@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +18,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob, in order."""
     system, target = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(target) or [])
+    return (status.getPath().toString() for status in system.globStatus(target) or [])
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
@@ -47,12 +51,31 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}.")
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Make a folder that doesn't exist yet, to be removed when the application ends."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and any missing parents."""
+    system, target = _locate(spark, folder)
+    if not system.mkdirs(target):
+        raise OSError(f"Could not make the folder {folder}.")
+
+
+def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a fresh, random name, which is removed when the application ends."""
+    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    make_folder(spark, folder)
     system, target = _locate(spark, folder)
-    if system.exists(target) or not system.mkdirs(target):
-        raise OSError(f"Could not make a new folder at {folder}.")
     system.deleteOnExit(target)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed as soon as the block ends."""
+    folder = new_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        system, target = _locate(spark, folder)
+        system.delete(target, True)
 
 
 def _locate(spark: SparkSession, path: str):

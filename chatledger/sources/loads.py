@@ -30,11 +30,12 @@ class LoadLog:
     def write(self, rows: DataFrame, load: int) -> None:
         """Store the rows of one load."""
         partitions = ["period", "load"] if "period" in self.schema else ["load"]
-        writer = rows.select(*self.schema, F.lit(load).alias("load")).write
+        later_loads = files.join(self.path, *(f"{column}=*" for column in partitions[:-1]), "load=[1-9]*")
+        if load == 0 and any(files.matching(self.spark, later_loads)):
+            raise ValueError(f"{self.path} is past its first load. Was its job's checkpoint lost?")
+        writer = rows.select(*self.schema, F.lit(load).alias("load")).write.partitionBy(partitions)
         with session_settings(rows.sparkSession, WRITE_SETTINGS):
-            writer.option("partitionOverwriteMode", "dynamic").parquet(
-                self.path, "overwrite", partitions
-            )
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
 
     def periods(self, load: int | None = None) -> list[str]:
         """The months that hold rows of the given load, or of any."""

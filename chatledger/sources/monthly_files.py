@@ -1,11 +1,9 @@
 """The flat layout in which editions are distributed: one ``<table>_yyyy-MM.parquet`` per month."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.schemas import Schema, ddl
+from chatledger.schemas import Schema, ddl, without_period
 from chatledger.sources import files
 from chatledger.sources.tables import MonthlyTable, ParquetTable, no_rows
 
@@ -15,28 +13,23 @@ _MONTH_IN_PATH = r".*_(\d{4}-\d\d)\.parquet"
 def write_monthly_files(rows: DataFrame, folder: str, table: str) -> None:
     """Write each month of ``rows`` under its own name, in one pass; other months are left alone."""
     spark, schema = rows.sparkSession, dict(rows.dtypes)
-    incoming = files.join(folder, f".incoming-{uuid.uuid4().hex}")
-    files.make_temporary(spark, incoming)
-    MonthlyTable(spark, incoming, schema).append(rows)
-    columns = _without_period(schema)
-    for period in files.partition_values(spark, incoming, "period"):
-        written = ParquetTable(spark, files.join(incoming, f"period={period}"), columns)
-        named = ParquetTable(spark, files.join(folder, f"{table}_{period}.parquet"), columns)
-        if named.exists():
-            named.replace(written.read())
-        else:
-            files.rename(spark, written.path, named.path)
+    columns = without_period(schema)
+    with files.temporary_folder(spark, folder, ".incoming") as incoming:
+        divided = MonthlyTable(spark, incoming, schema)
+        divided.append(rows)
+        for period in divided.periods():
+            named = ParquetTable(spark, files.join(folder, f"{table}_{period}.parquet"), columns)
+            if named.exists():
+                named.replace(divided.month(period).read())
+            else:
+                files.rename(spark, divided.month(period).path, named.path)
 
 
 def read_monthly_files(spark: SparkSession, folder: str, pattern: str, schema: Schema) -> DataFrame:
     """Stack the files that match a glob by column name, taking ``period`` from each file's name."""
-    paths = files.matching(spark, files.join(folder, pattern))
+    paths = list(files.matching(spark, files.join(folder, pattern)))
     if not paths:
         return no_rows(spark, schema)
-    rows = spark.read.schema(ddl(_without_period(schema))).parquet(*paths)
+    rows = spark.read.schema(ddl(without_period(schema))).parquet(*paths)
     period = F.regexp_extract("_metadata.file_path", _MONTH_IN_PATH, 1)
     return rows.withColumn("period", period).select(*schema)
-
-
-def _without_period(schema: Schema) -> Schema:
-    return {name: kind for name, kind in schema.items() if name != "period"}

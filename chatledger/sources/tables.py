@@ -9,11 +9,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Container
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.months import ALL_MONTHS, Months
-from chatledger.schemas import Schema, ddl
+from chatledger.schemas import Schema, ddl, without_period
 from chatledger.session import WRITE_SETTINGS, session_settings
 from chatledger.sources import files
 
@@ -62,7 +62,7 @@ class Table(ABC):
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows."""
 
-    def refresh(self, rows: DataFrame, months: Container[str] | None = None) -> None:
+    def refresh(self, rows: DataFrame, months: Container[str] = ()) -> None:
         """Store the outcome of a run over ``months``; a table without months is replaced whole."""
         self.replace(rows)
 
@@ -91,24 +91,31 @@ class MonthlyTable(Table):
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
-    def refresh(self, rows: DataFrame, months: Container[str] | None = None) -> None:
+    def refresh(self, rows: DataFrame, months: Container[str] = ()) -> None:
         """Replace the months that occur in ``rows``, and empty the rest of ``months``."""
-        if months is None:
-            self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-            return
-        stored = files.partition_values(self.spark, self.path, "period")
-        written = Observation()
-        self.refresh(rows.observe(written, F.collect_set("period").alias("periods")))
-        columns = {name: kind for name, kind in self.schema.items() if name != "period"}
-        for period in stored:
-            if period in months and period not in written.get["periods"]:
-                month = ParquetTable(self.spark, files.join(self.path, f"period={period}"), columns)
-                month.replace(no_rows(self.spark, columns))
+        # A month is left over if one of its old files survives the write.
+        old_files = {period: self._any_file(period) for period in self.periods() if period in months}
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        for period, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                self.month(period).replace(no_rows(self.spark, self.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
         self._write(rows, "append")
 
+    def periods(self) -> list[str]:
+        """The months that have been written."""
+        return files.partition_values(self.spark, self.path, "period")
+
+    def month(self, period: str) -> ParquetTable:
+        """One partition as a table of its own."""
+        path = files.join(self.path, f"period={period}")
+        return ParquetTable(self.spark, path, without_period(self.schema))
+
+    def _any_file(self, period: str) -> str | None:
+        return next(files.matching(self.spark, files.join(self.month(period).path, "*.parquet")), None)
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = rows.select(*self.schema).write.options(**options)
         with session_settings(rows.sparkSession, WRITE_SETTINGS):

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,24 +49,30 @@ def replay(export: Export, collections: Sequence[str], job: Job, deliveries: int
 
     The job is started for each delivery and stops after it, as it would under a scheduler.
     """
-    spark, folder = export.spark, scratch_folder(export.spark, "replay")
+    spark = export.spark
     raws = {name: export.read(name) for name in (COLLECTIONS[c].raw_table for c in collections)}
+    delivery = _delivery_number(next(iter(raws.values())), deliveries)
+    runner = Runner(scratch_folder(spark, "replay"))
+    with files.temporary_folder(spark, runner.checkpoints, "deliveries") as folder:
+        inbox = Inbox(spark, files.join(folder, "inbox"))
+
+        def hold_back(name: str) -> None:
+            divided = raws[name].withColumn("delivery", delivery)
+            divided.write.parquet(files.join(folder, "held", name), partitionBy="delivery")
+            files.make_folder(spark, files.join(inbox.folder, name))
+
+        write_together(spark, [partial(hold_back, name) for name in raws])
+        for number in range(deliveries):
+            for name in raws:
+                held = files.join(folder, "held", name, f"delivery={number}")
+                if files.exists(spark, held):
+                    files.rename(spark, held, files.join(inbox.folder, name, str(number)))
+            await_all(job(inbox, runner))
+
+
+def _delivery_number(raw: DataFrame, deliveries: int) -> Column:
+    """Divides documents by when they were stored, at the times that cut ``raw`` into even parts."""
     arrival = F.coalesce(F.unix_seconds(stored_at(F.col("_id"))), F.lit(0))
     fractions = [number / deliveries for number in range(1, deliveries)]
-    leading = next(iter(raws.values())).select(arrival.alias("arrival"))
-    borders = leading.approxQuantile("arrival", fractions, 0.01)
-    delivery = sum(((arrival > border).cast("int") for border in borders), F.lit(0))
-
-    def hold_back(name: str) -> None:
-        divided = raws[name].withColumn("delivery", delivery)
-        divided.write.parquet(files.join(folder, "held", name), partitionBy="delivery")
-        files.make_temporary(spark, files.join(folder, "inbox", name))
-
-    write_together(spark, [partial(hold_back, name) for name in raws])
-    inbox, runner = Inbox(spark, files.join(folder, "inbox")), Runner(files.join(folder, "progress"))
-    for number in range(deliveries):
-        for name in raws:
-            held = files.join(folder, "held", name, f"delivery={number}")
-            if files.exists(spark, held):
-                files.rename(spark, held, files.join(inbox.folder, name, str(number)))
-        await_all(job(inbox, runner))
+    borders = raw.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
+    return sum(((arrival > border).cast("int") for border in borders), F.lit(0))

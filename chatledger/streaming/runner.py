@@ -55,7 +55,9 @@ class Runner:
     def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", files.join(self.checkpoints, name))
-        state = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        # The first start fixes the number of state partitions for good; unless set, it is one per core.
+        per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        state = {key: spark.conf.get(key, value) for key, value in (_STATE_DEFAULTS | per_core).items()}
         # A query copies the session's settings as it starts.
         with session_settings(spark, {**WRITE_SETTINGS, **state}):
             return writer.start()

@@ -1,7 +1,6 @@
 """Scratch space on storage that every executor can reach."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,9 +11,7 @@ from chatledger.sources import files
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = files.join(_shared_root(spark), f"chatledger-{label}-{uuid.uuid4().hex}")
-    files.make_temporary(spark, folder)
-    return folder
+    return files.new_folder(spark, _shared_root(spark), f"chatledger-{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -148,6 +148,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         dice.chat(authorChannelId=f"u{n}", message=f"http://spam.example/{n}\thttp://spam.example/{n + 1}")
         for n in range(30)
     ]
+    # Near copies of the pasted line, under ids that no moderator deletes.
+    chats += [dice.chat(id=f"variant{end}", message=PASTED.upper() + end) for end in ("😀", "\n", " and on")]
+    # A stream that begins after all others.
+    chats += [dice.chat(timestamp=at(ANCHORS[-1]), originVideoId="last") for _ in range(5)]
     counts = (3, 3.0, -1, 10**10)
     pages = [json.dumps([dice.listing(), 7, {**dice.listing(), "video_count": n}]) for n in counts]
     return {

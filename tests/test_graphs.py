@@ -24,18 +24,19 @@ def adjacency(edges: list[tuple]) -> tuple[list[str], np.ndarray]:
     return nodes, weights
 
 
-def solved_pagerank(edges: list[tuple]) -> dict[str, float]:
+def solved_pagerank(edges: list[tuple], damping: float = 0.85) -> dict[str, float]:
     nodes, weights = adjacency(edges)
     weights[weights.sum(axis=1) == 0] = 1
     passing = (weights / weights.sum(axis=1, keepdims=True)).T
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * passing, np.full(len(nodes), 0.15 / len(nodes)))
-    return dict(zip(nodes, scores))
+    base = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * passing, base)))
 
 
 def plain_modularity(weights: np.ndarray, labels: np.ndarray) -> float:
     degrees = weights.sum(axis=1)
-    surplus = weights - np.outer(degrees, degrees) / degrees.sum()
-    return surplus[labels[:, None] == labels].sum() / degrees.sum()
+    # Whole numbers until the last step, so that a true zero comes out as zero.
+    surplus = weights * degrees.sum() - np.outer(degrees, degrees)
+    return surplus[labels[:, None] == labels].sum() / degrees.sum() ** 2
 
 
 def test_components_of_a_long_chain_a_large_star_and_a_loop(spark):
@@ -51,13 +52,13 @@ def test_components_of_a_long_chain_a_large_star_and_a_loop(spark):
 
 def test_pagerank_with_a_sink_a_source_and_a_closed_cycle(spark):
     edges = [("source", "a", 3), ("source", "sink", 1), ("a", "b", 2), ("b", "a", 5), ("", "sink", 1)]
-    scores = dict(tuples(graphs.pagerank(frame(spark, EDGES, edges))))
-    assert scores == pytest.approx(solved_pagerank(edges), rel=1e-7)
+    scores = dict(tuples(graphs.pagerank(frame(spark, EDGES, edges), damping=0.5)))
+    assert scores == pytest.approx(solved_pagerank(edges, damping=0.5), rel=1e-7)
 
 
-def test_channel_influence_is_the_fixed_point(spark, sample_dir):
-    moves = sql_frame(AUDIENCE_MIGRATION_SQL, sample_dir).drop(columns="period")
-    scores = dict(tuples(networks.channel_influence(spark, sample_dir)))
+def test_channel_influence_is_the_fixed_point(spark, export_dir):
+    moves = sql_frame(AUDIENCE_MIGRATION_SQL, export_dir).drop(columns="period")
+    scores = dict(tuples(networks.channel_influence(spark, export_dir)))
     assert scores == pytest.approx(solved_pagerank(list(moves.itertuples(False))), rel=1e-7)
 
 
@@ -71,14 +72,14 @@ def test_communities_of_loosely_tied_cliques_and_a_lone_pair(spark):
     assert len(found) == 17 and all(label == f"{node[0]}0" for node, label in found)
 
 
-def test_channel_communities_are_connected_and_rival_the_affiliations(spark, sample_dir):
-    overlap = sql_frame(AUDIENCE_OVERLAP_SQL, sample_dir)[["channelA", "channelB", "shared"]]
+def test_channel_communities_are_connected_and_rival_the_affiliations(spark, export_dir):
+    overlap = sql_frame(AUDIENCE_OVERLAP_SQL, export_dir)[["channelA", "channelB", "shared"]]
     nodes, weights = adjacency(list(overlap.itertuples(False)))
     weights += weights.T
-    index = sql_frame(BUILD_CHANNEL_INDEX_SQL, sample_dir).set_index("channelId")
+    index = sql_frame(BUILD_CHANNEL_INDEX_SQL, export_dir).set_index("channelId")
     baseline = plain_modularity(weights, index.affiliation.reindex(nodes).fillna("Unlisted").to_numpy())
 
-    found = networks.channel_communities(spark, sample_dir).toPandas().sort_values("channelId")
+    found = networks.channel_communities(spark, export_dir).toPandas().sort_values("channelId")
     labels = found.community.to_numpy()
     ties = ((weights > 0) & (labels[:, None] == labels)) | np.eye(len(nodes), dtype=bool)
     smallest_reached = np.linalg.matrix_power(ties, len(nodes)).argmax(axis=1)

@@ -116,6 +116,16 @@ def test_the_routine_extraction_replaces_only_last_month(spark, export, folders,
     assert data_files(f"{folders.complete}/chats.parquet/period=2022-05") == may
 
 
+def test_extracting_a_repaired_month_clears_its_rejects_and_spares_other_months(spark, folders, tmp_path):
+    broken = [chat(timestamp=MAY, message=None), chat(timestamp=JUNE, message=None), chat(timestamp=JULY)]
+    for name, chats in {"broken": broken, "repaired": [chat(timestamp=JUNE)]}.items():
+        export = Export(spark, write_export(tmp_path / name, raw_chats=chats))
+        store = extraction.extract(export, folders.complete, folders.quarantine, ["chats"])
+
+    assert tuples(store["chats"].read(), "period") == [("2022-06",), ("2022-07",)]
+    assert tuples(quarantine_table(spark, folders.quarantine, "raw_chats").read(), "period") == [("2022-05",)]
+
+
 def test_publishing_month_by_month_adds_up_and_can_be_repeated(export, folders):
     staging = extraction.extract(export, folders.staging, folders.quarantine)
     inputs = staging, export.read("exchange_rates"), folders, PRIVACY

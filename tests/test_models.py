@@ -1,5 +1,7 @@
 """The models return the right rows, do well on held-out data, and never see its labels."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -167,6 +169,24 @@ def test_topics_separate_streams_that_talk_about_different_things(spark):
         assert terms.split()[0] in subjects[video[:4]]
 
 
+def test_models_give_one_finite_answer_per_key_on_awkward_rows(spark, awkward_dir):
+    keys = {
+        models.toxic_chat_classifier: ["id"],
+        models.ban_risk_model: ["authorChannelId", "videoId"],
+        models.impute_outage_membership: ["kind", "authorChannelId", "channelId", "period"],
+        models.video_revenue_model: ["videoId"],
+        models.viewer_segments: ["authorChannelId"],
+        models.channel_recommendations: ["authorChannelId", "channelId"],
+        models.chat_topics: ["videoId", "topic"],
+    }
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda query: query(spark, awkward_dir).toPandas(), keys)
+
+    for result, key in zip(results, keys.values()):
+        assert len(result) and not result.duplicated(key).any()
+        assert np.isfinite(result.select_dtypes("number")).all(axis=None)
+
+
 @pytest.mark.parametrize(
     ("query", "rows"),
     [

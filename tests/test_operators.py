@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.times import DAY, HOUR, MINUTE
 from chatledger.operators import timeline
+from chatledger.operators.joins import lookup_join
 from chatledger.operators.overlap import shared_members
 from chatledger.operators.ranking import value_ranks, with_position
 from chatledger.operators.regression import with_quadratic_fit
@@ -48,6 +49,11 @@ def by_key(events: list[tuple]) -> dict[str, list[tuple]]:
     return {key: [e[1:] for e in own] for key, own in itertools.groupby(events, lambda e: e[0])}
 
 
+def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(spark.range(1), frame(spark, "id int", [(0,)]), ["id"])
+
+
 def test_sessions_end_only_after_more_than_the_gap(spark):
     events, expected = made_up_events(1, MINUTE), []
     for key, own in by_key(events).items():
@@ -60,8 +66,8 @@ def test_sessions_end_only_after_more_than_the_gap(spark):
     assert tuples(timeline.merge_spans(spans, ["key"], MINUTE)) == expected
 
 
-def test_value_runs_continue_across_days(spark):
-    events, expected = made_up_events(2, DAY), []
+def test_value_runs_continue_across_hours(spark):
+    events, expected = made_up_events(2, HOUR), []
     for key, own in by_key(events).items():
         dated = [(at(MIDNIGHT, ms), value) for ms, _, value in own]
         runs = [list(run) for _, run in itertools.groupby(dated, lambda event: event[1])]

@@ -1,5 +1,7 @@
 """Every query that has an SQL statement gives exactly its rows, columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chatledger.queries.catalog import all_queries, sql_of
@@ -8,6 +10,19 @@ from tests.comparison import assert_matches_sql
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
-@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_query_matches_its_sql(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Starts the selected comparisons side by side, since one tiny query keeps few cores busy."""
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+
+    selected = [item.callspec.id for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, STATED[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -30,13 +30,13 @@ def assert_sound_and_complete(found: list[tuple], texts: dict[str, bool]) -> Non
     assert due and len(due & listed) >= 0.95 * len(due)
 
 
-def test_missed_spam_variants(spark, sample_dir):
+def test_missed_spam_variants(spark, export_dir):
     texts = sql_frame(
         f"""SELECT lower(body) AS text, bool_or(deleted_by_mod) FROM ({FLAG_DELETED_CHATS_SQL})
             WHERE length(text) >= 30 GROUP BY ALL""",
-        sample_dir,
+        export_dir,
     )
-    assert_sound_and_complete(tuples(missed_spam_variants(spark, sample_dir)), dict(texts.to_numpy()))
+    assert_sound_and_complete(tuples(missed_spam_variants(spark, export_dir)), dict(texts.to_numpy()))
 
 
 def test_the_one_true_match_is_found_in_a_crowd_of_near_misses(spark):

@@ -173,6 +173,8 @@ def test_a_keyed_table_keeps_the_latest_rows_through_snapshots_and_repeated_load
     assert tuples(table.read()) == [("a", 1), ("b", 0), ("c", 3)]
     assert tuples(table.read(before=2)) == [("a", 1), ("b", 0)]
     assert spark.read.parquet(f"{tmp_path}/load=2").count() == 3
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.upsert(frame(spark, schema, [("a", 9)]), 0)
 
 
 def test_a_cluster_must_name_its_shared_folder():
