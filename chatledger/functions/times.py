@@ -39,9 +39,9 @@ def utc_date(timestamp: Column | str) -> Column:
 def period_of(timestamp: Column | str) -> Column:
     """The UTC month, as yyyy-MM."""
     day = utc_date(timestamp)
-    # Looking the month up takes half the time of formatting the date.
+    # Looking the month up is faster than formatting the date.
     ending = F.element_at(F.split(F.lit(_MONTH_ENDINGS), " "), F.month(day))
-    return F.concat(F.year(day).cast("string"), ending)
+    return F.concat(F.lpad(F.year(day).cast("string"), 4, "0"), ending)
 
 
 def period_or_undated(timestamp: Column | str) -> Column:

@@ -78,7 +78,7 @@ def _candidates(history: DataFrame, affinities: DataFrame, popular: DataFrame, c
     return (
         stack([related, fillers, history])
         .groupBy(*VIEWER_CHANNEL)
-        .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.sum("chats").alias("chats"))
+        .agg(F.max("score").alias("score"), F.min("place").alias("place"), F.sum("chats").alias("chats"))
         .where(F.col("chats").isNull())
         .drop("chats")
     )

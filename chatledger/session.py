@@ -13,7 +13,15 @@ WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that shows times in UTC. The library also works on any session you bring."""
-    options = {"spark.sql.session.timeZone": "UTC", **WRITE_SETTINGS, **(settings or {})}
+    options = {
+        "spark.sql.session.timeZone": "UTC",
+        # A job runs many short queries of similar shape, whose generated code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the call site of every column expression takes longer than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **WRITE_SETTINGS,
+        **(settings or {}),
+    }
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 

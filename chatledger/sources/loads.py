@@ -57,6 +57,10 @@ class LoadLog:
         rows = self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*paths)
         return (rows if before is None else rows.where(F.col("load") < before)).select(*schema)
 
+    def read_load(self, load: int) -> DataFrame:
+        """The rows of one load of a monthly log."""
+        return self.read(self.periods(load)).where(F.col("load") == load)
+
 
 @dataclass(frozen=True)
 class KeyedTable:

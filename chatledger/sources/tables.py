@@ -39,7 +39,8 @@ _CSV_READING = {
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table."""
-    return spark.range(0).select(*[F.lit(None).cast(t).alias(c) for c, t in schema.items()]).limit(0)
+    columns = [F.lit(None).cast(kind).alias(name) for name, kind in schema.items()]
+    return spark.range(1).select(*columns).where(F.lit(False))
 
 
 @dataclass(frozen=True)

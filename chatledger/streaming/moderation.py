@@ -1,8 +1,8 @@
 """Live feeds for moderators.
 
-Both feeds relate each event to others that may have arrived at any earlier time. That history is
-all of chat, so it is kept in monthly Parquet logs and not as streaming state, and a batch reads only
-the months that its own events can reach.
+Both feeds relate each event to others that may have arrived at any earlier time. That history is all
+of chat, so it is kept in monthly Parquet logs and not as streaming state, and a batch reads only the
+stretches of time that its own events can reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,10 @@ from chatledger.streaming.inbox import Inbox
 from chatledger.streaming.runner import Runner
 from chatledger.workspace import cached
 
+_EVENT = {"id": "string", "timestamp": "timestamp", "period": "string"}
+_CHAT = {**_EVENT, "authorChannelId": "string", "videoId": "string", "channelId": "string", "body": "string"}
+_THREAD = {"authorChannelId": "string", "videoId": "string", "text": "string"}
+
 
 class LiveDeletedChats:
     """Chats together with the time at which a moderator deleted them; either may arrive first.
@@ -27,42 +31,35 @@ class LiveDeletedChats:
     A deletion counts from ``early`` milliseconds before its chat until ``late`` after it.
     """
 
-    SCHEMA = {
-        "id": "string",
-        "timestamp": "timestamp",
-        "authorChannelId": "string",
-        "videoId": "string",
-        "channelId": "string",
-        "body": "string",
-        "deletedAt": "timestamp",
-        "period": "string",
-    }
-
     def __init__(self, spark: SparkSession, folder: str, early: int = MINUTE, late: int = HOUR) -> None:
-        # In the history, a row with ``deletedAt`` is a deletion and one without is a chat.
-        self.history = LoadLog(spark, files.join(folder, "history"), self.SCHEMA)
-        self.matches = LoadLog(spark, files.join(folder, "matches"), self.SCHEMA)
+        self.chats = LoadLog(spark, files.join(folder, "chats"), _CHAT)
+        self.deletions = LoadLog(spark, files.join(folder, "deletions"), _EVENT)
+        self.matches = LoadLog(spark, files.join(folder, "matches"), {**_CHAT, "deletedAt": "timestamp"})
         self.early, self.late = early, late
 
     def start(self, inbox: Inbox, runner: Runner) -> list[StreamingQuery]:
-        """Start the feed."""
-        removals = dated(moderator_deletions(inbox.events("deletions").accepted))
-        deletions = removals.select("id", "timestamp", F.col("timestamp").alias("deletedAt"))
-        events = stack([inbox.events("chats").accepted, deletions])
-        events = events.withColumn("period", period_of("timestamp")).select(*self.SCHEMA)
+        """Start the feed. Both inputs go through one query, so that neither can overtake the other."""
+        chats = inbox.events("chats").accepted.withColumn("isChat", F.lit(True))
+        deletions = dated(moderator_deletions(inbox.events("deletions").accepted)).withColumns(
+            {"isChat": F.lit(False), "period": period_of("timestamp")}
+        )
+        events = stack([chats, deletions]).select(*_CHAT, "isChat")
         return [runner.each_batch("deleted_chats", events, self.add)]
 
     def add(self, events: DataFrame, batch: int) -> None:
         """Log a batch, and append the matches that it completes."""
-        self.history.write(events, batch)
-        fresh, nearby, periods = _with_surroundings(self.history, batch, max(self.early, self.late))
-        is_chat = F.col("deletedAt").isNull()
+        with cached(events):
+            self.chats.write(events.where("isChat"), batch)
+            self.deletions.write(events.where(~F.col("isChat")), batch)
+        chats, deletions = self.chats.read_load(batch), self.deletions.read_load(batch)
+        reach = max(self.early, self.late)
+        near_chats, near_deletions = _Vicinity(chats, reach), _Vicinity(deletions, reach)
         found = [
-            self._match(fresh.where(is_chat), nearby.where(~is_chat)),
-            self._match(nearby.where(is_chat & (F.col("load") < batch)), fresh.where(~is_chat)),
+            self._match(chats, near_chats.read(self.deletions, before=batch + 1)),
+            self._match(near_deletions.read(self.chats, before=batch), deletions),
         ]
-        known = self.matches.read(periods, before=batch).drop("load")
-        self.matches.write(stack(found).subtract(known), batch)
+        known = self.matches.read({*near_chats.spans, *near_deletions.spans}, before=batch)
+        self.matches.write(stack(found).subtract(known.drop("load")), batch)
 
     def read(self) -> DataFrame:
         """The matches so far, each once."""
@@ -70,38 +67,41 @@ class LiveDeletedChats:
 
     def _match(self, chats: DataFrame, deletions: DataFrame) -> DataFrame:
         # A deletion reaches into two slots, so even a hot id is only compared with its neighbours.
-        width, deleted = self.early + self.late, F.unix_millis("deletedAt")
-        first = F.floor((deleted - self.late) / width)
-        reaching = deletions.select("id", "deletedAt").distinct()
-        reaching = reaching.withColumn("slot", F.explode(F.array(first, first + 1)))
-        slotted = chats.drop("deletedAt", "load").withColumn("slot", slot("timestamp", width))
-        concerned = with_keys_in(slotted, reaching, ["id", "slot"]).distinct()
-        in_time = (deleted - F.unix_millis("timestamp")).between(-self.early, self.late)
-        return lookup_join(concerned, reaching, ["id", "slot"], "inner").where(in_time).select(*self.SCHEMA)
+        keys, width = ["id", "slot"], self.early + self.late
+        first_slot = F.floor((F.unix_millis("deletedAt") - self.late) / width)
+        reaching = (
+            deletions.select("id", F.col("timestamp").alias("deletedAt"))
+            .distinct()
+            .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+        )
+        slotted = chats.select(*_CHAT, slot("timestamp", width).alias("slot"))
+        delay = F.unix_millis("deletedAt") - F.unix_millis("timestamp")
+        return (
+            lookup_join(with_keys_in(slotted, reaching, keys).distinct(), reaching, keys, "inner")
+            .where(delay.between(-self.early, self.late))
+            .select(*self.matches.schema)
+        )
 
 
 class LiveFloodAlerts:
     """Viewers who post one text ``repeats`` times in a stream within ``width`` milliseconds."""
 
-    KEYS = {"authorChannelId": "string", "videoId": "string", "text": "string"}
-
     def __init__(self, spark: SparkSession, folder: str, repeats: int = 5, width: int = MINUTE) -> None:
-        posts = {**self.KEYS, "id": "string", "timestamp": "timestamp", "period": "string"}
-        self.history = LoadLog(spark, files.join(folder, "history"), posts)
-        self.alerts = LoadLog(spark, files.join(folder, "alerts"), {**self.KEYS, "timestamp": "timestamp"})
+        self.posts = LoadLog(spark, files.join(folder, "posts"), {**_THREAD, **_EVENT})
+        self.alerts = LoadLog(spark, files.join(folder, "alerts"), {**_THREAD, "timestamp": "timestamp"})
         self.repeats, self.width = repeats, width
 
     def start(self, inbox: Inbox, runner: Runner) -> list[StreamingQuery]:
         """Start the feed."""
         posts = inbox.events("chats").accepted.withColumn("text", comparable("body"))
-        posts = posts.where(F.col("text") != "").select(*self.history.schema)
+        posts = posts.where(F.col("text") != "").select(*self.posts.schema)
         return [runner.each_batch("flood_alerts", posts, self.add)]
 
     def add(self, posts: DataFrame, batch: int) -> None:
-        """Log a batch, and append an alert for each flood of the texts in it."""
-        self.history.write(posts, batch)
-        _, nearby, _ = _with_surroundings(self.history, batch, self.width)
-        nearby = nearby.withColumn("thread", F.xxhash64(*self.KEYS))
+        """Log a batch, and append an alert for each flood that it takes part in."""
+        self.posts.write(posts, batch)
+        nearby = _Vicinity(self.posts.read_load(batch), self.width).read(self.posts, before=batch + 1)
+        nearby = nearby.withColumn("thread", F.xxhash64(*_THREAD))
         # Few viewers repeat themselves at all, and finding those shuffles only hashes.
         suspects = (
             nearby.groupBy("thread")
@@ -110,17 +110,25 @@ class LiveFloodAlerts:
         )
         with cached(suspects):
             related = lookup_join(nearby, suspects, ["thread"], "left_semi")
-            self.alerts.write(first_burst(related, list(self.KEYS), "id", self.repeats, self.width), batch)
+            self.alerts.write(first_burst(related, list(_THREAD), "id", self.repeats, self.width), batch)
 
     def read(self) -> DataFrame:
         """When each flood first crossed the line; a late chat can move that earlier."""
-        return self.alerts.read().groupBy(*self.KEYS).agg(F.min("timestamp").alias("alertAt"))
+        return self.alerts.read().groupBy(*_THREAD).agg(F.min("timestamp").alias("alertAt"))
+
+
+class _Vicinity:
+    """The time within ``reach`` milliseconds of some events, as one span per month."""
 
+    def __init__(self, events: DataFrame, reach: int) -> None:
+        start, end = (F.unix_millis("timestamp") + shift for shift in (-reach, reach))
+        months = F.array(period_of(F.timestamp_millis(start)), period_of(F.timestamp_millis(end)))
+        spans = events.withColumn("period", F.explode(months)).groupBy("period").agg(F.min(start), F.max(end))
+        self.spans = {period: (first, last) for period, first, last in spans.collect()}
 
-def _with_surroundings(history: LoadLog, batch: int, reach: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """A logged batch, all rows up to it of the months within ``reach`` ms of it, and those months."""
-    fresh = history.read(history.periods(batch)).where(F.col("load") == batch)
-    millis = F.unix_millis("timestamp")
-    ends = [period_of(F.timestamp_millis(millis + shift)) for shift in (-reach, reach)]
-    periods = [row[0] for row in fresh.select(F.explode(F.array(*ends))).distinct().collect()]
-    return fresh, history.read(periods, before=batch + 1), periods
+    def read(self, log: LoadLog, before: int) -> DataFrame:
+        """A log's rows in these spans. Months prune partitions, and the spans prune row groups."""
+        within = F.lit(False)
+        for span in self.spans.values():
+            within |= F.col("timestamp").between(*(F.timestamp_millis(F.lit(edge)) for edge in span))
+        return log.read(self.spans, before).where(within)
