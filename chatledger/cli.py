@@ -1,10 +1,11 @@
-"""The command line: one subcommand per batch job, and one for the ready-made queries."""
+"""The command line: the batch jobs, the streaming jobs and the ready-made queries."""
 
 import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,29 @@ from chatledger.plans import directory
 from chatledger.plans.standard import TIME_UNITS, Privacy
 from chatledger.queries.catalog import all_queries
 from chatledger.session import create_session
-from chatledger.sources.editions import Folders, channel_history, complete_edition, standard_edition
+from chatledger.sources import files
+from chatledger.sources.editions import Folders, channel_history, complete_edition, open_editions
 from chatledger.sources.export import Export
+from chatledger.streaming.activity import LiveChatRate, LiveMemberships, LiveSessions
+from chatledger.streaming.inbox import Inbox
+from chatledger.streaming.ingest import ingest_and_publish
+from chatledger.streaming.moderation import LiveDeletedChats, LiveFloodAlerts
+from chatledger.streaming.runner import Runner, await_all
+from chatledger.streaming.statistics import LiveChatStats, LiveSuperchatStats
 
 # The salt comes from the environment, since arguments show in process lists and shell history.
 SALT_VARIABLE = "CHATLEDGER_SALT"
 
+_LIVE_TABLES = {
+    "chat_stats": LiveChatStats,
+    "superchat_stats": LiveSuperchatStats,
+    "chat_rate": LiveChatRate,
+    "memberships": LiveMemberships,
+    "sessions": LiveSessions,
+    "deleted_chats": LiveDeletedChats,
+    "flood_alerts": LiveFloodAlerts,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the start of its result."""
@@ -81,10 +99,27 @@ def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _package(spark: SparkSession, options: Namespace) -> DataFrame:
     """Copy the Standard edition into one named output per month."""
-    public = standard_edition(spark, options.dataset.standard, options.linkable)
+    public = open_editions(spark, options.dataset, options.linkable)["standard"]
     return release.package(public, options.download)
 
 
+def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Stream arriving chats and paid messages into the Complete and Standard editions."""
+    inbox, folders, privacy = Inbox(spark, options.inbox), options.dataset, _privacy(options)
+    runner = Runner(files.join(folders.live, "progress"), options.interval)
+    collections = ("chats", "superchats")
+    await_all(chain(*(ingest_and_publish(inbox, runner, folders, name, privacy) for name in collections)))
+    return publication.manifest(open_editions(spark, folders, privacy.linkable))
+
+
+def _live(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep one of the live tables current."""
+    table = _LIVE_TABLES[options.table](spark, files.join(options.dataset.live, options.table))
+    runner = Runner(files.join(options.dataset.live, "progress"), options.interval)
+    await_all(table.start(Inbox(spark, options.inbox), runner))
+    return table.read()
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query."""
     result = all_queries()[options.name](spark, options.export)
@@ -106,6 +141,8 @@ def _parser() -> ArgumentParser:
     arguments = {
         "export": {"help": "folder of raw tables"},
         "dataset": {"type": Folders.under, "help": "folder that holds the editions"},
+        "inbox": {"help": "folder with one subfolder of arriving Parquet files per raw table"},
+        "table": {"choices": _LIVE_TABLES},
         "download": {"help": "folder for the named outputs"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "--as-of": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "or today"},
@@ -117,6 +154,7 @@ def _parser() -> ArgumentParser:
         "--from-pages": {**switch, "help": "read channel_pages instead of raw_channels"},
         "--linkable": {**switch, "help": "public chats and deletions carry hashed chat ids"},
         "--time-unit": {"choices": TIME_UNITS, "default": "millisecond", "help": "of public timestamps"},
+        "--interval": {"help": "such as '1 minute', to keep running instead of stopping when caught up"},
         "--save": {"metavar": "FOLDER", "help": "write the whole result to this new folder as Parquet"},
         "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "how much of the result to print"},
     }
@@ -127,6 +165,8 @@ def _parser() -> ArgumentParser:
         "publish": (_publish, "export dataset --months --append-only --linkable --time-unit"),
         "reconcile": (_reconcile, "export dataset --months --linkable"),
         "package": (_package, "dataset download --linkable"),
+        "ingest": (_ingest, "inbox dataset --interval --linkable --time-unit"),
+        "live": (_live, "inbox dataset table --interval"),
         "query": (_query, "export name --save"),
     }
     parser = ArgumentParser(prog="chatledger", description=__doc__)

@@ -108,26 +108,28 @@ def publish_editions(
 ) -> DataFrame:
     """Publish the chosen months of staged tables to every edition, and return the manifest.
 
-    Other months of the event tables stay as they are. The two logs are always published whole.
+    Months that aren't chosen, or aren't staged, stay as they are in the event tables. The two logs are
+    always published whole. The statistics are counted from the chosen months of the Complete edition.
     """
     spark = rates.sparkSession
     editions = open_editions(spark, folders, privacy.linkable)
-    staged = {
-        name: table.read(months) if isinstance(table, MonthlyTable) else table.read()
-        for name, table in staging.items()
-    }
-    writes = []
-    for name, rows in staged.items():
-        writes.append(partial(editions["complete"][name].refresh, rows, months))
-        writes.append(partial(publish_standard, name, rows, folders.standard, privacy, months))
-    chat_events = staged["chats"], staged["ban_events"], staged["deletion_events"]
-    payments = revenue.with_yen(staged["superchats"], rates)
-    scope = months, append_only
-    writes += [
-        partial(publish_chat_stats, *chat_events, folders.elements, *scope),
-        partial(publish_superchat_stats, payments, folders.elements, folders.reports, *scope),
+    complete, copies = editions["complete"], []
+    for name, table in staging.items():
+        rows, staged = table.read(), []
+        if isinstance(table, MonthlyTable):
+            staged = [period for period in table.periods() if period in months]
+            rows = rows.where(F.col("period").isin(staged))
+        copies.append(partial(complete[name].refresh, rows, staged))
+        copies.append(partial(publish_standard, name, rows, folders.standard, privacy, staged))
+    write_together(spark, copies)
+
+    chat_events = [complete[name].read() for name in ("chats", "ban_events", "deletion_events")]
+    payments = revenue.with_yen(complete["superchats"].read(), rates)
+    counts = [
+        partial(publish_chat_stats, *chat_events, folders.elements, months, append_only),
+        partial(publish_superchat_stats, payments, folders.elements, folders.reports, months, append_only),
     ]
-    write_together(spark, writes)
+    write_together(spark, counts)
     return manifest(editions, by_month={*EVENT_TABLES_BY_MONTH, "chat_stats", "superchat_stats"})
 
 

@@ -33,7 +33,10 @@ def load_model(folder: str) -> PipelineModel:
 
 
 def predict_held_out(examples: DataFrame, stages: Sequence, folder: str) -> DataFrame:
-    """Fit a pipeline, save it, and apply the reloaded model to the held-out examples."""
+    """Fit a pipeline, save it, and apply the reloaded model to the held-out examples.
+
+    A saved model is never overwritten, so each training run needs a folder of its own.
+    """
     training = examples.where(~F.col("heldOut"))
     model = Pipeline(stages=list(stages)).fit(stack([training, _blank_examples(training)]))
     model.save(files.join(folder, "model"))

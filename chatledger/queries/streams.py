@@ -60,9 +60,8 @@ STREAM_CHAT_STATS_SQL = CHAT_STATS_SQL
 
 def stream_superchat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly revenue statistics current from a stream of paid messages."""
-    export, folder = Export(spark, data_dir), scratch_folder(spark, "superchat-stats")
-    stats = LiveSuperchatStats(spark, folder, export.read("exchange_rates"))
-    replay(export, ["superchats"], stats.start)
+    stats = LiveSuperchatStats(spark, scratch_folder(spark, "superchat-stats"))
+    replay(Export(spark, data_dir), ["superchats"], stats.start)
     return stats.read()
 
 

@@ -22,6 +22,7 @@ class Folders:
     elements: str
     quarantine: str
     reports: str
+    live: str
 
     @classmethod
     def under(cls, root: str) -> "Folders":

@@ -22,11 +22,13 @@ from chatledger.workspace import scratch_folder
 class Inbox:
     """A folder with one subfolder of arriving files per raw table.
 
-    ``batch_bytes`` bounds how much of a backlog one batch takes on.
+    The table ``exchange_rates`` lies beside them or in ``rates_folder``. ``batch_bytes`` bounds how much
+    of a backlog one batch takes on.
     """
 
     spark: SparkSession
     folder: str
+    rates_folder: str | None = None
     coverage: Coverage = COVERAGE
     batch_bytes: int = 64 * 2**30
 
@@ -40,6 +42,10 @@ class Inbox:
         )
         return kind.normalize(raw, self.coverage)
 
+    def exchange_rates(self) -> DataFrame:
+        """The fixed table of rates."""
+        return Export(self.spark, self.rates_folder or self.folder).read("exchange_rates")
+
 
 Job = Callable[[Inbox, Runner], Iterable[StreamingQuery]]
 
@@ -54,7 +60,7 @@ def replay(export: Export, collections: Sequence[str], job: Job, deliveries: int
     delivery = _delivery_number(next(iter(raws.values())), deliveries)
     runner = Runner(scratch_folder(spark, "replay"))
     with files.temporary_folder(spark, runner.checkpoints, "deliveries") as folder:
-        inbox = Inbox(spark, files.join(folder, "inbox"))
+        inbox = Inbox(spark, files.join(folder, "inbox"), export.folder)
 
         def hold_back(name: str) -> None:
             divided = raws[name].withColumn("delivery", delivery)

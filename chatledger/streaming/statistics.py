@@ -56,16 +56,15 @@ class LiveChatStats:
 class LiveSuperchatStats:
     """The revenue statistics, fed by the stream of paid messages."""
 
-    def __init__(self, spark: SparkSession, path: str, rates: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, schemas.SUPERCHAT_STATS, tuple(CHANNEL_MONTH))
-        self.rates = rates
 
     def start(self, inbox: Inbox, runner: Runner) -> list[StreamingQuery]:
         """Start updating the table."""
         superchats = inbox.events("superchats").accepted
         payers = superchats.select(*CHANNEL_MONTH, F.col("authorChannelId").alias("newPayer"))
         stats = (
-            stack([with_yen(superchats, self.rates), first_arrivals(payers, payers.columns)])
+            stack([with_yen(superchats, inbox.exchange_rates()), first_arrivals(payers, payers.columns)])
             .groupBy(*CHANNEL_MONTH)
             .agg(
                 F.count("id").alias("superChats"),

@@ -1,5 +1,8 @@
 """The command line, from an export to a checked release."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from chatledger import cli
@@ -10,7 +13,7 @@ from tests.builders import chat, superchat, write_export
 def export(spark, tmp_path, monkeypatch) -> str:
     monkeypatch.setattr(cli, "create_session", lambda name: spark)
     tables = {"raw_chats": [chat()], "raw_superchats": [superchat()], "raw_channels": [(0, "A")]}
-    return write_export(tmp_path / "export", **tables)
+    return write_export(tmp_path / "export", exchange_rates=[("JPY", 1.0)], **tables)
 
 
 def test_the_monthly_routine(export, tmp_path, monkeypatch, capsys):
@@ -28,6 +31,20 @@ def test_the_monthly_routine(export, tmp_path, monkeypatch, capsys):
     assert "|2022-03|1|0|1|1|1|1|1|true|" in shown and "|chats_2022-03.parquet|1|1|" in shown
 
 
+def test_the_streaming_commands(export, tmp_path, monkeypatch, capsys):
+    monkeypatch.setenv(cli.SALT_VARIABLE, "a salt made up for this test")
+    for name in ("raw_chats", "raw_superchats"):
+        Path(export, name).mkdir()
+        shutil.copy(Path(export, f"{name}.parquet"), Path(export, name))
+
+    cli.main(["ingest", export, str(tmp_path / "dataset")])
+    cli.main(["live", export, str(tmp_path / "dataset"), "superchat_stats"])
+
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|complete|superchats|2022-03|1|1|" in shown and "|standard|chats|2022-03|1|1|" in shown
+    assert "|A|2022-03|1|1|500|500|2|2|JPY|green|" in shown
+
+
 def test_nothing_is_built_without_a_salt(export, tmp_path, monkeypatch):
     monkeypatch.delenv(cli.SALT_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.SALT_VARIABLE):

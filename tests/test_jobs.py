@@ -139,6 +139,19 @@ def test_publishing_month_by_month_adds_up_and_can_be_repeated(export, folders):
     assert stepwise == tuples(publication.publish_editions(*inputs))
 
 
+def test_publishing_spares_built_months_that_were_never_staged(export, folders):
+    build_dataset(export, folders, PRIVACY)
+    staging = extraction.extract(export, folders.staging, folders.quarantine, months=Months("2022-06"))
+
+    listed = publication.publish_editions(staging, export.read("exchange_rates"), folders, PRIVACY)
+
+    assert tuples(listed.where("period = '2022-05'"), "edition", "tableName") == [
+        ("complete", "chats"),
+        ("elements", "chat_stats"),
+        ("standard", "chats"),
+    ]
+
+
 def test_merging_a_dump_keeps_first_copies_and_touches_few_files(spark, folders):
     stored = [
         chat(_id="2", id="twice", timestamp=MAY),
