@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.functions.times import UNDATED, period_or_undated
 from chatledger.months import Months
-from chatledger.plans.normalize import COLLECTIONS, COVERAGE, Coverage
+from chatledger.plans.normalize import COLLECTIONS, COVERAGE, Coverage, filing_period
 from chatledger.plans.quality import rejected_documents
 from chatledger.session import write_together
 from chatledger.sources.editions import Edition, complete_edition, quarantine_table
@@ -38,7 +37,7 @@ def extract(
         raw, covered = export.read(kind.raw_table), set()
         tables = edition[kind.table], quarantine_table(export.spark, quarantine, kind.raw_table)
         if isinstance(tables[0], MonthlyTable):
-            raw, covered = _select_months(raw, months, {p for table in tables for p in table.periods()})
+            raw, covered = select_months(raw, months, {p for table in tables for p in table.periods()})
         for table, rows in zip(tables, kind.normalize(raw, coverage)):
             writes.append(partial(table.refresh, rows, covered))
     write_together(export.spark, writes)
@@ -70,11 +69,13 @@ def validate(export: Export, quarantine: str, coverage: Coverage = COVERAGE) ->
     return rejected_documents({name: table.read() for name, table in tables.items()})
 
 
-def _select_months(raw: DataFrame, months: Months | None, stored: set[str]) -> tuple[DataFrame, set[str]]:
+def select_months(raw: DataFrame, months: Months | None, stored: set[str]) -> tuple[DataFrame, set[str]]:
     """The raw rows that a run covers, and the stored months that it must replace."""
     if months is None:
-        occurring = raw.select(period_or_undated("timestamp")).distinct()
+        occurring = raw.select(filing_period()).distinct()
         return raw, {row[0] for row in occurring.collect()} if stored else set()
-    # Undated rows belong to no month, and would otherwise never reach the quarantine.
-    chosen = months.has_instant(F.col("timestamp")) | F.col("timestamp").isNull()
-    return raw.where(chosen), {UNDATED, *(period for period in stored if period in months)}
+    timestamp = F.col("timestamp")
+    # The first filter is plain ranges, so that the scan can skip the rest of history; the second is exact.
+    in_range = months.has_instant(timestamp) | (timestamp.isNull() & months.spans_document(F.col("_id")))
+    chosen = raw.where(in_range).where(months.has_period(filing_period()))
+    return chosen, {period for period in stored if period in months}

@@ -8,19 +8,13 @@ from pyspark.sql import functions as F
 
 from chatledger.events import Events
 from chatledger.months import ALL_MONTHS, Months
-from chatledger.operators.joins import stack, without_keys_in
+from chatledger.operators.joins import stack
 from chatledger.plans import revenue, statistics
 from chatledger.plans.standard import STANDARD_FORMS, Privacy
 from chatledger.session import write_together
-from chatledger.sources.editions import (
-    Edition,
-    Folders,
-    elements_edition,
-    open_editions,
-    standard_edition,
-)
+from chatledger.sources.editions import Edition, Folders, elements_edition, open_editions, standard_edition
 from chatledger.sources.reports import report_findings
-from chatledger.sources.tables import CsvTable, MonthlyTable, Table
+from chatledger.sources.tables import MonthlyTable, Table
 
 EVENT_TABLES_BY_MONTH = ("chats", "superchats")
 
@@ -54,13 +48,16 @@ def publish_chat_stats(
     They replace the table, or with ``append_only`` are added for the months that it still lacks.
     """
     table = elements_edition(chats.sparkSession, elements)["chat_stats"]
+    months = _lacking(table, months) if append_only else months
     in_months = months.has_instant(F.col("timestamp"))
     stats = statistics.chat_stats(
         chats.where(months.has_period(F.col("period"))),
         bans.where(in_months),
         deletions.where(in_months),
     )
-    return _store_stats(table, stats, append_only)
+    write = table.append if append_only else table.replace
+    write(stats)
+    return table
 
 
 def publish_superchat_stats(
@@ -73,8 +70,9 @@ def publish_superchat_stats(
     """Like ``publish_chat_stats``, for payments. Currencies without a rate go to ``reports``."""
     spark = payments.sparkSession
     table = elements_edition(spark, elements)["superchat_stats"]
+    months = _lacking(table, months) if append_only else months
     chosen = payments.where(months.has_period(F.col("period")))
-    store = partial(_store_stats, table, statistics.superchat_stats(chosen), append_only)
+    store = partial(table.append if append_only else table.replace, statistics.superchat_stats(chosen))
     write_together(spark, [store, partial(report_unrated, chosen, reports)])
     return table
 
@@ -153,9 +151,7 @@ def manifest(
     )
 
 
-def _store_stats(table: CsvTable, stats: DataFrame, append_only: bool) -> CsvTable:
-    if append_only and table.exists():
-        table.append(without_keys_in(stats, table.read(), ["period"]))
-    else:
-        table.replace(stats)
-    return table
+def _lacking(table: Table, months: Months) -> Months:
+    if not table.exists():
+        return months
+    return months.without(row.period for row in table.read().select("period").distinct().collect())

@@ -33,9 +33,10 @@ def reconcile(
     for table in editions["standard"].values():
         if table.exists() and not table.read().isEmpty():
             _require_exact_columns(table)
+    rejected = quarantine_table(export.spark, folders.quarantine, "raw_chats").read()
     ledgers = [
         export.read("raw_chats").withColumn("period", period_or_undated("timestamp")),
-        quarantine_table(export.spark, folders.quarantine, "raw_chats").read(),
+        rejected.withColumn("period", period_or_undated("timestamp")),
         editions["complete"]["chats"].read(),
         editions["standard"]["chats"].read(),
         editions["elements"]["chat_stats"].read(),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import fnmatch
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatledger.functions.times import instant, period_of
+from chatledger.functions.times import period_of
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,7 @@ class Months:
     pattern: str = "*"
     first: str | None = None
     last: str | None = None
+    skipped: tuple[str, ...] = ()
 
     @classmethod
     def recent(cls, as_of: date, months_back: int = -1, skip_unfinished: bool = False) -> Months:
@@ -31,7 +33,7 @@ class Months:
 
     def __contains__(self, period: str) -> bool:
         within = (self.first or period) <= period <= (self.last or period)
-        return within and fnmatch.fnmatchcase(period, self.pattern)
+        return within and period not in self.skipped and fnmatch.fnmatchcase(period, self.pattern)
 
     def has_period(self, period: Column) -> Column:
         """A filter on a month column; on a monthly table it prunes whole partitions."""
@@ -44,17 +46,31 @@ class Months:
 
     def has_instant(self, timestamp: Column) -> Column:
         """A filter on a timestamp column; its range reaches the scan."""
-        chosen = self._matches(period_of(timestamp))
+        return self._matches(period_of(timestamp)) & self._spans(timestamp, F.lit)
+
+    def spans_document(self, document_id: Column) -> Column:
+        """Whether a document was stored from ``first`` to ``last``, as a range of ids for the scan."""
+        return self._spans(document_id, lambda border: f"{int(border.timestamp()):08x}")
+
+    def without(self, periods: Iterable[str]) -> Months:
+        """The same choice, less some months."""
+        return replace(self, skipped=(*self.skipped, *periods))
+
+    def _spans(self, column: Column, value_at: Callable[[datetime], object]) -> Column:
+        within = F.lit(True)
         if self.first:
-            chosen &= timestamp >= instant(f"{self.first}-01 00:00:00")
+            within &= column >= value_at(_start_of(self.first))
         if self.last:
-            chosen &= timestamp < instant(f"{shift_period(self.last, 1)}-01 00:00:00")
-        return chosen
+            within &= column < value_at(_start_of(shift_period(self.last, 1)))
+        return within
 
     def _matches(self, period: Column) -> Column:
-        if self.pattern == "*":
-            return F.lit(True)
-        return period.rlike("^" + fnmatch.translate(self.pattern))
+        chosen = F.lit(True)
+        if self.pattern != "*":
+            chosen &= period.rlike("^" + fnmatch.translate(self.pattern))
+        if self.skipped:
+            chosen &= ~period.isin(*self.skipped)
+        return chosen
 
 
 ALL_MONTHS = Months()
@@ -65,3 +81,7 @@ def shift_period(period: str, months: int) -> str:
     year, month = map(int, period.split("-"))
     year, index = divmod(year * 12 + month - 1 + months, 12)
     return f"{year:04d}-{index + 1:02d}"
+
+
+def _start_of(period: str) -> datetime:
+    return datetime.strptime(period, "%Y-%m").replace(tzinfo=UTC)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chatledger import schemas
 from chatledger.functions import money, text
 from chatledger.functions.membership import NON_MEMBER, UNKNOWN
-from chatledger.functions.times import instant, period_of, period_or_undated, truncate
+from chatledger.functions.times import instant, period_of, period_or_undated, stored_at, truncate
 from chatledger.schemas import Schema
 from chatledger.sources.documents import PRESENT_KEYS, parse_documents
 
@@ -109,6 +109,11 @@ def normalize_deletions(raw: DataFrame) -> Screened:
     return _screen(raw, checks, schemas.DELETIONS, {"id": F.col("targetId")})
 
 
+def filing_period() -> Column:
+    """The month whose extraction deals with a raw row: its own, or for an undated row that of storing."""
+    return period_or_undated(F.coalesce("timestamp", stored_at(F.col("_id"))))
+
+
 class Collection(NamedTuple):
     """One kind of event: where it is read from, where it is stored, and how it gets there."""
 
@@ -188,5 +193,5 @@ def _screen(
     # A plain conjunction, unlike a test on the reason, is pushed down into the scan.
     accepted = raw.where(reduce(operator.and_, checks.values())).select(*keep, *stored)
     reason = F.coalesce(*[F.when(~passes, name) for name, passes in checks.items()])
-    rejected = raw.withColumns({"reason": reason, "period": period_or_undated("timestamp")})
+    rejected = raw.withColumns({"reason": reason, "period": filing_period()})
     return Screened(accepted, rejected.where(F.col("reason").isNotNull()))

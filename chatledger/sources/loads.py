@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.operators.joins import stack
+from chatledger.operators.joins import stack, with_keys_in
 from chatledger.operators.ranking import first_per_key
 from chatledger.schemas import Schema, ddl
 from chatledger.session import WRITE_SETTINGS, session_settings
@@ -101,10 +101,17 @@ class KeyedTable:
         """The months that have been written."""
         return self._log.periods()
 
-    def read(self, periods: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, optionally of some months only or as they were before a load."""
-        newest = self._newest(self._versions(periods, before))
-        return newest.where(~F.col("retired")).select(*self.schema)
+    def read(
+        self, periods: Iterable[str] | None = None, before: int | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, optionally of some months or as they were before a load.
+
+        ``only`` holds some of the key columns, and narrows the rows before their versions are shuffled.
+        """
+        versions = self._versions(periods, before)
+        if only is not None:
+            versions = with_keys_in(versions, only, only.columns)
+        return self._newest(versions).where(~F.col("retired")).select(*self.schema)
 
     @property
     def _log(self) -> LoadLog:

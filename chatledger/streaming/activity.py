@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatledger.functions.membership import has_badge, is_known
 from chatledger.functions.times import MINUTE, period_of
-from chatledger.operators.joins import stack, with_keys_in
+from chatledger.operators.joins import stack
 from chatledger.operators.timeline import merge_spans, slot_spans
 from chatledger.plans.moderation import VIEWER_CHANNEL
 from chatledger.sources.loads import KeyedTable
@@ -123,7 +123,7 @@ class LiveSessions:
             if earliest is None:
                 return
             periods = [period for period in self.table.periods() if period >= earliest]
-            stored = with_keys_in(self.table.read(periods, before=batch), spans, VIEWER_CHANNEL)
+            stored = self.table.read(periods, before=batch, only=spans.select(*VIEWER_CHANNEL))
             merged = merge_spans(stack([spans, stored]), VIEWER_CHANNEL, self.gap)
             self.table.exchange(stored, merged.withColumn("period", period_of("end")), batch)
 

@@ -102,7 +102,8 @@ def test_the_routine_extraction_replaces_only_last_month(spark, export, folders,
     places = folders.complete, folders.quarantine
     extraction.extract(export, *places)
     may = data_files(f"{folders.complete}/chats.parquet/period=2022-05")
-    chats = [chat(timestamp=time) for time in (MAY, MAY, JUNE, JUNE, JULY, None, None)]
+    chats = [chat(timestamp=time) for time in (MAY, MAY, JUNE, JUNE, JULY)]
+    chats += [chat(timestamp=None, _id=f"{int(stored.timestamp()):08x}") for stored in (JUNE, JULY)]
     later = Export(spark, write_export(tmp_path / "later", raw_chats=chats, raw_bans=[ban("a"), ban("b")]))
 
     for _ in range(2):
@@ -112,7 +113,8 @@ def test_the_routine_extraction_replaces_only_last_month(spark, export, folders,
             ("chats", "2022-05", 1),
             ("chats", "2022-06", 2),
         ]
-        assert quarantine_table(spark, folders.quarantine, "raw_chats").read().count() == 2
+        rejects = quarantine_table(spark, folders.quarantine, "raw_chats")
+        assert tuples(rejects.read(), "period") == [("2022-03",), ("2022-06",)]
     assert data_files(f"{folders.complete}/chats.parquet/period=2022-05") == may
 
 

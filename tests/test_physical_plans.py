@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatledger.events import Events
+from chatledger.jobs.extraction import select_months
 from chatledger.months import Months
 from chatledger.operators.joins import flag_keys_in
 from chatledger.plans import moderation, revenue, statistics
+from chatledger.plans.normalize import normalize_chats
 from chatledger.plans.standard import Privacy, standard_chats
 from chatledger.session import session_settings
 from chatledger.sources.editions import complete_edition
@@ -53,9 +55,11 @@ def test_superchat_stats_scan_the_payments_once(events, plan_of):
 
 
 def test_the_months_of_an_extraction_reach_the_scan(events, plan_of):
-    june = Months(first="2022-06", last="2022-06").has_instant(F.col("timestamp"))
-    pushed = plan_of(events.export.read("raw_chats").where(june)).split("PushedFilters")[1]
-    assert "GreaterThanOrEqual(timestamp" in pushed and "LessThan(timestamp" in pushed
+    june, _ = select_months(events.export.read("raw_chats"), Months(first="2022-06", last="2022-06"), set())
+    for rows in normalize_chats(june):
+        pushed = plan_of(rows).split("PushedFilters")[1]
+        assert "GreaterThanOrEqual(timestamp" in pushed and "LessThan(timestamp" in pushed
+        assert "GreaterThanOrEqual(_id,6296ac00)" in pushed
 
 
 def test_normalising_and_pseudonymising_need_no_shuffle_and_no_python(events, plan_of):
