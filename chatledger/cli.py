@@ -149,7 +149,7 @@ def _parser() -> ArgumentParser:
         "--months-back": {"type": int, "default": 0, "help": "negative for all history"},
         "--skip-unfinished": {**switch, "help": "leave out the month of --as-of"},
         "--months": {"type": Months, "default": "*", "help": "a glob such as '2022-*'"},
-        "--append-only": {**switch, "help": "add to the statistics instead of replacing them"},
+        "--append-only": {**switch, "help": "keep the statistics of other months"},
         "--complete-only": {**switch, "help": "stop before writing anything public"},
         "--from-pages": {**switch, "help": "read channel_pages instead of raw_channels"},
         "--linkable": {**switch, "help": "public chats and deletions carry hashed chat ids"},

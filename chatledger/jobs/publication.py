@@ -14,7 +14,8 @@ from chatledger.plans.standard import STANDARD_FORMS, Privacy
 from chatledger.session import write_together
 from chatledger.sources.editions import Edition, Folders, elements_edition, open_editions, standard_edition
 from chatledger.sources.reports import report_findings
-from chatledger.sources.tables import MonthlyTable, Table
+from chatledger.sources.tables import CsvTable, MonthlyTable, Table
+from chatledger.workspace import materialize
 
 EVENT_TABLES_BY_MONTH = ("chats", "superchats")
 
@@ -45,18 +46,16 @@ def publish_chat_stats(
 ) -> Table:
     """Write the chat statistics of the chosen months to the Elements edition.
 
-    They replace the table, or with ``append_only`` are added for the months that it still lacks.
+    They replace the table. With ``append_only``, the rows of all other months stay as they are.
     """
     table = elements_edition(chats.sparkSession, elements)["chat_stats"]
-    months = _lacking(table, months) if append_only else months
     in_months = months.has_instant(F.col("timestamp"))
     stats = statistics.chat_stats(
         chats.where(months.has_period(F.col("period"))),
         bans.where(in_months),
         deletions.where(in_months),
     )
-    write = table.append if append_only else table.replace
-    write(stats)
+    _store_stats(table, stats, months, append_only)
     return table
 
 
@@ -70,9 +69,8 @@ def publish_superchat_stats(
     """Like ``publish_chat_stats``, for payments. Currencies without a rate go to ``reports``."""
     spark = payments.sparkSession
     table = elements_edition(spark, elements)["superchat_stats"]
-    months = _lacking(table, months) if append_only else months
     chosen = payments.where(months.has_period(F.col("period")))
-    store = partial(table.append if append_only else table.replace, statistics.superchat_stats(chosen))
+    store = partial(_store_stats, table, statistics.superchat_stats(chosen), months, append_only)
     write_together(spark, [store, partial(report_unrated, chosen, reports)])
     return table
 
@@ -151,7 +149,12 @@ def manifest(
     )
 
 
-def _lacking(table: Table, months: Months) -> Months:
-    if not table.exists():
-        return months
-    return months.without(row.period for row in table.read().select("period").distinct().collect())
+def _store_stats(table: CsvTable, stats: DataFrame, months: Months, append_only: bool) -> None:
+    chosen = months.has_period(F.col("period"))
+    if not (append_only and table.exists()):
+        table.replace(stats)
+    elif table.read().where(chosen).isEmpty():
+        table.append(stats)
+    else:
+        # A month that comes again, say because it was unfinished, takes the place of its old rows.
+        table.replace(materialize(stack([table.read().where(~chosen), stats])))

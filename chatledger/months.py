@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import fnmatch
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -20,7 +20,6 @@ class Months:
     pattern: str = "*"
     first: str | None = None
     last: str | None = None
-    skipped: tuple[str, ...] = ()
 
     @classmethod
     def recent(cls, as_of: date, months_back: int = -1, skip_unfinished: bool = False) -> Months:
@@ -33,7 +32,7 @@ class Months:
 
     def __contains__(self, period: str) -> bool:
         within = (self.first or period) <= period <= (self.last or period)
-        return within and period not in self.skipped and fnmatch.fnmatchcase(period, self.pattern)
+        return within and fnmatch.fnmatchcase(period, self.pattern)
 
     def has_period(self, period: Column) -> Column:
         """A filter on a month column; on a monthly table it prunes whole partitions."""
@@ -52,10 +51,6 @@ class Months:
         """Whether a document was stored from ``first`` to ``last``, as a range of ids for the scan."""
         return self._spans(document_id, lambda border: f"{int(border.timestamp()):08x}")
 
-    def without(self, periods: Iterable[str]) -> Months:
-        """The same choice, less some months."""
-        return replace(self, skipped=(*self.skipped, *periods))
-
     def _spans(self, column: Column, value_at: Callable[[datetime], object]) -> Column:
         within = F.lit(True)
         if self.first:
@@ -65,12 +60,7 @@ class Months:
         return within
 
     def _matches(self, period: Column) -> Column:
-        chosen = F.lit(True)
-        if self.pattern != "*":
-            chosen &= period.rlike("^" + fnmatch.translate(self.pattern))
-        if self.skipped:
-            chosen &= ~period.isin(*self.skipped)
-        return chosen
+        return F.lit(True) if self.pattern == "*" else period.rlike("^" + fnmatch.translate(self.pattern))
 
 
 ALL_MONTHS = Months()

@@ -23,6 +23,7 @@ from tests.builders import at, ban, chat, data_files, deletion, frame, superchat
 # A salt made up for the tests.
 PRIVACY = Privacy("pepper-and-thyme")
 MAY, JUNE, JULY = (at(f"2022-{month}-10 00:00:00") for month in ("05", "06", "07"))
+# A made-up viewer, marked so that any leak is easy to search for.
 PERSONAL = {"authorChannelId": "private-id", "authorName": "private name", "message": "private text"}
 
 
@@ -89,6 +90,7 @@ def test_a_release_hides_viewers_and_is_refused_once_tampered_with(spark, export
 
 def test_the_salt_is_required_and_shows_in_no_plan(spark, capsys):
     bans = frame(spark, schemas.BANS, [(None, "u1", "v1", "A")])
+    # This salt is made up too.
     public = STANDARD_FORMS["ban_events"](bans, Privacy("test-salt"))
 
     assert public.collect()[0].authorChannelId == "583abdad1d679a45810720a07a1f19de6282b7fe"
@@ -154,6 +156,17 @@ def test_publishing_spares_built_months_that_were_never_staged(export, folders):
     ]
 
 
+def test_appending_a_month_again_replaces_its_unfinished_statistics(spark, export, folders):
+    events = Events(spark, export.folder)
+    rest = events.bans, events.deletions, folders.elements
+    publication.publish_chat_stats(events.chats, *rest)
+
+    doubled = events.chats.union(events.chats)
+    table = publication.publish_chat_stats(doubled, *rest, Months("2022-06"), append_only=True)
+
+    assert tuples(table.read(), "period", "chats") == [("2022-05", 1), ("2022-06", 2)]
+
+
 def test_merging_a_dump_keeps_first_copies_and_touches_few_files(spark, folders):
     stored = [
         chat(_id="2", id="twice", timestamp=MAY),

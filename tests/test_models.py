@@ -155,6 +155,7 @@ def test_recommendations_are_new_complete_and_beat_popularity(events, sample_dir
 
 
 def test_topics_separate_streams_that_talk_about_different_things(spark):
+    # Made-up chat lines, one per subject.
     subjects = {"game": "boss level jump sword http://a.example/x", "song": "歌声が素敵です"}
     rows = [(f"{name}{n}", body) for name, body in subjects.items() for n in range(30) for _ in range(7)]
     chats = frame(spark, "videoId string, body string", [*rows, ("silent", ""), ("silent", "😀 1")])

@@ -1,4 +1,4 @@
-"""The streaming jobs under late arrivals, restarts and replayed batches."""
+"""The streaming jobs under late arrivals, restarts and replayed batches. All chats are made up."""
 
 from collections import Counter
 from functools import partial
