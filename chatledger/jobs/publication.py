@@ -150,11 +150,13 @@ def manifest(
 
 
 def _store_stats(table: CsvTable, stats: DataFrame, months: Months, append_only: bool) -> None:
-    chosen = months.has_period(F.col("period"))
     if not (append_only and table.exists()):
         table.replace(stats)
-    elif table.read().where(chosen).isEmpty():
-        table.append(stats)
+        return
+    stats, stored, chosen = materialize(stats), table.read(), months.has_period(F.col("period"))
+    outdated = stored.where(chosen).subtract(stats)
+    if outdated.isEmpty():
+        table.append(stats.subtract(stored))
     else:
-        # A month that comes again, say because it was unfinished, takes the place of its old rows.
-        table.replace(materialize(stack([table.read().where(~chosen), stats])))
+        # Only a month whose counts have changed, say because it was unfinished, forces a rewrite.
+        table.replace(materialize(stack([stored.where(~chosen), stats])))
