@@ -15,11 +15,11 @@ from chatledger.models.recommendations import recommend_channels
 from chatledger.models.revenue import predict_video_revenue
 from chatledger.models.segments import segment_viewers
 from chatledger.models.topics import stream_topics
-from chatledger.models.training import area_under_roc
+from chatledger.models.training import area_under_roc, load_model
 from chatledger.queries import models
 from chatledger.queries.defaults import HELD_OUT_FROM, HELD_OUT_MONTH
 from chatledger.queries.moderation import FLAG_BANNED_CHATS_SQL, FLAG_DELETED_CHATS_SQL
-from tests.builders import at, chat, frame, tuples, write_export
+from tests.builders import at, chat, deletion, frame, tuples, write_export
 from tests.comparison import assert_matches_sql, sql_frame
 
 
@@ -57,6 +57,20 @@ def test_toxicity(events, sample_dir, tmp_path):
     assert_same_scores(rows.toPandas(), blind.toPandas(), ["id"], "score")
 
 
+def test_the_saved_toxicity_model_scores_bare_texts(spark, tmp_path):
+    # Made-up spam, and a harmless line.
+    chats = [chat(id=f"{text}{n}", message=text) for text in ("buy coins", "nice song") for n in range(20)]
+    deletions = [deletion(spam["id"]) for spam in chats[:20]]
+    built = Events(spark, write_export(tmp_path / "export", raw_chats=chats, raw_deletions=deletions))
+    score_toxicity(built.chats, built.deletions, HELD_OUT_FROM, tmp_path)
+
+    texts = frame(spark, "body string", [("BUYCOINS",), ("such a nice song",)])
+    assert tuples(load_model(tmp_path).transform(texts), "body", "prediction") == [
+        ("BUYCOINS", 1.0),
+        ("such a nice song", 0.0),
+    ]
+
+
 def test_ban_risk(events, sample_dir, tmp_path):
     keys = ["authorChannelId", "videoId"]
     rows = score_ban_risk(events.chats, events.bans, HELD_OUT_FROM, tmp_path / "a").rows

@@ -1,10 +1,12 @@
 """The streaming jobs under late arrivals, restarts and replayed batches. All chats are made up."""
 
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from chatledger.functions.times import HOUR, MINUTE, SECOND
 from chatledger.plans.standard import Privacy
@@ -66,6 +68,20 @@ def test_each_chat_is_passed_on_once_as_one_of_its_copies(spark, awkward_dir):
     assert all(row in known for row in passed.to_pylist())
 
 
+def test_when_one_query_of_a_running_job_fails_the_others_stop(spark, collector, output):
+    def fail(rows, batch):
+        raise RuntimeError("made-up failure")
+
+    def job(inbox, runner):
+        running = replace(runner, interval="1 second")
+        steady = LiveSessions(spark, output).start(inbox, running)
+        return [*steady, running.each_batch("failing", inbox.events("chats").accepted, fail)]
+
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        collector.deliver(job, raw_chats=[chat()])
+    assert not spark.streams.active
+
+
 def test_both_editions_and_the_quarantine_get_each_row_exactly_once(spark, collector, output):
     folders = Folders.under(output)
     job = partial(ingest_and_publish, folders=folders, collection="superchats", privacy=Privacy("made up"))
