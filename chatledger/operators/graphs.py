@@ -2,17 +2,21 @@
 
 Edges have the columns ``src``, ``dst`` and, where it matters, ``weight``. A division of the nodes
 has the columns ``node`` and ``label``. Each step is stored in the shared scratch folder, so plans
-stay short and a lost executor costs one step at most.
+stay short and a lost executor costs one step at most, and is removed when its successor is written.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.operators.joins import lookup_join, stack
-from chatledger.workspace import materialize
+from chatledger.workspace import Steps, materialize
 
 # PageRank steps that are chained in one plan before the scores are stored.
 _STEPS_PER_PLAN = 6
+# Louvain passes without a rise that end a level. Any three in a row give every node a turn.
+_PATIENCE = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,14 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes merge into the neighbour that a fresh hash ranks first until no edge is left (randomised
     contraction; Bögeholz et al., 2020). The graph shrinks geometrically, even if it is one chain.
     """
-    remaining, merges = materialize(edges.select("src", "dst")), []
-    while not merges or not remaining.isEmpty():
-        rank = F.struct(F.xxhash64(F.lit(len(merges)), "dst"), "dst")
-        leaders = _neighbourhoods(remaining).groupBy("src").agg(F.min_by("dst", rank))
-        merges.append(materialize(leaders.toDF("node", "label")))
-        between = _relabel(remaining, merges[-1]).where(F.col("src") != F.col("dst"))
-        remaining = materialize(between.distinct())
-    return _named_after_smallest(_compose(merges))
+    with Steps(edges.sparkSession) as steps:
+        remaining, merges = steps.store(edges.select("src", "dst")), []
+        while True:
+            rank = F.struct(F.xxhash64(F.lit(len(merges)), "dst"), "dst")
+            # Plain order in the first round settles the stars that point at their smallest node.
+            leader = F.min_by("dst", rank) if merges else F.min("dst")
+            leaders = _neighbourhoods(remaining).groupBy("src").agg(leader)
+            merges.append(steps.store(leaders.toDF("node", "label")))
+            between = _relabel(remaining, merges[-1]).where(F.col("src") != F.col("dst"))
+            contracted, left = steps.store_with(between.distinct(), edges=F.count("*"))
+            steps.release(remaining)
+            remaining = contracted
+            if not left["edges"]:
+                return _named_after_smallest(materialize(_compose(merges)))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -45,45 +55,49 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     flows = lookup_join(edges, out, ["src"]).select(
         "src", "dst", (F.col("weight") / F.col("out")).alias("share")
     )
-    links, counts = _stored_with(stack([flows, loops]), all=F.count("sink"), sinks=F.count_if("sink"))
-    size = max(counts["all"], 1)
-    scores = links.where(F.col("sink").isNotNull()).select("src", F.lit(1 / size).alias("score"))
-    sunk, movement = counts["sinks"] / size, float(counts["all"] > 0)
-    while movement > tolerance:
-        base = (1 - damping + damping * sunk) / size
-        for _ in range(_STEPS_PER_PLAN):
-            scores = _pass_scores(links, scores, damping, base)
-        scores, totals = _stored_with(
-            scores,
-            all=F.sum("score"),
-            sunk=F.sum(F.when(F.col("sink"), F.col("score")).otherwise(0.0)),
-            movement=F.sum(F.abs(F.col("score") - F.col("previous"))),
-        )
-        # What the sinks give was held fixed within the plan; rescaling makes up for that.
-        scores = scores.select("src", (F.col("score") / totals["all"]).alias("score"))
-        sunk, movement = totals["sunk"] / totals["all"], totals["movement"]
-    return scores.toDF("node", "score")
-
-
-def communities(edges: DataFrame, tolerance: float = 1e-3, passes: int = 8) -> DataFrame:
+    with Steps(edges.sparkSession) as steps:
+        links, counts = steps.store_with(stack([flows, loops]), all=F.count("sink"), sinks=F.count_if("sink"))
+        size = max(counts["all"], 1)
+        scores = links.where(F.col("sink").isNotNull()).select("src", F.lit(1 / size).alias("score"))
+        sunk, movement, earlier = counts["sinks"] / size, float(counts["all"] > 0), []
+        while movement > tolerance:
+            base = (1 - damping + damping * sunk) / size
+            for _ in range(_STEPS_PER_PLAN):
+                scores = _pass_scores(links, scores, damping, base)
+            stored, totals = steps.store_with(
+                scores,
+                all=F.sum("score"),
+                sunk=F.sum(F.when(F.col("sink"), F.col("score")).otherwise(0.0)),
+                movement=F.sum(F.abs(F.col("score") - F.col("previous"))),
+            )
+            steps.release(*earlier)
+            # What the sinks give was held fixed within the plan; rescaling makes up for that.
+            scores = stored.select("src", (F.col("score") / totals["all"]).alias("score"))
+            sunk, movement, earlier = totals["sunk"] / totals["all"], totals["movement"], [stored]
+        return materialize(scores.toDF("node", "score"))
+
+
+def communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Divide an undirected graph into connected communities of high modularity.
 
     This is the Louvain method (Blondel et al., 2008): nodes move to the neighbouring community that
-    suits them best, for up to ``passes`` passes; then communities become the nodes of the next level.
-    It ends when moving promises less modularity than ``tolerance``.
+    suits them best, then communities become the nodes of the next level. A level ends when a turn of
+    all nodes no longer raises the measured modularity by ``tolerance``, and the search ends with the
+    first level that brings no such rise.
     """
-    level, totals = _stored_with(_neighbourhoods(edges), weight=F.sum("weight"))
-    graph, divisions = level, []
-    while True:
-        division, improved = _move_nodes(level, totals["weight"] or 1, tolerance, passes, len(divisions))
-        divisions.append(division)
-        if not improved:
-            break
-        level = _relabel(level, division).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        level = materialize(level)
-    # Moves can cut a community in two. Its pieces apart always have the higher modularity.
-    inner = _with_labels(graph, _compose(divisions)).where(F.col("srcLabel") == F.col("dstLabel"))
-    return connected_components(inner)
+    with Steps(edges.sparkSession) as steps:
+        graph, totals = steps.store_with(_neighbourhoods(edges), weight=F.sum("weight"))
+        level, divisions = graph, []
+        while True:
+            division, improved = _move_nodes(steps, level, totals["weight"] or 1, tolerance, len(divisions))
+            divisions.append(division)
+            if not improved:
+                break
+            merged = _relabel(level, division).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+            level = steps.store(merged)
+        # Moves can cut a community in two. Its pieces apart always have the higher modularity.
+        labelled = _with_labels(graph, steps.store(_compose(divisions)))
+        return connected_components(labelled.where(F.col("srcLabel") == F.col("dstLabel")))
 
 
 def modularity(edges: DataFrame, division: DataFrame) -> float:
@@ -114,26 +128,31 @@ def _pass_scores(links: DataFrame, scores: DataFrame, damping: float, base: floa
 
 
 def _move_nodes(
-    graph: DataFrame, total: float, tolerance: float, passes: int, level: int
+    steps: Steps, graph: DataFrame, total: float, tolerance: float, level: int
 ) -> tuple[DataFrame, bool]:
-    """One Louvain level: the division reached, and whether there was anything to gain."""
+    """One Louvain level: the best division seen, and whether it beats leaving every node alone."""
     nodes = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("degree"))
-    state = nodes.withColumn("label", F.col("node"))
-    for number in range(passes):
+    state, measured, stored = nodes.withColumn("label", F.col("node")), [], {}
+    for number in count():
+        moves = _best_moves(graph, state, total)
+        stored[number], sums = steps.store_with(moves, worth=F.sum("worth"), gain=F.sum("gain"))
+        measured.append((sums["worth"] or 0) / total)
+        best = measured.index(max(measured))
+        steps.release(*[stored.pop(earlier) for earlier in set(stored) - {best, number}])
+        settled = 2 * (sums["gain"] or 0) / total < tolerance
+        stalled = number >= _PATIENCE and measured[best] < max(measured[:-_PATIENCE]) + tolerance
+        if settled or stalled:
+            return stored[best].select("node", "label"), measured[best] >= measured[0] + tolerance
         # If all nodes moved at once, neighbours would keep swapping places.
         may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(number // 2)), F.lit(2)) == number % 2
-        moved = _best_moves(graph, state, total).withColumn(
-            "label", F.when(may_move, F.col("best")).otherwise(F.col("label"))
-        )
-        moved, promised = _stored_with(moved, gain=F.sum("gain"))
-        if 2 * (promised["gain"] or 0) / total < tolerance:
-            return state.select("node", "label"), number > 0
-        state = moved
-    return state.select("node", "label"), True
+        state = stored[number].withColumn("label", F.when(may_move, F.col("best")).otherwise(F.col("label")))
 
 
 def _best_moves(graph: DataFrame, state: DataFrame, total: float) -> DataFrame:
-    """Add each node's ``best`` community, and the ``gain`` in edge weight over its present one."""
+    """Add each node's ``best`` community, and the ``gain`` in edge weight over its present one.
+
+    The ``worth`` of the present ones sums to the modularity times ``total``, up to a constant.
+    """
     neighbours = state.select(F.col("node").alias("dst"), F.col("label").alias("option"))
     volumes = state.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
     outward = F.when(F.col("src") != F.col("dst"), F.col("weight")).otherwise(0)
@@ -152,6 +171,7 @@ def _best_moves(graph: DataFrame, state: DataFrame, total: float) -> DataFrame:
         .agg(
             F.max_by("option", F.struct(worth, stays, "option")).alias("best"),
             (F.max(worth) - F.max(F.when(stays, worth))).alias("gain"),
+            F.max(F.when(stays, worth)).alias("worth"),
         )
     )
 
@@ -184,16 +204,9 @@ def _compose(divisions: list[DataFrame]) -> DataFrame:
     for division in reversed(divisions[:-1]):
         joined = lookup_join(division, composed.toDF("label", "final"), ["label"])
         composed = joined.select("node", F.coalesce("final", "label").alias("label"))
-    return materialize(composed) if len(divisions) > 1 else composed
+    return composed
 
 
 def _named_after_smallest(division: DataFrame) -> DataFrame:
     names = division.groupBy("label").agg(F.min("node").alias("smallest"))
     return lookup_join(division, names, ["label"]).select("node", F.col("smallest").alias("label"))
-
-
-def _stored_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-    """Store rows, and compute totals over them in the same job."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *[total.alias(name) for name, total in totals.items()]))
-    return stored, seen.get

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,8 +39,14 @@ def describe(spark: SparkSession, path: str) -> str:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Write an empty file."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, target = _locate(spark, path)
-    system.create(target).close()
+    with closing(system.create(target)) as stream:
+        stream.write(content)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

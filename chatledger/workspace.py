@@ -2,12 +2,16 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from chatledger.session import session_settings
 from chatledger.sources import files
 
+# Once a result is stored, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -19,10 +23,44 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives the optimizer the true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Steps(ExitStack):
+    """The intermediate tables of one computation, which are removed when its ``with`` block ends.
+
+    What is returned from the block must not read them, so ``materialize`` it first.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark = spark
+        self._removers: dict[DataFrame, ExitStack] = {}
+
+    def folder(self) -> str:
+        """Make a new scratch folder that lasts as long as the block."""
+        return self.enter_context(self._temporary_folder())
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for the length of the block."""
+        remover = self.enter_context(ExitStack())
+        table = _stored(rows, remover.enter_context(self._temporary_folder()))
+        self._removers[table] = remover
+        return table
+
+    def store_with(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+        """Store rows, and compute totals over them in the same job."""
+        seen = Observation()
+        table = self.store(rows.observe(seen, *[total.alias(name) for name, total in totals.items()]))
+        return table, seen.get
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables early, once their successors are written."""
+        for table in tables:
+            self._removers.pop(table).close()
+
+    def _temporary_folder(self):
+        return files.temporary_folder(self._spark, _shared_root(self._spark), "chatledger-step")
 
 
 @contextmanager
@@ -39,6 +77,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
