@@ -1,11 +1,12 @@
 """Toxicity scores from logistic regression, learned with FTRL-proximal (McMahan et al., 2013).
 
-The features are the presence of hashed lower-cased words, word pairs and skip-grams. Tasks learn
-online from shards of the examples, each coordinate at its own rate. Their FTRL objectives are then
-summed per coordinate and minimised, and the L1 term leaves few weights to broadcast.
+The features are hashed lower-cased words, word pairs and skip-grams. Tasks learn online from shards
+of the examples, each coordinate at its own rate, and Spark averages their weights. The L1 term
+leaves few of those, so the model is cheap to broadcast.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.frames import restore, set_aside, text_of
-from chatledger.llm.tasks import ship_library, text_function, text_slices
+from chatledger.llm.tasks import run_bounds, ship_library, text_function, text_slices
 from chatledger.llm.words import combine, split_terms
 from chatledger.workspace import Steps
 
@@ -26,36 +27,39 @@ FEATURES = 1 << 22
 _INTERCEPT = FEATURES - 1
 # How far apart the words of a pair are: 1 makes bigrams, and more makes skip-grams.
 _GAPS = (1, 2, 3)
+# Pairs are many and mostly noise, so they count for less than words.
+_PAIR_VALUE = 0.3
+# A feature counts in full if it occurs once in so many terms. A stray word in a long text counts little.
+_FULL_DENSITY = 200
+
+Example = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """The learner's settings. A coordinate's rate is ``alpha / (beta + root of its squared gradients)``."""
 
-    alpha: float = 0.5
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 2.0
     l2: float = 0.0
-    epochs: int = 4
+    epochs: int = 3
 
     def weights(self, z: np.ndarray, root: np.ndarray) -> np.ndarray:
         """The minimiser of the objective, which is exactly 0 where ``z`` is within the L1 term."""
-        return (np.clip(z, -self.l1, self.l1) - z) / self.stiffness(root)
-
-    def stiffness(self, root: np.ndarray) -> np.ndarray:
-        """The objective's quadratic term: the inverse of the rate, and L2."""
-        return (self.beta + root) / self.alpha + self.l2
+        return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + root) / self.alpha + self.l2)
 
-    def learn(self, examples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, examples: list[Example], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each coordinate's ``z`` and root of squared gradients, after the epochs over the examples."""
         z, root = np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32)
         shuffle = np.random.default_rng(0)
         for _ in range(self.epochs):
             for example in shuffle.permutation(len(examples)):
-                active = examples[example].astype(np.intp)
+                active, values = examples[example]
+                active, values = active.astype(np.intp), values.astype(np.float32)
                 own_z, own_root = z[active], root[active]
                 weights = self.weights(own_z, own_root)
-                gradient = float(_sigmoid(weights.sum()) - labels[example])
+                gradient = float(_sigmoid(weights @ values) - labels[example]) * values
                 root[active] = new_root = np.sqrt(own_root * own_root + gradient * gradient)
                 z[active] = own_z + gradient - (new_root - own_root) / self.alpha * weights
         return z, root
@@ -76,8 +80,8 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability of label 1 for each text."""
-        owner, feature = _present_features(texts, self._table)
-        return pa.array(_sigmoid(np.bincount(owner, self._table[feature], len(texts))))
+        owner, feature, value = _features(texts, self._table)
+        return pa.array(_sigmoid(np.bincount(owner, self._table[feature] * value, len(texts))))
 
 
 def learn_toxicity(
@@ -88,7 +92,7 @@ def learn_toxicity(
     text: str = "text",
     learner: Ftrl = Ftrl(),
     max_examples: int = 50_000,
-    shard_bytes: int = 16 << 20,
+    shard_bytes: int = 48 << 20,
 ) -> ToxicityModel:
     """Learn from the whole texts of the ``max_examples`` labelled ids with the smallest hashes.
 
@@ -102,23 +106,25 @@ def learn_toxicity(
     texts = docs.select(id, text_of(text)).toDF("id", "text")
 
     def learn_shard(shard: pa.Table) -> pa.Table:
-        distinct = shard.take(np.unique(shard["lot"].to_numpy(), return_index=True)[1])
-        z, root = learner.learn(_examples(distinct["text"].combine_chunks()), distinct["label"].to_numpy())
-        kept = np.flatnonzero(np.abs(z) > learner.l1)
-        return pa.table({"feature": kept, "z": z[kept], "stiffness": learner.stiffness(root[kept])})
+        examples = [example for texts in shard["text"].chunks for example in _examples(texts)]
+        order = np.argsort(shard["lot"].to_numpy())
+        weights = learner.weights(*learner.learn([examples[n] for n in order], shard["label"].to_numpy()[order]))
+        return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     with Steps(docs.sparkSession) as steps:
-        examples = texts.join(F.broadcast(steps.store(sample)), "id").select(
-            "text", "label", F.xxhash64("text", "label").alias("lot")
+        labelled = texts.join(F.broadcast(steps.store(sample)), "id").select("text", "label").distinct()
+        examples, size = steps.store_with(labelled, bytes=F.sum(F.octet_length("text")))
+        shards = max(math.ceil((size["bytes"] or 0) / shard_bytes), 1)
+        model = (
+            examples.withColumn("lot", F.xxhash64("text", "label"))
+            .withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
+            .repartitionById(shards, "shard")
+            .groupBy("shard")
+            .applyInArrow(learn_shard, "feature long, weight float")
+            .groupBy("feature")
+            .agg((F.sum("weight") / shards).alias("weight"))
+            .toArrow()
         )
-        size = examples.groupBy("lot").agg(F.max(F.octet_length("text")).alias("size")).agg(F.sum("size")).first()[0]
-        shards = max(math.ceil((size or 0) / shard_bytes), 1)
-        sharded = examples.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
-        learned = sharded.repartitionById(shards, "shard").groupBy("shard")
-        summed = learned.applyInArrow(learn_shard, "feature long, z float, stiffness float").groupBy("feature")
-        z = F.sum("z")
-        weight = (F.signum(z) * learner.l1 * F.count("*") - z) / F.sum("stiffness") * F.count("*") / shards
-        model = summed.agg(weight.alias("weight")).toArrow()
     return ToxicityModel(model["feature"].to_numpy(), model["weight"].to_numpy())
 
 
@@ -132,8 +138,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return restore(rows, docs, {"score": F.col("score"), "predicted": (F.col("score") >= 0.5).cast("int")})
 
 
-def _present_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a feature in it, in order; only non-zero ``wanted`` ones."""
+def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's number, feature and value of each non-zero entry, in order; only where ``wanted`` isn't 0."""
     terms = split_terms(pc.utf8_lower(texts))
     hashes, owners, room = terms.hashes(), terms.owners(), terms.room()
     found = [np.arange(len(texts)) * FEATURES + _INTERCEPT]
@@ -143,17 +149,17 @@ def _present_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tupl
         feature = (mixed & FEATURES - 2).view(np.int64) + (gap > 0)
         chosen = np.flatnonzero(room > gap if wanted is None else (room > gap) & (wanted[feature] != 0))
         found.append(owners[chosen] * FEATURES + feature[chosen])
-    pairs = np.sort(np.concatenate(found))
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], FEATURES)
+    entries, counts = np.unique(np.concatenate(found), return_counts=True)
+    owner, feature = np.divmod(entries, FEATURES)
+    density = np.minimum(counts * _FULL_DENSITY / np.maximum(terms.counts[owner], 1), 1)
+    return owner, feature, np.where(feature == _INTERCEPT, 1, density * np.where(feature & 1, _PAIR_VALUE, 1))
 
 
-def _examples(texts: pa.Array) -> list[np.ndarray]:
-    examples = []
+def _examples(texts: pa.Array) -> Iterator[Example]:
     for part in text_slices(texts):
-        owner, feature = _present_features(texts[part])
-        bounds, feature = np.searchsorted(owner, np.arange(owner[-1] + 2)), feature.astype(np.int32)
-        examples += [feature[start:end] for start, end in pairwise(bounds)]
-    return examples
+        owner, feature, value = _features(texts[part])
+        feature, value = feature.astype(np.int32), value.astype(np.float16)
+        yield from ((feature[start:end], value[start:end]) for start, end in pairwise(run_bounds(owner)))
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
