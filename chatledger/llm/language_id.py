@@ -55,7 +55,8 @@ class SuffixAutomaton:
 
     def phrases(self, lanes: np.ndarray) -> np.ndarray:
         """The number of longest matches that each column of bytes falls into."""
-        state, count = np.full(lanes.shape[1], self._root), np.zeros(lanes.shape[1], np.int32)
+        # A lane starts as if after an unknown byte, so its first byte opens a phrase.
+        state, count = np.full(lanes.shape[1], self._root - 1), np.zeros(lanes.shape[1], np.int32)
         for columns in self._columns.take(lanes):
             state = self._table.take(state * np.intp(self._width) + columns)
             count += state < self._root

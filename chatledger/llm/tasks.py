@@ -1,6 +1,7 @@
 """Running array code inside Spark tasks, on batches of bounded size."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -24,22 +25,24 @@ SLICE_BYTES = 1 << 20
 BatchFunction = Callable[[pa.RecordBatch], Iterable[Mapping[str, object]]]
 
 _supplied_contexts = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it needn't be installed on them."""
     package, context = Path(__file__).parents[1], spark.sparkContext
-    # A library that is no folder came as an archive with the job, and the executors have it too.
-    if context in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = files.join(scratch_folder(spark, "code"), f"{package.name}.zip")
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(next(files.matching(spark, path)))
-    _supplied_contexts.add(context)
+    with _supplying:
+        # A library that is no folder came as an archive with the job, and the executors have it too.
+        if context in _supplied_contexts or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        path = files.join(scratch_folder(spark, "code"), f"{package.name}.zip")
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(next(files.matching(spark, path)))
+        _supplied_contexts.add(context)
 
 
 def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
