@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -21,7 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob, in order."""
     system, target = _locate(spark, pattern)
-    return (status.getPath().toString() for status in system.globStatus(target) or [])
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(system.globStatus(target))
+    # Fetched as one text, "{uri,uri}", since every call into the JVM takes time.
+    listed = _java(spark, "commons.lang3.ArrayUtils").toString(paths)
+    return filter(None, re.split(r",(?=[\w+.-]+:/)", listed[1:-1]))
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
@@ -30,11 +35,13 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
 
 
 def describe(spark: SparkSession, path: str) -> str:
-    """The size and age of a file or folder, as text that changes when its content does."""
+    """A digest of the name, size and age of every file at or below a path."""
     system, target = _locate(spark, path)
-    content = system.getContentSummary(target)
-    changed = system.getFileStatus(target).getModificationTime()
-    return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
+    listing, found = system.listFiles(target, True), []
+    while listing.hasNext():
+        file = listing.next()
+        found.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -49,6 +56,26 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    system, target = _locate(spark, path)
+    if not system.exists(target):
+        return None
+    with closing(system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def put_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a finished file to its place, or copy it over the file that is there."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if not system.exists(target):
+        rename(spark, path, new_path)
+    elif system.getFileStatus(target).isDirectory():
+        raise IsADirectoryError(new_path)
+    else:
+        _java(spark, "hadoop.fs.FileUtil").copy(system, source, system, target, False, system.getConf())
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder to a path that is still free."""
     system, source = _locate(spark, path)
@@ -66,24 +93,42 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a fresh, random name, which is removed when the application ends."""
-    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    make_folder(spark, folder)
+    folder = _fresh_folder(spark, parent, prefix)
     system, target = _locate(spark, folder)
     system.deleteOnExit(target)
     return folder
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """A ``new_folder`` that is removed as soon as the block ends."""
-    folder = new_folder(spark, parent, prefix)
+def temporary_folder(
+    spark: SparkSession, parent: str, prefix: str, keep_if: str | None = None
+) -> Iterator[str]:
+    """Make a folder with a fresh, random name, which is removed when the block ends.
+
+    If the block fails while the folder holds a file named ``keep_if``, the folder stays.
+    """
+    folder, keep = _fresh_folder(spark, parent, prefix), False
     try:
         yield folder
+    except BaseException:
+        keep = keep_if is not None and exists(spark, join(folder, keep_if))
+        raise
     finally:
-        system, target = _locate(spark, folder)
-        system.delete(target, True)
+        if not keep:
+            system, target = _locate(spark, folder)
+            system.delete(target, True)
+
+
+def _fresh_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    make_folder(spark, folder)
+    return folder
 
 
 def _locate(spark: SparkSession, path: str):
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    target = _java(spark, "hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _java(spark: SparkSession, apache_class: str):
+    return getattr(spark._jvm, f"org.apache.{apache_class}")
