@@ -5,8 +5,8 @@ the sets recursively: each bucket samples ``1 / threshold`` coordinates on avera
 to one child per sampled token. A similar pair so keeps one common path in expectation, while
 dissimilar ones part quickly. Small buckets are compared by brute force.
 
-Only connections matter here, so a bucket also ends when all its sets resemble the first one. That
-makes a huge group of near copies cost linear time.
+Only connections matter here, so the sets that resemble a bucket's first one needn't be compared with
+each other, and don't count towards its size. That makes a huge group of near copies cost linear time.
 """
 
 import math
@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.links import spanning_roots
-from chatledger.llm.tasks import map_batches, map_groups, ranges, run_bounds
+from chatledger.llm.tasks import map_batches, map_groups, ranges, run_bounds, slices
 from chatledger.llm.words import combine, strings_from, text_bytes
-from chatledger.operators.joins import lookup_join, stack
+from chatledger.operators.joins import lookup_join, stack, with_keys_in
 from chatledger.workspace import Steps
 
 COORDINATES = 128
 _MULTIPLIERS = combine(np.arange(COORDINATES, dtype=np.uint64), 1).astype(np.uint32) | 1
-# The first runs are planned for paths of this length. More follow if paths turn out longer.
+# The first runs are planned for paths of this length. More follow for the sets whose paths get longer.
 _EXPECTED_DEPTH = 6
+_PAIRS_AT_ONCE = 4096
+_EDGES = "src long, dst long, depth int"
 
 
 def sketch_sets(elements: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -83,24 +85,28 @@ class ChosenPaths:
 
     def connect(self, steps: Steps, sketches: DataFrame) -> DataFrame:
         """Edges ``src``, ``dst`` that connect the rows of a table of ``node`` and ``sketch`` that look alike."""
-        found, done, deepest = [], 0, _EXPECTED_DEPTH
-        while done < (needed := self.runs_needed(deepest)):
-            members = self._first_step(sketches, done, needed)
-            for depth in count(1):
-                placed, largest = steps.store_with(_in_open_buckets(members), size=F.max("size"))
-                fits = F.col("size") <= self.task_rows
-                small = placed.where(fits).select("bucket", "node").join(sketches, "node")
-                edges = map_groups(small, ["bucket"], partial(self._explore, depth), "src long, dst long, depth int")
-                edges, reached = steps.store_with(edges, depth=F.max("depth"))
-                found.append(edges.drop("depth"))
-                deepest = max(deepest, depth, reached["depth"] or 0)
-                if (largest["size"] or 0) <= self.task_rows:
-                    break
-                members = steps.store(self._split_large(placed.where(~fits), sketches))
-                found.append(members.select("node", "leader").toDF("src", "dst"))
-            done = needed
+        found, searching, done, planned = [], sketches, 0, _EXPECTED_DEPTH
+        while done < (needed := self.runs_needed(planned)):
+            edges = self._follow(steps, self._first_step(searching, done, needed), sketches)
+            deeper = edges.where(F.col("depth") > planned).withColumnRenamed("src", "node")
+            found.append(edges.drop("depth"))
+            searching, done = with_keys_in(sketches, deeper, ["node"]), needed
+            planned = deeper.agg(F.max("depth")).first()[0] or planned
         return stack(found).where("src != dst").distinct()
 
+    def _follow(self, steps: Steps, members: DataFrame, sketches: DataFrame) -> DataFrame:
+        """Follow some first buckets to their ends. Each edge has the ``depth`` that its ``src`` reached."""
+        found = []
+        for depth in count(1):
+            placed, largest = steps.store_with(_in_open_buckets(members), size=F.max("size"))
+            fits = F.col("size") <= self.task_rows
+            small = placed.where(fits).select("bucket", "node").join(sketches, "node")
+            found.append(steps.store(map_groups(small, ["bucket"], partial(self._explore, depth), _EDGES)))
+            if (largest["size"] or 0) <= self.task_rows:
+                return stack(found)
+            members = steps.store(self._split_large(placed.where(~fits), sketches))
+            found.append(members.select("node", "leader", F.lit(depth + 1)).toDF("src", "dst", "depth"))
+
     def _first_step(self, sketches: DataFrame, first_run: int, end_run: int) -> DataFrame:
         draws = range(math.ceil(first_run / self.threshold), math.ceil(end_run / self.threshold))
         tokens = [F.xxhash64(F.lit(draw), F.substring("sketch", draw % COORDINATES * 4 + 1, 4)) for draw in draws]
@@ -137,24 +143,22 @@ class ChosenPaths:
             edges.append((left[near], right[near]))
             return near
 
-        for depth in count(depth):
-            order = np.lexsort([nodes[row], bucket])
-            row, bucket = row[order], bucket[order]
-            bounds = run_bounds(bucket)
-            start, end = np.repeat(bounds[:-1], np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
-            mixed = np.isin(start, start[~compare(row, row[start])])
-            large = mixed & (end - start > self.brute_rows)
-            place, gap = np.flatnonzero(mixed & ~large), 1
-            while len(place := place[place + gap < end[place]]):
-                compare(row[place], row[place + gap])
-                gap += 1
-            if not large.any():
-                break
+        reached = np.zeros(len(batch), np.int32)
+        while len(row):
+            reached[row], depth = depth, depth + 1
+            _, pivots, bucket_of = np.unique(bucket, return_index=True, return_inverse=True)
+            far = ~compare(row, row[pivots[bucket_of]])
+            order = np.lexsort([~far, bucket])
+            row, bucket, bucket_of, far = row[order], bucket[order], bucket_of[order], far[order]
+            large = (np.bincount(bucket_of, far) > self.brute_rows)[bucket_of]
+            places = np.flatnonzero(far & ~large)
+            later = run_bounds(bucket)[bucket_of[places] + 1] - places - 1
+            for some in slices(later, _PAIRS_AT_ONCE):
+                compare(np.repeat(row[places[some]], later[some]), row[ranges(places[some] + 1, later[some])])
             row, bucket = self._step(sketches, row[large], bucket[large])
         roots = spanning_roots(nodes, *map(np.concatenate, zip(*edges)))
-        # The first row always goes out, to report the depth.
-        told = np.union1d([0], np.flatnonzero(nodes != roots))
-        yield {"src": nodes[told], "dst": roots[told], "depth": np.full(len(told), depth)}
+        told = (nodes != roots) | (reached > _EXPECTED_DEPTH)
+        yield {"src": nodes[told], "dst": roots[told], "depth": reached[told]}
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
