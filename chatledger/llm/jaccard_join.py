@@ -61,8 +61,12 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep exactly one row of each class of ``link_documents``: one with the smallest id."""
     rows = _linked(docs, paths, words, id, text, block_rows)
-    first = rows.where(F.col("links").isNotNull() & F.col("smallest").eqNullSafe(F.col("id")))
-    return restore(stack([rows.where(F.col("links").isNull()), first.dropDuplicates(["label"])]), docs, {})
+    alone, smallest = F.col("links").isNull(), F.col("smallest").eqNullSafe(F.col("id"))
+    firsts = rows.where(~alone & smallest)
+    # Only repeated ids need a tie broken, which would shuffle the texts a second time.
+    if firsts.groupBy("label").count().where("count > 1").isEmpty():
+        return restore(rows.where(alone | smallest), docs, {})
+    return restore(stack([rows.where(alone), firsts.dropDuplicates(["label"])]), docs, {})
 
 
 def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +89,8 @@ def _linked(docs: DataFrame, paths: ChosenPaths, words: int, id: str, text: str,
         clusters = connected_components(paths.connect(steps, items.select("node", "sketch")))
         members = steps.store(_in_blocks(clusters.join(items, "node"), block_rows))
         tallies = map_groups(_tiles(rows, members), _TILE, partial(_check, words, paths.threshold), TALLIES)
-        return lookup_join(rows, materialize(summarize(items, steps.store(tallies))), ["digest"])
+        summary = materialize(summarize(items, steps.store(tallies)))
+    return lookup_join(rows, summary.hint("merge"), ["digest"])
 
 
 def _sketch(words: int, texts: pa.Array) -> pa.Array:
@@ -103,7 +108,9 @@ def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
 
 def _tiles(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Each clustered text, once for every pair of blocks ``low`` and ``high`` that it takes part in."""
-    texts = lookup_join(rows.select("digest", "text"), members, ["digest"], "inner").drop("digest").distinct()
+    # The members grow with the corpus, so they are never broadcast, however few they happen to be.
+    clustered = lookup_join(rows.select("digest", "text"), members.hint("merge"), ["digest"], "inner")
+    texts = clustered.drop("digest").distinct()
     paired = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
