@@ -57,7 +57,8 @@ class PageBatch:
         }
         sentence = [text[-1] in ".!?。" for text in texts]
         steps = np.minimum([closed, opened], 4) / 2
-        shapes = [np.log1p(np.minimum(words.counts, 200)) / 2, linked, sentence, *steps, steps[0] > 0.5, np.ones(len(texts))]
+        length, bias = np.log1p(np.minimum(words.counts, 200)) / 2, np.ones(len(texts))
+        shapes = [length, linked, sentence, *steps, steps[0] > 0.5, bias]
         return cls(bags, np.column_stack(shapes), bounds_of([len(page) for page in pages]))
 
 

@@ -195,7 +195,8 @@ def _descend(pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
     left, right = F.col("leftChild"), F.col("rightChild")
     gap = _distance(left["centre"], right["centre"]) - left["radius"] - right["radius"]
     once = (F.col("left") != F.col("right")) | (left["cell"] <= right["cell"])
-    return pairs.where(once & (gap <= chord(threshold) + SLACK)).select(left["cell"], right["cell"]).toDF("left", "right")
+    close = pairs.where(once & (gap <= chord(threshold) + SLACK))
+    return close.select(left["cell"], right["cell"]).toDF("left", "right")
 
 
 def _plant(batch: pa.RecordBatch):

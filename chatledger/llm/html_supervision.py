@@ -78,7 +78,8 @@ class _Composer:
         body = self._within(self._paragraph() + body, "body", "body", "div", "section", "div class=content")
         extras = self._some(self._menu, self._comments, self._sidebar, self._form, self._footer, chance=0.1)
         article = headline.format(self._words(2, 12)) + body + extras
-        return self._within(self._within(article, "article", "article", "main", "div class=post"), "body", "body", "main")
+        article = self._within(article, "article", "article", "main", "div class=post")
+        return self._within(article, "body", "body", "main")
 
     def _paragraph(self) -> str:
         link = self._some(lambda: f" <a>{self._words(1, 3)}</a> ", chance=0.15)

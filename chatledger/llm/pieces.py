@@ -4,6 +4,7 @@ Segmentation is done in ``piece_lattice`` and gives the ids of the ``sentencepie
 BPE and unigram models. The library itself only loads the vocabulary and normalises text.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -38,14 +39,14 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self._library = library = SentencePieceProcessor(model_proto=model)
-        parts = list(_fields(model))
-        trainer, normalizer = (
-            dict(_fields(b"".join(part for number, part in parts if number == spec))) for spec in (_TRAINER, _NORMALIZER)
-        )
-        kinds = [dict(_fields(part)).get(_TYPE, _NORMAL) for number, part in parts if number == _PIECES]
+        parts = defaultdict(list)
+        for number, part in _fields(model):
+            parts[number].append(part)
+        trainer, normalizer = (dict(_fields(b"".join(parts[spec]))) for spec in (_TRAINER, _NORMALIZER))
+        kinds = [dict(_fields(part)).get(_TYPE, _NORMAL) for part in parts[_PIECES]]
         lattice = {_UNIGRAM: Lattice, _BPE: MergeLattice}.get(trainer.get(_TYPE, _UNIGRAM))
         if not lattice or trainer.get(_SPACE_AS_SUFFIX) or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
-            raise ValueError("Only unigram and BPE models with leading spaces and no user-defined pieces are supported.")
+            raise ValueError("The model must be unigram or BPE, with leading spaces and no user-defined pieces.")
 
         names = [library.id_to_piece(id).replace(_SPACE_MARK, " ") for id in range(len(kinds))]
         pieces = [name.encode() if kind == _NORMAL else b"" for name, kind in zip(names, kinds)]
@@ -56,7 +57,9 @@ class PieceCodec:
         self._control = np.array(kinds) == _CONTROL
         prefixed = normalizer.get(_DUMMY_PREFIX, True) or normalizer.get(_TRIM_SPACES, True)
         self._opens_with_prefix = np.array([bool(prefixed) and piece.startswith(b" ") for piece in pieces])
-        surfaces = [bytes.fromhex(name[3:5]) if kind == _BYTE else piece for name, kind, piece in zip(names, kinds, pieces)]
+        surfaces = [
+            bytes.fromhex(name[3:5]) if kind == _BYTE else piece for name, kind, piece in zip(names, kinds, pieces)
+        ]
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
         self._surfaces = pa.array(surfaces, pa.binary())
         self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
