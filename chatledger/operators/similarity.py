@@ -3,106 +3,103 @@
 Similarity is the Jaccard index of two texts' sets of five-character substrings.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import logging
+import math
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatledger.functions.text import shingles
 from chatledger.operators.joins import lookup_join, stack, with_keys_in
-from chatledger.operators.ranking import first_per_key, top_k
-from chatledger.workspace import materialize
+from chatledger.operators.ranking import top_k
+from chatledger.workspace import Steps, materialize
+
+logger = logging.getLogger(__name__)
 
 SHINGLE_WIDTH = 5
-# Two texts of similarity 0.8 share one of 16 MinHash bands of 5 rows with probability 0.998.
-_BANDS, _BAND_ROWS = 16, 5
-_EPSILON = 1e-9
+# The hash rows of a MinHash band in the first round, and how many each further round adds.
+_FIRST_ROWS, _MORE_ROWS = 5, 3
+# A round has so many bands that a sought pair shares none of them only this often.
+_MISSES = 0.002
+# A sought pair shares about six buckets. So a text has been searched well enough if few of its buckets
+# held more targets than they offered, and if no target that it left untried shared more than two.
+_CROWDED_SHARE, _CHANCE_BUCKETS = 0.2, 2
 
 
-def near_matches(
-    texts: DataFrame, accept: float = 0.7, seek: float = 0.8, tries: int = 3
-) -> DataFrame:
+def near_matches(texts: DataFrame, accept: float = 0.7, seek: float = 0.8, tries: int = 3) -> DataFrame:
     """Give each ``text`` that is no ``target`` a ``match`` among the targets, with its ``similarity``.
 
-    Matches of ``seek`` or more are looked for, and any of ``accept`` or more will do. A text first
-    tries a few targets from each of its MinHash buckets, which settles nearly all members of a large
-    family of copies. If that fails although a bucket had more, an exact prefix search decides.
+    Matches of ``seek`` or more are looked for, and any of ``accept`` or more will do. In each round a
+    text is offered ``tries`` targets from each of its MinHash buckets, and is compared with the ``tries``
+    that it is offered most often. It retires at its first match, or when it has been searched well enough.
+    The others go on with longer bands, which split the crowded buckets.
     """
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
-    texts = materialize(texts.withColumn("textId", F.xxhash64("text")).repartition(tasks, "textId"))
-    buckets = materialize(_minhash_buckets(texts))
+    spark = texts.sparkSession
+    numbered = texts.withColumn("textId", F.xxhash64("text"))
+    tokens = F.transform(shingles("text", SHINGLE_WIDTH), lambda piece: F.xxhash64(piece))
+    with Steps(spark) as steps:
+        spread = numbered.repartition(spark.sparkContext.defaultParallelism, "textId")
+        involved = texts = steps.store(spread.withColumn("tokens", tokens))
+        found = []
+        for rows in count(_FIRST_ROWS, _MORE_ROWS):
+            bands = math.ceil(-math.log(_MISSES) / seek**rows)
+            buckets = steps.store(_minhash_buckets(involved, bands, rows))
+            hidden = (F.col("crowded") > _CROWDED_SHARE * bands) | (F.col("untried") > _CHANCE_BUCKETS)
+            tried = _best_of(_candidates(buckets, tries).withColumn("open", hidden), texts)
+            unsettled = F.col("open") & (F.col("similarity") < accept)
+            best, totals = steps.store_with(tried, unsettled=F.count_if(unsettled), pairs=F.sum("compared"))
+            logger.debug("Compared %d pairs from bands of %d rows.", totals["pairs"] or 0, rows)
+            found.append(best.where(F.col("similarity") >= accept))
+            if not totals["unsettled"]:
+                break
+            searching = with_keys_in(buckets.where("NOT target"), best.where(unsettled), ["textId"])
+            nearby = with_keys_in(buckets.where("target"), searching, ["bucket"])
+            involved = with_keys_in(texts, stack([searching, nearby]), ["textId"])
+        return materialize(_with_both(stack(found), texts, "text", "match").select("text", "match", "similarity"))
+
+
+def _minhash_buckets(texts: DataFrame, bands: int, rows: int) -> DataFrame:
+    minima = [F.min(F.hash("token", "band", F.lit(rows * rows + row))) for row in range(rows)]
+    return (
+        texts.select("textId", "target", F.explode("tokens").alias("token"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("textId", "target", "band")
+        .agg(F.xxhash64("band", *minima).alias("bucket"))
+        .drop("band")
+    )
+
+
+def _candidates(buckets: DataFrame, tries: int) -> DataFrame:
+    """The pairs to compare, with the text's ``crowded`` buckets and the most that an ``untried`` target shares."""
     targets = buckets.where("target").select("bucket", F.col("textId").alias("matchId"))
-    first_targets = top_k(targets, ["bucket"], ["matchId"], tries)
-    candidates = (
-        lookup_join(buckets.where(~F.col("target")), first_targets, ["bucket"], "inner")
+    offered = top_k(targets, ["bucket"], [F.xxhash64("bucket", "matchId")], tries)
+    own = Window.partitionBy("textId")
+    return (
+        lookup_join(buckets.where("NOT target"), offered, ["bucket"], "inner")
         .groupBy("textId", "matchId")
-        .agg((F.max("rank") == tries).alias("crowded"))
+        .agg(F.count("*").alias("shared"), F.count_if(F.col("rank") == tries).alias("crowded"))
+        .withColumn("place", F.row_number().over(own.orderBy(F.desc("shared"), "matchId")))
+        .withColumn("crowded", F.sum("crowded").over(own))
+        .withColumn("untried", F.max(F.when(F.col("place") > tries, F.col("shared")).otherwise(0)).over(own))
+        .where(F.col("place") <= tries)
     )
-    tried = materialize(_compared(candidates, texts))
-    unsettled = (
-        tried.groupBy("textId")
-        .agg((F.max("crowded") & (F.max("similarity") < accept)).alias("unsettled"))
-        .where("unsettled")
-    )
-    if not unsettled.isEmpty():
-        searching = with_keys_in(buckets, unsettled, ["textId"])
-        involved = stack([searching, with_keys_in(buckets.where("target"), searching, ["bucket"])])
-        remaining = _prefix_candidates(with_keys_in(texts, involved, ["textId"]), seek)
-        tried = stack([tried, _compared(remaining, texts)])
-    matches = tried.where(F.col("similarity") >= accept).select("text", "match", "similarity")
-    return first_per_key(matches, ["text"], [F.desc("similarity"), "match"])
-
-
-def _tokens(texts: DataFrame) -> DataFrame:
-    pieces = F.explode(shingles("text", SHINGLE_WIDTH)).alias("piece")
-    return texts.select("textId", "target", pieces).select(
-        "textId", "target", F.xxhash64("piece").alias("token")
-    )
-
 
-def _minhash_buckets(texts: DataFrame) -> DataFrame:
-    def band(number: int) -> str:
-        seeds = range(number * _BAND_ROWS, (number + 1) * _BAND_ROWS)
-        return f"xxhash64({', '.join(f'min(hash(token, {seed}))' for seed in seeds)})"
 
-    signature = F.expr(f"array({', '.join(map(band, range(_BANDS)))})")
+def _best_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text's best ``matchId`` with its ``similarity``, and how many targets it was ``compared`` with."""
+    common = F.size(F.array_intersect("tokens", "matchTokens"))
     return (
-        _tokens(texts)
-        .groupBy("textId", "target")
-        .agg(signature.alias("buckets"))
-        .select("textId", "target", F.explode("buckets").alias("bucket"))
+        _with_both(pairs, texts, "tokens", "matchTokens")
+        .withColumn("similarity", common / (F.size("tokens") + F.size("matchTokens") - common))
+        .groupBy("textId", "open")
+        .agg(F.max(F.struct("similarity", "matchId")).alias("best"), F.count("*").alias("compared"))
+        .select("textId", "open", "best.*", "compared")
     )
 
 
-def _prefix_candidates(texts: DataFrame, threshold: float) -> DataFrame:
-    """All pairs that can reach the threshold, by prefix and position filters (Xiao et al., 2008).
-
-    With tokens ordered rarest first, two texts can share no more than what is left of either after
-    their first common token. That test is made once per length and position, not once per text.
-    """
-    tokens = _tokens(texts)
-    own = Window.partitionBy("textId", "target")
-    prefixes = materialize(
-        lookup_join(tokens, tokens.groupBy("token").count(), ["token"], "inner")
-        .withColumn("left", F.row_number().over(own.orderBy(F.desc("count"), "token")))
-        .withColumn("size", F.count("*").over(own))
-        .where(F.col("left") >= threshold * F.col("size") - _EPSILON)
-    )
-    shape = ["token", "matchSize", "matchLeft"]
-    targets = prefixes.where("target").select("token", "size", "left", "textId").toDF(*shape, "matchId")
-    needed = threshold / (1 + threshold) * (F.col("size") + F.col("matchSize"))
-    promising = lookup_join(
-        prefixes.where(~F.col("target")), targets.select(*shape).distinct(), ["token"], "inner"
-    ).where(F.least("left", "matchLeft") >= needed - _EPSILON)
-    return lookup_join(promising, targets, shape, "inner").select("textId", "matchId").distinct()
-
-
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    sought = texts.where(~F.col("target")).select("textId", "text")
-    targets = texts.where("target").select("textId", "text").toDF("matchId", "match")
-    both = lookup_join(lookup_join(pairs, sought, ["textId"], "inner"), targets, ["matchId"], "inner")
-    return both.withColumn("similarity", _jaccard(F.col("text"), F.col("match")))
-
-
-def _jaccard(first: Column, second: Column) -> Column:
-    a, b = shingles(first, SHINGLE_WIDTH), shingles(second, SHINGLE_WIDTH)
-    common = F.size(F.array_intersect(a, b))
-    return F.try_divide(common, F.size(a) + F.size(b) - common)
+def _with_both(pairs: DataFrame, texts: DataFrame, column: str, of_match: str) -> DataFrame:
+    """Add a column of each pair's text, and the same of its match under another name."""
+    sought = texts.where("NOT target").select("textId", column)
+    targets = texts.where("target").select("textId", column).toDF("matchId", of_match)
+    return lookup_join(lookup_join(pairs, sought, ["textId"], "inner"), targets, ["matchId"], "inner")

@@ -54,6 +54,21 @@ def test_the_one_true_match_is_found_in_a_crowd_of_near_misses(spark):
     assert_sound_and_complete(tuples(near_matches(frame(spark, TEXTS, list(texts.items())))), texts)
 
 
+def test_comparisons_grow_about_linearly_on_template_spam(spark, caplog):
+    # Made-up spam: ten slots, each filled with one of four phrases.
+    dice = random.Random(2)
+    slots = [["".join(dice.choices(string.ascii_lowercase, k=12)) for _ in range(4)] for _ in range(10)]
+    caplog.set_level("DEBUG", "chatledger.operators.similarity")
+    per_text = []
+    for size in (4000, 1000):
+        texts = {" and also ".join(map(dice.choice, slots)): number % 2 == 0 for number in range(size)}
+        caplog.clear()
+        found = tuples(near_matches(frame(spark, TEXTS, list(texts.items()))))
+        per_text.append(sum(record.args[0] for record in caplog.records if "Compared" in record.msg) / size)
+    assert_sound_and_complete(found, texts)
+    assert per_text[0] < 2 * per_text[1]
+
+
 def test_whole_texts_are_compared_and_tiny_ones_match_nothing(spark):
     words = [str(number) for number in range(6000)]
     texts = {
