@@ -1,5 +1,6 @@
 """How many members the groups of a many-to-many relation have in common."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -10,14 +11,18 @@ from chatledger.workspace import materialize
 
 _WORD_BITS = 64
 _PACKING_SHARDS = 1024
+# The masks already form many matrices, so each needs only a few blocks.
+_TILES_PER_WORD = 4
 
 
-def tiled_pairs(rows: DataFrame, key: str, within: Sequence[str] = (), tiles: int = 4) -> DataFrame:
+def tiled_pairs(rows: DataFrame, key: str, within: Sequence[str] = (), tiles: int | None = None) -> DataFrame:
     """Each pair of rows that agree in ``within``, as structs ``a`` and ``b`` ordered by ``key``.
 
     This is for summaries whose result is a whole matrix. The matrix is cut into ``tiles`` by
-    ``tiles`` blocks, and a task holds only the rows and columns of its own blocks.
+    ``tiles`` blocks, by default two per core, and a task holds only the rows and columns of its own.
     """
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tiles = tiles or math.ceil(math.sqrt(2 * tasks))
     own_tile = F.pmod(F.hash(key), F.lit(tiles))
     every_tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
     block = [*within, "tileA", "tileB"]
@@ -27,7 +32,6 @@ def tiled_pairs(rows: DataFrame, key: str, within: Sequence[str] = (), tiles: in
         return rows.select(*within, entry, own_tile.alias(own), every_tile.alias(other))
 
     # A fixed count, or Spark would merge the blocks because their input is small.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return (
         side("a", "tileA", "tileB")
         .repartition(tasks, *block)
@@ -91,7 +95,7 @@ def _count_packed(sets: DataFrame, member: str) -> DataFrame:
     )
     shared = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
     return (
-        tiled_pairs(masks, "group", within=["shard", "word"])
+        tiled_pairs(masks, "group", within=["shard", "word"], tiles=_TILES_PER_WORD)
         .select(F.col("a.group").alias("a"), F.col("b.group").alias("b"), shared.alias("shared"))
         .where(F.col("shared") > 0)
     )

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatledger.functions.times import DAY, HOUR, slot
+from chatledger.functions.times import DAY, HOUR, SECOND, slot
 from chatledger.operators.joins import lookup_join, stack, with_keys_in
 from chatledger.operators.ranking import sum_before, top_k
 from chatledger.workspace import materialize
@@ -39,28 +39,39 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     return sessions.agg(*_merged_extent()).drop("session")
 
 
-def value_runs(events: DataFrame, keys: Sequence[str], value: str, ties: Sequence[str]) -> DataFrame:
+def value_runs(
+    events: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ties: Sequence[str],
+    widths: Sequence[int] = (HOUR, SECOND),
+) -> DataFrame:
     """Each key's maximal runs of one non-null ``value``, ordered by timestamp, ``ties`` and value.
 
     A run has its number ``run``, its ``start``, ``end`` and ``events``, and the start of the ``next``.
-    Most hours hold one value and need no ordering. The others are cut into runs on their own, and only
-    their first and last run, which may reach into other hours, enter the key's window.
+    Most slots of the first of ``widths`` hold one value and need no ordering. The others are cut into
+    runs on their own, through the finer widths, and only their first and last run, which may reach into
+    other slots, enter the key's window.
     """
-    slotted = [*keys, "slot"]
-    events = events.withColumn("slot", slot("timestamp", HOUR))
+    if not widths:
+        return _runs_within(events, keys, value, ties)
+    place = f"slot{widths[0]}"
+    slotted = [*keys, place]
+    events = events.withColumn(place, slot("timestamp", widths[0]))
     mixed = (F.min(value) != F.max(value)).alias("mixed")
-    hours = materialize(events.groupBy(*slotted).agg(*_extent(), F.min(value).alias(value), mixed))
-    mixed_hours = materialize(hours.where("mixed").select(*slotted))
-    parts = materialize(_runs_within(with_keys_in(events, mixed_hours, slotted), slotted, value, ties))
+    slots = materialize(events.groupBy(*slotted).agg(*_extent(), F.min(value).alias(value), mixed))
+    mixed_slots = materialize(slots.where("mixed").select(*slotted))
+    within = materialize(with_keys_in(events, mixed_slots, slotted).select(*slotted, "timestamp", *ties, value))
+    parts = materialize(value_runs(within, slotted, value, ties, widths[1:]).withColumnRenamed("run", "part"))
 
     part, is_last = F.col("part"), F.col("next").isNull()
-    whole_hours = hours.where(~F.col("mixed")).withColumn("part", F.lit(1))
-    outer = stack([whole_hours, parts.where((part == 1) | is_last)])
-    in_order = Window.partitionBy(*keys).orderBy("slot", part)
+    whole_slots = slots.where(~F.col("mixed")).withColumn("part", F.lit(1))
+    outer = stack([whole_slots, parts.where((part == 1) | is_last)])
+    in_order = Window.partitionBy(*keys).orderBy(place, part)
 
     def numbered(pieces: DataFrame) -> DataFrame:
         opens = ~F.lag(value).over(in_order).eqNullSafe(F.col(value))
-        # An hour's last part moves the count past the inner parts, which aren't in the window.
+        # A slot's last part moves the count past the inner parts, which aren't in the window.
         step = F.when(part == 1, opens.cast("int")).otherwise(part - 1)
         return pieces.withColumn("step", step).withColumn("run", F.sum("step").over(in_order))
 
@@ -68,9 +79,9 @@ def value_runs(events: DataFrame, keys: Sequence[str], value: str, ties: Sequenc
         numbered(outer)
         .withColumn("next", F.coalesce("next", F.lead("start").over(in_order)))
         .groupBy(*keys, "run", value)
-        .agg(*_merged_extent(), F.max_by("next", "slot").alias("next"))
+        .agg(*_merged_extent(), F.max_by("next", place).alias("next"))
     )
-    openings = numbered(with_keys_in(outer, mixed_hours, keys)).where(part == 1).select(*slotted, "run")
+    openings = numbered(with_keys_in(outer, mixed_slots, keys)).where(part == 1).select(*slotted, "run")
     inner = lookup_join(parts.where((part > 1) & ~is_last), openings, slotted, "inner")
     return stack([joined_up, inner.withColumn("run", F.col("run") + part - 1)]).select(joined_up.columns)
 
@@ -210,10 +221,10 @@ def _runs_within(
         events.groupBy(*keys, "timestamp", *ties, value)
         .agg(*_extent())
         .withColumn("opens", ~F.lag(value).over(in_order).eqNullSafe(F.col(value)))
-        .withColumn("part", F.count_if("opens").over(in_order))
-        .groupBy(*keys, "part", value)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy(*keys, "run", value)
         .agg(*_merged_extent())
-        .withColumn("next", F.lead("start").over(Window.partitionBy(*keys).orderBy("part")))
+        .withColumn("next", F.lead("start").over(Window.partitionBy(*keys).orderBy("run")))
     )
 
 
