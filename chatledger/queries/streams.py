@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatledger.functions.times import DAY
 from chatledger.plans.standard import Privacy
 from chatledger.queries.defaults import TRIAL_SALT, scratch_dataset
 from chatledger.queries.editions import PUBLISH_STANDARD_SUPERCHATS_SQL
@@ -18,6 +19,9 @@ from chatledger.streaming.moderation import LiveDeletedChats, LiveFloodAlerts
 from chatledger.streaming.statistics import LiveChatStats, LiveSuperchatStats
 from chatledger.workspace import scratch_folder
 
+# Each delivery spans months, so partitions of a day, which suit live batches, would only make small files.
+_PARTITION = 30 * DAY
+
 
 def stream_ingest_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise arriving chats into the monthly Complete table without redoing history."""
@@ -85,7 +89,7 @@ STREAM_CHAT_RATE_SQL = f"""
 
 def stream_viewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each viewer's arriving chats on a channel into sessions, ended by half an hour's silence."""
-    sessions = LiveSessions(spark, scratch_folder(spark, "sessions"))
+    sessions = LiveSessions(spark, scratch_folder(spark, "sessions"), partition=_PARTITION)
     replay(Export(spark, data_dir), ["chats"], sessions.start)
     return sessions.read()
 
@@ -124,7 +128,7 @@ STREAM_MEMBERSHIP_STATE_SQL = f"""
 
 def stream_deleted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match moderators' deletions with their chats as both arrive."""
-    feed = LiveDeletedChats(spark, scratch_folder(spark, "deleted-chats"))
+    feed = LiveDeletedChats(spark, scratch_folder(spark, "deleted-chats"), partition=_PARTITION)
     replay(Export(spark, data_dir), ["chats", "deletions"], feed.start)
     return feed.read()
 
@@ -141,7 +145,7 @@ STREAM_DELETED_CHATS_SQL = f"""
 
 def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a viewer posts one text five times within a minute."""
-    feed = LiveFloodAlerts(spark, scratch_folder(spark, "floods"))
+    feed = LiveFloodAlerts(spark, scratch_folder(spark, "floods"), partition=_PARTITION)
     replay(Export(spark, data_dir), ["chats"], feed.start)
     return feed.read()
 

@@ -2,10 +2,11 @@
 
 A load is a numbered delivery of rows, such as a micro-batch. Each is written to partitions of its
 own, so writing costs no more as history grows, earlier files are never at risk, and writing a load
-again after a failure simply replaces it.
+again after a failure simply replaces it. A ``period`` here is any stretch of time, not only a month.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,73 +19,104 @@ from chatledger.session import WRITE_SETTINGS, session_settings
 from chatledger.sources import files
 from chatledger.sources.tables import balanced_by_month, no_rows
 
+COMPACT_AFTER = 32
+# The one period of a table that has none.
+_UNDIVIDED = "all"
+
 
 @dataclass(frozen=True)
 class LoadLog:
-    """All rows of all loads, divided by ``period`` if the schema has one, and then by load."""
+    """All rows of all loads, divided by ``period`` and then by load.
+
+    When a period has gathered ``compact_after`` loads, their rows are passed through ``merge`` and stored
+    as one, under the number of the last. Readers take that in their place.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
+    compact_after: int = COMPACT_AFTER
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     def write(self, rows: DataFrame, load: int) -> None:
-        """Store the rows of one load."""
-        partitions = ["period", "load"] if "period" in self.schema else ["load"]
-        later_loads = files.join(self.path, *(f"{column}=*" for column in partitions[:-1]), "load=[1-9]*")
-        if load == 0 and any(files.matching(self.spark, later_loads)):
+        """Store the rows of one load, and compact the earlier loads of its periods if that is due."""
+        if load == 0 and any(files.matching(self.spark, files.join(self.path, "period=*", "load=[1-9]*"))):
             raise ValueError(f"{self.path} is past its first load. Was its job's checkpoint lost?")
-        writer = rows.select(*self.schema, F.lit(load).alias("load")).write.partitionBy(partitions)
-        with session_settings(rows.sparkSession, WRITE_SETTINGS):
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        self._store(rows, self.path, load)
+        if load < self.compact_after:
+            return
+        _, loads = self._live(self.periods(load), before=load)
+        if crowded := [period for period, numbers in loads.items() if len(numbers) >= self.compact_after]:
+            earlier = self.read(crowded, before=load)
+            merged = self.merge(earlier) if self.merge else earlier
+            # In order of time, a range of timestamps lies in few row groups.
+            order = [column for column in ("period", "timestamp") if column in self.schema]
+            self._store(merged.orderBy(*order) if order else merged, self._compacted, load - 1)
 
     def periods(self, load: int | None = None) -> list[str]:
-        """The months that hold rows of the given load, or of any."""
+        """The periods that hold rows of the given load, or of any."""
         if load is None:
             return files.partition_values(self.spark, self.path, "period")
         paths = files.matching(self.spark, files.join(self.path, "period=*", f"load={load}"))
         return [path.split("/")[-2].removeprefix("period=") for path in paths]
 
     def read(self, periods: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
-        """The stored rows and their ``load``, optionally of some months or earlier loads only."""
+        """The stored rows and their ``load``, optionally of some periods or earlier loads only."""
+        compacted, loads = self._live(self.periods() if periods is None else sorted(periods), before)
+        recent = self._scan(self.path, loads)
+        return recent.union(self._scan(self._compacted, compacted)) if compacted else recent
+
+    def read_load(self, load: int) -> DataFrame:
+        """The rows of one load."""
+        return self._scan(self.path, {period: [load] for period in self.periods(load)})
+
+    @property
+    def _compacted(self) -> str:
+        return files.join(self.path, "compacted")
+
+    def _live(self, periods: Sequence[str], before: int | None) -> tuple[dict, dict]:
+        """By period, its newest compacted load, and the loads since."""
+        compacted, loads = defaultdict(list), defaultdict(list)
+        for folder, found in ((self._compacted, compacted), (self.path, loads)):
+            for path in files.matching(self.spark, files.join(folder, f"period={{{','.join(periods)}}}", "load=*")):
+                period, load = (part.partition("=")[2] for part in path.split("/")[-2:])
+                if before is None or int(load) < before:
+                    found[period].append(int(load))
+        newest = {period: max(numbers) for period, numbers in compacted.items()}
+        since = {period: [n for n in numbers if n > newest.get(period, -1)] for period, numbers in loads.items()}
+        return {period: [load] for period, load in newest.items()}, since
+
+    def _scan(self, folder: str, loads: dict[str, list[int]]) -> DataFrame:
         schema = {**self.schema, "load": "bigint"}
-        if periods is None:
-            paths = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            stored = sorted(set(periods) & set(self.periods()))
-            paths = [files.join(self.path, f"period={period}") for period in stored]
+        paths = [files.join(folder, f"period={period}", f"load={n}") for period in loads for n in loads[period]]
         if not paths:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*paths)
-        return (rows if before is None else rows.where(F.col("load") < before)).select(*schema)
+        return self.spark.read.schema(ddl(schema)).option("basePath", folder).parquet(*paths).select(*schema)
 
-    def read_load(self, load: int) -> DataFrame:
-        """The rows of one load of a monthly log."""
-        return self.read(self.periods(load)).where(F.col("load") == load)
+    def _store(self, rows: DataFrame, folder: str, load: int) -> None:
+        rows = rows.select(*self.schema, F.lit(load).alias("load"))
+        if "period" not in self.schema:
+            rows = rows.withColumn("period", F.lit(_UNDIVIDED))
+        writer = rows.write.partitionBy("period", "load").option("partitionOverwriteMode", "dynamic")
+        with session_settings(rows.sparkSession, WRITE_SETTINGS):
+            writer.parquet(folder, "overwrite")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, where a row from a later load supersedes an earlier one.
-
-    A table with a ``period`` settles month by month. One without keeps gathering superseded rows,
-    so every ``snapshot_every``-th load stores it whole and readers skip the loads before that.
-    """
+    """A table with one row per key, where a row from a later load supersedes an earlier one."""
 
     spark: SparkSession
     path: str
     schema: Schema
     keys: tuple[str, ...]
-    snapshot_every: int = 100
+    compact_after: int = COMPACT_AFTER
 
     def upsert(self, rows: DataFrame, load: int) -> None:
         """Insert or update rows by key. Those with a true ``retired`` column are taken out."""
         if "retired" not in rows.columns:
             rows = rows.withColumn("retired", F.lit(False))
-        if "period" in self.schema:
-            rows = balanced_by_month(rows)
-        elif load > 0 and load % self.snapshot_every == 0:
-            rows = self._newest(stack([self._versions(None, load), rows.withColumn("load", F.lit(load))]))
-        self._log.write(rows, load)
+        self._log.write(balanced_by_month(rows) if "period" in self.schema else rows, load)
 
     def exchange(self, old: DataFrame, new: DataFrame, load: int) -> None:
         """Put ``new`` rows in the place of the stored rows ``old``, writing only what differs."""
@@ -97,31 +129,22 @@ class KeyedTable:
         )
         self.upsert(first_per_key(differing, self.keys, ["retired"]), load)
 
-    def periods(self) -> list[str]:
-        """The months that have been written."""
-        return self._log.periods()
-
     def read(
         self, periods: Iterable[str] | None = None, before: int | None = None, only: DataFrame | None = None
     ) -> DataFrame:
-        """The current rows, optionally of some months or as they were before a load.
+        """The current rows, optionally of some periods or as they were before a load.
 
         ``only`` holds some of the key columns, and narrows the rows before their versions are shuffled.
         """
-        versions = self._versions(periods, before)
+        versions = self._log.read(periods, before)
         if only is not None:
             versions = with_keys_in(versions, only, only.columns)
-        return self._newest(versions).where(~F.col("retired")).select(*self.schema)
+        return self._current(versions).select(*self.schema)
 
     @property
     def _log(self) -> LoadLog:
-        return LoadLog(self.spark, self.path, {**self.schema, "retired": "boolean"})
-
-    def _versions(self, periods: Iterable[str] | None, before: int | None) -> DataFrame:
-        loads = map(int, files.partition_values(self.spark, self.path, "load"))
-        whole = (load for load in loads if load % self.snapshot_every == 0)
-        snapshot = max((load for load in whole if before is None or load < before), default=0)
-        return self._log.read(periods, before).where(F.col("load") >= snapshot)
+        schema = {**self.schema, "retired": "boolean"}
+        return LoadLog(self.spark, self.path, schema, self.compact_after, self._current)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, [F.desc("load")])
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.keys, [F.desc("load")]).where(~F.col("retired"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatledger.functions.membership import has_badge, is_known
-from chatledger.functions.times import MINUTE, period_of
+from chatledger.functions.times import DAY, MINUTE, period_of, slot
 from chatledger.operators.joins import stack
 from chatledger.operators.timeline import merge_spans, slot_spans
 from chatledger.plans.moderation import VIEWER_CHANNEL
@@ -94,7 +94,8 @@ class LiveSessions:
     """Each viewer's sessions on each channel: chats with no pause longer than ``gap`` milliseconds.
 
     Spark's session windows close for good at a watermark. Here the stored sessions are the state, so
-    a chat of any age can still extend one or unite two.
+    a chat of any age can still extend one or unite two. They are stored in pieces, cut every
+    ``partition`` milliseconds, so a batch reads only the partitions that its own chats fall into.
     """
 
     SCHEMA = {
@@ -105,9 +106,9 @@ class LiveSessions:
         "events": "bigint",
     }
 
-    def __init__(self, spark: SparkSession, path: str, gap: int = 30 * MINUTE) -> None:
+    def __init__(self, spark: SparkSession, path: str, gap: int = 30 * MINUTE, partition: int = DAY) -> None:
         self.table = KeyedTable(spark, path, self.SCHEMA, (*VIEWER_CHANNEL, "start", "end", "period"))
-        self.gap = gap
+        self.gap, self.partition = gap, partition
 
     def start(self, inbox: Inbox, runner: Runner) -> list[StreamingQuery]:
         """Start updating the table."""
@@ -116,18 +117,13 @@ class LiveSessions:
 
     def add(self, chats: DataFrame, batch: int) -> None:
         """Merge a batch with the stored sessions that it could touch, and store the difference."""
-        with cached(slot_spans(chats, VIEWER_CHANNEL, self.gap)) as spans:
-            # A session is filed under the month in which it ends.
-            reach = F.timestamp_millis(F.unix_millis(F.min("start")) - self.gap)
-            earliest = spans.select(period_of(reach)).first()[0]
-            if earliest is None:
-                return
-            periods = [period for period in self.table.periods() if period >= earliest]
-            stored = self.table.read(periods, before=batch, only=spans.select(*VIEWER_CHANNEL))
-            merged = merge_spans(stack([spans, stored]), VIEWER_CHANNEL, self.gap)
-            self.table.exchange(stored, merged.withColumn("period", period_of("end")), batch)
+        keys, period = [*VIEWER_CHANNEL, "period"], slot("timestamp", self.partition).cast("string")
+        with cached(slot_spans(chats.withColumn("period", period), keys, self.gap)) as spans:
+            if periods := [row.period for row in spans.select("period").distinct().collect()]:
+                stored = self.table.read(periods, before=batch, only=spans.select(*keys))
+                self.table.exchange(stored, merge_spans(stack([spans, stored]), keys, self.gap), batch)
 
     def read(self) -> DataFrame:
         """The sessions so far, open ones included."""
-        sessions = self.table.read().drop("period")
+        sessions = merge_spans(self.table.read(), VIEWER_CHANNEL, self.gap)
         return sessions.toDF(*VIEWER_CHANNEL, "firstChat", "lastChat", "chats")

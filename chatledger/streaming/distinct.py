@@ -1,24 +1,25 @@
 """Removing repeats from a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, however far apart its copies arrive. Only the keys are kept as state.
 
     Spark sends every copy of a key to one task, with no partial step as it has for batches. So each
-    block of rows is thinned out where it is read, which leaves little of even the hottest key.
+    block of rows is thinned out where it is read, which leaves little of even the hottest key. Only
+    the keys leave the JVM for that.
     """
-    names = list(keys)
 
-    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            numbered = pa.table(block.select(names)).append_column("_row", [np.arange(len(block))])
-            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
-            yield block.take(firsts["_row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def first_in_block(key: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(key).append_column("_row", [np.arange(len(key))])
+        firsts = numbered.group_by(numbered.column_names[:-1], use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.bincount(firsts["_row_min"].to_numpy(), minlength=len(key)) > 0)
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(names)
+    return rows.where(first_in_block.asNondeterministic()(F.struct(*keys))).dropDuplicates(list(keys))

@@ -58,7 +58,9 @@ def replay(export: Export, collections: Sequence[str], job: Job, deliveries: int
     spark = export.spark
     raws = {name: export.read(name) for name in (COLLECTIONS[c].raw_table for c in collections)}
     delivery = _delivery_number(next(iter(raws.values())), deliveries)
-    runner = Runner(scratch_folder(spark, "replay"))
+    # The state ends with the replay, so unless the session says otherwise it needs only a partition per core.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    runner = Runner(scratch_folder(spark, "replay"), state_partitions=int(partitions))
     with files.temporary_folder(spark, runner.checkpoints, "deliveries") as folder:
         inbox = Inbox(spark, files.join(folder, "inbox"), export.folder)
 

@@ -1,16 +1,18 @@
 """Live feeds for moderators.
 
 Both feeds relate each event to others that may have arrived at any earlier time. That history is all
-of chat, so it is kept in monthly Parquet logs and not as streaming state, and a batch reads only the
-stretches of time that its own events can reach.
+of chat, so it is kept in Parquet logs and not as streaming state. The logs have one partition per
+``partition`` milliseconds, and a batch reads only the stretches of time that its own events reach.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatledger.functions.text import comparable
-from chatledger.functions.times import HOUR, MINUTE, period_of, slot
+from chatledger.functions.times import DAY, HOUR, MINUTE, slot
 from chatledger.operators.joins import lookup_join, stack, with_keys_in
 from chatledger.operators.timeline import first_burst
 from chatledger.plans.moderation import dated, moderator_deletions
@@ -23,6 +25,8 @@ from chatledger.workspace import cached
 _EVENT = {"id": "string", "timestamp": "timestamp", "period": "string"}
 _CHAT = {**_EVENT, "authorChannelId": "string", "videoId": "string", "channelId": "string", "body": "string"}
 _THREAD = {"authorChannelId": "string", "videoId": "string", "text": "string"}
+# Beyond so many ranges of time in one filter, the closest ones are read as one.
+_MOST_RANGES = 32
 
 
 class LiveDeletedChats:
@@ -31,19 +35,20 @@ class LiveDeletedChats:
     A deletion counts from ``early`` milliseconds before its chat until ``late`` after it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, early: int = MINUTE, late: int = HOUR) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, early: int = MINUTE, late: int = HOUR, partition: int = DAY
+    ) -> None:
         self.chats = LoadLog(spark, files.join(folder, "chats"), _CHAT)
         self.deletions = LoadLog(spark, files.join(folder, "deletions"), _EVENT)
         self.matches = LoadLog(spark, files.join(folder, "matches"), {**_CHAT, "deletedAt": "timestamp"})
-        self.early, self.late = early, late
+        self.early, self.late, self.partition = early, late, partition
 
     def start(self, inbox: Inbox, runner: Runner) -> list[StreamingQuery]:
         """Start the feed. Both inputs go through one query, so that neither can overtake the other."""
         chats = inbox.events("chats").accepted.withColumn("isChat", F.lit(True))
-        deletions = dated(moderator_deletions(inbox.events("deletions").accepted)).withColumns(
-            {"isChat": F.lit(False), "period": period_of("timestamp")}
-        )
-        events = stack([chats, deletions]).select(*_CHAT, "isChat")
+        deletions = dated(moderator_deletions(inbox.events("deletions").accepted))
+        both = stack([chats, deletions.withColumn("isChat", F.lit(False))])
+        events = _partitioned(both, self.partition).select(*_CHAT, "isChat")
         return [runner.each_batch("deleted_chats", events, self.add)]
 
     def add(self, events: DataFrame, batch: int) -> None:
@@ -53,12 +58,12 @@ class LiveDeletedChats:
             self.deletions.write(events.where(~F.col("isChat")), batch)
         chats, deletions = self.chats.read_load(batch), self.deletions.read_load(batch)
         reach = max(self.early, self.late)
-        near_chats, near_deletions = _Vicinity(chats, reach), _Vicinity(deletions, reach)
+        near_chats, near_deletions = (_Vicinity(new, reach, self.partition) for new in (chats, deletions))
         found = [
             self._match(chats, near_chats.read(self.deletions, before=batch + 1)),
             self._match(near_deletions.read(self.chats, before=batch), deletions),
         ]
-        known = self.matches.read({*near_chats.spans, *near_deletions.spans}, before=batch)
+        known = self.matches.read(near_chats.periods | near_deletions.periods, before=batch)
         self.matches.write(stack(found).subtract(known.drop("load")), batch)
 
     def read(self) -> DataFrame:
@@ -86,28 +91,28 @@ class LiveDeletedChats:
 class LiveFloodAlerts:
     """Viewers who post one text ``repeats`` times in a stream within ``width`` milliseconds."""
 
-    def __init__(self, spark: SparkSession, folder: str, repeats: int = 5, width: int = MINUTE) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, repeats: int = 5, width: int = MINUTE, partition: int = DAY
+    ) -> None:
         self.posts = LoadLog(spark, files.join(folder, "posts"), {**_THREAD, **_EVENT})
         self.alerts = LoadLog(spark, files.join(folder, "alerts"), {**_THREAD, "timestamp": "timestamp"})
-        self.repeats, self.width = repeats, width
+        self.repeats, self.width, self.partition = repeats, width, partition
 
     def start(self, inbox: Inbox, runner: Runner) -> list[StreamingQuery]:
         """Start the feed."""
         posts = inbox.events("chats").accepted.withColumn("text", comparable("body"))
-        posts = posts.where(F.col("text") != "").select(*self.posts.schema)
+        posts = _partitioned(posts.where(F.col("text") != ""), self.partition).select(*self.posts.schema)
         return [runner.each_batch("flood_alerts", posts, self.add)]
 
     def add(self, posts: DataFrame, batch: int) -> None:
         """Log a batch, and append an alert for each flood that it takes part in."""
         self.posts.write(posts, batch)
-        nearby = _Vicinity(self.posts.read_load(batch), self.width).read(self.posts, before=batch + 1)
-        nearby = nearby.withColumn("thread", F.xxhash64(*_THREAD))
+        new = self.posts.read_load(batch)
+        nearby = _Vicinity(new, self.width, self.partition).read(self.posts, before=batch + 1)
+        nearby, new = (rows.withColumn("thread", F.xxhash64(*_THREAD)) for rows in (nearby, new))
+        nearby = with_keys_in(nearby, new, ["thread"])
         # Few viewers repeat themselves at all, and finding those shuffles only hashes.
-        suspects = (
-            nearby.groupBy("thread")
-            .agg(((F.count("*") >= self.repeats) & (F.max("load") == batch)).alias("suspect"))
-            .where("suspect")
-        )
+        suspects = nearby.groupBy("thread").count().where(F.col("count") >= self.repeats)
         with cached(suspects):
             related = lookup_join(nearby, suspects, ["thread"], "left_semi")
             self.alerts.write(first_burst(related, list(_THREAD), "id", self.repeats, self.width), batch)
@@ -118,17 +123,25 @@ class LiveFloodAlerts:
 
 
 class _Vicinity:
-    """The time within ``reach`` milliseconds of some events, as one span per month."""
-
-    def __init__(self, events: DataFrame, reach: int) -> None:
-        start, end = (F.unix_millis("timestamp") + shift for shift in (-reach, reach))
-        months = F.array(period_of(F.timestamp_millis(start)), period_of(F.timestamp_millis(end)))
-        spans = events.withColumn("period", F.explode(months)).groupBy("period").agg(F.min(start), F.max(end))
-        self.spans = {period: (first, last) for period, first, last in spans.collect()}
+    """The time within ``reach`` milliseconds of some events: its ``periods``, and a filter for it."""
+
+    def __init__(self, events: DataFrame, reach: int, partition: int) -> None:
+        millis, ranges = F.unix_millis("timestamp"), []
+        # One row per hour of the calendar at most.
+        hours = events.groupBy(slot("timestamp", HOUR)).agg(F.min(millis) - reach, F.max(millis) + reach)
+        spans = sorted((start, end) for _, start, end in hours.collect())
+        self.periods = {str(n) for start, end in spans for n in range(start // partition, end // partition + 1)}
+        gaps = sorted((start - end for (_, end), (start, _) in pairwise(spans)), reverse=True)
+        bridged = max([0, *gaps[_MOST_RANGES - 1 :]])
+        for start, end in spans:
+            ranges.append((ranges.pop()[0] if ranges and start - ranges[-1][1] <= bridged else start, end))
+        tests = [f"timestamp BETWEEN timestamp_millis({start}) AND timestamp_millis({end})" for start, end in ranges]
+        self._within = F.expr(" OR ".join(["false", *tests]))
 
     def read(self, log: LoadLog, before: int) -> DataFrame:
-        """A log's rows in these spans. Months prune partitions, and the spans prune row groups."""
-        within = F.lit(False)
-        for span in self.spans.values():
-            within |= F.col("timestamp").between(*(F.timestamp_millis(F.lit(edge)) for edge in span))
-        return log.read(self.spans, before).where(within)
+        """A log's rows in this time. The periods prune partitions, and the ranges prune row groups."""
+        return log.read(self.periods, before).where(self._within)
+
+
+def _partitioned(events: DataFrame, width: int) -> DataFrame:
+    return events.withColumn("period", slot("timestamp", width).cast("string"))

@@ -24,11 +24,14 @@ _STATE_DEFAULTS = {
 class Runner:
     """Where a job keeps its progress, and how often it looks for new input.
 
-    Without an ``interval`` such as "1 minute", the job works off what has arrived and stops.
+    Without an ``interval`` such as "1 minute", the job works off what has arrived and stops. The first
+    start divides a job's state into ``state_partitions`` for good, so choose them for the traffic to come;
+    the default is the session's number of shuffle partitions.
     """
 
     checkpoints: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append(self, name: str, rows: DataFrame, table: MonthlyTable) -> StreamingQuery:
         """Append every row exactly once. Batch jobs must not write to the same table."""
@@ -55,9 +58,9 @@ class Runner:
     def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", files.join(self.checkpoints, name))
-        # The first start fixes the number of state partitions for good; unless set, it is one per core.
-        per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        state = {key: spark.conf.get(key, value) for key, value in (_STATE_DEFAULTS | per_core).items()}
+        state = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            state["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts.
         with session_settings(spark, {**WRITE_SETTINGS, **state}):
             return writer.start()

@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chatledger.functions.times import HOUR, MINUTE, SECOND
+from chatledger.functions.times import DAY, HOUR, MINUTE, SECOND
 from chatledger.plans.standard import Privacy
 from chatledger.queries.extraction import EXTRACT_CHATS_SQL
 from chatledger.queries.streams import stream_dedupe_chats
 from chatledger.schemas import RAW_TABLES
 from chatledger.sources.editions import Folders, open_editions, quarantine_table
+from chatledger.sources.loads import LoadLog
 from chatledger.streaming.activity import LiveChatRate, LiveMemberships, LiveSessions
 from chatledger.streaming.inbox import Inbox, Job
 from chatledger.streaming.ingest import ingest_and_publish
@@ -38,7 +39,7 @@ class Collector:
         for name, rows in tables.items():
             arriving = frame(self.inbox.spark, RAW_TABLES[name], rows)
             arriving.write.parquet(f"{self.inbox.folder}/{name}", "append")
-        await_all(job(self.inbox, Runner(str(self.progress))))
+        await_all(job(self.inbox, Runner(str(self.progress), state_partitions=2)))
 
     def crash_and_restart(self, job: Job) -> None:
         """Run the job as if it had died after writing its last batch, but before noting that."""
@@ -115,6 +116,7 @@ def test_a_late_chat_does_not_overwrite_a_newer_badge(spark, collector, output):
     collector.deliver(memberships.start, raw_chats=[chat(timestamp=at(ms=HOUR))])
     collector.deliver(memberships.start, raw_chats=[chat(membership="new")])
     assert tuples(memberships.read()) == [("u1", "A", "non-member", at(ms=HOUR), at())]
+    assert len(list(collector.progress.glob("memberships/state/0/[0-9]*"))) == 2
 
 
 def test_the_chat_rate_drops_late_chats_only_on_request(spark, collector, output):
@@ -163,3 +165,24 @@ def test_a_late_chat_moves_a_flood_alert_earlier(spark, collector, output):
     collector.deliver(feed.start, raw_chats=[chat(message="SPAM", timestamp=at(NEW_MONTH, -57 * SECOND))])
     collector.crash_and_restart(feed.start)
     assert tuples(feed.read()) == [("u1", "v1", "spam", at(NEW_MONTH, 3 * SECOND))]
+
+
+@pytest.mark.parametrize("live", [LiveSessions, LiveFloodAlerts, LiveDeletedChats])
+def test_a_few_late_rows_reread_only_their_own_days(spark, collector, output, monkeypatch, live):
+    days = [at(ms=number * DAY) for number in range(12)]
+    collector.deliver(live(spark, output).start, raw_chats=[chat(id="c", timestamp=day) for day in days])
+    opened, read = set(), LoadLog.read
+
+    def watched(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.update(file.split("/")[-3] for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(LoadLog, "read", watched)
+    late = [days[0], days[-1]]
+    collector.deliver(
+        live(spark, output).start,
+        raw_chats=[chat(timestamp=day) for day in late],
+        raw_deletions=[deletion("c", timestamp=day) for day in late],
+    )
+    assert opened == {f"period={int(day.timestamp()) * SECOND // DAY}" for day in late}
