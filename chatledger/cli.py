@@ -9,14 +9,22 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatledger.jobs import build, extraction, merges, publication, release
+from chatledger.jobs import analysis, build, erasure, extraction, merges, publication, release
 from chatledger.months import Months
 from chatledger.plans import directory
+from chatledger.plans.roster import STANDOUT_CHATTERS, Agency
 from chatledger.plans.standard import TIME_UNITS, Privacy
 from chatledger.queries.catalog import all_queries
 from chatledger.session import create_session
 from chatledger.sources import files
-from chatledger.sources.editions import Folders, channel_history, complete_edition, open_editions
+from chatledger.sources.editions import (
+    Folders,
+    channel_history,
+    complete_edition,
+    elements_edition,
+    open_editions,
+    standard_edition,
+)
 from chatledger.sources.export import Export
 from chatledger.streaming.activity import LiveChatRate, LiveMemberships, LiveSessions
 from chatledger.streaming.inbox import Inbox
@@ -92,21 +100,53 @@ def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _publish_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish staged files such as chats_2022-06.parquet under the same names, with their statistics."""
+    rates, folders = Export(spark, options.export).read("exchange_rates"), options.dataset
+    scope = options.months, options.append_only
+    publication.publish_monthly_files(options.staging, rates, folders, _privacy(options), *scope)
+    return publication.manifest({"elements": elements_edition(spark, folders.elements)})
+
+
+def _erase(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Remove the viewers in the export's erasure_requests from the three editions."""
+    export, privacy = Export(spark, options.export), _privacy(options)
+    erasure.erase_viewers(options.dataset, export.read("erasure_requests"), export.read("exchange_rates"), privacy)
+    return publication.manifest(open_editions(spark, options.dataset, privacy.linkable))
+
+
+def _diff(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the months in which two stored Standard editions differ."""
+    old, new = (standard_edition(spark, folder, options.linkable) for folder in (options.old, options.new))
+    return release.compare_releases(old, new).where("changed").orderBy("tableName", "period")
+
+
+def _analyze(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write an agency's panel, talent rollup, population points and trend from an Elements folder."""
+    speakers = {language: tuple(names) for language, *names in options.speakers}
+    agency = Agency(options.agency, options.male_group_prefix, speakers)
+    excluded = spark.createDataFrame([(channel,) for channel in options.exclude], "channelId string")
+    scope = options.month, options.standout
+    return analysis.analyze_elements(options.elements, options.output, excluded, agency, *scope)["rollup"]
+
+
 def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Account for every raw chat in a written dataset; fails if a month doesn't balance."""
     return release.reconcile(Export(spark, options.export), options.dataset, options.months, options.linkable)
 
 
 def _package(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Copy the Standard edition into one named output per month."""
-    public = open_editions(spark, options.dataset, options.linkable)["standard"]
-    return release.package(public, options.download)
+    """Copy an edition into its hand-out form: one named output per month, or three plain CSV files."""
+    edition = open_editions(spark, options.dataset, options.linkable)[options.edition]
+    if options.edition == "elements":
+        return publication.manifest({"elements": release.package_elements(edition, options.download)})
+    return release.package(edition, options.download)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Stream arriving chats and paid messages into the Complete and Standard editions."""
     inbox, folders, privacy = Inbox(spark, options.inbox), options.dataset, _privacy(options)
-    runner = Runner(files.join(folders.live, "progress"), options.interval)
+    runner = Runner(files.join(folders.live, "progress"), options.interval, options.state_partitions)
     collections = ("chats", "superchats")
     await_all(chain(*(ingest_and_publish(inbox, runner, folders, name, privacy) for name in collections)))
     return publication.manifest(open_editions(spark, folders, privacy.linkable))
@@ -115,7 +155,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
 def _live(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep one of the live tables current."""
     table = _LIVE_TABLES[options.table](spark, files.join(options.dataset.live, options.table))
-    runner = Runner(files.join(options.dataset.live, "progress"), options.interval)
+    runner = Runner(files.join(options.dataset.live, "progress"), options.interval, options.state_partitions)
     await_all(table.start(Inbox(spark, options.inbox), runner))
     return table.read()
 
@@ -144,6 +184,11 @@ def _parser() -> ArgumentParser:
         "inbox": {"help": "folder with one subfolder of arriving Parquet files per raw table"},
         "table": {"choices": _LIVE_TABLES},
         "download": {"help": "folder for the named outputs"},
+        "staging": {"help": "folder of flat monthly files and the two logs"},
+        "old": {"help": "folder of the earlier Standard edition"},
+        "new": {"help": "folder of the later Standard edition"},
+        "elements": {"help": "folder with channels.csv, chat_stats.csv and superchat_stats.csv"},
+        "output": {"help": "folder for the resulting tables"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "--as-of": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "or today"},
         "--months-back": {"type": int, "default": 0, "help": "negative for all history"},
@@ -155,6 +200,14 @@ def _parser() -> ArgumentParser:
         "--linkable": {**switch, "help": "public chats and deletions carry hashed chat ids"},
         "--time-unit": {"choices": TIME_UNITS, "default": "millisecond", "help": "of public timestamps"},
         "--interval": {"help": "such as '1 minute', to keep running instead of stopping when caught up"},
+        "--state-partitions": {"type": int, "help": "fixed by the first start; default: shuffle partitions"},
+        "--edition": {"choices": ("standard", "complete", "elements"), "default": "standard"},
+        "--agency": {"required": True, "help": "the affiliation to study"},
+        "--month": {"required": True, "help": "of the population points, such as 2022-06"},
+        "--male-group-prefix": {"help": "how the names of the agency's male groups start"},
+        "--speakers": {"nargs": "+", "action": "append", "default": [], "help": "a language, then talents"},
+        "--exclude": {"nargs": "+", "default": [], "metavar": "CHANNEL", "help": "left out of the roster"},
+        "--standout": {"type": int, "default": STANDOUT_CHATTERS, "help": "chatters that mark a channel"},
         "--save": {"metavar": "FOLDER", "help": "write the whole result to this new folder as Parquet"},
         "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "how much of the result to print"},
     }
@@ -163,10 +216,14 @@ def _parser() -> ArgumentParser:
         "channels": (_channels, "export dataset --from-pages"),
         "extract": (_extract, "export dataset --as-of --months-back --skip-unfinished"),
         "publish": (_publish, "export dataset --months --append-only --linkable --time-unit"),
+        "publish-files": (_publish_files, "export staging dataset --months --append-only --linkable --time-unit"),
+        "erase": (_erase, "export dataset --linkable --time-unit"),
+        "diff": (_diff, "old new --linkable"),
+        "analyze": (_analyze, "elements output --agency --month --male-group-prefix --speakers --exclude --standout"),
         "reconcile": (_reconcile, "export dataset --months --linkable"),
-        "package": (_package, "dataset download --linkable"),
-        "ingest": (_ingest, "inbox dataset --interval --linkable --time-unit"),
-        "live": (_live, "inbox dataset table --interval"),
+        "package": (_package, "dataset download --edition --linkable"),
+        "ingest": (_ingest, "inbox dataset --interval --state-partitions --linkable --time-unit"),
+        "live": (_live, "inbox dataset table --interval --state-partitions"),
         "query": (_query, "export name --save"),
     }
     parser = ArgumentParser(prog="chatledger", description=__doc__)

@@ -3,7 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chatledger.months import ALL_MONTHS, Months
 from chatledger.plans import directory, normalize, revenue
 from chatledger.plans.normalize import COLLECTIONS, COVERAGE, Coverage
 from chatledger.sources.export import Export
@@ -12,24 +14,31 @@ from chatledger.sources.export import Export
 class Events:
     """The tables of an export in their Complete form, computed on the fly and not stored."""
 
-    def __init__(self, spark: SparkSession, folder: str, coverage: Coverage = COVERAGE) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, coverage: Coverage = COVERAGE, months: Months = ALL_MONTHS
+    ) -> None:
         self.export = Export(spark, folder)
         self.coverage = coverage
+        self.months = months
+
+    def during(self, months: Months) -> "Events":
+        """The export's events that are dated in some months. Their range reaches the scans."""
+        return Events(self.export.spark, self.export.folder, self.coverage, months)
 
     @cached_property
     def raws(self) -> dict[str, DataFrame]:
         """The four event collections as they were collected."""
-        return {name: self.export.read(kind.raw_table) for name, kind in COLLECTIONS.items()}
+        return {name: self._read(kind.raw_table) for name, kind in COLLECTIONS.items()}
 
     @cached_property
     def chats(self) -> DataFrame:
         """The usable chats."""
-        return normalize.normalize_chats(self.export.read("raw_chats"), self.coverage).accepted
+        return normalize.normalize_chats(self._read("raw_chats"), self.coverage).accepted
 
     @cached_property
     def superchats(self) -> DataFrame:
         """The usable paid messages."""
-        raw = self.export.read("raw_superchats")
+        raw = self._read("raw_superchats")
         return normalize.normalize_superchats(raw, self.coverage).accepted
 
     @cached_property
@@ -40,14 +49,18 @@ class Events:
     @cached_property
     def bans(self) -> DataFrame:
         """The ban log."""
-        return normalize.normalize_bans(self.export.read("raw_bans")).accepted
+        return normalize.normalize_bans(self._read("raw_bans")).accepted
 
     @cached_property
     def deletions(self) -> DataFrame:
         """The deletion log."""
-        return normalize.normalize_deletions(self.export.read("raw_deletions")).accepted
+        return normalize.normalize_deletions(self._read("raw_deletions")).accepted
 
     @cached_property
     def channels(self) -> DataFrame:
         """The channel index."""
         return directory.channel_index(self.export.read("raw_channels"))
+
+    def _read(self, name: str) -> DataFrame:
+        raw = self.export.read(name)
+        return raw if self.months == ALL_MONTHS else raw.where(self.months.has_instant(F.col("timestamp")))

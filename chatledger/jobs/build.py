@@ -1,20 +1,20 @@
 """Building the whole dataset in one run that can be stopped and started again."""
 
-import dataclasses
 import hashlib
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from chatledger.jobs.publication import manifest, report_unrated
-from chatledger.plans import directory, revenue, statistics
-from chatledger.plans.normalize import COLLECTIONS, COVERAGE, Coverage
+from chatledger.jobs import publication
+from chatledger.jobs.extraction import store_screened
+from chatledger.months import ALL_MONTHS
+from chatledger.plans import directory, revenue
+from chatledger.plans.normalize import COLLECTIONS, COVERAGE, Collection, Coverage
 from chatledger.plans.standard import STANDARD_FORMS, Privacy
 from chatledger.session import write_together
-from chatledger.sources import files
 from chatledger.sources.editions import Edition, Folders, open_editions, quarantine_table
 from chatledger.sources.export import Export
 from chatledger.sources.tables import Table
@@ -23,12 +23,22 @@ logger = logging.getLogger(__name__)
 
 
 class _Step(NamedTuple):
-    """A table, its rows, and a description of everything that those depend on."""
+    """Tables, how to write them, and a description of everything that their rows depend on."""
 
-    table: Table
-    rows: DataFrame
+    tables: list[Table]
+    write: Callable[[], object]
     origins: list[str]
 
+    def run(self) -> None:
+        origin = hashlib.sha256("\n".join(self.origins).encode()).hexdigest()
+        if all(table.origin() == origin for table in self.tables):
+            logger.info("Already built: %s", self.tables[0].path)
+            return
+        self.write()
+        for table in self.tables:
+            table.stamp(origin)
+        logger.info("Built: %s", self.tables[0].path)
+
 
 def build_dataset(
     export: Export,
@@ -46,70 +56,50 @@ def build_dataset(
     editions = open_editions(export.spark, folders, privacy.linkable)
     origins = {kind.table: f"{export.describe(kind.raw_table)} {coverage}" for kind in COLLECTIONS.values()}
     private = _private_steps(export, editions["complete"], folders.quarantine, coverage, origins)
-    write_together(export.spark, [partial(_build, *step) for step in private])
+    write_together(export.spark, [step.run for step in private])
     if complete_only:
-        return manifest({"complete": editions["complete"]})
+        return publication.manifest({"complete": editions["complete"]})
 
     stored = {name: table.read() for name, table in editions["complete"].items()}
-    payments = revenue.with_yen(stored["superchats"], export.read("exchange_rates"))
     public = [
         *_standard_steps(stored, editions["standard"], privacy, origins),
-        *_elements_steps(export, stored, payments, editions["elements"], origins),
+        *_elements_steps(export, stored, editions["elements"], folders, origins),
     ]
-    report = partial(report_unrated, payments, folders.reports)
-    write_together(export.spark, [*(partial(_build, *step) for step in public), report])
-    return manifest(editions)
+    with publication.consistent_privacy(export.spark, folders, privacy, rewrites_all=True):
+        write_together(export.spark, [step.run for step in public])
+    return publication.manifest(editions)
 
 
 def _private_steps(
     export: Export, complete: Edition, quarantine: str, coverage: Coverage, origins: dict[str, str]
 ) -> Iterator[_Step]:
+    def write(kind: Collection, *tables: Table) -> None:
+        store_screened(kind.for_storing(export.read(kind.raw_table), coverage), *tables, ALL_MONTHS)
+
     for kind in COLLECTIONS.values():
-        accepted, rejected = kind.normalize(export.read(kind.raw_table), coverage)
-        rejects = quarantine_table(export.spark, quarantine, kind.raw_table)
-        yield _Step(complete[kind.table], accepted, [origins[kind.table]])
-        yield _Step(rejects, rejected, [origins[kind.table]])
+        tables = [complete[kind.table], quarantine_table(export.spark, quarantine, kind.raw_table)]
+        yield _Step(tables, partial(write, kind, *tables), [origins[kind.table]])
 
 
 def _standard_steps(
     stored: dict[str, DataFrame], standard: Edition, privacy: Privacy, origins: dict[str, str]
 ) -> Iterator[_Step]:
     for name, rows in stored.items():
-        yield _Step(standard[name], STANDARD_FORMS[name](rows, privacy), [origins[name], privacy.fingerprint])
+        write = partial(standard[name].replace, STANDARD_FORMS[name](rows, privacy))
+        yield _Step([standard[name]], write, [origins[name], privacy.fingerprint])
 
 
 def _elements_steps(
-    export: Export,
-    stored: dict[str, DataFrame],
-    payments: DataFrame,
-    elements: Edition,
-    origins: dict[str, str],
+    export: Export, stored: dict[str, DataFrame], elements: Edition, folders: Folders, origins: dict[str, str]
 ) -> Iterator[_Step]:
     sources = ["chats", "ban_events", "deletion_events"]
-    chat_stats = statistics.chat_stats(*(stored[name] for name in sources))
-    yield _Step(elements["chat_stats"], chat_stats, [origins[name] for name in sources])
+    write = partial(publication.publish_chat_stats, *(stored[name] for name in sources), folders.elements)
+    yield _Step([elements["chat_stats"]], write, [origins[name] for name in sources])
 
+    payments = revenue.with_yen(stored["superchats"], export.read("exchange_rates"))
+    write = partial(publication.publish_superchat_stats, payments, folders.elements, folders.reports)
     priced = [origins["superchats"], export.describe("exchange_rates")]
-    yield _Step(elements["superchat_stats"], statistics.superchat_stats(payments), priced)
-
-    channels = directory.channel_index(export.read("raw_channels"))
-    yield _Step(elements["channels"], channels, [export.describe("raw_channels")])
-
-
-def _build(table: Table, rows: DataFrame, origins: list[str]) -> None:
-    digest = hashlib.sha256("\n".join(origins).encode()).hexdigest()[:16]
-    stamp = files.join(table.path, f"_BUILT_{digest}")
-    if files.exists(table.spark, stamp):
-        logger.info("Already built: %s", table.path)
-        return
-    if table.exists():
-        # Spark keeps the new files hidden until the whole write commits.
-        table.replace(rows)
-    else:
-        # Written under a hidden name, so that a stop doesn't leave what looks like an empty table.
-        folder, _, name = table.path.rpartition("/")
-        draft = dataclasses.replace(table, path=files.join(folder, f".{name}.draft"))
-        draft.replace(rows)
-        files.rename(table.spark, draft.path, table.path)
-    files.touch(table.spark, stamp)
-    logger.info("Built: %s", table.path)
+    yield _Step([elements["superchat_stats"]], write, priced)
+
+    write = partial(elements["channels"].replace, directory.channel_index(export.read("raw_channels")))
+    yield _Step([elements["channels"]], write, [export.describe("raw_channels")])

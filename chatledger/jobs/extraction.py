@@ -1,5 +1,6 @@
 """Extracting raw events into the stored Complete tables."""
 
+import dataclasses
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
@@ -7,13 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.functions.times import UNDATED
 from chatledger.months import Months
-from chatledger.plans.normalize import COLLECTIONS, COVERAGE, Coverage, filing_period
+from chatledger.plans.normalize import COLLECTIONS, COVERAGE, Coverage, Screened, filing_period
 from chatledger.plans.quality import rejected_documents
 from chatledger.session import write_together
+from chatledger.sources import files
 from chatledger.sources.editions import Edition, complete_edition, quarantine_table
 from chatledger.sources.export import Export
-from chatledger.sources.tables import MonthlyTable
+from chatledger.sources.tables import MonthlyTable, Table
+
+# The partition of a draft that holds the rejects until they go to the quarantine.
+_SET_ASIDE = "rejected"
 
 
 def extract(
@@ -26,20 +32,19 @@ def extract(
 ) -> Edition:
     """Normalise collections into the ``store`` folder and their rejects into ``quarantine``.
 
-    Chats and superchats replace the months that occur in them. Given ``months``, exactly those are
-    replaced, even by nothing. The moderation logs have undated entries and are replaced whole.
-    Nothing is shuffled: an export lies in order of arrival, so each task writes to only a few months.
+    Chats and superchats replace the months in which their rows are dated. Given ``months``, exactly those
+    are replaced, even by nothing. The moderation logs have undated entries and are replaced whole.
+    Events aren't shuffled: an export lies in order of arrival, so each task writes to only a few months.
     """
     edition = complete_edition(export.spark, store)
     writes = []
     for name in collections:
         kind = COLLECTIONS[name]
-        raw, covered = export.read(kind.raw_table), set()
-        tables = edition[kind.table], quarantine_table(export.spark, quarantine, kind.raw_table)
-        if isinstance(tables[0], MonthlyTable):
-            raw, covered = select_months(raw, months, {p for table in tables for p in table.periods()})
-        for table, rows in zip(tables, kind.normalize(raw, coverage)):
-            writes.append(partial(table.refresh, rows, covered))
+        raw, table = export.read(kind.raw_table), edition[kind.table]
+        if months and isinstance(table, MonthlyTable):
+            raw = select_months(raw, months)
+        rejects = quarantine_table(export.spark, quarantine, kind.raw_table)
+        writes.append(partial(store_screened, kind.for_storing(raw, coverage), table, rejects, months))
     write_together(export.spark, writes)
     return edition
 
@@ -69,13 +74,48 @@ def validate(export: Export, quarantine: str, coverage: Coverage = COVERAGE) ->
     return rejected_documents({name: table.read() for name, table in tables.items()})
 
 
-def select_months(raw: DataFrame, months: Months | None, stored: set[str]) -> tuple[DataFrame, set[str]]:
-    """The raw rows that a run covers, and the stored months that it must replace."""
-    if months is None:
-        occurring = raw.select(filing_period()).distinct()
-        return raw, {row[0] for row in occurring.collect()} if stored else set()
+def select_months(raw: DataFrame, months: Months) -> DataFrame:
+    """The raw rows that a run over some months deals with. A broken line of JSON could be of any month."""
     timestamp = F.col("timestamp")
     # The first filter is plain ranges, so that the scan can skip the rest of history; the second is exact.
     in_range = months.has_instant(timestamp) | (timestamp.isNull() & months.spans_document(F.col("_id")))
-    chosen = raw.where(in_range).where(months.has_period(filing_period()))
-    return chosen, {period for period in stored if period in months}
+    chosen = in_range & months.has_period(filing_period())
+    return raw.where(chosen | (filing_period() == UNDATED) if "line" in raw.columns else chosen)
+
+
+def store_screened(screened: Screened, table: Table, rejects: Table, months: Months | None) -> None:
+    """Replace ``months``, or else the months of the dated rows, in a table and in its quarantine.
+
+    The input of a monthly table is read once: one write sorts its rows into months and rejects.
+    """
+    if not isinstance(table, MonthlyTable):
+        write_together(table.spark, [partial(t.replace, rows) for t, rows in zip((table, rejects), screened)])
+        return
+    spark, rejected = table.spark, F.col("_rejected")
+    classified = screened.classified().withColumns(
+        {
+            "period": F.when(rejected.isNull(), F.col("period")).otherwise(_SET_ASIDE),
+            "_rejected": F.when(rejected.isNotNull(), F.struct(*[rejected[n].alias(n) for n in rejects.schema])),
+        }
+    )
+    with table.draft() as draft, table.draft() as aside:
+        dataclasses.replace(draft, private={**draft.private, "_rejected": "struct"}).append(classified)
+        files.make_folder(spark, draft.month(_SET_ASIDE).path)
+        files.rename(spark, draft.month(_SET_ASIDE).path, aside.path)
+        set_aside = spark.read.schema(classified.select(rejected).schema).parquet(aside.path).select("_rejected.*")
+        covered = months or set(draft.periods())
+        if not months and (table.exists() or rejects.exists()):
+            dated = set_aside.where(F.col("timestamp").isNotNull())
+            covered |= {row.period for row in dated.select("period").distinct().collect()}
+        _quarantine(set_aside, rejects, covered)
+        table.adopt(draft, covered)
+
+
+def _quarantine(rejected: DataFrame, rejects: Table, covered: Months | set[str]) -> None:
+    """Replace the rejects of the covered months. Undated ones that are filed elsewhere are only added."""
+    if not (isinstance(rejects, MonthlyTable) and rejects.exists()):
+        rejects.replace(rejected)
+        return
+    filed = [row.period for row in rejected.select("period").distinct().collect()]
+    earlier = rejects.read().where(F.col("period").isin([period for period in filed if period not in covered]))
+    rejects.refresh(rejected.union(earlier.exceptAll(rejected)), covered)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger import schemas
+from chatledger.jobs.extraction import store_screened
+from chatledger.months import ALL_MONTHS
 from chatledger.operators.joins import with_keys_in, without_keys_in
 from chatledger.operators.ranking import first_per_key
 from chatledger.plans import directory, normalize
@@ -13,7 +15,7 @@ from chatledger.plans.normalize import COVERAGE, Coverage
 from chatledger.session import write_together
 from chatledger.sources.editions import quarantine_table
 from chatledger.sources.tables import MonthlyTable, Versioned, balanced_by_month
-from chatledger.workspace import materialize
+from chatledger.workspace import Steps, materialize
 
 
 def ingest_chat_dump(
@@ -21,36 +23,33 @@ def ingest_chat_dump(
 ) -> MonthlyTable:
     """Store a JSON export of chats as a monthly table of its own, and its broken lines aside."""
     spark = dump.sparkSession
-    accepted, rejected = normalize.normalize_chat_dump(dump, coverage)
     table = MonthlyTable(spark, path, {"lineId": "bigint", **schemas.CHATS})
-    writes = [
-        partial(table.replace, accepted),
-        partial(quarantine_table(spark, quarantine, "chat_dump").replace, rejected),
-    ]
-    write_together(spark, writes)
-    return table
-
-
-def store_traced_chats(raw: DataFrame, path: str, coverage: Coverage = COVERAGE) -> MonthlyTable:
-    """Extract chats into a table that dumps can be merged into, as it knows each row's origin."""
-    table = MonthlyTable(raw.sparkSession, path, schemas.TRACED_CHATS)
-    chats = normalize.normalize_chats(raw, coverage, keep=["_id"]).accepted
-    table.refresh(chats.withColumn("source", F.lit("store")))
+    rejects = quarantine_table(spark, quarantine, "chat_dump")
+    store_screened(normalize.normalize_chat_dump(dump, coverage), table, rejects, ALL_MONTHS)
     return table
 
 
 def merge_chat_dump(
     table: MonthlyTable, dump: DataFrame, quarantine: str, coverage: Coverage = COVERAGE
 ) -> DataFrame:
-    """Leave one row per chat id in a traced table, filling its gaps from a second collector's dump.
+    """Leave one row per chat id in the extracted chats, filling their gaps from a second collector's dump.
 
     A chat's first stored document wins, else its first line in the dump. Returns the inserted rows.
     """
-    accepted, rejected = normalize.normalize_chat_dump(dump, coverage)
-    rejects = quarantine_table(table.spark, quarantine, "chat_dump")
-    write_together(table.spark, [partial(_drop_repeats, table), partial(rejects.replace, rejected)])
-    traced = accepted.withColumns({"source": F.lit("dump"), "_id": F.lit(None).cast("string")})
-    return _insert_missing(table, traced, first_by="lineId")
+    traced, rejects = table.with_private(), quarantine_table(table.spark, quarantine, "chat_dump")
+    with Steps(table.spark) as steps:
+        parsed = steps.store(normalize.normalize_chat_dump(dump, coverage).classified())
+        usable = F.col("_rejected").isNull()
+        set_aside = partial(rejects.replace, parsed.where(~usable).select("_rejected.*"))
+        write_together(table.spark, [partial(_drop_repeats, traced), set_aside])
+        incoming = parsed.where(usable).withColumn("_id", F.lit(None).cast("string"))
+        return _insert_missing(traced, incoming, first_by="lineId").select(*table.schema)
+
+
+def chats_with_source(table: MonthlyTable) -> DataFrame:
+    """The stored chats, each with its ``source``: 'dump' if a merge brought it in, else 'store'."""
+    source = F.when(F.col("lineId").isNull(), "store").otherwise("dump")
+    return table.with_private().read().select(*table.schema, source.alias("source"))
 
 
 def merge_legacy_superchats(

@@ -1,9 +1,10 @@
 """Publishing extracted tables to the three editions."""
 
-from collections.abc import Container, Mapping
+from collections.abc import Container, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.events import Events
@@ -12,14 +13,40 @@ from chatledger.operators.joins import stack
 from chatledger.plans import revenue, statistics
 from chatledger.plans.standard import STANDARD_FORMS, Privacy
 from chatledger.session import write_together
+from chatledger.sources import files
 from chatledger.sources.editions import Edition, Folders, elements_edition, open_editions, standard_edition
+from chatledger.sources.monthly_files import read_months, stored_months, write_monthly_files
 from chatledger.sources.reports import report_findings
-from chatledger.sources.tables import CsvTable, MonthlyTable, Table
-from chatledger.workspace import materialize
+from chatledger.sources.tables import MonthlyTable, Table
+from chatledger.workspace import Steps
 
 EVENT_TABLES_BY_MONTH = ("chats", "superchats")
 
 
+class PrivacyError(RuntimeError):
+    """A run would give one viewer different pseudonyms within the Standard edition."""
+
+
+@contextmanager
+def consistent_privacy(
+    spark: SparkSession, folders: Folders, privacy: Privacy, rewrites_all: bool
+) -> Iterator[None]:
+    """Guard a block that writes to the Standard edition, and note in the private folder how it did.
+
+    Other settings than last time are refused with a ``PrivacyError``, unless the block ``rewrites_all``.
+    """
+    note = files.join(folders.private, "standard_privacy")
+    if files.read_note(spark, note) not in (None, privacy.fingerprint):
+        if not rewrites_all:
+            raise PrivacyError(f"{folders.standard} was written with other privacy settings; build all of it anew.")
+        files.write_bytes(spark, note, b"changing")
+        yield
+        files.write_bytes(spark, note, privacy.fingerprint.encode())
+    else:
+        files.write_bytes(spark, note, privacy.fingerprint.encode())
+        yield
+
+
 def publish_standard(
     name: str, rows: DataFrame, folder: str, privacy: Privacy, months: Container[str] = ()
 ) -> Table:
@@ -46,7 +73,8 @@ def publish_chat_stats(
 ) -> Table:
     """Write the chat statistics of the chosen months to the Elements edition.
 
-    They replace the table. With ``append_only``, the rows of all other months stay as they are.
+    They replace the table. With ``append_only``, they replace only the months that have chats in this run,
+    and the files of all others stay as they are.
     """
     table = elements_edition(chats.sparkSession, elements)["chat_stats"]
     in_months = months.has_instant(F.col("timestamp"))
@@ -55,7 +83,8 @@ def publish_chat_stats(
         bans.where(in_months),
         deletions.where(in_months),
     )
-    _store_stats(table, stats, months, append_only)
+    store = table.refresh if append_only else table.replace
+    store(stats)
     return table
 
 
@@ -69,9 +98,13 @@ def publish_superchat_stats(
     """Like ``publish_chat_stats``, for payments. Currencies without a rate go to ``reports``."""
     spark = payments.sparkSession
     table = elements_edition(spark, elements)["superchat_stats"]
-    chosen = payments.where(months.has_period(F.col("period")))
-    store = partial(_store_stats, table, statistics.superchat_stats(chosen), months, append_only)
-    write_together(spark, [store, partial(report_unrated, chosen, reports)])
+    with Steps(spark) as steps:
+        tallies = steps.store(statistics.payment_tallies(payments.where(months.has_period(F.col("period")))))
+        writes = [
+            partial(table.refresh if append_only else table.replace, statistics.stats_of_tallies(tallies)),
+            partial(report_findings, statistics.unrated_in_tallies(tallies), reports, "unrated_currencies"),
+        ]
+        write_together(spark, writes)
     return table
 
 
@@ -80,6 +113,7 @@ def publish_statistics(
 ) -> Edition:
     """Write both statistics tables straight from an export, and return the Elements edition."""
     spark, scope = events.export.spark, (months, append_only)
+    events = events.during(months)
     chat_events = events.chats, events.bans, events.deletions
     writes = [
         partial(publish_chat_stats, *chat_events, folders.elements, *scope),
@@ -106,29 +140,56 @@ def publish_editions(
 
     Months that aren't chosen, or aren't staged, stay as they are in the event tables. The two logs are
     always published whole. The statistics are counted from the chosen months of the Complete edition.
+    Raises ``PrivacyError`` if months that stay were published under other settings.
     """
     spark = rates.sparkSession
     editions = open_editions(spark, folders, privacy.linkable)
-    complete, copies = editions["complete"], []
+    complete, copies, rewrites_all = editions["complete"], [], True
     for name, table in staging.items():
         rows, staged = table.read(), []
         if isinstance(table, MonthlyTable):
             staged = [period for period in table.periods() if period in months]
-            rows = rows.where(F.col("period").isin(staged))
+            rows = table.with_private().read().where(F.col("period").isin(staged))
+            rewrites_all &= set(editions["standard"][name].periods()) <= set(staged)
         copies.append(partial(complete[name].refresh, rows, staged))
         copies.append(partial(publish_standard, name, rows, folders.standard, privacy, staged))
-    write_together(spark, copies)
-
-    chat_events = [complete[name].read() for name in ("chats", "ban_events", "deletion_events")]
-    payments = revenue.with_yen(complete["superchats"].read(), rates)
-    counts = [
-        partial(publish_chat_stats, *chat_events, folders.elements, months, append_only),
-        partial(publish_superchat_stats, payments, folders.elements, folders.reports, months, append_only),
-    ]
-    write_together(spark, counts)
+    with consistent_privacy(spark, folders, privacy, rewrites_all):
+        write_together(spark, copies)
+    _count({name: table.read() for name, table in complete.items()}, rates, folders, months, append_only)
     return manifest(editions, by_month={*EVENT_TABLES_BY_MONTH, "chat_stats", "superchat_stats"})
 
 
+def publish_monthly_files(
+    staging: str,
+    rates: DataFrame,
+    folders: Folders,
+    privacy: Privacy,
+    months: Months = ALL_MONTHS,
+    append_only: bool = False,
+) -> None:
+    """Like ``publish_editions``, for a staging folder and editions in the flat layout of a download.
+
+    A row's month is the one in its file's name, and both editions keep the names.
+    """
+    spark = rates.sparkSession
+    editions = open_editions(spark, folders, privacy.linkable)
+    events, copies, rewrites_all = {}, [], True
+    for name, table in editions["complete"].items():
+        if isinstance(table, MonthlyTable):
+            staged = [period for period in stored_months(spark, staging, name) if period in months]
+            events[name] = rows = read_months(spark, staging, name, staged, table.schema)
+            public = STANDARD_FORMS[name](rows, privacy)
+            copies.append(partial(write_monthly_files, rows, folders.complete, name, staged))
+            copies.append(partial(write_monthly_files, public, folders.standard, name, staged))
+            rewrites_all &= set(stored_months(spark, folders.standard, name)) <= set(staged)
+        else:
+            events[name] = rows = table.at(files.join(staging, f"{name}.parquet")).read()
+            copies.append(partial(table.replace, rows))
+            copies.append(partial(publish_standard, name, rows, folders.standard, privacy))
+    with consistent_privacy(spark, folders, privacy, rewrites_all):
+        write_together(spark, [*copies, partial(_count, events, rates, folders, months, append_only)])
+
+
 def manifest(
     editions: Mapping[str, Edition], by_month: Container[str] = EVENT_TABLES_BY_MONTH
 ) -> DataFrame:
@@ -149,14 +210,13 @@ def manifest(
     )
 
 
-def _store_stats(table: CsvTable, stats: DataFrame, months: Months, append_only: bool) -> None:
-    if not (append_only and table.exists()):
-        table.replace(stats)
-        return
-    stats, stored, chosen = materialize(stats), table.read(), months.has_period(F.col("period"))
-    outdated = stored.where(chosen).subtract(stats)
-    if outdated.isEmpty():
-        table.append(stats.subtract(stored))
-    else:
-        # Only a month whose counts have changed, say because it was unfinished, forces a rewrite.
-        table.replace(materialize(stack([stored.where(~chosen), stats])))
+def _count(
+    events: Mapping[str, DataFrame], rates: DataFrame, folders: Folders, months: Months, append_only: bool
+) -> None:
+    chat_events = [events[name] for name in ("chats", "ban_events", "deletion_events")]
+    payments = revenue.with_yen(events["superchats"], rates)
+    counts = [
+        partial(publish_chat_stats, *chat_events, folders.elements, months, append_only),
+        partial(publish_superchat_stats, payments, folders.elements, folders.reports, months, append_only),
+    ]
+    write_together(rates.sparkSession, counts)

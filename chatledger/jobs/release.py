@@ -1,6 +1,5 @@
-"""Checking a written dataset and packaging it to be handed out."""
+"""Checking a written dataset, comparing it with the last, and packaging it to be handed out."""
 
-import dataclasses
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.times import period_or_undated
 from chatledger.months import ALL_MONTHS, Months
+from chatledger.operators.joins import stack
 from chatledger.plans.quality import chat_balance
 from chatledger.session import write_together
 from chatledger.sources import files
@@ -53,14 +53,15 @@ def reconcile(
 def package(edition: Edition, folder: str) -> DataFrame:
     """Copy event tables into the flat layout of a download, and list the rows under each name.
 
-    Monthly tables become ``<table>_yyyy-MM.parquet``, so that a reader can fetch a single month.
+    Monthly tables become ``<table>_yyyy-MM.parquet``, so that a reader can fetch a single month. Private
+    columns stay behind. Packaging again replaces the outputs, and empties those of months that are gone.
     """
     spark, writes = edition["chats"].spark, []
     for name, table in edition.items():
         if isinstance(table, MonthlyTable):
-            writes.append(partial(write_monthly_files, table.read(), folder, name))
+            writes.append(partial(write_monthly_files, table.read(), folder, name, ALL_MONTHS))
         else:
-            copy = dataclasses.replace(table, path=files.join(folder, f"{name}.parquet"))
+            copy = table.at(files.join(folder, f"{name}.parquet"))
             writes.append(partial(copy.replace, table.read()))
     write_together(spark, writes)
     outputs = files.matching(spark, files.join(folder, "*.parquet"))
@@ -71,6 +72,42 @@ def package(edition: Edition, folder: str) -> DataFrame:
     )
 
 
+def package_elements(elements: Edition, folder: str) -> Edition:
+    """Copy the channel index and the statistics into one plain, ordered CSV file each."""
+    writes = [partial(table.copy_to_file, files.join(folder, f"{name}.csv")) for name, table in elements.items()]
+    return dict(zip(elements, write_together(elements["channels"].spark, writes)))
+
+
+def compare_releases(old: Edition, new: Edition) -> DataFrame:
+    """Per table and month, or 'all' for a log: the rows of two stored editions, and how many differ.
+
+    Rows are compared whole and as multisets, so ``changed`` says exactly what to download again. Both
+    releases meet in one aggregation, in which copies of a row are summed before the shuffle.
+    """
+
+    def copies(name: str) -> DataFrame:
+        sides = {False: old[name], True: new[name]}
+        both = stack(table.read().withColumn("isNew", F.lit(is_new)) for is_new, table in sides.items())
+        counted = both.groupBy(*new[name].schema).agg(
+            F.count_if(~F.col("isNew")).alias("old"), F.count_if("isNew").alias("new")
+        )
+        period = F.col("period") if "period" in new[name].schema else F.lit("all")
+        return counted.select(F.lit(name).alias("tableName"), period.alias("period"), "old", "new")
+
+    surplus = F.col("new") - F.col("old")
+    return (
+        stack(map(copies, new))
+        .groupBy("tableName", "period")
+        .agg(
+            F.sum("old").alias("oldRows"),
+            F.sum("new").alias("newRows"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("added"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("removed"),
+            F.bool_or(surplus != 0).alias("changed"),
+        )
+    )
+
+
 def _require_exact_columns(table: Table) -> None:
     # The files' own schemas, since a declared one would hide an extra column.
     found = table.spark.read.option("mergeSchema", True).parquet(table.path).columns

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.times import period_of
 
+# A pattern that names this century is narrowed to a range of time by trying it on these.
+_THIS_CENTURY = [f"{year}-{month:02d}" for year in range(2000, 2100) for month in range(1, 13)]
+
 
 @dataclass(frozen=True)
 class Months:
@@ -48,15 +51,19 @@ class Months:
         return self._matches(period_of(timestamp)) & self._spans(timestamp, F.lit)
 
     def spans_document(self, document_id: Column) -> Column:
-        """Whether a document was stored from ``first`` to ``last``, as a range of ids for the scan."""
+        """Whether a document was stored from the first to the last chosen month, as a range of ids."""
         return self._spans(document_id, lambda border: f"{int(border.timestamp()):08x}")
 
     def _spans(self, column: Column, value_at: Callable[[datetime], object]) -> Column:
-        within = F.lit(True)
-        if self.first:
-            within &= column >= value_at(_start_of(self.first))
-        if self.last:
-            within &= column < value_at(_start_of(shift_period(self.last, 1)))
+        ranges, within = [(self.first, self.last)], F.lit(True)
+        if self.pattern.startswith("20"):
+            matching = fnmatch.filter(_THIS_CENTURY, self.pattern)
+            ranges += [(matching[0], matching[-1])] if matching else []
+        for first, last in ranges:
+            if first:
+                within &= column >= value_at(_start_of(first))
+            if last:
+                within &= column < value_at(_start_of(shift_period(last, 1)))
         return within
 
     def _matches(self, period: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger import schemas
-from chatledger.functions.documents import has_type, member, parse_whole
+from chatledger.functions.documents import has_type, parse_whole
 from chatledger.functions.text import empty_to_null
 from chatledger.operators.ranking import first_per_key
 from chatledger.plans.normalize import Screened
@@ -35,18 +35,25 @@ def channel_index(listing: DataFrame, order: Sequence[str] = ("listIndex",)) ->
 
 def index_from_pages(pages: DataFrame) -> Screened:
     """The channel index from the saved responses of a crawl, and the pages that can't be read."""
-    parsed = pages.select(
-        "*", F.explode(F.array(parse_whole(F.col("body"), "array<variant>"))).alias("entries")
-    )
+
+    def entries(body: Column) -> Column:
+        return F.explode(F.array(parse_whole(body, "array<string>")))
 
     def field(name: str) -> Column:
-        value = member(F.col("entry"), name)
+        value = F.col("declared")[name]
         # As text, a fraction such as 12.0 would pass for a count.
         usable = has_type(value, "string", "bigint") if name in _COUNT_FIELDS else F.lit(True)
         return F.when(usable, value.cast("string")).alias(name)
 
-    listing = parsed.select("fetchId", F.posexplode("entries").alias("place", "entry")).select(
-        "fetchId", "place", *map(field, schemas.CHANNEL_LISTING)
+    parsed = pages.withColumn("entries", entries(F.col("body")))
+    keys = ", ".join(f"`{name}`: variant" for name in schemas.CHANNEL_LISTING)
+    listing = (
+        # Without escapes a string holds no quotes, so one that spells an object can't pass for it.
+        parsed.withColumn("unescaped", entries(F.regexp_replace("body", r"\\.", "")))
+        .select("fetchId", "unescaped", F.posexplode("entries").alias("place", "entry"))
+        .where(F.get("unescaped", "place").contains('"'))
+        .withColumn("declared", F.explode(F.array(parse_whole(F.col("entry"), f"struct<{keys}>"))))
+        .select("fetchId", "place", *map(field, schemas.CHANNEL_LISTING))
     )
     unreadable = parsed.where(F.col("entries").isNull()).select(
         *pages.columns, F.lit("not_a_json_array").alias("reason")

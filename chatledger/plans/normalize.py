@@ -5,7 +5,7 @@ Complete edition records what was collected.
 """
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -39,11 +39,20 @@ class Coverage:
 COVERAGE = Coverage()
 
 
-class Screened(NamedTuple):
-    """The usable rows in their stored form, and the others as they came, with a ``reason``."""
+@dataclass(frozen=True)
+class Screened:
+    """The usable rows in their stored form, and the others as they came, with a ``reason``.
+
+    ``classified`` gives both in one table, for jobs that should read their input once: it has the stored
+    columns, and a struct ``_rejected`` that is null for usable rows.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    classified: Callable[[], DataFrame] | None = None
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.accepted, self.rejected))
 
 
 def normalize_chats(
@@ -57,7 +66,6 @@ def normalize_chat_dump(dump: DataFrame, coverage: Coverage = COVERAGE) -> Scree
     """Normalise chats given as lines of JSON; each accepted chat keeps its ``lineId``."""
     documents = parse_documents(dump, schemas.RAW_CHATS)
     checks = {
-        "malformed_json": F.col("wellFormed"),
         "bad_timestamp": _present("timestamp") | ~F.col(PRESENT_KEYS)["timestamp"],
         **_chat_checks(coverage),
     }
@@ -121,6 +129,10 @@ class Collection(NamedTuple):
     table: str
     normalize: Callable[[DataFrame, Coverage], Screened]
 
+    def for_storing(self, raw: DataFrame, coverage: Coverage) -> Screened:
+        """Like ``normalize``, but chats keep their ``_id``, by which later merges choose among copies."""
+        return normalize_chats(raw, coverage, ["_id"]) if self.table == "chats" else self.normalize(raw, coverage)
+
 
 COLLECTIONS = {
     "chats": Collection("raw_chats", "chats", normalize_chats),
@@ -182,6 +194,8 @@ def _screen(
     derived: Mapping[str, Column],
     keep: Sequence[str] = (),
 ) -> Screened:
+    if "wellFormed" in raw.columns:
+        checks = {"malformed_json": F.col("wellFormed"), **checks}
     values = {
         "timestamp": truncate("timestamp"),
         "videoId": F.col("originVideoId"),
@@ -193,5 +207,11 @@ def _screen(
     # A plain conjunction, unlike a test on the reason, is pushed down into the scan.
     accepted = raw.where(reduce(operator.and_, checks.values())).select(*keep, *stored)
     reason = F.coalesce(*[F.when(~passes, name) for name, passes in checks.items()])
-    rejected = raw.withColumns({"reason": reason, "period": filing_period()})
-    return Screened(accepted, rejected.where(F.col("reason").isNotNull()))
+    line = F.col("line") if "line" in raw.columns else F.lit(None).cast("string")
+    judged = raw.withColumns({"reason": reason, "line": line, "period": filing_period()})
+    is_rejected = F.col("reason").isNotNull()
+
+    def classified() -> DataFrame:
+        return judged.select(*keep, *stored, F.when(is_rejected, F.struct("*")).alias("_rejected"))
+
+    return Screened(accepted, judged.where(is_rejected), classified)

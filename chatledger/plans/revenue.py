@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from chatledger.functions import money
 from chatledger.functions.membership import UNKNOWN, is_known
 from chatledger.functions.text import body_length
-from chatledger.functions.times import month_number
+from chatledger.functions.times import month_number, utc_date
 from chatledger.operators.joins import lookup_join
-from chatledger.operators.ranking import top_k, value_ranks, with_position
+from chatledger.operators.ranking import first_per_key, top_k, value_ranks, with_position
 from chatledger.operators.timeline import as_of_join
 
 
@@ -29,6 +29,32 @@ def with_yen(superchats: DataFrame, rates: DataFrame, require_rates: bool = Fals
     return priced.withColumn("amountJPY", money.to_yen(F.col("amount"), rate))
 
 
+def with_yen_at_date(superchats: DataFrame, dated_rates: DataFrame) -> DataFrame:
+    """Add the ``validFrom`` and ``rate`` in force on each payment's UTC day, and its ``amountJPY``.
+
+    A quote holds until the next of its currency, and a correction, with a greater ``rateId``, replaces
+    it. Incomplete quotes are ignored, and a payment ahead of all quotes gets nulls. The quotes are
+    spread over their days, so payments meet only two equi-joins with tables that the calendar bounds.
+    """
+    quotes = dated_rates.where("currency IS NOT NULL AND validFrom IS NOT NULL AND rate IS NOT NULL")
+    following = F.lead("validFrom").over(Window.partitionBy("currency").orderBy("validFrom"))
+    daily = (
+        first_per_key(quotes, ["currency", "validFrom"], [F.desc("rateId")])
+        .withColumn("validTo", F.coalesce(F.date_sub(following, 1), "validFrom"))
+        .select(
+            "currency",
+            F.explode(F.sequence(F.unix_date("validFrom"), F.unix_date("validTo"))).alias("day"),
+            "validFrom",
+            "rate",
+        )
+    )
+    latest = quotes.groupBy("currency").agg(F.max("validFrom").alias("day"))
+    day = F.unix_date(F.least(utc_date("timestamp"), "day"))
+    dated = lookup_join(superchats, latest, ["currency"]).withColumn("day", day)
+    priced = lookup_join(dated, daily, ["currency", "day"]).drop("day")
+    return priced.withColumn("amountJPY", money.to_yen(F.col("amount"), F.col("rate")))
+
+
 def unrated_currencies(payments: DataFrame) -> DataFrame:
     """The currencies that have no rate, and how many payments are therefore missing from revenue."""
     unrated = payments.where(F.col("rate").isNull())

@@ -24,7 +24,7 @@ class Agency:
     """
 
     affiliation: str
-    male_group_prefix: str
+    male_group_prefix: str | None = None
     speakers: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     languages: Mapping[str, str] = field(
         default_factory=lambda: {"English": "English", "Indonesian": "Indonesia"}
@@ -51,7 +51,7 @@ def channel_panel(
         for language, word in agency.languages.items()
     ]
     labels = {
-        "sex": F.when(group.startswith(agency.male_group_prefix), "Male").otherwise("Female"),
+        "sex": F.when(group.startswith(F.lit(agency.male_group_prefix)), "Male").otherwise("Female"),
         "language": F.coalesce(*spoken, F.lit(agency.home_language)),
     }
     roster = active_roster(channels, excluded, agency.affiliation)

@@ -12,6 +12,7 @@ from chatledger.functions import times
 from chatledger.functions.membership import NON_MEMBER, UNKNOWN, is_member
 from chatledger.functions.privacy import pseudonym, secret
 from chatledger.functions.text import body_length
+from chatledger.operators.joins import stack
 from chatledger.schemas import Schema
 
 TIME_UNITS = {
@@ -91,18 +92,19 @@ def reidentification_risk(chats: DataFrame) -> DataFrame:
 
     Whoever watches a stream sees the time and length of each chat. If only one viewer has public chats
     with that video, time and length, this reveals their pseudonym, and with it all their activity.
+    The units nest, so chats are grouped once and each coarser unit is rolled up from the one before.
     """
-    slots = [
-        F.struct(F.lit(unit).alias("timeUnit"), times.slot("timestamp", width).alias("slot"))
-        for unit, width in TIME_UNITS.items()
-    ]
-    author = F.col("authorChannelId")
-    sole_author = F.when(F.min(author) == F.max(author), F.min(author))
+    # Hashes keep the aggregation off the sort that strings would need.
+    author, levels = F.xxhash64("authorChannelId"), []
+    cells = chats.withColumns({"length": body_length("body"), "chats": F.lit(1), "low": author, "high": author})
+    for unit, width in TIME_UNITS.items():
+        cells = cells.groupBy("period", "videoId", "length", times.truncate("timestamp", width).alias("timestamp")).agg(
+            F.sum("chats").alias("chats"), F.min("low").alias("low"), F.max("high").alias("high")
+        )
+        levels.append(cells.withColumn("timeUnit", F.lit(unit)))
     return (
-        chats.withColumn("length", body_length("body"))
-        .select("*", F.inline(F.array(*slots)))
-        .groupBy("period", "timeUnit", "videoId", "slot", "length")
-        .agg(F.count("*").alias("chats"), sole_author.alias("exposed"))
+        stack(levels)
+        .withColumn("exposed", F.when(F.col("low") == F.col("high"), F.col("low")))
         .groupBy("period", "timeUnit")
         .agg(
             F.sum("chats").alias("chats"),

@@ -1,6 +1,6 @@
 """The monthly statistics per channel that make up the Elements edition."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatledger.functions.membership import has_badge
@@ -80,40 +80,66 @@ def total_and_average(total: Column, count: Column, measure: str) -> list[Column
     return [F.coalesce(total, F.lit(0)).alias(f"total{measure}"), average.alias(f"average{measure}")]
 
 
+def payment_tallies(payments: DataFrame) -> DataFrame:
+    """Sums per channel, month, currency and colour, from which all revenue statistics follow.
+
+    Takes superchats with ``rate`` and ``amountJPY``. Each channel-month's distinct ``payers`` are on
+    the row without currency and colour. It is one scan and two hash aggregations.
+    """
+    sums = {
+        "rows": F.count("*"),
+        "rated": F.count("rate"),
+        "priced": F.count("amountJPY"),
+        "yen": F.sum("amountJPY"),
+        "messages": F.count("length"),
+        "length": F.sum("length"),
+    }
+    kind, by_payer = [*CHANNEL_MONTH, "currency", "color"], F.col("byPayer")
+    return (
+        payments.withColumn("length", F.length("body"))
+        .groupingSets([kind, [*CHANNEL_MONTH, "authorChannelId"]], *kind, "authorChannelId")
+        .agg((F.grouping("currency") == 1).alias("byPayer"), *[total.alias(n) for n, total in sums.items()])
+        .groupBy(*kind)
+        .agg(
+            F.count("authorChannelId").alias("payers"),
+            *[F.sum(F.when(~by_payer, F.col(name))).alias(name) for name in sums],
+        )
+    )
+
+
 def superchat_stats(payments: DataFrame) -> DataFrame:
     """Counts, yen revenue, message lengths and commonest currency and colour per channel and month.
 
-    Takes superchats with ``amountJPY``. Payments without a rate or without text are left out of the
-    respective mean, and a tie for commonest goes to the smallest value. One scan tallies payments
-    by payer, by currency and by colour; a second aggregation reads everything off those tallies.
+    Payments without a rate or without text are left out of the respective mean, and a tie for
+    commonest goes to the smallest value.
     """
-    breakdowns = ["authorChannelId", "currency", "color"]
-    sets = [[*CHANNEL_MONTH, column] for column in breakdowns]
-    tallies = payments.groupingSets(sets, *CHANNEL_MONTH, *breakdowns).agg(
-        (F.grouping("currency") == 0).alias("byCurrency"),
-        F.count("*").alias("rows"),
-        F.sum("amountJPY").alias("yen"),
-        F.count("amountJPY").alias("priced"),
-        F.sum(F.length("body")).alias("length"),
-        F.count("body").alias("messages"),
-    )
+    return stats_of_tallies(payment_tallies(payments))
+
+
+def stats_of_tallies(tallies: DataFrame) -> DataFrame:
+    """The ``superchat_stats`` of the payments behind some ``payment_tallies``."""
+
+    def standing(column: str) -> Column:
+        rows = F.sum("rows").over(Window.partitionBy(*CHANNEL_MONTH, column))
+        return F.when(F.col(column).isNotNull(), F.struct(-rows, column))
 
-    def total(measure: str) -> Column:
-        # Each breakdown covers every payment, so only one of them is summed.
-        return F.sum(F.when(F.col("byCurrency"), F.col(measure)))
-
-    def commonest(column: str) -> Column:
-        standing = F.when(F.col(column).isNotNull(), F.struct(-F.col("rows"), column))
-        return F.min_by(column, standing)
-
-    return tallies.groupBy(*CHANNEL_MONTH).agg(
-        total("rows").alias("superChats"),
-        F.count("authorChannelId").alias("uniqueSuperChatters"),
-        *total_and_average(total("yen"), total("priced"), "SC"),
-        *total_and_average(total("length"), total("messages"), "MessageLength"),
-        commonest("currency").alias("mostFrequentCurrency"),
-        commonest("color").alias("mostFrequentColor"),
+    ranked = tallies.repartition(*CHANNEL_MONTH).withColumns(
+        {"currencyStanding": standing("currency"), "colorStanding": standing("color")}
     )
+    return ranked.groupBy(*CHANNEL_MONTH).agg(
+        F.sum("rows").alias("superChats"),
+        F.sum("payers").alias("uniqueSuperChatters"),
+        *total_and_average(F.sum("yen"), F.sum("priced"), "SC"),
+        *total_and_average(F.sum("length"), F.sum("messages"), "MessageLength"),
+        F.min_by("currency", "currencyStanding").alias("mostFrequentCurrency"),
+        F.min_by("color", "colorStanding").alias("mostFrequentColor"),
+    )
+
+
+def unrated_in_tallies(tallies: DataFrame) -> DataFrame:
+    """The currencies without a rate in some ``payment_tallies``, with their number of payments."""
+    unrated = tallies.where(F.col("rated") < F.col("rows"))
+    return unrated.groupBy("currency").agg(F.sum(F.col("rows") - F.col("rated")).alias("superChats"))
 
 
 def combined_stats(chat_stats: DataFrame, superchat_stats: DataFrame) -> DataFrame:

@@ -51,10 +51,9 @@ INGEST_CHAT_DUMP_SQL = f"""
 def merge_dump_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the dump into the stored chats, leaving one row per chat and naming its source."""
     export, folders = Export(spark, data_dir), scratch_dataset(spark)
-    path = files.join(folders.complete, "chats.parquet")
-    table = merges.store_traced_chats(export.read("raw_chats"), path)
+    table = extraction.extract(export, folders.complete, folders.quarantine, ["chats"])["chats"]
     merges.merge_chat_dump(table, export.read("chat_dump"), folders.quarantine)
-    return table.read().drop("_id")
+    return merges.chats_with_source(table)
 
 
 MERGE_DUMP_CHATS_SQL = f"""

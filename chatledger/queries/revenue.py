@@ -34,6 +34,26 @@ SUPERCHAT_YEN_SQL = f"""
 """
 
 
+def superchat_yen_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert each paid message at the rate in force on its day, and report the currencies that had none."""
+    events = Events(spark, data_dir)
+    payments = revenue.with_yen_at_date(events.superchats, events.export.read("dated_exchange_rates"))
+    report_unrated(payments, scratch_dataset(spark).reports)
+    identity = ["timestamp", "id", "authorChannelId", "videoId", "channelId", "period"]
+    return payments.select(*identity, "amount", "currency", "validFrom", "rate", "amountJPY")
+
+
+SUPERCHAT_YEN_AT_DATE_SQL = f"""
+    WITH {EVENTS_SQL},
+    quotes AS (
+        SELECT currency, validFrom, arg_max(rate, rateId) AS rate FROM dated_exchange_rates
+        WHERE validFrom IS NOT NULL AND rate IS NOT NULL GROUP BY ALL)
+    SELECT timestamp, id, authorChannelId, videoId, channelId, period, amount, s.currency, validFrom, rate,
+           try_cast(round_even(amount::DOUBLE * rate, 0) AS BIGINT) AS amountJPY
+    FROM superchats s ASOF LEFT JOIN quotes q ON s.currency = q.currency AND timestamp::DATE >= validFrom
+"""
+
+
 def superchat_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load monthly superchat files by name, add length and impact, and report tiers without one."""
     folders = scratch_dataset(spark)

@@ -3,27 +3,23 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatledger.events import Events
-from chatledger.jobs import publication
-from chatledger.plans import roster, statistics
+from chatledger.jobs import analysis, publication, release
+from chatledger.months import ALL_MONTHS, Months
+from chatledger.plans import roster
 from chatledger.queries.channels import BUILD_CHANNEL_INDEX_SQL
 from chatledger.queries.defaults import AGENCY, LAST_FULL_MONTH, scratch_dataset
 from chatledger.queries.statistics import COMBINED_STATS_SQL
 from chatledger.session import write_together
-from chatledger.workspace import materialize
+from chatledger.sources.editions import elements_edition
+from chatledger.workspace import materialize, scratch_folder
 
 
 def channel_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the agency's channel-by-month table from the published index and statistics."""
-    events, folders = Events(spark, data_dir), scratch_dataset(spark)
-    writes = [
-        partial(publication.publish_statistics, events, folders),
-        partial(publication.publish_channels, events.channels, folders.elements),
-    ]
-    elements, channels = write_together(spark, writes)
-    stats = statistics.combined_stats(elements["chat_stats"].read(), elements["superchat_stats"].read())
-    return roster.channel_panel(channels.read(), stats, events.export.read("excluded_channels"), AGENCY)
+    return _panel(Events(spark, data_dir), ALL_MONTHS)
 
 
 CHANNEL_PANEL_SQL = f"""
@@ -94,7 +90,8 @@ TOP_TALENT_PER_GROUP_SQL = f"""
 
 def population_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give last month's subscribers and chatters per channel by language, marking the standouts."""
-    return roster.population_points(channel_panel(spark, data_dir), AGENCY, LAST_FULL_MONTH)
+    panel = _panel(Events(spark, data_dir), Months(LAST_FULL_MONTH))
+    return roster.population_points(panel, AGENCY, LAST_FULL_MONTH)
 
 
 POPULATION_POINTS_SQL = f"""
@@ -111,3 +108,37 @@ POPULATION_POINTS_SQL = f"""
 def population_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each language cohort's quadratic trend of unique chatters on subscribers."""
     return roster.population_trend(materialize(population_points(spark, data_dir)))
+
+
+def analyze_elements_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole roster analysis on a download of three CSV files, and sum it up per channel and cohort."""
+    events, download, output = Events(spark, data_dir), *(scratch_folder(spark, n) for n in ("download", "roster"))
+    release.package_elements(elements_edition(spark, _publish_elements(events, ALL_MONTHS)), download)
+    excluded = events.export.read("excluded_channels")
+    tables = analysis.analyze_elements(download, output, excluded, AGENCY, LAST_FULL_MONTH)
+
+    channels = tables["panel"].groupBy("channelId", "englishName", "language").agg(F.count("period").alias("months"))
+    totals = ["talentChats", "talentSC", "chatCountPerUser"]
+    talents = tables["rollup"].select("englishName", "chats", "totalSC", "chatCountPerUser")
+    point, measures = ["channelId", "cohort"], ["uniqueChatters", "standout", "fitted"]
+    points = tables["points"].join(tables["trend"].select(*point, "fitted"), point).select(*point, *measures)
+    return (
+        channels.join(talents.toDF("englishName", *totals), "englishName", "left")
+        .join(points, "channelId", "left")
+        .fillna({"cohort": "none"})
+        .select(*point, "englishName", "language", "months", *totals, *measures)
+    )
+
+
+def _panel(events: Events, months: Months) -> DataFrame:
+    return analysis.read_panel(_publish_elements(events, months), events.export.read("excluded_channels"), AGENCY)
+
+
+def _publish_elements(events: Events, months: Months) -> str:
+    folders = scratch_dataset(events.export.spark)
+    writes = [
+        partial(publication.publish_statistics, events, folders, months),
+        partial(publication.publish_channels, events.channels, folders.elements),
+    ]
+    write_together(events.export.spark, writes)
+    return folders.elements

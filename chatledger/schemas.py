@@ -80,6 +80,8 @@ RAW_TABLES = {
     "channel_pages": CHANNEL_PAGES,
     "excluded_channels": {"channelId": "string", "reason": "string"},
     "exchange_rates": {"currency": "string", "rate": "double"},
+    "dated_exchange_rates": {"rateId": "bigint", "currency": "string", "validFrom": "date", "rate": "double"},
+    "erasure_requests": {"requestId": "bigint", "authorChannelId": "string", "requestedAt": "timestamp"},
 }
 
 # The Complete edition: private, with names and message text.
@@ -106,8 +108,8 @@ SUPERCHATS = {
 }
 BANS = {"timestamp": "timestamp", "authorChannelId": "string", **_STREAM}
 DELETIONS = {"timestamp": "timestamp", "id": "string", "retracted": "boolean", **_STREAM}
-# Complete chats that also say which collector and which of its documents each row came from.
-TRACED_CHATS = {**CHATS, "source": "string", "_id": "string"}
+# Stored with each chat but never handed out: the raw document, or the line of a dump, that it came from.
+CHAT_ORIGIN = {"_id": "string", "lineId": "bigint"}
 
 # The Standard edition: public and pseudonymised. Its two logs have the Complete schemas.
 

@@ -1,13 +1,13 @@
 """The tables of each edition, by name."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import SparkSession
 
 from chatledger import schemas
 from chatledger.schemas import Schema
 from chatledger.sources import files
-from chatledger.sources.tables import CsvTable, MonthlyTable, ParquetTable, Table, Versioned
+from chatledger.sources.tables import CsvTable, MonthlyCsvTable, MonthlyTable, ParquetTable, Table, Versioned
 
 Edition = dict[str, Table]
 
@@ -23,6 +23,7 @@ class Folders:
     quarantine: str
     reports: str
     live: str
+    private: str
 
     @classmethod
     def under(cls, root: str) -> "Folders":
@@ -32,7 +33,8 @@ class Folders:
 
 def complete_edition(spark: SparkSession, folder: str) -> Edition:
     """The private event tables. A staging folder has the same layout."""
-    return _event_tables(spark, folder, schemas.CHATS, schemas.SUPERCHATS)
+    tables = _event_tables(spark, folder, schemas.CHATS, schemas.SUPERCHATS)
+    return tables | {"chats": replace(tables["chats"], private=schemas.CHAT_ORIGIN)}
 
 
 def standard_edition(spark: SparkSession, folder: str, linkable: bool = False) -> Edition:
@@ -44,13 +46,13 @@ def standard_edition(spark: SparkSession, folder: str, linkable: bool = False) -
 def elements_edition(spark: SparkSession, folder: str) -> Edition:
     """The channel index and the two tables of monthly statistics."""
     layouts = {
-        "channels": (schemas.CHANNELS, ("channelId",)),
-        "chat_stats": (schemas.CHAT_STATS, ("period", "channelId")),
-        "superchat_stats": (schemas.SUPERCHAT_STATS, ("period", "channelId")),
+        "channels": (CsvTable, schemas.CHANNELS, ("channelId",)),
+        "chat_stats": (MonthlyCsvTable, schemas.CHAT_STATS, ("period", "channelId")),
+        "superchat_stats": (MonthlyCsvTable, schemas.SUPERCHAT_STATS, ("period", "channelId")),
     }
     return {
-        name: CsvTable(spark, files.join(folder, f"{name}.csv"), schema, order)
-        for name, (schema, order) in layouts.items()
+        name: kind(spark, files.join(folder, f"{name}.csv"), schema, order)
+        for name, (kind, schema, order) in layouts.items()
     }
 
 
@@ -72,9 +74,12 @@ def channel_history(spark: SparkSession, folder: str) -> Versioned:
 def quarantine_table(spark: SparkSession, folder: str, raw_table: str) -> Table:
     """Where the rejected rows of a raw table go, with their original fields and a reason.
 
-    The rejects of tables that are extracted month by month are kept by month too.
+    The rejects of tables that are extracted month by month are kept by month too. Documents that
+    came as JSON also keep their ``line``.
     """
     path, schema = files.join(folder, raw_table), {**schemas.RAW_TABLES[raw_table], "reason": "string"}
+    if "_id" in schema:
+        schema["line"] = "string"
     if raw_table in ("raw_chats", "raw_superchats"):
         return MonthlyTable(spark, path, {**schema, "period": "string"})
     return ParquetTable(spark, path, schema)

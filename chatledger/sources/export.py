@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatledger.schemas import RAW_TABLES, Schema, ddl
 from chatledger.sources import files
-from chatledger.sources.documents import PRESENT_KEYS, parse_documents
+from chatledger.sources.documents import parse_documents
 
 # Stored types that Spark reads as the declared one without loss.
 _ALSO_ACCEPTED = {
@@ -61,7 +61,10 @@ class Export:
         return f"{path} ({files.describe(self.spark, path)}) from {self.from_id} before {self.before_id}"
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared schema; raises ``SchemaError`` if the files don't have it."""
+        """A table with its declared schema; raises ``SchemaError`` if the files don't have it.
+
+        JSON documents also bring their ``line`` and the other columns of ``parse_documents``.
+        """
         path, schema = self.path(name), RAW_TABLES[name]
         if path.endswith(".parquet"):
             # Unchecked, a missing column would read as nulls and quietly reject every row.
@@ -69,7 +72,7 @@ class Export:
             rows = self.spark.read.schema(ddl(schema)).parquet(path)
         elif path.endswith(".jsonl"):
             lines = self.spark.read.text(path).toDF("line")
-            rows = parse_documents(lines, schema).select(*schema, PRESENT_KEYS)
+            rows = parse_documents(lines, schema)
         else:
             rows = self.spark.read.text(path, wholetext=True).selectExpr(*_FROM_TEXT_FILES[name])
         if self.from_id and "_id" in schema:

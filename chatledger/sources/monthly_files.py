@@ -1,5 +1,8 @@
 """The flat layout in which editions are distributed: one ``<table>_yyyy-MM.parquet`` per month."""
 
+import re
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,24 +13,46 @@ from chatledger.sources.tables import MonthlyTable, ParquetTable, no_rows
 _MONTH_IN_PATH = r".*_(\d{4}-\d\d)\.parquet"
 
 
-def write_monthly_files(rows: DataFrame, folder: str, table: str) -> None:
-    """Write each month of ``rows`` under its own name, in one pass; other months are left alone."""
+def write_monthly_files(rows: DataFrame, folder: str, table: str, months: Container[str] = ()) -> None:
+    """Write each month of ``rows`` under its own name, in one pass, and empty the rest of ``months``."""
     spark, schema = rows.sparkSession, dict(rows.dtypes)
-    columns = without_period(schema)
+
+    def named(period: str) -> ParquetTable:
+        return ParquetTable(spark, files.join(folder, f"{table}_{period}.parquet"), without_period(schema))
+
+    stored = stored_months(spark, folder, table)
     with files.temporary_folder(spark, folder, ".incoming") as incoming:
         divided = MonthlyTable(spark, incoming, schema)
         divided.append(rows)
-        for period in divided.periods():
-            named = ParquetTable(spark, files.join(folder, f"{table}_{period}.parquet"), columns)
-            if named.exists():
-                named.replace(divided.month(period).read())
+        written = divided.periods()
+        for period in written:
+            if period in stored:
+                named(period).replace(divided.month(period).read())
             else:
-                files.rename(spark, divided.month(period).path, named.path)
+                files.rename(spark, divided.month(period).path, named(period).path)
+    for period in stored:
+        if period in months and period not in written:
+            named(period).replace(no_rows(spark, schema))
+
+
+def stored_months(spark: SparkSession, folder: str, table: str) -> list[str]:
+    """The months for which a folder has a file of the table."""
+    paths = files.matching(spark, files.join(folder, f"{table}_*.parquet"))
+    return [found[1] for path in paths if (found := re.search(rf"/{table}_(\d{{4}}-\d\d)\.parquet$", path))]
+
+
+def read_months(spark: SparkSession, folder: str, table: str, months: Container[str], schema: Schema) -> DataFrame:
+    """The chosen months of a table; no other file is opened."""
+    periods = [period for period in stored_months(spark, folder, table) if period in months]
+    return _stack_files(spark, [files.join(folder, f"{table}_{period}.parquet") for period in periods], schema)
 
 
 def read_monthly_files(spark: SparkSession, folder: str, pattern: str, schema: Schema) -> DataFrame:
     """Stack the files that match a glob by column name, taking ``period`` from each file's name."""
-    paths = list(files.matching(spark, files.join(folder, pattern)))
+    return _stack_files(spark, list(files.matching(spark, files.join(folder, pattern))), schema)
+
+
+def _stack_files(spark: SparkSession, paths: list[str], schema: Schema) -> DataFrame:
     if not paths:
         return no_rows(spark, schema)
     rows = spark.read.schema(ddl(without_period(schema))).parquet(*paths)

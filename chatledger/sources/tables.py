@@ -4,10 +4,14 @@ Writers select exactly the declared columns, so nothing else can reach a publish
 """
 
 import dataclasses
+import posixpath
+import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Container
-from dataclasses import dataclass
+from collections.abc import Container, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ _CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CSV_WRITING = {**_CSV_FORMAT, "lineSep": "\n"}
 _CSV_READING = {
     "mode": "FAILFAST",
     "multiLine": True,
@@ -35,6 +40,8 @@ _CSV_READING = {
     # if its own name for null is some text that never occurs.
     "nullValue": uuid.uuid4().hex,
 }
+# Marks a draft that is whole, and holds what a table was built from.
+_SEAL, _STAMP = "_SEALED", "_BUILT"
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -53,53 +60,127 @@ class Table(ABC):
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, self.path) or bool(self._sealed_drafts())
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored rows."""
 
-    @abstractmethod
     def replace(self, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows."""
+        """Make the table hold exactly these rows, which may be computed from its present ones.
+
+        They go to a hidden draft first, so a failure leaves the old table whole. The draft then becomes
+        a new table, or is sealed and copied over the old one; until that is done, ``read`` reads it.
+        """
+        with self.draft() as draft:
+            draft._overwrite(rows)
+            if not self.exists():
+                files.rename(self.spark, draft.path, self.path)
+                return
+            self.stamp(None)
+            earlier = self._sealed_drafts()
+            files.touch(self.spark, files.join(posixpath.dirname(draft.path), _SEAL))
+            self._overwrite(draft.read())
+            for folder in earlier:
+                self.at(folder)._overwrite(no_rows(self.spark, self.schema))
 
     def refresh(self, rows: DataFrame, months: Container[str] = ()) -> None:
         """Store the outcome of a run over ``months``; a table without months is replaced whole."""
         self.replace(rows)
 
+    def origin(self) -> str | None:
+        """What the table was last stamped with, unless it has been written since."""
+        return files.read_note(self.spark, files.join(self.path, _STAMP)) or None
+
+    def stamp(self, origin: str | None) -> None:
+        """Note what the table was built from."""
+        if origin != self.origin():
+            files.write_bytes(self.spark, files.join(self.path, _STAMP), (origin or "").encode())
+
+    def at(self, path: str) -> Self:
+        """A table of the same kind in another place."""
+        return dataclasses.replace(self, path=path)
+
+    @contextmanager
+    def draft(self) -> Iterator[Self]:
+        """An unwritten table of the same kind, in a hidden folder beside this one, for the block."""
+        parent, name = posixpath.split(self.path)
+        prefix = f".{name}.draft-{time.time_ns()}"
+        with files.temporary_folder(self.spark, parent or ".", prefix, keep_if=_SEAL) as folder:
+            yield self.at(files.join(folder, "rows"))
+
+    @abstractmethod
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Write in place."""
+
+    def _sealed_drafts(self) -> list[str]:
+        parent, name = posixpath.split(self.path)
+        seals = files.matching(self.spark, files.join(parent or ".", f".{name}.draft-*", _SEAL))
+        return [posixpath.dirname(seal) for seal in seals]
+
+    def _current_path(self) -> str:
+        drafts = self._sealed_drafts()
+        return files.join(drafts[-1], "rows") if drafts else self.path
+
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
     """An undivided Parquet table."""
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.path)
+        return self.spark.read.schema(ddl(self.schema)).parquet(self._current_path())
 
-    def replace(self, rows: DataFrame) -> None:
+    def _overwrite(self, rows: DataFrame) -> None:
         with session_settings(rows.sparkSession, WRITE_SETTINGS):
             rows.select(*self.schema).write.mode("overwrite").parquet(self.path)
 
 
 @dataclass(frozen=True)
 class MonthlyTable(Table):
-    """A Parquet table with one partition per ``period``."""
+    """A Parquet table with one partition per ``period``.
+
+    ``private`` columns are stored if the written rows have them, and read only through ``with_private``.
+    """
+
+    private: Schema = field(default_factory=dict)
 
     def read(self, months: Months = ALL_MONTHS) -> DataFrame:
         """The rows of the chosen months; the files of other months aren't opened."""
         rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path)
         return rows.where(months.has_period(F.col("period"))).select(*self.schema)
 
+    def with_private(self) -> Self:
+        """The same table with its private columns shown, for jobs that rewrite it."""
+        return dataclasses.replace(self, schema={**self.schema, **self.private}, private={})
+
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        """Make the table hold exactly these rows. Spark drafts the months itself, so none is copied."""
+        if self.exists():
+            self.refresh(rows, ALL_MONTHS)
+        else:
+            super().replace(rows)
 
     def refresh(self, rows: DataFrame, months: Container[str] = ()) -> None:
         """Replace the months that occur in ``rows``, and empty the rest of ``months``."""
         # A month is left over if one of its old files survives the write.
         old_files = {period: self._any_file(period) for period in self.periods() if period in months}
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._overwrite(rows)
         for period, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
-                self.month(period).replace(no_rows(self.spark, self.schema))
+                self.month(period)._overwrite(no_rows(self.spark, self.schema))
+
+    def adopt(self, draft: Self, months: Container[str] = ()) -> None:
+        """Like ``refresh`` with a draft's rows, but what is new here is moved in and not copied."""
+        if not self.exists():
+            files.rename(self.spark, draft.path, self.path)
+            return
+        self.stamp(None)
+        stored = self.periods()
+        for period in set(draft.periods()) - set(stored):
+            files.rename(self.spark, draft.month(period).path, self.month(period).path)
+        emptied = [period for period in stored if period in months]
+        if emptied or draft.periods():
+            self.refresh(self.at(draft.path).with_private().read(), emptied)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
@@ -117,8 +198,13 @@ class MonthlyTable(Table):
     def _any_file(self, period: str) -> str | None:
         return next(files.matching(self.spark, files.join(self.month(period).path, "*.parquet")), None)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = rows.select(*self.schema).write.options(**options)
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._write(rows, "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        self.stamp(None)
+        columns = [*self.schema, *(name for name in self.private if name in rows.columns)]
+        writer = rows.select(*columns).write.option("partitionOverwriteMode", "dynamic")
         with session_settings(rows.sparkSession, WRITE_SETTINGS):
             writer.parquet(self.path, mode, partitionBy="period")
 
@@ -136,20 +222,72 @@ class CsvTable(Table):
 
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.schema))
-        return reader.options(**_CSV_FORMAT, **_CSV_READING).csv(self.path)
-
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite")
+        return reader.options(**_CSV_FORMAT, **_CSV_READING).csv(self._current_path())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
+        self.stamp(None)
         self._write(rows, "append")
 
+    def copy_to_file(self, path: str) -> "CsvTable":
+        """Write the table as one plain file. One task does that, so it suits summaries only."""
+        copy = CsvTable(self.spark, path, self.schema)
+        with copy.draft() as draft:
+            draft._overwrite(self.read().repartition(1).sortWithinPartitions(*self.order or self.schema))
+            [part] = files.matching(self.spark, files.join(draft.path, "part-*"))
+            files.put_file(self.spark, part, path)
+        return copy
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._write(rows, "overwrite")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = rows.select(*self.schema)
         if self.order:
             rows = rows.orderBy(*self.order)
-        rows.write.options(**_CSV_FORMAT, lineSep="\n").csv(self.path, mode)
+        rows.write.options(**_CSV_WRITING).csv(self.path, mode)
+
+
+@dataclass(frozen=True)
+class MonthlyCsvTable(CsvTable):
+    """Monthly summaries as one CSV file per ``period``, so that a month is replaced on its own."""
+
+    def refresh(self, rows: DataFrame, months: Container[str] = ()) -> None:
+        """Replace the months that occur in ``rows``, and empty the rest of ``months``."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        if self._sealed_drafts() or not self._periods():
+            # Divides a table that another tool wrote, or finishes a replacement that was stopped.
+            self.replace(self.read())
+        self.stamp(None)
+        written = self._put_months(rows)
+        for period in self._periods():
+            if period in months and period not in written:
+                files.write_bytes(self.spark, self._file(period), (",".join(self.schema) + "\n").encode())
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        if files.exists(self.spark, self.path):
+            self._write(no_rows(self.spark, self.schema), "overwrite")
+        self._put_months(rows)
+
+    def _put_months(self, rows: DataFrame) -> list[str]:
+        divided = rows.select(*self.schema, F.col("period").alias("month")).repartition("month")
+        writer = divided.sortWithinPartitions("month", *self.order).write.partitionBy("month")
+        files.make_folder(self.spark, self.path)
+        with self.draft() as draft:
+            writer.options(**_CSV_WRITING, maxRecordsPerFile=0).csv(draft.path)
+            parts = files.matching(self.spark, files.join(draft.path, "month=*", "part-*"))
+            by_period = {part.split("/")[-2].removeprefix("month="): part for part in parts}
+            for period, part in by_period.items():
+                files.put_file(self.spark, part, self._file(period))
+        return list(by_period)
+
+    def _periods(self) -> list[str]:
+        return [path[-11:-4] for path in files.matching(self.spark, self._file("????-??"))]
+
+    def _file(self, period: str) -> str:
+        return files.join(self.path, f"part-{period}.csv")
 
 
 @dataclass(frozen=True)
@@ -177,4 +315,4 @@ class Versioned:
         return max((int(marker.split("/")[-2][1:]) for marker in markers), default=0)
 
     def _at(self, version: int) -> Table:
-        return dataclasses.replace(self.table, path=files.join(self.table.path, f"v{version:06d}"))
+        return self.table.at(files.join(self.table.path, f"v{version:06d}"))

@@ -5,7 +5,7 @@ All of it is made up for the tests, including the spam and the deliberately corr
 
 import json
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 from chatledger.functions.money import TIERS
 from chatledger.functions.times import DAY, HOUR, MINUTE
@@ -123,6 +123,10 @@ class _Dice(random.Random):
         line = json.dumps(document, ensure_ascii=self.random() < 0.5)
         return self.pick([line] * 12 + [line[:-1], f"{line} x", f"[{line}]", "", "null"])
 
+    def quote(self) -> tuple:
+        day = date.fromisoformat(self.choice(ANCHORS[2:-1])[:10])
+        return self.pick(["JPY", "USD", "usd"]), self.pick([day]), self.pick([0.0, 0.5, 120.5, None])
+
     def with_copies(self, rows: list[dict]) -> list[dict]:
         return rows + self.choices(rows, k=len(rows) // 10)
 
@@ -165,4 +169,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "channel_pages": [(n, 0, body) for n, body in enumerate([pages[0][:-1], *pages, "{}", "[]", None])],
         "excluded_channels": [("D", "official")],
         "exchange_rates": [("JPY", 1.0), ("USD", 120.5), ("HUF", 0.0)],
+        "dated_exchange_rates": [(number, *dice.quote()) for number in range(30)],
+        "erasure_requests": list(enumerate(["u1", "u1", "u2 ", "", "😀", "nobody", None])),
     }

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from chatledger import schemas
 from chatledger.events import Events
-from chatledger.jobs import extraction, merges, publication
+from chatledger.jobs import extraction, merges, publication, release
 from chatledger.jobs.build import build_dataset
+from chatledger.jobs.erasure import erase_viewers
 from chatledger.jobs.incremental import ChatStatsStore
 from chatledger.jobs.release import ReleaseError, reconcile
 from chatledger.months import Months
 from chatledger.plans.standard import STANDARD_FORMS, Privacy
 from chatledger.sources.editions import Folders, channel_history, open_editions, quarantine_table
 from chatledger.sources.export import Export
+from chatledger.sources.monthly_files import stored_months
 from tests.builders import at, ban, chat, data_files, deletion, frame, superchat, tuples, write_export
 
-# A salt made up for the tests.
-PRIVACY = Privacy("pepper-and-thyme")
+# Salts made up for the tests.
+PRIVACY, OTHER_PRIVACY = Privacy("pepper-and-thyme"), Privacy("sage-and-onion")
 MAY, JUNE, JULY = (at(f"2022-{month}-10 00:00:00") for month in ("05", "06", "07"))
 # A made-up viewer, marked so that any leak is easy to search for.
 PERSONAL = {"authorChannelId": "private-id", "authorName": "private name", "message": "private text"}
@@ -46,10 +48,11 @@ def export(spark, tmp_path) -> Export:
     return Export(spark, folder)
 
 
-def test_a_build_resumes_after_a_failure_and_redoes_only_what_changed(export, folders, monkeypatch):
-    def failing(rows, privacy):
-        return rows.withColumn("authorChannelId", F.raise_error("made-up failure").cast("string"))
+def failing(rows, privacy):
+    return rows.withColumn("authorChannelId", F.raise_error("made-up failure").cast("string"))
+
 
+def test_a_build_resumes_after_a_failure_and_redoes_only_what_changed(export, folders, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(Exception, match="made-up failure"):
         patched.setitem(STANDARD_FORMS, "ban_events", failing)
         build_dataset(export, folders, PRIVACY)
@@ -60,7 +63,7 @@ def test_a_build_resumes_after_a_failure_and_redoes_only_what_changed(export, fo
     assert data_files(folders.complete) == private and data_files(folders.standard) > public
     assert ("standard", "ban_events", "all", 1, 1) in resumed and len(resumed) == 13
 
-    assert tuples(build_dataset(export, folders, Privacy("another made-up salt"))) == resumed
+    assert tuples(build_dataset(export, folders, OTHER_PRIVACY)) == resumed
     assert data_files(folders.complete) == private and not data_files(folders.standard) & public
 
 
@@ -167,7 +170,7 @@ def test_appending_a_month_again_replaces_its_unfinished_statistics(spark, expor
     assert tuples(table.read(), "period", "chats") == [("2022-05", 1), ("2022-06", 2)]
 
 
-def test_merging_a_dump_keeps_first_copies_and_touches_few_files(spark, folders):
+def test_merging_a_dump_keeps_first_copies_and_touches_few_files(spark, folders, tmp_path):
     stored = [
         chat(_id="2", id="twice", timestamp=MAY),
         chat(_id="1", id="twice", timestamp=JUNE),
@@ -177,12 +180,13 @@ def test_merging_a_dump_keeps_first_copies_and_touches_few_files(spark, folders)
     dumped = [("once", "x"), ("new", "y"), ("new", "z")]
     lines = [json.dumps(chat(id=chat_id, timestamp=noon, message=text)) for chat_id, text in dumped]
     dump = frame(spark, schemas.CHAT_DUMP, list(enumerate([*lines, "{"])))
-    table = merges.store_traced_chats(frame(spark, schemas.RAW_CHATS, stored), folders.complete)
+    export = Export(spark, write_export(tmp_path / "export", raw_chats=stored))
+    table = extraction.extract(export, folders.complete, folders.quarantine, ["chats"])["chats"]
     july = data_files(f"{table.path}/period=2022-07")
 
     assert merges.merge_chat_dump(table, dump, folders.quarantine).count() == 1
     assert merges.merge_chat_dump(table, dump, folders.quarantine).isEmpty()
-    assert tuples(table.read(), "id", "period", "body", "source") == [
+    assert tuples(merges.chats_with_source(table), "id", "period", "body", "source") == [
         ("new", "2022-03", "y", "dump"),
         ("once", "2022-07", "hi", "store"),
         ("twice", "2022-06", "hi", "store"),
@@ -231,3 +235,127 @@ def test_a_late_ban_alone_updates_only_its_month(spark, export, tmp_path):
             ("2022-06", 0, "unchanged"),
         ]
     assert data_files(f"{store.stats.path}/period=2022-06") == june
+
+
+def test_appending_an_export_of_one_month_keeps_the_files_of_the_others(spark, export, folders, tmp_path):
+    publication.publish_statistics(Events(spark, export.folder), folders)
+    may = Path(folders.elements, "chat_stats.csv", "part-2022-05.csv")
+    written = may.stat().st_mtime_ns
+    june = Events(spark, write_export(tmp_path / "june", raw_chats=[chat(timestamp=JUNE)] * 3))
+
+    elements = publication.publish_statistics(june, folders, Months("2022-*"), append_only=True)
+
+    assert tuples(elements["chat_stats"].read(), "period", "chats") == [("2022-05", 1), ("2022-06", 3)]
+    assert elements["superchat_stats"].read().count() == 1 and may.stat().st_mtime_ns == written
+
+
+def test_an_undated_reject_empties_no_month(spark, folders, tmp_path):
+    undated = chat(timestamp=None, _id=f"{int(JULY.timestamp()):08x}")
+    july, june = [chat(timestamp=JULY), chat(timestamp=JULY, message=None)], [chat(timestamp=JUNE), undated]
+    for number, chats in enumerate([july, june, june]):
+        export = Export(spark, write_export(tmp_path / str(number), raw_chats=chats))
+        store = extraction.extract(export, folders.complete, folders.quarantine, ["chats"])
+
+    assert tuples(store["chats"].read(), "period") == [("2022-06",), ("2022-07",)]
+    rejects = quarantine_table(spark, folders.quarantine, "raw_chats").read()
+    assert tuples(rejects, "period", "reason") == [("2022-07", "missing_field"), ("2022-07", "no_message")]
+
+
+def test_extraction_reads_each_raw_chat_once(spark, export, folders, monkeypatch):
+    seen, raw = spark.sparkContext.accumulator(0), export.read("raw_chats")
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Export, "read", lambda *_: raw.mapInArrow(counting, raw.schema))
+    extraction.extract(export, folders.complete, folders.quarantine, ["chats"])
+    assert seen.value == 3
+
+
+@pytest.mark.parametrize("months", [None, Months("2022-06")])
+def test_a_broken_line_is_quarantined_with_its_text(spark, folders, tmp_path, months):
+    # A made-up document, deliberately cut off.
+    (tmp_path / "raw_chats.jsonl").write_text('{"id": "cut')
+    extraction.extract(Export(spark, str(tmp_path)), folders.complete, folders.quarantine, ["chats"], months)
+    rejects = quarantine_table(spark, folders.quarantine, "raw_chats").read()
+    assert tuples(rejects, "reason", "line") == [("malformed_json", '{"id": "cut')]
+
+
+def test_a_rebuild_sees_an_edited_rate_and_a_failed_one_keeps_the_old_table(spark, export, folders, monkeypatch):
+    Path(export.folder, "exchange_rates.parquet").unlink()
+    rate, editions = Path(export.folder, "exchange_rates", "JPY"), open_editions(spark, folders)
+    rate.parent.mkdir()
+    for value in (1, 2):
+        rate.write_text(f"{value}.0")
+        build_dataset(export, folders, PRIVACY)
+        assert tuples(editions["elements"]["superchat_stats"].read(), "totalSC") == [(500 * value,)]
+
+    bans = tuples(editions["standard"]["ban_events"].read())
+    monkeypatch.setitem(STANDARD_FORMS, "ban_events", failing)
+    with pytest.raises(Exception, match="made-up failure"):
+        build_dataset(export, folders, OTHER_PRIVACY)
+    assert tuples(spark.read.parquet(editions["standard"]["ban_events"].path)) == bans != []
+
+
+def test_salts_are_never_mixed(spark, export, folders):
+    build_dataset(export, folders, PRIVACY)
+    public, rates = open_editions(spark, folders)["standard"]["chats"], export.read("exchange_rates")
+    pseudonyms = tuples(public.read())
+    staging = extraction.extract(export, folders.staging, folders.quarantine)
+
+    with pytest.raises(publication.PrivacyError):
+        publication.publish_editions(staging, rates, folders, OTHER_PRIVACY, Months("2022-06"))
+    with pytest.raises(publication.PrivacyError):
+        erase_viewers(folders, export.read("erasure_requests"), rates, OTHER_PRIVACY)
+    assert tuples(public.read()) == pseudonyms
+
+    publication.publish_editions(staging, rates, folders, OTHER_PRIVACY)
+    assert tuples(public.read()) != pseudonyms
+    build_dataset(export, folders, PRIVACY)
+    assert tuples(public.read()) == pseudonyms
+
+
+def test_an_erasure_that_was_stopped_is_finished_and_leaves_no_trace(spark, export, folders, monkeypatch):
+    build_dataset(export, folders, PRIVACY)
+    editions, june = open_editions(spark, folders), data_files(f"{folders.complete}/chats.parquet/period=2022-06")
+    inputs = frame(spark, "authorChannelId string", [("private-id",)]), export.read("exchange_rates"), PRIVACY
+
+    def stop_at_the_complete_edition(rows):
+        assert "body" not in rows.columns, "made-up failure"
+        return rows
+
+    with monkeypatch.context() as patched, pytest.raises(AssertionError, match="made-up failure"):
+        patched.setattr("chatledger.jobs.erasure.balanced_by_month", stop_at_the_complete_edition)
+        erase_viewers(folders, *inputs)
+    erase_viewers(folders, *inputs)
+
+    assert tuples(publication.manifest(editions), "edition", "tableName", "period", "rowCount") == [
+        ("complete", "chats", "2022-06", 1),
+        ("complete", "deletion_events", "all", 1),
+        ("elements", "channels", "all", 1),
+        ("elements", "chat_stats", "all", 1),
+        ("standard", "chats", "2022-06", 1),
+        ("standard", "deletion_events", "all", 1),
+    ]
+    assert "private" not in str([pq.read_table(file).to_pylist() for file in data_files(folders.complete)])
+    assert data_files(f"{folders.complete}/chats.parquet/period=2022-06") == june
+
+
+def test_a_package_follows_its_edition_and_can_be_published_from(spark, export, folders, tmp_path):
+    build_dataset(export, folders, PRIVACY)
+    editions, targets = open_editions(spark, folders), Folders.under(str(tmp_path / "package"))
+    release.package(editions["complete"], targets.staging)
+    publication.publish_monthly_files(targets.staging, export.read("exchange_rates"), targets, PRIVACY, Months("*-05"))
+    assert stored_months(spark, targets.standard, "chats") == ["2022-05"]
+    assert pq.read_table(f"{targets.staging}/chats_2022-05.parquet").column_names == list(schemas.CHATS)[:-1]
+
+    chats = editions["complete"]["chats"]
+    chats.replace(chats.read(Months("2022-06")))
+    assert ("chats_2022-05.parquet",) not in tuples(release.package(editions["complete"], targets.staging), "fileName")
+
+    for _ in range(2):
+        release.package_elements(editions["elements"], str(tmp_path / "csv"))
+    lines = (tmp_path / "csv" / "chat_stats.csv").read_text().splitlines()
+    assert lines == [",".join(schemas.CHAT_STATS), "A,2022-05,1,0,1,0,1,0", "A,2022-06,1,0,1,0,0,0"]

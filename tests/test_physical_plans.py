@@ -11,7 +11,7 @@ from chatledger.months import Months
 from chatledger.operators.joins import flag_keys_in
 from chatledger.plans import moderation, revenue, statistics
 from chatledger.plans.normalize import normalize_chats
-from chatledger.plans.standard import Privacy, standard_chats
+from chatledger.plans.standard import Privacy, reidentification_risk, standard_chats
 from chatledger.session import session_settings
 from chatledger.sources.editions import complete_edition
 
@@ -55,13 +55,28 @@ def test_superchat_stats_scan_the_payments_once(events, plan_of):
 
 
 def test_the_months_of_an_extraction_reach_the_scan(events, plan_of):
-    june, _ = select_months(events.export.read("raw_chats"), Months(first="2022-06", last="2022-06"), set())
+    june = select_months(events.export.read("raw_chats"), Months(first="2022-06", last="2022-06"))
     for rows in normalize_chats(june):
         pushed = plan_of(rows).split("PushedFilters")[1]
         assert "GreaterThanOrEqual(timestamp" in pushed and "LessThan(timestamp" in pushed
         assert "GreaterThanOrEqual(_id,6296ac00)" in pushed
 
 
+def test_a_month_pattern_reaches_the_scan_as_a_range(events, plan_of):
+    year = events.during(Months("2022-*"))
+    for rows in (year.chats, year.superchats, year.bans):
+        pushed = plan_of(rows).split("PushedFilters")[1]
+        assert re.search(r"GreaterThanOrEqual\(timestamp,202(2-01-01|1-12-31)", pushed)
+        assert re.search(r"LessThan\(timestamp,202(3-01-01|2-12-31)", pushed)
+
+
+def test_the_reidentification_risk_reads_and_groups_the_chats_once(events, plan_of):
+    risk = reidentification_risk(events.chats)
+    risk.collect()
+    plan = plan_of(risk).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "SortAggregate" not in plan and "Generate" not in plan
+
+
 def test_normalising_and_pseudonymising_need_no_shuffle_and_no_python(events, plan_of):
     plan = plan_of(standard_chats(events.chats, Privacy("made up")))
     assert "Exchange" not in plan and "Python" not in plan

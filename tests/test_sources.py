@@ -16,12 +16,13 @@ from chatledger.events import Events
 from chatledger.functions.text import EMOJI_PLACEHOLDER
 from chatledger.months import Months
 from chatledger.queries.backfills import flatten_message_runs
+from chatledger.sources import files
 from chatledger.sources.editions import elements_edition
 from chatledger.sources.export import Export, SchemaError
-from chatledger.sources.loads import KeyedTable
+from chatledger.sources.loads import KeyedTable, LoadLog
 from chatledger.sources.monthly_files import read_monthly_files, write_monthly_files
 from chatledger.sources.tables import CsvTable, MonthlyTable, ParquetTable, Versioned
-from chatledger.workspace import scratch_folder
+from chatledger.workspace import Steps, scratch_folder
 from tests.builders import at, ban, data_files, frame, superchat, tuples
 
 MONTHLY = {"value": "int", "period": "string"}
@@ -163,20 +164,58 @@ def test_monthly_files_are_named_replaced_and_chosen_by_pattern(spark, tmp_path)
     assert read("superchats_*.parquet") == []
 
 
-def test_a_keyed_table_keeps_the_latest_rows_through_snapshots_and_repeated_loads(spark, tmp_path):
+def test_a_keyed_table_keeps_the_latest_rows_through_compaction_and_repeated_loads(spark, tmp_path):
     schema = {"key": "string", "value": "int"}
-    table = KeyedTable(spark, str(tmp_path), schema, ("key",), snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ("key",), compact_after=2)
     loads = [(0, [("a", 0), ("b", 0)]), (1, [("a", 1)]), (2, [("c", 2)]), (2, [("c", 2)]), (3, [("c", 3)])]
     for load, rows in loads:
         table.upsert(frame(spark, schema, rows), load)
 
     assert tuples(table.read()) == [("a", 1), ("b", 0), ("c", 3)]
     assert tuples(table.read(before=2)) == [("a", 1), ("b", 0)]
-    assert spark.read.parquet(f"{tmp_path}/load=2").count() == 3
+    assert tuples(spark.read.parquet(f"{tmp_path}/compacted"), "key", "value") == [("a", 1), ("b", 0)]
+    assert not any("load=0" in file for file in table.read().inputFiles())
     with pytest.raises(ValueError, match="checkpoint lost"):
         table.upsert(frame(spark, schema, [("a", 9)]), 0)
 
 
+def test_a_log_is_compacted_period_by_period(spark, tmp_path):
+    log = LoadLog(spark, str(tmp_path), MONTHLY, compact_after=3)
+    for load in range(8):
+        log.write(frame(spark, MONTHLY, [(load, "2022-02" if load else "2022-01")]), load)
+
+    assert tuples(log.read(), "value") == [(load,) for load in range(8)]
+    assert tuples(log.read(["2022-02"], before=6), "value") == [(load,) for load in range(1, 6)]
+    assert len({file.rpartition("/")[0] for file in log.read().inputFiles()}) == 3
+
+
+def test_a_replacement_stopped_while_copying_is_read_from_its_draft(spark, tmp_path, monkeypatch):
+    table, overwrite = ParquetTable(spark, str(tmp_path / "table"), {"id": "bigint"}), ParquetTable._overwrite
+    table.replace(spark.range(2))
+
+    def stopping(self, rows):
+        overwrite(self, rows.limit(0) if self == table else rows)
+        assert self != table, "made-up stop"
+
+    with monkeypatch.context() as patched, pytest.raises(AssertionError, match="made-up stop"):
+        patched.setattr(ParquetTable, "_overwrite", stopping)
+        table.replace(spark.range(3))
+    assert table.read().count() == 3
+
+    table.replace(table.read().where("id = 2"))
+    assert tuples(table.read()) == [(2,)]
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path)) == 1
+
+
+def test_steps_are_removed_when_released_or_at_the_end(spark):
+    with Steps(spark) as steps:
+        tables = [steps.store(spark.range(1)) for _ in range(2)]
+        first, second = (table.inputFiles()[0] for table in tables)
+        steps.release(tables[0])
+        assert not files.exists(spark, first) and files.exists(spark, second)
+    assert not files.exists(spark, second)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
