@@ -56,8 +56,8 @@ def predict_video_revenue(
         VectorAssembler(inputCols=list(sizes), outputCol="features"),
         LinearRegression(labelCol="target", regParam=0.05),
     ]
-    target, prediction = F.col("target"), F.greatest("prediction", F.lit(0.0))
-    predicted = predict_held_out(examples, stages, folder)
+    target, prediction = F.col("target"), F.col("score")
+    predicted = predict_held_out(examples, stages, folder, F.greatest("prediction", F.lit(0.0)), 0.0)
     mean = examples.where(~F.col("heldOut")).agg(F.avg(target)).first()[0] or 0.0
     errors = predicted.agg(
         F.avg((prediction - target) ** 2).alias("meanSquaredError"),

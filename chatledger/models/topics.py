@@ -2,14 +2,13 @@
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.operators.joins import flag_keys_in
 from chatledger.sources.tables import no_rows
-from chatledger.workspace import materialize
+from chatledger.workspace import Steps, materialize
 
 TOPIC_MIX = {"videoId": "string", "topic": "int", "weight": "double", "topTerms": "string"}
 
@@ -27,36 +26,42 @@ def topic_terms(body: Column | str) -> Column:
 
 
 def stream_topics(
-    chats: DataFrame, topics: int = 12, vocabulary_size: int = 2000, passes: int = 20, seed: int = 1
+    chats: DataFrame, topics: int = 12, buckets: int = 2**16, passes: int = 30, seed: int = 1
 ) -> DataFrame:
     """Each stream's ``weight`` of every topic, summing to 1, with the terms that set the topic apart.
 
-    A stream is one document. It holds each term of the vocabulary once for every doubling of the chats
-    that use it, which keeps floods from dominating and bounds the size of the busiest stream.
+    A stream is one document, and every pass learns from all of them. Every term counts, hashed to one
+    of ``buckets``. A stream holds a bucket once for every doubling of the chats that use it, which keeps
+    floods from dominating and bounds the busiest stream. One without any term gets the even prior mix.
     """
-    usage = materialize(
-        chats.select("videoId", F.explode_outer(topic_terms("body")).alias("term"))
-        .groupBy("videoId", "term")
-        .agg(F.ceil(F.log2(F.count("*") + 1)).cast("int").alias("mentions"))
-    )
-    spread = usage.dropna().groupBy("term").count()
-    commonest = spread.orderBy(F.desc("count"), "term").limit(vocabulary_size)
-    vocabulary = [row.term for row in commonest.collect()]
-    if not vocabulary:
-        return no_rows(chats.sparkSession, TOPIC_MIX)
-    mentioned = F.when(F.col("known"), F.array_repeat("term", "mentions"))
-    bags = (
-        flag_keys_in(usage, commonest, ["term"], "known")
-        .groupBy("videoId")
-        .agg(F.flatten(F.collect_list(mentioned)).alias("terms"))
-        # Inference is slow for so few bytes, so the documents are spread over all cores.
-        .repartition(chats.sparkSession.sparkContext.defaultParallelism, "videoId")
-    )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    documents = materialize(counter.transform(bags).drop("terms"))
-    learner = LDA(k=topics, maxIter=passes, subsamplingRate=0.1, learningOffset=1.0, seed=seed)
-    model = learner.fit(documents)
-    labels = F.lit(_labels(model.topicsMatrix().toArray(), vocabulary))
+    spark = chats.sparkSession
+    with Steps(spark) as steps:
+        usage, totals = steps.store_with(
+            chats.select("videoId", F.explode_outer(topic_terms("body")).alias("term"))
+            .groupBy("videoId", "term")
+            .count()
+            .withColumn("code", F.when(F.col("term").isNotNull(), F.xxhash64("term")))
+            # This is where HashingTF puts a whole number.
+            .withColumn("bucket", F.when(F.col("term").isNotNull(), F.pmod(F.hash("code"), F.lit(buckets)))),
+            terms=F.count("term"),
+        )
+        if not totals["terms"]:
+            return no_rows(spark, TOPIC_MIX)
+        mentions = F.array_repeat(F.min("code"), F.ceil(F.log2(F.sum("count") + 1)).cast("int"))
+        bags = (
+            usage.groupBy("videoId", "bucket")
+            .agg(F.array_compact(mentions).alias("codes"))
+            # Inference is slow for so few bytes, so the documents are spread over all cores.
+            .repartition(spark.sparkContext.defaultParallelism, "videoId")
+            .groupBy("videoId")
+            .agg(F.flatten(F.collect_list("codes")).alias("codes"))
+        )
+        counter = HashingTF(numFeatures=buckets, inputCol="codes", outputCol="features")
+        documents = materialize(counter.transform(bags).drop("codes"))
+        # The priors are faint, since that of a topic is spread over all buckets, used or not.
+        learner = LDA(k=topics, optimizer="em", maxIter=passes, seed=seed)
+        model = learner.setParams(docConcentration=[1.1], topicConcentration=1.01).fit(documents).toLocal()
+        labels = F.lit(_labels(model.topicsMatrix().toArray(), usage))
     weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(1 / topics)
     return (
         model.transform(documents)
@@ -65,7 +70,10 @@ def stream_topics(
     )
 
 
-def _labels(counts: np.ndarray, vocabulary: list[str], terms: int = 8) -> list[str]:
-    """Name each topic by the terms that are both frequent in it and rare in the others."""
-    relevance = counts * counts / counts.sum(axis=1, keepdims=True)
-    return [" ".join(vocabulary[i] for i in np.argsort(-topic)[:terms]) for topic in relevance.T]
+def _labels(counts: np.ndarray, usage: DataFrame, terms: int = 8) -> list[str]:
+    """Name each topic by the commonest terms of the buckets that are frequent in it and rare in the others."""
+    relevance = counts * counts / (1 + counts.sum(axis=1, keepdims=True))
+    telling = np.argsort(-relevance, axis=0)[:terms].T
+    used = usage.where(F.col("bucket").isin(telling.ravel().tolist())).groupBy("bucket", "term").sum("count")
+    names = dict(used.groupBy("bucket").agg(F.max_by("term", F.struct("sum(count)", "term"))).collect())
+    return [" ".join(names[bucket] for bucket in topic if bucket in names) for topic in telling.tolist()]

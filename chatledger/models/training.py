@@ -8,13 +8,11 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
-from chatledger.operators.joins import stack
-from chatledger.operators.ranking import sum_before
 from chatledger.sources import files
 from chatledger.sources.reports import report_metrics
 from chatledger.workspace import materialize
@@ -32,15 +30,19 @@ def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(files.join(folder, "model"))
 
 
-def predict_held_out(examples: DataFrame, stages: Sequence, folder: str) -> DataFrame:
-    """Fit a pipeline, save it, and apply the reloaded model to the held-out examples.
+def predict_held_out(
+    examples: DataFrame, stages: Sequence, folder: str, score: Column, unlearned: float
+) -> DataFrame:
+    """Fit a pipeline, save it, and add the reloaded model's ``score`` to the held-out examples.
 
-    A saved model is never overwritten, so each training run needs a folder of its own.
+    A saved model is never overwritten, so each training run needs a folder of its own. If there is
+    nothing to learn from, no model is saved and every score is ``unlearned``.
     """
-    training = examples.where(~F.col("heldOut"))
-    model = Pipeline(stages=list(stages)).fit(stack([training, _blank_examples(training)]))
-    model.save(files.join(folder, "model"))
-    return load_model(folder).transform(examples.where("heldOut"))
+    training, held_out = examples.where(~F.col("heldOut")), examples.where("heldOut")
+    if training.isEmpty():
+        return held_out.withColumn("score", F.lit(unlearned))
+    Pipeline(stages=list(stages)).fit(training).save(files.join(folder, "model"))
+    return load_model(folder).transform(held_out).withColumn("score", score)
 
 
 def classify(
@@ -48,41 +50,20 @@ def classify(
 ) -> Outcome:
     """Score the held-out examples by logistic regression on their ``label`` and optional ``weight``."""
     learner = LogisticRegression(
-        labelCol="target", weightCol="weight", regParam=penalty, maxIter=25, tol=1e-4
+        family="binomial", labelCol="target", weightCol="weight", regParam=penalty, maxIter=25, tol=1e-4
     )
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
     numeric = materialize(examples.withColumns({"target": F.col("label").cast("double"), "weight": weight}))
-    predicted = predict_held_out(numeric, [*features, learner], folder)
-    score = vector_to_array("probability")[1].alias("score")
-    scored = materialize(predicted.select(*columns, "label", score))
+    predicted = predict_held_out(numeric, [*features, learner], folder, vector_to_array("probability")[1], 0.5)
+    scored = materialize(predicted.select(*columns, "label", "score"))
     metrics = {"areaUnderROC": area_under_roc(scored)}
     report_metrics(examples.sparkSession, metrics, folder)
     return Outcome(scored, metrics)
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a true ``label`` outscores a false one; None unless both occur.
-
-    Scores are compared to six decimals, so that the window sees at most a million rows.
-    """
-    hits, misses = F.col("hits"), F.col("misses")
-    levels = (
-        scored.groupBy(F.floor(F.col("score") * 1_000_000).alias("level"))
-        .agg(F.count_if("label").cast("double").alias("hits"), F.count_if(~F.col("label")).alias("misses"))
-        .withColumn("beaten", sum_before("misses", [], "level") + misses / 2)
-    )
-    return levels.agg(F.try_divide(F.sum(hits * F.col("beaten")), F.sum(hits) * F.sum(misses))).first()[0]
-
-
-def _blank_examples(training: DataFrame) -> DataFrame:
-    """Two examples without features, with a ``target`` of 0 and of 1.
-
-    They are a faint prior, which keeps the fit defined when there is little or nothing to learn from.
-    """
-    blanks = {
-        field.name: F.lit(0 if isinstance(field.dataType, NumericType) else "").cast(field.dataType)
-        for field in training.schema
-        if isinstance(field.dataType, NumericType | StringType)
-    }
-    blanks |= {"target": F.col("id").cast("double"), "weight": F.lit(1)}
-    return training.sparkSession.range(0, 2, 1, 1).select(*[blank.alias(n) for n, blank in blanks.items()])
+    """The chance that a true ``label`` outscores a false one; None unless both occur."""
+    labelled = scored.select(F.col("label").cast("double"), "score").dropna()
+    if labelled.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(labelled)

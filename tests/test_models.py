@@ -1,5 +1,7 @@
 """The models return the right rows, do well on held-out data, and never see its labels."""
 
+import itertools
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -15,6 +17,7 @@ from chatledger.models.recommendations import recommend_channels
 from chatledger.models.revenue import predict_video_revenue
 from chatledger.models.segments import segment_viewers
 from chatledger.models.topics import stream_topics
+from chatledger.models.training import area_under_roc
 from chatledger.models.training import area_under_roc, load_model
 from chatledger.queries import models
 from chatledger.queries.defaults import HELD_OUT_FROM, HELD_OUT_MONTH
@@ -52,7 +55,7 @@ def test_toxicity(events, sample_dir, tmp_path):
         GROUP BY id HAVING min(timestamp) >= '{HELD_OUT_FROM}'"""
 
     assert_matches_sql(rows.drop("score"), examples, sample_dir)
-    assert metrics["areaUnderROC"] == pytest.approx(pairwise_auc(rows.toPandas()), abs=1e-3)
+    assert metrics["areaUnderROC"] == pytest.approx(pairwise_auc(rows.toPandas()), abs=1e-9)
     assert metrics["areaUnderROC"] >= 0.75
     assert_same_scores(rows.toPandas(), blind.toPandas(), ["id"], "score")
 
@@ -184,6 +187,24 @@ def test_topics_separate_streams_that_talk_about_different_things(spark):
         assert terms.split()[0] in subjects[video[:4]]
 
 
+def test_topics_separate_streams_that_differ_only_in_rare_words(spark):
+    # Made-up words: all streams share 2,200, and each half has 1,000 more, of which a stream uses half.
+    words = ["".join(letters) for letters in itertools.product("abcdefghij", repeat=4)]
+    own = {"a": words[2200:3200], "b": words[3200:4200]}
+    rows = [(f"{half}{n}", " ".join(words[:2200])) for half in own for n in range(12)]
+    rows += [(f"{half}{n}", " ".join(random.Random(n).sample(own[half], 500))) for half in own for n in range(12)] * 16
+
+    mix = stream_topics(frame(spark, "videoId string, body string", rows), topics=2).toPandas()
+
+    main = mix.loc[mix.groupby("videoId").weight.idxmax()]
+    assert len(set(zip(main.videoId.str[0], main.topic))) == main.topic.nunique() == 2
+
+
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):
+    scored = frame(spark, "label boolean, score double", [(False, 1e-9), (True, 2e-9), (False, 2e-9), (None, 1.0)])
+    assert area_under_roc(scored) == 0.75 and area_under_roc(scored.where("NOT label")) is None
+
+
 def test_models_give_one_finite_answer_per_key_on_awkward_rows(spark, awkward_dir):
     keys = {
         models.toxic_chat_classifier: ["id"],
