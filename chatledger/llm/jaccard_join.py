@@ -2,7 +2,8 @@
 
 Exact copies are collapsed, and the chosen-path join connects the sketches of what is left into
 clusters. An exact check on the n-grams themselves follows within each cluster, in tiles of bounded
-size, so no link is false and each is counted once.
+size, so no link is false and each is counted once. Counting takes every tile of a cluster. Classes
+alone take a ring of tiles, and then only the tiles of the texts that the ring left unconnected.
 """
 
 from functools import partial
@@ -12,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.chosen_path import ChosenPaths, sketch_sets
 from chatledger.llm.frames import digest, restore, set_aside, text_of
-from chatledger.llm.links import TALLIES, distinct_items, spanning_roots, summarize
+from chatledger.llm.links import TALLIES, components, distinct_items, spanning_roots, summarize
 from chatledger.llm.tasks import bounds_of, group_bounds, map_groups, slices, text_function
 from chatledger.llm.words import ngram_hashes, split_words
 from chatledger.operators.graphs import connected_components
@@ -27,6 +28,8 @@ from chatledger.workspace import Steps, materialize
 _TILE = ["label", "low", "high"]
 _BLOCK_SHINGLES = 400_000
 _MATRIX_COLUMNS = 4096
+# In a ring of up to so many blocks, each is next to every other.
+_RING_BLOCKS = 3
 
 
 def link_documents(
@@ -46,7 +49,7 @@ def link_documents(
     a null or blank text links with nothing. Repeated rows link with each other, and a null id is
     never a class's smallest.
     """
-    linked = _linked(docs, paths, words, id, text, block_rows)
+    linked = _linked(docs, paths, words, id, text, block_rows, counting=True)
     results = {"class_id": F.coalesce("smallest", "id"), "n_links": F.coalesce("links", F.lit(0))}
     return restore(linked, docs, results)
 
@@ -59,8 +62,11 @@ def drop_near_copies(
     text: str = "text",
     block_rows: int = 512,
 ) -> DataFrame:
-    """Keep exactly one row of each class of ``link_documents``: one with the smallest id."""
-    rows = _linked(docs, paths, words, id, text, block_rows)
+    """Keep exactly one row, with the smallest id, of each class of ``link_documents``.
+
+    Equal blank texts, null among them, count as copies here too.
+    """
+    rows = _linked(docs, paths, words, id, text, block_rows, counting=False)
     alone, smallest = F.col("links").isNull(), F.col("smallest").eqNullSafe(F.col("id"))
     firsts = rows.where(~alone & smallest)
     # Only repeated ids need a tie broken, which would shuffle the texts a second time.
@@ -80,16 +86,33 @@ def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray
     return shingles[whole], bounds_of(whole)[words.bounds]
 
 
-def _linked(docs: DataFrame, paths: ChosenPaths, words: int, id: str, text: str, block_rows: int) -> DataFrame:
+def _linked(
+    docs: DataFrame, paths: ChosenPaths, words: int, id: str, text: str, block_rows: int, counting: bool
+) -> DataFrame:
+    """The rows with their ``summarize`` columns. Without ``counting``, ``links`` is only a lower bound."""
     rows = set_aside(docs, id=F.col(id).cast("long"), text=text_of(text), digest=digest(text_of(text)))
     sketch = text_function(docs.sparkSession, partial(_sketch, words), "sketch binary, shingles long")
+
+    def check(members: DataFrame, partners: Column) -> DataFrame:
+        tiles = _tiles(rows, members, partners)
+        return steps.store(map_groups(tiles, _TILE, partial(_check, words, paths.threshold), TALLIES))
+
     with Steps(docs.sparkSession) as steps:
         sketched = rows.select("id", "digest", sketch("text").alias("made")).select("*", "made.*")
-        items = steps.store(distinct_items(sketched, "sketch", "shingles")).where("shingles > 0")
-        clusters = connected_components(paths.connect(steps, items.select("node", "sketch")))
-        members = steps.store(_in_blocks(clusters.join(items, "node"), block_rows))
-        tallies = map_groups(_tiles(rows, members), _TILE, partial(_check, words, paths.threshold), TALLIES)
-        summary = materialize(summarize(items, steps.store(tallies)))
+        items = steps.store(distinct_items(sketched, "sketch", "shingles"))
+        worded = items.where("shingles > 0")
+        clusters = connected_components(paths.connect(steps, worded.select("node", "sketch")))
+        clustered = clusters.join(worded.drop("sketch"), "node")
+        members, most = steps.store_with(_in_blocks(clustered, ["label"], block_rows), blocks=F.max("blocks"))
+        block, blocks = F.col("block"), F.col("blocks")
+        ring = F.array_distinct(F.array(*[F.pmod(block + step, blocks) for step in (-1, 0, 1)]))
+        tallies = check(members, _below(blocks) if counting else ring)
+        if not counting and (most["blocks"] or 0) > _RING_BLOCKS:
+            regrouped = _loose_first(members.where(blocks > _RING_BLOCKS), tallies, block_rows)
+            regrouped, left = steps.store_with(regrouped, texts=F.count("*"))
+            if left["texts"]:
+                tallies = stack([tallies, check(regrouped, _below(F.col("partners")))])
+        summary = materialize(summarize(worded if counting else items, tallies))
     return lookup_join(rows, summary.hint("merge"), ["digest"])
 
 
@@ -98,20 +121,46 @@ def _sketch(words: int, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([sketch_sets(shingles, bounds), np.diff(bounds)], ["sketch", "shingles"])
 
 
-def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
-    """Deal each cluster out to as many ``blocks`` as keep a block's texts and n-grams few."""
+def _in_blocks(members: DataFrame, group: list[str], block_rows: int) -> DataFrame:
+    """Deal each group out to as many ``blocks`` as keep the texts and n-grams of a ``block`` few."""
     needed = F.greatest(F.count("*") / block_rows, F.sum("shingles") / _BLOCK_SHINGLES)
-    clusters = members.groupBy("label").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-    dealt = lookup_join(members.select("digest", "node", "weight", "label"), clusters, ["label"])
-    return dealt.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
+    groups = members.groupBy(*group).agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
+    return lookup_join(members, groups, group).withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
+
 
+def _loose_first(members: DataFrame, tallies: DataFrame, block_rows: int) -> DataFrame:
+    """Deal anew the clusters that aren't yet one part, with the texts outside their main part in front.
 
-def _tiles(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Each clustered text, once for every pair of blocks ``low`` and ``high`` that it takes part in."""
+    These have all blocks of the cluster as ``partners``, whereas the main part has only theirs.
+    """
+    parts = components(tallies.join(members, "node", "left_semi")).toDF("node", "part")
+    parted = members.drop("block", "blocks").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    sizes = parted.groupBy("label", "part").count()
+    main = sizes.groupBy("label").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    sided = lookup_join(parted, main, ["label"]).withColumn("loose", F.col("part") != F.col("main"))
+    dealt = _in_blocks(sided, ["label", "loose"], block_rows)
+    loose, front, back = F.col("loose"), F.col("front"), F.col("back")
+    counts = dealt.groupBy("label").agg(
+        F.max(F.when(loose, F.col("blocks"))).alias("front"), F.max(F.when(~loose, F.col("blocks"))).alias("back")
+    )
+    return lookup_join(dealt, counts.dropna(), ["label"], "inner").withColumns(
+        {
+            "block": F.col("block") + F.when(loose, 0).otherwise(front),
+            "partners": F.when(loose, front + back).otherwise(front),
+        }
+    )
+
+
+def _below(end: Column) -> Column:
+    return F.sequence(F.lit(0), end - 1)
+
+
+def _tiles(rows: DataFrame, members: DataFrame, partners: Column) -> DataFrame:
+    """Each member's text, once for each tile ``low``, ``high`` of its block and one of its partner blocks."""
     # The members grow with the corpus, so they are never broadcast, however few they happen to be.
     clustered = lookup_join(rows.select("digest", "text"), members.hint("merge"), ["digest"], "inner")
     texts = clustered.drop("digest").distinct()
-    paired = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = texts.withColumn("other", F.explode(partners))
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
 

@@ -28,13 +28,17 @@ def distinct_items(rows: DataFrame, *content: str) -> DataFrame:
     )
 
 
+def components(tallies: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the ``label`` of all that it is connected to."""
+    return connected_components(tallies.where("node != root").select("node", "root").toDF("src", "dst"))
+
+
 def summarize(items: DataFrame, tallies: DataFrame) -> DataFrame:
     """For each ``digest`` with copies or links: its ``links``, and its group's ``label`` and ``smallest`` id."""
-    edges = tallies.where("node != root").select(F.col("node").alias("src"), F.col("root").alias("dst"))
     members = (
         items.select("node", "digest", "weight", "smallest")
         .join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(edges), "node", "left")
+        .join(components(tallies), "node", "left")
         .withColumn("links", F.coalesce("links", F.lit(0)) + F.col("weight") - 1)
         .withColumn("label", F.coalesce("label", "node"))
         .where("links > 0")

@@ -30,7 +30,11 @@ def test_links_and_classes_match_brute_force(spark, paths, block_rows):
     texts += [f"{shared} {prose(random, 50)}" for _ in range(60)] + ["Two words", "two\nWORDS"]
     random.shuffle(texts)
     linked = link_documents(documents(spark, texts), paths, block_rows=block_rows)
-    assert by_id(linked, "n_links", "class_id") == brute_force(texts)
+    expected = brute_force(texts)
+    assert by_id(linked, "n_links", "class_id") == expected
+    kept = drop_near_copies(documents(spark, texts), paths, block_rows=block_rows)
+    worded = {id for id, text in enumerate(texts) if (text or "").encode().split()}
+    assert set(by_id(kept, "doc_id")) & worded == {first for _, first in expected} & worded
 
 
 def test_pairs_at_the_threshold_are_recalled_and_those_just_below_are_not_linked(spark):
@@ -52,4 +56,4 @@ def test_exactly_one_row_of_each_class_stays(spark):
     text, other = prose(Random(6), 100), prose(Random(7), 100)
     ids = [4, 4, 4, 9, None, None, None, 5, 6]
     texts = [text, text, text + " more", text, text, other, other, "", ""]
-    assert by_id(drop_near_copies(documents(spark, texts, ids)), "doc_id") == [4, 5, 6, None]
+    assert by_id(drop_near_copies(documents(spark, texts, ids)), "doc_id") == [4, 5, None]
