@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 
 def text_of(column: str) -> Column:
-    """A text column in which null is the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column in which null is the empty text, and bytes that make no UTF-8 are U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def digest(content: Column) -> Column:

@@ -47,9 +47,10 @@ def docs(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def odd_rows(spark):
-    """Nulls in every column, repeated rows and ids, a very long text, and clashing names."""
+    """Nulls in every column, repeated rows and ids, a very long text, broken UTF-8, and clashing names."""
     texts = [*ODD_TEXTS, " ".join(map(str, range(40_000))) + " end", "twice", "twice", "no id"]
     rows = documents(spark, texts, [*range(len(texts) - 3), 3, 3, None])
+    rows = rows.union(spark.sql("SELECT 100L, CAST(X'61FF62E2' AS STRING)"))
     some = partial(F.when, F.col("doc_id") % 3 > 0)
     columns = {"html": F.col("text"), "lang": some("en"), "label": some(1)}
     columns["embedding"] = some(F.array(F.length("text")))
