@@ -33,7 +33,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies. Blank texts are in no group."""
+    """Keep the first document of each group of exact and near copies. Emptied texts form one group."""
     return drop_near_copies(docs)
 
 
