@@ -148,7 +148,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     inbox, folders, privacy = Inbox(spark, options.inbox), options.dataset, _privacy(options)
     runner = Runner(files.join(folders.live, "progress"), options.interval, options.state_partitions)
     collections = ("chats", "superchats")
-    await_all(chain(*(ingest_and_publish(inbox, runner, folders, name, privacy) for name in collections)))
+    with publication.consistent_privacy(spark, folders, privacy, rewrites_all=False):
+        await_all(chain(*(ingest_and_publish(inbox, runner, folders, name, privacy) for name in collections)))
     return publication.manifest(open_editions(spark, folders, privacy.linkable))
 
 

@@ -9,16 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chatledger.queries.extraction import EVENTS_SQL
-from chatledger.schemas import RAW_TABLES
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run a statement over the raw tables in a folder."""
+    """Run a statement over the Parquet tables in a folder."""
     with duckdb.connect() as database:
-        for name in RAW_TABLES:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         return database.sql(sql).to_arrow_table()
 
 

@@ -12,8 +12,8 @@ from tests.builders import chat, superchat, write_export
 @pytest.fixture
 def export(spark, tmp_path, monkeypatch) -> str:
     monkeypatch.setattr(cli, "create_session", lambda name: spark)
-    tables = {"raw_chats": [chat()], "raw_superchats": [superchat()], "raw_channels": [(0, "A")]}
-    return write_export(tmp_path / "export", exchange_rates=[("JPY", 1.0)], **tables)
+    tables = {"raw_chats": [chat()], "raw_superchats": [superchat()], "raw_channels": [(0, "A", "Alpha")]}
+    return write_export(tmp_path / "export", exchange_rates=[("JPY", 1.0)], erasure_requests=[(0, "u1")], **tables)
 
 
 def test_the_monthly_routine(export, tmp_path, monkeypatch, capsys):
@@ -25,10 +25,19 @@ def test_the_monthly_routine(export, tmp_path, monkeypatch, capsys):
     cli.main(["publish", *folders, "--months=2022-*", "--linkable", "--time-unit=minute"])
     cli.main(["reconcile", *folders, "--months=2022-03", "--linkable"])
     cli.main(["package", folders[1], str(tmp_path / "download"), "--linkable"])
+    for edition in ("complete", "elements"):
+        cli.main(["package", folders[1], str(tmp_path / edition), f"--edition={edition}"])
+    cli.main(["publish-files", export, str(tmp_path / "complete"), str(tmp_path / "flat")])
+    cli.main(["analyze", f"{tmp_path}/elements", f"{tmp_path}/roster", "--agency=Independents", "--month=2022-03"])
+    earlier = shutil.copytree(f"{folders[1]}/standard", f"{tmp_path}/earlier")
+    cli.main(["erase", *folders, "--linkable", "--time-unit=minute"])
+    cli.main(["diff", earlier, f"{folders[1]}/standard", "--linkable"])
 
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|elements|channels|all|1|1|" in shown and "|standard|superchats|2022-03|1|1|" in shown
     assert "|2022-03|1|0|1|1|1|1|1|true|" in shown and "|chats_2022-03.parquet|1|1|" in shown
+    assert "|Alpha|0|0|1|1.0|" in shown and "|chats|2022-03|1|0|0|1|true|" in shown
+    assert (tmp_path / "flat" / "standard" / "chats_2022-03.parquet").exists()
 
 
 def test_the_streaming_commands(export, tmp_path, monkeypatch, capsys):
