@@ -22,6 +22,9 @@ from chatledger.llm.words import split_words
 _TABLES = {"path": (1 << 14, 12), "words": (1 << 12, 4)}
 _SHAPE_MEASURES = 7
 _HIDDEN = 16
+# A sample shows most words too seldom to judge by them. So their embeddings stay small, and a block's
+# mean includes some neutral words, which keeps a short block from being decided by one.
+_WORD_LIMIT, _NEUTRAL_WORDS = 0.15, 8
 _BOTH_WAYS = np.array([[0], [1]])
 _LANDMARKS = {"article", "aside", "footer", "form", "header", "main", "nav"}
 
@@ -53,7 +56,7 @@ class PageBatch:
         word_block, word_rows = words.owners(), (words.hashes() % _TABLES["words"][0]).view(np.int64)
         bags = {
             "path": _Bag(path_block, np.concatenate(path_rows), np.ones(len(path_block))),
-            "words": _Bag(word_block, word_rows, 1 / words.counts[word_block]),
+            "words": _Bag(word_block, word_rows, 1 / (words.counts[word_block] + _NEUTRAL_WORDS)),
         }
         sentence = [text[-1] in ".!?。" for text in texts]
         steps = np.minimum([closed, opened], 4) / 2
@@ -90,6 +93,7 @@ class BlockLabeller:
                 means[name][used] += 0.1 * (gradient[used] - means[name][used])
                 squares[name][used] += 0.01 * (gradient[used] ** 2 - squares[name][used])
                 self.weights[name][used] -= size * means[name][used] / (np.sqrt(squares[name][used]) + 1e-5)
+            self.weights["words"] = self.weights["words"].clip(-_WORD_LIMIT, _WORD_LIMIT)
 
     def gradients(self, batch: PageBatch, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean cross-entropy."""
@@ -151,10 +155,11 @@ class BlockLabeller:
 
 @lru_cache(maxsize=1 << 14)
 def _path_rows(path: tuple[Element, ...]) -> np.ndarray:
-    """The hashed tags and roles of a path, its leaf, and each landmark with the one around it."""
+    """The hashed tags and roles of a path, its leaf, and its landmarks in pairs and as a whole."""
     marks = [element.role or element.tag for element in path if element.role or element.tag in _LANDMARKS]
     tokens = {part for element in path for part in element if part} | {f"leaf {path[-1].tag}"}
     tokens |= {f"{outer} > {inner}" for outer, inner in pairwise(["", *marks, ""])}
+    tokens |= {" / ".join(["", *marks]), " / ".join(["", *marks, path[-1].tag])}
     return np.array(sorted(zlib.crc32(token.encode()) % _TABLES["path"][0] for token in tokens))
 
 

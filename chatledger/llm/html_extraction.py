@@ -24,7 +24,7 @@ def learn_labeller(
     sample_pages: int = 200,
     sample_page_bytes: int = 250_000,
     layouts: int = 1600,
-    epochs: int = 4,
+    epochs: int = 6,
 ) -> BlockLabeller:
     """Train the labeller on a bounded sample of pages, labelled by their own markup, and on ``layouts``.
 
