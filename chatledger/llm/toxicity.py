@@ -93,12 +93,15 @@ def learn_toxicity(
     learner: Ftrl = Ftrl(),
     max_examples: int = 50_000,
     shard_bytes: int = 48 << 20,
+    miss_cost: float = 4.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of the ``max_examples`` labelled ids with the smallest hashes.
 
-    A task learns from about ``shard_bytes`` of text. Rows without an id or a label are ignored, an id
-    with several labels takes the highest, and equal examples count once. Without examples, the model
-    scores every text 0.5.
+    A task learns from about ``shard_bytes`` of text. The odds of label 1 are multiplied by ``miss_cost``,
+    so a score of 0.5 is the best cut if a miss costs so many false alarms.
+
+    Rows without an id or a label are ignored, an id with several labels takes the highest, and equal
+    examples count once. Without examples, the model scores every text 0.5.
     """
     ship_library(docs.sparkSession)
     given = labels.select(id, (F.col(label).cast("double") > 0).cast("int")).toDF("id", "label").dropna()
@@ -125,7 +128,8 @@ def learn_toxicity(
             .agg((F.sum("weight") / shards).alias("weight"))
             .toArrow()
         )
-    return ToxicityModel(model["feature"].to_numpy(), model["weight"].to_numpy())
+    features, weights = model["feature"].to_numpy(), model["weight"].to_numpy()
+    return ToxicityModel(features, weights + math.log(miss_cost) * (features == _INTERCEPT))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
