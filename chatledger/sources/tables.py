@@ -272,7 +272,9 @@ class MonthlyCsvTable(CsvTable):
         self._put_months(rows)
 
     def _put_months(self, rows: DataFrame) -> list[str]:
-        divided = rows.select(*self.schema, F.col("period").alias("month")).repartition("month")
+        # A fixed count, or Spark would leave all these small files to one task.
+        tasks = self.spark.sparkContext.defaultParallelism
+        divided = rows.select(*self.schema, F.col("period").alias("month")).repartition(tasks, "month")
         writer = divided.sortWithinPartitions("month", *self.order).write.partitionBy("month")
         files.make_folder(self.spark, self.path)
         with self.draft() as draft:
