@@ -48,7 +48,7 @@ class Steps(ExitStack):
         self._removers[table] = remover
         return table
 
-    def store_with(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    def store_with(self, rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
         """Store rows, and compute totals over them in the same job."""
         seen = Observation()
         table = self.store(rows.observe(seen, *[total.alias(name) for name, total in totals.items()]))
