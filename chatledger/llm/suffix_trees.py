@@ -26,6 +26,7 @@ from chatledger.llm.words import combine, doubling_lengths, prefix_hashes, split
 # At most so many prefixes of each length are crowded, which bounds their table at 32 MB a length.
 _MOST_GROUPS = 1 << 22
 _GROUPS_PER_PARTITION = 8
+_LEAVES_PER_SUFFIX = 4
 _LEAF = np.dtype([("passage", np.int64), ("start", np.int32)])
 
 
@@ -87,15 +88,9 @@ class _Forest:
 
     def deep_leaves(self, batch: pa.RecordBatch):
         """Build each group's subtrees, and pack the leaves below their deep internal nodes by place."""
-        for suffixes in _unpack(batch, self._suffix):
-            inner, node = np.arange(len(suffixes)), np.zeros(len(suffixes), np.uint64)
-            for edge in [*suffixes["path"].T, suffixes["last"] >> 32, suffixes["last"].astype(np.uint32)]:
-                _, node, sizes = np.unique(node << 32 | edge[inner], return_inverse=True, return_counts=True)
-                # A child with one suffix is a leaf, and isn't read any further.
-                branching = (sizes[node] > 1) | suffixes["copied"][inner]
-                inner, node = inner[branching], node[branching].astype(np.uint64)
-            leaves = suffixes["leaf"][inner]
-            yield _pack(leaves, _place_hash(leaves, 16) % self.groups)
+        leaves = np.concatenate([_below_deep_nodes(suffixes) for suffixes in _unpack(batch, self._suffix)])
+        # Leaves are a fraction of the size of suffixes, so they need fewer groups.
+        yield _pack(leaves, _place_hash(leaves, 16) % math.ceil(self.groups / _LEAVES_PER_SUFFIX))
 
     def _suffixes(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the suffixes that are long enough: their row, their start, and their fingerprints by level."""
@@ -115,6 +110,17 @@ class _Forest:
         return levels
 
 
+def _below_deep_nodes(suffixes: np.ndarray) -> np.ndarray:
+    """Grow one group's subtrees edge by edge, and return the places of the suffixes that never part from all others."""
+    inner, node = np.arange(len(suffixes)), np.zeros(len(suffixes), np.uint64)
+    for edge in [*suffixes["path"].T, suffixes["last"] >> 32, suffixes["last"].astype(np.uint32)]:
+        _, node, sizes = np.unique(node << 32 | edge[inner], return_inverse=True, return_counts=True)
+        # A child with one suffix is a leaf, and isn't read any further.
+        branching = (sizes[node] > 1) | suffixes["copied"][inner]
+        inner, node = inner[branching], node[branching].astype(np.uint64)
+    return suffixes["leaf"][inner]
+
+
 def _stretches(depth: int, batch: pa.RecordBatch):
     """Chain the repeated suffixes that follow each other in a passage."""
     for leaves in _unpack(batch, _LEAF):
