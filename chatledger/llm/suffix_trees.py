@@ -63,7 +63,7 @@ class _Forest:
     @property
     def _suffix(self) -> np.dtype:
         inner = len(doubling_lengths(self.depth)) - 1
-        return np.dtype([("leaf", _LEAF), ("copied", bool), ("path", np.uint32, (inner,)), ("last", np.uint64)])
+        return np.dtype([("leaf", _LEAF), ("copied", bool), ("path", np.uint16, (inner,)), ("last", np.uint64)])
 
     def count_prefixes(self, batch: pa.RecordBatch):
         """Count the prefixes that extend the longest crowded ones."""
