@@ -10,6 +10,8 @@ right, and encodes each pre-token alone. The left chunk is right up to the point
 the start of the text, and the right chunk's scan is in step with the true one from there on.
 """
 
+import os
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -40,6 +42,8 @@ class ChunkEncoder:
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """The tokenizer, which each worker builds once."""
+        # A task has one core, on which the library's own threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -60,16 +64,18 @@ class ChunkEncoder:
         """The pre-token boundaries in a stretch of a chunk, each with the number of tokens before it.
 
         A key is a hash of the tokens of the pre-tokens on both sides, with their offsets in the
-        stretch. The chunk's first and last pre-token may be fragments, so they never take part.
+        stretch. The stretch's first and last pre-token may be fragments, so they never take part.
         """
-        if not len(encoding):
+        offsets = encoding.offsets
+        inside = slice(bisect_left(offsets, (start,)), bisect_left(offsets, (end,)))
+        if inside.start >= inside.stop:
             return {}
-        words = run_bounds(np.array(encoding.word_ids))
-        tokens = np.column_stack([np.array(encoding.offsets) - start, encoding.ids])
+        words = run_bounds(np.array(encoding.word_ids[inside]))
+        tokens = np.column_stack([np.array(offsets[inside]) - start, encoding.ids[inside]])
         before, at, after = words[1:-3], words[2:-2], words[3:-1]
         clear = (tokens[before, 0] >= self.margin) & (tokens[after - 1, 1] <= end - start - self.margin)
         return {
-            xxhash.xxh3_64_intdigest(tokens[first:last].tobytes(), seed=middle - first) >> 1: middle
+            xxhash.xxh3_64_intdigest(tokens[first:last].tobytes(), seed=middle - first) >> 1: inside.start + middle
             for first, middle, last in np.column_stack([before, at, after])[clear].tolist()
         }
 
