@@ -19,8 +19,8 @@ from sentencepiece import SentencePieceProcessor
 
 from chatledger.llm.frames import restore, set_aside, text_of
 from chatledger.llm.piece_lattice import GAP, SEPARATOR, Lattice, MergeLattice
-from chatledger.llm.tasks import bounds_of, ranges, text_function, text_slices
-from chatledger.llm.words import strings_from, text_bytes
+from chatledger.llm.tasks import bounds_of, ranges, text_function
+from chatledger.llm.words import WordMemo, strings_from, text_bytes
 
 _SPACE_MARK = "▁"
 # Field numbers and enum values of the model file's protocol buffer.
@@ -31,11 +31,10 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 _SLICE_BYTES = 1 << 22
 _INDEX_BYTES = 1 << 18
-_REMEMBERED_BYTES = 1 << 25
 
 
 class PieceCodec:
-    """One worker's encoder and decoder. It remembers the ids of the first words it meets, up to 32 MB."""
+    """One worker's encoder and decoder."""
 
     def __init__(self, model: bytes):
         self._library = library = SentencePieceProcessor(model_proto=model)
@@ -62,7 +61,7 @@ class PieceCodec:
         ]
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
         self._surfaces = pa.array(surfaces, pa.binary())
-        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._ids_of = WordMemo(self._segment, pa.list_(pa.int32()), _INDEX_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Where no piece spans two words, each distinct word is segmented once."""
@@ -73,8 +72,7 @@ class PieceCodec:
             opens[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
         opens[offsets] = True
         bounds = np.flatnonzero(opens)
-        words = strings_from(data, bounds, pa.binary()).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        ids = self._ids_of(strings_from(data, bounds))
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -86,19 +84,8 @@ class PieceCodec:
         skips = np.append(self._opens_with_prefix[flat], False)[bounds[:-1]].tolist()
         return pa.array([text[skip:].decode(errors="replace") for text, skip in zip(joined.to_pylist(), skips)])
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        places, seen = np.full(len(words), -1), pc.index_in(self._words, words)
-        places[seen.drop_null().to_numpy()] = pc.indices_nonzero(seen.is_valid()).to_numpy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        segmented = [self._segment(new[part]) for part in text_slices(new, _INDEX_BYTES)]
-        word_ids = pa.concat_arrays([self._word_ids, *segmented])
-        if self._words.nbytes + new.nbytes + word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return word_ids.take(places)
-
     def _segment(self, words: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(pc.binary_join_element_wise(words, b"", bytes([SEPARATOR])))
+        data, offsets = text_bytes(pc.binary_join_element_wise(words.cast(pa.binary()), b"", bytes([SEPARATOR])))
         starts, ends, pieces = self._lattice.segment(data)
         unknown = (pieces == GAP) & (data[starts] != SEPARATOR)
         # An unknown character becomes its bytes. Without byte pieces, a run of them is one unknown id.

@@ -11,9 +11,11 @@ the start of the text, and the right chunk's scan is in step with the true one f
 """
 
 import os
+import string
 from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -24,13 +26,17 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from chatledger.llm.frames import digest, restore, set_aside, shuffle_partitions, text_of
-from chatledger.llm.tasks import map_batches, run_bounds, text_function
+from chatledger.llm.tasks import bounds_of, map_batches, run_bounds, text_function, text_slices
+from chatledger.llm.words import WordMemo, split_words
 from chatledger.operators.joins import lookup_join, stack, with_keys_in
 from chatledger.workspace import materialize
 
 _WIDENING = 8
 # An encoding takes about a hundred times the memory of its text.
-_SLICE_BYTES = 1 << 16
+_ENCODED_BYTES = 1 << 16
+_SLICE_BYTES = 1 << 22
+# Words of the kinds that tokenizers merge with a neighbour or with white space.
+_PROBES = ["", "of", "The", "'s", "12", "?!", "\u0301e", "ΑΣ", "語"]
 
 
 @dataclass
@@ -55,10 +61,29 @@ class ChunkEncoder:
         specials = self.tokenizer.get_added_tokens_decoder().values()
         return max((len(token.content) for token in specials), default=1)
 
+    @cached_property
+    def word_counts(self) -> WordMemo | None:
+        """A counter of single words, if the tokenizer is found to drop white space and never to look across it."""
+        words = [*_PROBES, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
+
+        def ids(text: str) -> list[int]:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+        texts = (gap.join([outer, word, outer]) for outer, gap, word in product(_PROBES, string.whitespace, words))
+        separable = all(ids(text) == [id for word in text.split() for id in ids(word)] for text in texts)
+        return WordMemo(self._lengths, pa.int32(), _ENCODED_BYTES) if separable else None
+
     def count(self, texts: pa.Array) -> pa.Array:
-        """The number of tokens of texts that are one chunk each."""
+        """The number of tokens of texts that are one chunk each. Where that is exact, no word is encoded twice."""
+        if not self.word_counts:
+            lengths = [self._lengths(texts[part]) for part in text_slices(texts, _ENCODED_BYTES)]
+            return pa.concat_arrays(lengths).cast(pa.int64())
+        words = split_words(texts)
+        return pa.array(np.diff(bounds_of(self.word_counts(words.strings()).to_numpy())[words.bounds]))
+
+    def _lengths(self, texts: pa.Array) -> pa.Array:
         encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array(map(len, encodings), pa.int64())
+        return pa.array(map(len, encodings), pa.int32())
 
     def boundaries(self, encoding: Encoding, start: int, end: int) -> dict[int, int]:
         """The pre-token boundaries in a stretch of a chunk, each with the number of tokens before it.

@@ -1,6 +1,6 @@
 """Splitting batches of text into words and hashing them, without a Python object per word."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,11 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from chatledger.llm.tasks import bounds_of
+from chatledger.llm.tasks import bounds_of, text_slices
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
+_REMEMBERED_BYTES = 1 << 25
 
 _TERM_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # Leading UTF-8 bytes and width of Latin-1 signs, general punctuation and symbols, CJK punctuation, emoji.
@@ -71,6 +72,26 @@ class Words:
         return self.data[: len(inside)][inside]
 
 
+class WordMemo:
+    """Applies a costly function once per distinct word, and remembers the first 32 MB of its answers."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], returns: pa.DataType, budget: int):
+        self._compute, self._budget = compute, budget
+        self._words, self._answers = pa.array([], pa.string()), pa.array([], returns)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        places, seen = np.full(len(coded.dictionary), -1), pc.index_in(self._words, coded.dictionary)
+        places[seen.drop_null().to_numpy()] = pc.indices_nonzero(seen.is_valid()).to_numpy()
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        computed = [self._compute(new[part]) for part in text_slices(new, self._budget)]
+        answers = pa.concat_arrays([self._answers, *computed])
+        if self._words.nbytes + new.nbytes + answers.nbytes < _REMEMBERED_BYTES:
+            self._words, self._answers = pa.concat_arrays([self._words, new]), answers
+        return answers.take(places).take(coded.indices)
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
     data, offsets = _terminated_bytes(texts)

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,6 +27,17 @@ def test_counts_match_the_library_wherever_the_cuts_fall(spark, name):
     assert by_id(counted, "n_tokens") == [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
+@pytest.mark.parametrize("name, separable", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_words_are_remembered_only_where_that_changes_no_count(name, separable):
+    random, tokenizer = Random(2), Tokenizer.from_file(vocabulary_file(name))
+    fragments = FRAGMENTS * 20 + [chr(code) for code in (*range(0x400), *range(0x2000, 0x2030))]
+    texts = ["".join(random.choices(fragments, k=random.randrange(60))) for _ in range(2000)]
+    encoder = ChunkEncoder(tokenizer.to_str())
+    assert bool(encoder.word_counts) == separable
+    for some in (texts[:1500], texts[500:], [""]):
+        assert encoder.count(pa.array(some)).to_pylist() == [len(tokenizer.encode(text)) for text in some]
+
+
 def test_prose_has_stable_boundaries_and_one_long_word_has_none():
     encoder = ChunkEncoder(Tokenizer.from_file(vocabulary_file("word_bpe_49k.json")).to_str())
 
