@@ -13,6 +13,7 @@ from chatledger.llm.block_labeller import BlockLabeller, PageBatch
 from chatledger.llm.frames import restore, set_aside, text_of
 from chatledger.llm.html_blocks import leaf_blocks
 from chatledger.llm.html_supervision import training_examples
+from chatledger.llm.sampling import hash_sample
 from chatledger.llm.tasks import text_function
 
 _BATCH_PAGES = 32
@@ -32,7 +33,7 @@ def learn_labeller(
     ``sample_page_bytes``. An empty sample, or one without semantic markup, leaves the layouts alone.
     """
     small = pages.select(text_of(html).alias("html")).where(F.octet_length("html") <= sample_page_bytes)
-    sample = small.orderBy(F.xxhash64("html")).limit(sample_pages).distinct().collect()
+    sample = hash_sample(small, sample_pages).collect()
     examples = list(training_examples(sorted(page for (page,) in sample), layouts))
     Random(0).shuffle(examples)
     batches = [tuple(zip(*examples[at : at + _BATCH_PAGES])) for at in range(0, len(examples), _BATCH_PAGES)]

@@ -6,18 +6,18 @@ of the reference's length to point at, so the phrases estimate the cross-entropy
 that needs the fewest, weighted so, wins.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.frames import restore, set_aside, text_of
+from chatledger.llm.sampling import hash_sample
 from chatledger.llm.tasks import bounds_of, ranges, ship_library, text_function
 from chatledger.llm.words import split_terms, text_bytes
 
@@ -113,23 +113,14 @@ def learn_languages(
     ship_library(docs.sparkSession)
     labelled = docs.select(F.col(lang).cast("string"), text_of(text)).toDF("lang", "text")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    lots = usable.withColumn("lot", F.xxhash64("text"))
-    sample = (
-        lots.mapInArrow(partial(_smallest_lots, sample_docs), lots.schema)
-        .distinct()
-        .withColumn("draw", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-        .where(F.col("draw") <= sample_docs)
-    )
+    sample = hash_sample(usable, sample_docs, per="lang", most_groups=_MOST_REFERENCE_BYTES // reference_bytes)
 
     def reference(group: pa.Table) -> pa.Table:
         content = _reference(group["text"].combine_chunks(), reference_bytes)
         return pa.table({"lang": group["lang"][:1], "reference": [content]})
 
-    most = _MOST_REFERENCE_BYTES // reference_bytes
     references = sample.groupBy("lang").applyInArrow(reference, "lang string, reference binary")
-    found = references.where(F.length("reference") > 0).orderBy("lang").take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"More than {most} languages need a smaller reference_bytes.")
+    found = sorted(references.where(F.length("reference") > 0).collect())
     return LanguageModel({name: bytes(content) for name, content in found})
 
 
@@ -154,16 +145,6 @@ def keep_identified(
     return restore(found.where(is_wanted & (F.col("score") > min_score)), docs, {})
 
 
-def _smallest_lots(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's own sample of distinct texts, which is all that it has to shuffle."""
-    sample = []
-    for batch in batches:
-        rows = pa.concat_batches([*sample, batch])
-        lots = rows.select(["lang", "lot"]).to_pandas().drop_duplicates().sort_values("lot")
-        sample = [rows.take(lots.groupby("lang").head(count).index.to_numpy())]
-    yield from sample
-
-
 def _normalise(texts: pa.Array) -> pa.Array:
     return split_terms(pc.utf8_lower(texts), numbers=False).joined()
 

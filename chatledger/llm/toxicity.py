@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.frames import restore, set_aside, text_of
+from chatledger.llm.sampling import hash_sample
 from chatledger.llm.tasks import run_bounds, ship_library, text_function, text_slices
 from chatledger.llm.words import combine, split_terms
 from chatledger.workspace import Steps
@@ -105,7 +106,7 @@ def learn_toxicity(
     """
     ship_library(docs.sparkSession)
     given = labels.select(id, (F.col(label).cast("double") > 0).cast("int")).toDF("id", "label").dropna()
-    sample = given.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id")).limit(max_examples)
+    sample = hash_sample(given.groupBy("id").agg(F.max("label").alias("label")), max_examples)
     texts = docs.select(id, text_of(text)).toDF("id", "text")
 
     def learn_shard(shard: pa.Table) -> pa.Table:
