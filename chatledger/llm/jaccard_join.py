@@ -2,8 +2,11 @@
 
 Exact copies are collapsed, and the chosen-path join connects the sketches of what is left into
 clusters. An exact check on the n-grams themselves follows within each cluster, in tiles of bounded
-size, so no link is false and each is counted once. Counting takes every tile of a cluster. Classes
-alone take a ring of tiles, and then only the tiles of the texts that the ring left unconnected.
+size, so no link is false and each is counted once.
+
+A large cluster is spared most tiles. For counting, the texts close enough to its consensus are
+proven to link with each other, so only the loose rest is compared. Classes alone take a ring of
+tiles, and then only the tiles of the texts that the ring left unconnected.
 """
 
 from functools import partial
@@ -17,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.chosen_path import ChosenPaths, sketch_sets
-from chatledger.llm.frames import digest, restore, set_aside, text_of
+from chatledger.llm.frames import digest, restore, set_aside, shuffle_partitions, text_of
 from chatledger.llm.links import TALLIES, components, distinct_items, spanning_roots, summarize
-from chatledger.llm.tasks import bounds_of, group_bounds, map_groups, slices, text_function
+from chatledger.llm.tasks import bounds_of, each_group, group_bounds, map_groups, run_bounds, slices, text_function
 from chatledger.llm.words import ngram_hashes, split_words
 from chatledger.operators.graphs import connected_components
 from chatledger.operators.joins import lookup_join, stack
@@ -94,7 +97,7 @@ def _linked(
     sketch = text_function(docs.sparkSession, partial(_sketch, words), "sketch binary, shingles long")
 
     def check(members: DataFrame, partners: Column) -> DataFrame:
-        tiles = _tiles(rows, members, partners)
+        tiles = _tiles(texts, members, partners)
         return steps.store(map_groups(tiles, _TILE, partial(_check, words, paths.threshold), TALLIES))
 
     with Steps(docs.sparkSession) as steps:
@@ -104,12 +107,18 @@ def _linked(
         clusters = connected_components(paths.connect(steps, worded.select("node", "sketch")))
         clustered = clusters.join(worded.drop("sketch"), "node")
         members, most = steps.store_with(_in_blocks(clustered, ["label"], block_rows), blocks=F.max("blocks"))
+        texts = steps.store(_texts_of(rows, members))
         block, blocks = F.col("block"), F.col("blocks")
         ring = F.array_distinct(F.array(*[F.pmod(block + step, blocks) for step in (-1, 0, 1)]))
-        tallies = check(members, _below(blocks) if counting else ring)
-        if not counting and (most["blocks"] or 0) > _RING_BLOCKS:
-            regrouped = _loose_first(members.where(blocks > _RING_BLOCKS), tallies, block_rows)
-            regrouped, left = steps.store_with(regrouped, texts=F.count("*"))
+        tallies = check(members.where(blocks <= _RING_BLOCKS) if counting else members, ring)
+        if (most["blocks"] or 0) > _RING_BLOCKS:
+            large = members.where(blocks > _RING_BLOCKS)
+            if counting:
+                sided = steps.store(_loose_from_consensus(texts, large, words, paths.threshold))
+                tallies = stack([tallies, _clique_tallies(sided.where("NOT loose"))])
+            else:
+                sided = _loose_from_main_part(large, tallies)
+            regrouped, left = steps.store_with(_loose_first(sided, block_rows), texts=F.count("*"))
             if left["texts"]:
                 tallies = stack([tallies, check(regrouped, _below(F.col("partners")))])
         summary = materialize(summarize(worded if counting else items, tallies))
@@ -128,20 +137,82 @@ def _in_blocks(members: DataFrame, group: list[str], block_rows: int) -> DataFra
     return lookup_join(members, groups, group).withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
 
 
-def _loose_first(members: DataFrame, tallies: DataFrame, block_rows: int) -> DataFrame:
-    """Deal anew the clusters that aren't yet one part, with the texts outside their main part in front.
+def _texts_of(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``text`` of each member's ``node``, once."""
+    # The members grow with the corpus, so they are never broadcast, however few they happen to be.
+    nodes = members.select("digest", "node").hint("merge")
+    return lookup_join(rows.select("digest", "text"), nodes, ["digest"], "inner").select("node", "text").distinct()
+
+
+def _loose_from_consensus(texts: DataFrame, members: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Mark members as ``loose``, so that all others of a cluster are sure to link with each other.
 
-    These have all blocks of the cluster as ``partners``, whereas the main part has only theirs.
+    The consensus comes from a cluster's first block. Any set would be sound; a good one leaves few loose.
     """
+    worded, salts = members.join(texts.hint("merge"), "node"), shuffle_partitions(members)
+    first_blocks = worded.where("block = 0").select("label", "blocks", "text")
+    agreed = map_groups(first_blocks, ["label"], partial(_consensus, words), "label long, blocks long, agreed binary")
+    salted = agreed.select("label", "agreed", F.explode(_below(F.least("blocks", F.lit(salts)))).alias("salt"))
+    compared = lookup_join(worded.withColumn("salt", F.col("block") % salts), salted.hint("merge"), ["label", "salt"])
+    strays = text_function(members.sparkSession, partial(_strays, words, threshold), "boolean")
+    return compared.select(*members.columns, strays("text", F.coalesce("agreed", F.lit(b""))).alias("loose"))
+
+
+def _consensus(words: int, batch: pa.RecordBatch):
+    """For each cluster, the n-grams that most of the given texts hold."""
+    for block in each_group(batch, ["label"]):
+        shingles, holders = np.unique(np.concatenate(_shingle_sets(block["text"], words)), return_counts=True)
+        agreed = shingles[2 * holders > len(block)]
+        yield {"label": block["label"][:1], "blocks": block["blocks"][:1], "agreed": [agreed.tobytes()]}
+
+
+def _strays(words: int, threshold: float, texts: pa.Array, consensus: pa.Array) -> pa.Array:
+    """Whether each text could miss the threshold with another that departs as far from the consensus.
+
+    At worst the two lack different n-grams of it and add different ones. That worst case of two
+    unlike texts lies between their own, so all texts that pass link with each other.
+    """
+    worst = []
+    for own, packed in zip(_shingle_sets(texts, words), consensus):
+        agreed = np.frombuffer(packed.as_py(), np.uint64)
+        shared = len(np.intersect1d(own, agreed, assume_unique=True))
+        lacking, added = len(agreed) - shared, len(own) - shared
+        worst.append((len(agreed) - 2 * lacking) / (len(agreed) + 2 * added))
+    return pa.array(np.array(worst) < threshold)
+
+
+def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    shingles, bounds = shingle_hashes(texts, words)
+    ordered = (np.sort(shingles[start:end]) for start, end in pairwise(bounds))
+    return [own[run_bounds(own)[:-1]] for own in ordered]
+
+
+def _clique_tallies(members: DataFrame) -> DataFrame:
+    """The tallies of members that each link with all others of their label."""
+    cliques = members.groupBy("label").agg(F.sum("weight").alias("rows"), F.min("node").alias("root"))
+    others = (F.col("rows") - F.col("weight")).alias("links")
+    return lookup_join(members, cliques, ["label"]).select("node", others, "root")
+
+
+def _loose_from_main_part(members: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Mark as ``loose`` the members outside the largest part of their cluster that the tallies connect."""
     parts = components(tallies.join(members, "node", "left_semi")).toDF("node", "part")
-    parted = members.drop("block", "blocks").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    parted = members.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     sizes = parted.groupBy("label", "part").count()
     main = sizes.groupBy("label").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
-    sided = lookup_join(parted, main, ["label"]).withColumn("loose", F.col("part") != F.col("main"))
-    dealt = _in_blocks(sided, ["label", "loose"], block_rows)
+    return lookup_join(parted, main, ["label"]).withColumn("loose", F.col("part") != F.col("main"))
+
+
+def _loose_first(members: DataFrame, block_rows: int) -> DataFrame:
+    """Deal anew the clusters that have ``loose`` members, with those in front.
+
+    These have all blocks of the cluster as ``partners``, whereas the other members have only theirs.
+    """
+    dealt = _in_blocks(members.drop("block", "blocks"), ["label", "loose"], block_rows)
     loose, front, back = F.col("loose"), F.col("front"), F.col("back")
     counts = dealt.groupBy("label").agg(
-        F.max(F.when(loose, F.col("blocks"))).alias("front"), F.max(F.when(~loose, F.col("blocks"))).alias("back")
+        F.max(F.when(loose, F.col("blocks"))).alias("front"),
+        F.max(F.when(loose, 0).otherwise(F.col("blocks"))).alias("back"),
     )
     return lookup_join(dealt, counts.dropna(), ["label"], "inner").withColumns(
         {
@@ -155,12 +226,10 @@ def _below(end: Column) -> Column:
     return F.sequence(F.lit(0), end - 1)
 
 
-def _tiles(rows: DataFrame, members: DataFrame, partners: Column) -> DataFrame:
+def _tiles(texts: DataFrame, members: DataFrame, partners: Column) -> DataFrame:
     """Each member's text, once for each tile ``low``, ``high`` of its block and one of its partner blocks."""
-    # The members grow with the corpus, so they are never broadcast, however few they happen to be.
-    clustered = lookup_join(rows.select("digest", "text"), members.hint("merge"), ["digest"], "inner")
-    texts = clustered.drop("digest").distinct()
-    paired = texts.withColumn("other", F.explode(partners))
+    worded = members.join(texts.hint("merge"), "node")
+    paired = worded.select("label", "block", "node", "weight", "text", F.explode(partners).alias("other"))
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
 

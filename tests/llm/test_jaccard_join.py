@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from chatledger.llm import jaccard_join
 from chatledger.llm.chosen_path import ChosenPaths
 from chatledger.llm.jaccard_join import drop_near_copies, link_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, links_and_classes, prose
@@ -37,6 +38,23 @@ def test_links_and_classes_match_brute_force(spark, paths, block_rows):
     assert set(by_id(kept, "doc_id")) & worded == {first for _, first in expected} & worded
 
 
+def test_only_the_strays_of_a_tight_group_are_compared(spark, monkeypatch):
+    random, tiles, sent = Random(10), jaccard_join._tiles, []
+    popular = prose(random, 200)
+    texts = [edited(random, popular, edits) for edits in [1] * 300 + [2] * 100 + [3, 3, 4]]
+    texts += texts[:5]
+
+    def counted(*arguments):
+        sent.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    linked = link_documents(documents(spark, texts), block_rows=8)
+    assert by_id(linked, "n_links", "class_id") == brute_force(texts)
+    # The three strays meet each of the 51 blocks, and every other text meets only them.
+    assert sum(sent) == 3 * 51 + 400
+
+
 def test_pairs_at_the_threshold_are_recalled_and_those_just_below_are_not_linked(spark):
     random, texts = Random(5), []
     for kept in [84] * 500 + [83] * 100:
