@@ -10,6 +10,7 @@ which catches verbatim copies whatever their capitals and however many slots the
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.frames import digest, restore, set_aside, text_of
-from chatledger.llm.tasks import bounds_of, map_batches
+from chatledger.llm.tasks import bounds_of, map_batches, ranges
 from chatledger.llm.words import Words, hash_strings, ngram_hashes, split_terms, strings_from
 from chatledger.operators.joins import lookup_join
 from chatledger.workspace import Steps, materialize
@@ -56,39 +57,27 @@ _PROBE_SHIFTS = (0, 18, 36)
 
 
 @dataclass(frozen=True)
-class Templates:
-    """The terms of a batch of texts: their ``plain`` hashes, ``kinds``, and the ``values`` that slots hold."""
+class Reading:
+    """A batch of texts as they stand, or as templates.
 
+    Each of the ``terms`` has a kind and a hashed value, and ``numbers`` its place in the text as it stands.
+    """
+
+    verbatim: bool
     terms: Words
-    plain: np.ndarray
+    numbers: np.ndarray
     kinds: np.ndarray
     values: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Templates":
-        """Canonicalise texts. A name is any capitalised term, and a number one that starts with a digit."""
-        terms = split_terms(texts)
-        strings = terms.strings()
-        plain = hash_strings(pc.utf8_lower(strings))
-        kinds = pc.utf8_is_title(strings).to_numpy(zero_copy_only=False) * np.uint8(NAME)
-        kinds[terms.data[terms.starts] - np.uint8(ord("0")) < 10] = NUMBER
-        listed = pc.index_in(plain, pa.array(_SLOT_HASHES))
-        at, entry = pc.indices_nonzero(listed.is_valid()).to_numpy(), listed.drop_null().to_numpy()
-        values = plain.copy()
-        kinds[at], values[at] = _SLOT_KINDS[entry], _SLOT_VALUES[entry]
-        return cls(terms, plain, kinds, values)
-
-    def windows(self, length: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
-        """For the plain terms and for the template: whether it is verbatim, and its windows' starts and hashes."""
-        whole = self.terms.room() >= length
-        starts = np.flatnonzero(whole)
-        yield True, starts, ngram_hashes(self.plain, length)[whole]
-        template = np.where(self.kinds == LITERAL, self.plain, self.kinds)
-        slots = bounds_of(self.kinds != LITERAL)
-        slots = slots[starts + length] - slots[starts]
-        # A window that is mostly placeholders would match any list of names or table of numbers.
-        telling = starts[(slots > 0) & (2 * slots < length)]
-        yield False, telling, ngram_hashes(template, length)[telling]
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and hashes of the windows of so many terms, in which a slot counts by its kind."""
+        starts = np.flatnonzero(self.terms.room() >= length)
+        if not self.verbatim:
+            slots = bounds_of(self.kinds != LITERAL)
+            slots = slots[starts + length] - slots[starts]
+            # A window that is mostly placeholders would match any list of names or table of numbers.
+            starts = starts[(slots > 0) & (2 * slots < length)]
+        return starts, ngram_hashes(np.where(self.kinds == LITERAL, self.values, self.kinds), length)[starts]
 
     def slot_patterns(self, starts: np.ndarray, length: int) -> pa.Array:
         """For each term of each window, how far back in the window its name or unit last stood, or 0.
@@ -104,6 +93,32 @@ class Templates:
         return strings_from(patterns.ravel(), np.arange(len(starts) + 1) * length, pa.binary())
 
 
+def readings(texts: pa.Array) -> tuple[Reading, Reading]:
+    """Texts verbatim and canonicalised. A name is capitalised, and a number is listed or starts with a digit.
+
+    Names or numbers that only a space or hyphen divides fill one slot, whose value is the last of them.
+    """
+    terms = split_terms(texts)
+    strings = terms.strings()
+    plain = hash_strings(pc.utf8_lower(strings))
+    kinds = pc.utf8_is_title(strings).to_numpy(zero_copy_only=False) * np.uint8(NAME)
+    kinds[terms.data[terms.starts] - np.uint8(ord("0")) < 10] = NUMBER
+    listed = pc.index_in(plain, pa.array(_SLOT_HASHES))
+    at, entry = pc.indices_nonzero(listed.is_valid()).to_numpy(), listed.drop_null().to_numpy()
+    values = plain.copy()
+    kinds[at], values[at] = _SLOT_KINDS[entry], _SLOT_VALUES[entry]
+
+    continued = np.isin(kinds, [NUMBER, NAME]) & np.isin(terms.data[terms.ends], list(b" -"))
+    continued &= (kinds == np.roll(kinds, -1)) & (terms.ends + 1 == np.roll(terms.starts, -1))
+    first, last = np.flatnonzero(~np.roll(continued, 1)), np.flatnonzero(~continued)
+    joined = Words(terms.data, terms.starts[first], terms.ends[last], np.searchsorted(first, terms.bounds))
+    numbers = ranges(np.zeros_like(terms.counts), terms.counts)
+    return (
+        Reading(True, terms, numbers, np.full_like(kinds, LITERAL), plain),
+        Reading(False, joined, numbers[first], kinds[last], values[last]),
+    )
+
+
 def flag_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -155,36 +170,36 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **o
 
 
 def _item_windows(shortest: int, window: int, batch: pa.RecordBatch):
-    templates = Templates.of(batch["text"])
-    owners, lengths = templates.terms.owners(), np.minimum(templates.terms.counts, window)
-    for length in np.unique(lengths[lengths >= shortest]).tolist():
-        for _, starts, hashes in templates.windows(length):
+    for reading in readings(batch["text"]):
+        owners, lengths = reading.terms.owners(), np.minimum(reading.terms.counts, window)
+        for length in np.unique(lengths[lengths >= shortest]).tolist():
+            starts, hashes = reading.windows(length)
             own = lengths[owners[starts]] == length
             yield {
                 "item": batch["item"].take(owners[starts[own]]),
                 "length": np.full(own.sum(), length),
                 "hash": hashes[own].view(np.int64),
-                "slots": templates.slot_patterns(starts[own], length),
+                "slots": reading.slot_patterns(starts[own], length),
             }
 
 
 def _suspect_windows(lengths: list[int], screen: np.ndarray, batch: pa.RecordBatch):
-    templates, mask = Templates.of(batch["text"]), len(screen) * 8 - 1
-    for length in lengths:
-        for verbatim, starts, hashes in templates.windows(length):
-            hashes = hashes.view(np.int64)
-            for shift in _PROBE_SHIFTS:
-                bit = hashes >> shift & mask
-                passed = np.flatnonzero(screen[bit >> 3] >> (bit.astype(np.uint8) & 7) & 1)
-                starts, hashes = starts[passed], hashes[passed]
-            row, start = templates.terms.locate(starts)
-            yield {
-                "digest": batch["digest"].take(row),
-                "start": start,
-                "verbatim": np.full(len(row), verbatim),
-                "hash": hashes,
-                "slots": templates.slot_patterns(starts, length),
-            }
+    mask = len(screen) * 8 - 1
+    for reading, length in product(readings(batch["text"]), lengths):
+        starts, hashes = reading.windows(length)
+        hashes = hashes.view(np.int64)
+        for shift in _PROBE_SHIFTS:
+            bit = hashes >> shift & mask
+            passed = np.flatnonzero(screen[bit >> 3] >> (bit.astype(np.uint8) & 7) & 1)
+            starts, hashes = starts[passed], hashes[passed]
+        row, _ = reading.terms.locate(starts)
+        yield {
+            "digest": batch["digest"].take(row),
+            "start": reading.numbers[starts],
+            "verbatim": np.full(len(row), reading.verbatim),
+            "hash": hashes,
+            "slots": reading.slot_patterns(starts, length),
+        }
 
 
 def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:

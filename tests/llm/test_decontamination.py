@@ -26,7 +26,8 @@ def test_kinds_of_matches(spark):
         "today: ANNA GIVES BORIS 3 KG OF PLUMS,\nAND THEN ANNA SELLS THE REST!": (True, [1], 2, 0, 0),
         "today Émile gives Chen 4.5 pounds of plums and then Émile sells the rest": (True, [1], 0, 2, 0),
         "today Émile gives Chen 4.5 pounds of plums and then Dora sells the rest": (False, [], 0, 0, 2),
-        "If a train covers 1,500 km in 1 day, what distance does the same train cover in six h?": (True, [2], 0, 7, 0),
+        "If a train covers 1,500 km in 1 day, what distance does the same train cover in six h?": (True, [2], 0, 6, 1),
+        "If a train covers 15 km in 1 hour, what distance does the same train cover in six h?": (True, [2], 0, 7, 0),
         "quiz - which river runs through the old capital of the north - answer below": (True, [3], 1, 0, 0),
         "which river runs through the old capital of the south": (False, [], 0, 0, 0),
         "Too short to tell": (False, [], 0, 0, 0),
@@ -39,6 +40,18 @@ def test_kinds_of_matches(spark):
     assert by_id(flagged, *columns) == list(cases.values())
 
 
+def test_a_slot_may_take_several_words(spark):
+    cases = {
+        "today Mary Ann gives Jean-Luc twenty-five kg of plums and then Mary Ann sells the rest": [1],
+        "today Mary Ann gives Jean-Luc 2 million kg of plums and then Jean-Luc sells the rest": [],
+        "today Mary. Ann gives Chen 3 kg of plums and then Ann sells the others": [],
+        "how many plums does Omar keep after he sells 9 of them": [7],
+    }
+    items = [*ITEMS, (7, "how many plums does Lady Jane Grey keep after she sells three hundred of them")]
+    flagged = flag_contamination(documents(spark, list(cases)), benchmark(spark, items))
+    assert by_id(flagged, "item_ids") == list(cases.values())
+
+
 def test_planted_passages_are_found_from_the_window_length_on(spark):
     random = Random(3)
     items = [prose(random, 40) for _ in range(50)]
