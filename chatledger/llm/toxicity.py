@@ -1,8 +1,8 @@
 """Toxicity scores from logistic regression, learned with FTRL-proximal (McMahan et al., 2013).
 
-The features are hashed lower-cased words, word pairs and skip-grams. Tasks learn online from shards
-of the examples, each coordinate at its own rate, and Spark averages their weights. The L1 term
-leaves few of those, so the model is cheap to broadcast.
+The features are hashed lower-cased words, whole and as stems, word pairs and skip-grams. Tasks learn
+online from shards of the examples, each coordinate at its own rate, and Spark averages their
+weights. The L1 term leaves few of those, so the model is cheap to broadcast.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chatledger.llm.frames import restore, set_aside, text_of
 from chatledger.llm.sampling import hash_sample
 from chatledger.llm.tasks import run_bounds, ship_library, text_function, text_slices
-from chatledger.llm.words import combine, split_terms
+from chatledger.llm.words import Words, combine, split_terms
 from chatledger.workspace import Steps
 
 # A model has at most this many weights, whatever it learns from. The last one is the intercept.
@@ -28,10 +28,12 @@ FEATURES = 1 << 22
 _INTERCEPT = FEATURES - 1
 # How far apart the words of a pair are: 1 makes bigrams, and more makes skip-grams.
 _GAPS = (1, 2, 3)
+# A word also counts as its first so many characters, so its inflections and compounds share evidence.
+_STEM_LENGTHS = (4, 6)
 # Pairs are many and mostly noise, so they count for less than words.
 _PAIR_VALUE = 0.3
 # A feature counts in full if it occurs once in so many terms. A stray word in a long text counts little.
-_FULL_DENSITY = 200
+_FULL_DENSITY = 60
 
 Example = tuple[np.ndarray, np.ndarray]
 
@@ -40,11 +42,11 @@ Example = tuple[np.ndarray, np.ndarray]
 class Ftrl:
     """The learner's settings. A coordinate's rate is ``alpha / (beta + root of its squared gradients)``."""
 
-    alpha: float = 3.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 4.0
     l2: float = 0.0
-    epochs: int = 3
+    epochs: int = 10
 
     def weights(self, z: np.ndarray, root: np.ndarray) -> np.ndarray:
         """The minimiser of the objective, which is exactly 0 where ``z`` is within the L1 term."""
@@ -146,20 +148,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text's number, feature and value of each non-zero entry, in order; only where ``wanted`` isn't 0."""
     terms = split_terms(pc.utf8_lower(texts))
-    hashes, owners, room = terms.hashes(), terms.owners(), terms.room()
-    found = [np.arange(len(texts)) * FEATURES + _INTERCEPT]
-    for gap in (0, *_GAPS):
-        mixed = combine(hashes + np.uint64(gap), np.roll(hashes, -gap))
+    owners, found = terms.owners(), [np.arange(len(texts)) * FEATURES + _INTERCEPT]
+    for places, hashes, paired in _grams(terms):
         # Words have the even features to themselves, out of reach of the far more numerous pairs.
-        feature = (mixed & FEATURES - 2).view(np.int64) + (gap > 0)
-        chosen = np.flatnonzero(room > gap if wanted is None else (room > gap) & (wanted[feature] != 0))
-        found.append(owners[chosen] * FEATURES + feature[chosen])
+        feature = (hashes & FEATURES - 2).view(np.int64) + paired
+        chosen = slice(None) if wanted is None else np.flatnonzero(wanted[feature] != 0)
+        found.append(owners[places[chosen]] * FEATURES + feature[chosen])
     entries, counts = np.unique(np.concatenate(found), return_counts=True)
     owner, feature = np.divmod(entries, FEATURES)
     density = np.minimum(counts * _FULL_DENSITY / np.maximum(terms.counts[owner], 1), 1)
     return owner, feature, np.where(feature == _INTERCEPT, 1, density * np.where(feature & 1, _PAIR_VALUE, 1))
 
 
+def _grams(terms: Words) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """For each kind of feature: the terms at which one starts, its hashes, and whether it is a pair."""
+    hashes, room = terms.hashes(), terms.room()
+    for gap in (0, *_GAPS):
+        places = np.flatnonzero(room > gap)
+        yield places, combine(hashes[places] + np.uint64(gap), hashes[places + gap]), gap > 0
+    for places, stems in terms.stems(_STEM_LENGTHS):
+        yield places, stems, False
+
+
 def _examples(texts: pa.Array) -> Iterator[Example]:
     for part in text_slices(texts):
         owner, feature, value = _features(texts[part])

@@ -1,6 +1,6 @@
 """Splitting batches of text into words and hashing them, without a Python object per word."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,6 +51,16 @@ class Words:
         """A 64-bit hash of each word."""
         return _hash_ranges(self.data, self.starts, self.ends - self.starts)
 
+    def stems(self, lengths: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length: the places of the words that have so many characters, and hashes of those."""
+        opening = self.data & 0xC0 != 0x80
+        characters, firsts = np.flatnonzero(opening), bounds_of(opening)
+        firsts, ends = firsts[self.starts], firsts[self.ends]
+        for length in lengths:
+            places = np.flatnonzero(ends - firsts >= length)
+            starts = self.starts[places]
+            yield places, _hash_ranges(self.data, starts, characters[firsts[places] + length] - starts)
+
     def strings(self) -> pa.Array:
         """The words themselves."""
         return strings_from(self._bytes(self.starts, self.ends), bounds_of(self.ends - self.starts))

@@ -37,6 +37,16 @@ def test_words_and_skip_grams_are_learned_across_shards_with_few_weights(spark):
     assert len(model.weights) < 300
 
 
+def test_unseen_forms_of_a_word_are_caught_by_their_stem(spark):
+    # Made up for the test: a harmless stand-in for abuse, in which no ending occurs twice.
+    random = Random(9)
+    labels = [(id, int(random.random() < 0.3)) for id in range(400)]
+    texts = [f"{prose(random, 20)} {['ворота', 'ворчун'][label]}{id} {prose(random, 20)}" for id, label in labels]
+    docs = documents(spark, texts)
+    model = learn_toxicity(docs, labels_of(spark, labels[:300]))
+    assert by_id(score_toxicity(docs, model), "predicted")[300:] == [label for _, label in labels[300:]]
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     docs = documents(spark, ["anything", "", None])
     model = learn_toxicity(docs, labels_of(spark, []))

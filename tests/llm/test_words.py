@@ -27,6 +27,16 @@ def test_words_and_their_hashes(texts):
     assert len(set(zip(flat, hashes))) == len(set(flat)) == len(set(hashes))
 
 
+@given(TEXTS, st.integers(1, 6))
+@settings(deadline=None)
+def test_stems_are_counted_in_characters(texts, length):
+    words = split_words(pa.array(texts))
+    long = {place: word[:length] for place, word in enumerate(words.strings().to_pylist()) if len(word) >= length}
+    [(places, stems)] = words.stems([length])
+    assert places.tolist() == list(long)
+    assert stems.tolist() == hash_strings(pa.array(long.values(), pa.string())).tolist()
+
+
 @given(st.lists(st.sampled_from("ab"), min_size=40, max_size=200), st.integers(1, 35))
 @settings(deadline=None)
 def test_ngrams_hash_alike_exactly_if_they_are_equal(words, length):
