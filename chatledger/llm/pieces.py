@@ -29,8 +29,8 @@ _TYPE, _SPACE_AS_SUFFIX, _DUMMY_PREFIX, _TRIM_SPACES = 3, 24, 3, 4
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
-_SLICE_BYTES = 1 << 22
-_INDEX_BYTES = 1 << 18
+_SLICE_BYTES = 1 << 21
+_INDEX_BYTES = 1 << 17
 
 
 class PieceCodec:

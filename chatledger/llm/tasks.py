@@ -68,7 +68,7 @@ def text_function(
     shared = spark.sparkContext.broadcast(compute)
 
     def compute_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in text_slices(columns[0], budget):
                 yield shared.value(*[column[part] for column in columns])
@@ -134,12 +134,19 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Hand freed memory back after each batch. Workers outlive their tasks, and Arrow would keep it."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _mapped(rows: DataFrame, rebatch: Callable, compute: BatchFunction, schema: str) -> DataFrame:
     ship_library(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches):
+        for batch in rebatch(_releasing_memory(batches)):
             for columns in compute(batch):
                 yield pa.RecordBatch.from_pydict(columns, fields)
 
