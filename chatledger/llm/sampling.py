@@ -1,17 +1,17 @@
 """Bounded, repeatable samples to fit models on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatledger.operators.ranking import top_k
+_RANGES = 64
 
 
 def hash_sample(rows: DataFrame, size: int, per: str | None = None, most_groups: int = 1) -> DataFrame:
     """The ``size`` distinct rows with the smallest hashes, in all or ``per`` value of a column.
 
     A first pass estimates the share of hashes that holds twice as many. So only about that many rows
-    are shuffled and ranked, whereas a top-k would take ``size`` from every task. More than
-    ``most_groups`` values raise a ``ValueError``.
+    are shuffled, whereas a top-k would take ``size`` from every task. They are ranked within ranges
+    of hashes, so no task gets them all. More than ``most_groups`` values raise a ``ValueError``.
     """
     group = F.xxhash64(per or F.lit(0))
     lots = rows.select("*", group.alias("_group"), (F.xxhash64(*rows.columns) / 2.0**64 + 0.5).alias("_lot"))
@@ -19,5 +19,10 @@ def hash_sample(rows: DataFrame, size: int, per: str | None = None, most_groups:
     if len(counts) > most_groups:
         raise ValueError(f"{per} has more than {most_groups} values.")
     shares = [F.when(F.col("_group") == value, 2 * (size + 25) / count) for value, count in counts]
-    drawn = lots.where(F.col("_lot") <= F.coalesce(*shares, F.lit(1.0))).distinct()
-    return top_k(drawn, ["_group"], ["_lot"], size, "_draw").select(*rows.columns)
+    share, keys = F.least(F.coalesce(*shares, F.lit(1.0)), F.lit(1.0)), ["_group", "_range"]
+    drawn = lots.where(F.col("_lot") <= share).distinct().withColumn("_range", F.floor(F.col("_lot") / share * _RANGES))
+    before = F.sum("count").over(Window.partitionBy("_group").orderBy("_range")) - F.col("count")
+    # One row per range of each of at most ``most_groups`` groups.
+    offsets = F.broadcast(drawn.groupBy(*keys).count().select(*keys, before.alias("_before")))
+    ranked = drawn.withColumn("_draw", F.row_number().over(Window.partitionBy(*keys).orderBy("_lot")))
+    return ranked.join(offsets, keys).where(F.col("_before") + F.col("_draw") <= size).select(*rows.columns)
