@@ -5,57 +5,60 @@ Similarity is the Jaccard index of two texts' sets of five-character substrings.
 
 import logging
 import math
-from itertools import count
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatledger.functions.text import shingles
-from chatledger.operators.joins import lookup_join, stack, with_keys_in
+from chatledger.operators.joins import lookup_join, stack, without_keys_in
 from chatledger.operators.ranking import top_k
 from chatledger.workspace import Steps, materialize
 
 logger = logging.getLogger(__name__)
 
 SHINGLE_WIDTH = 5
-# The hash rows of a MinHash band in the first round, and how many each further round adds.
-_FIRST_ROWS, _MORE_ROWS = 5, 3
-# A round has so many bands that a sought pair shares none of them only this often.
+# The hash rows of a MinHash band.
+_BAND_ROWS = 5
+# There are so many bands that a sought pair shares none of them, and is left to the exact search, only this often.
 _MISSES = 0.002
-# A sought pair shares about six buckets. So a text has been searched well enough if few of its buckets
-# held more targets than they offered, and if no target that it left untried shared more than two.
-_CROWDED_SHARE, _CHANCE_BUCKETS = 0.2, 2
+# The exact search starts with about so many targets, and each wave multiplies those it has covered.
+_FIRST_WAVE, _WAVE_GROWTH = 256, 8
+# The 64-bit words of a text's parity bitmap.
+_PARITY_WORDS = 8
+_EPSILON = 1e-9
 
 
 def near_matches(texts: DataFrame, accept: float = 0.7, seek: float = 0.8, tries: int = 3) -> DataFrame:
     """Give each ``text`` that is no ``target`` a ``match`` among the targets, with its ``similarity``.
 
-    Matches of ``seek`` or more are looked for, and any of ``accept`` or more will do. In each round a
-    text is offered ``tries`` targets from each of its MinHash buckets, and is compared with the ``tries``
-    that it is offered most often. It retires at its first match, or when it has been searched well enough.
-    The others go on with longer bands, which split the crowded buckets.
+    Every text that has a match of ``seek`` or more is listed, and any of ``accept`` or more will do. A text
+    is first compared with the ``tries`` targets that its MinHash buckets offer most often, which settles most
+    members of a family of copies. All other texts get an exact search, which takes the targets in growing
+    waves. A text leaves it at its first match, or when no target is left.
     """
     spark = texts.sparkSession
     numbered = texts.withColumn("textId", F.xxhash64("text"))
     tokens = F.transform(shingles("text", SHINGLE_WIDTH), lambda piece: F.xxhash64(piece))
     with Steps(spark) as steps:
+
+        def matches_among(pairs: DataFrame) -> DataFrame:
+            best, totals = steps.store_with(_best_of(pairs, texts), pairs=F.sum("compared"))
+            logger.debug("Compared %d pairs.", totals["pairs"] or 0)
+            return best.where(F.col("similarity") >= accept)
+
         spread = numbered.repartition(spark.sparkContext.defaultParallelism, "textId")
-        involved = texts = steps.store(spread.withColumn("tokens", tokens))
-        found = []
-        for rows in count(_FIRST_ROWS, _MORE_ROWS):
-            bands = math.ceil(-math.log(_MISSES) / seek**rows)
-            buckets = steps.store(_minhash_buckets(involved, bands, rows))
-            hidden = (F.col("crowded") > _CROWDED_SHARE * bands) | (F.col("untried") > _CHANCE_BUCKETS)
-            tried = _best_of(_candidates(buckets, tries).withColumn("open", hidden), texts)
-            unsettled = F.col("open") & (F.col("similarity") < accept)
-            best, totals = steps.store_with(tried, unsettled=F.count_if(unsettled), pairs=F.sum("compared"))
-            logger.debug("Compared %d pairs from bands of %d rows.", totals["pairs"] or 0, rows)
-            found.append(best.where(F.col("similarity") >= accept))
-            if not totals["unsettled"]:
+        texts, totals = steps.store_with(spread.withColumn("tokens", tokens), targets=F.count_if("target"))
+        bands = math.ceil(-math.log(_MISSES) / seek**_BAND_ROWS)
+        buckets = steps.store(_minhash_buckets(texts, bands, _BAND_ROWS))
+        found = [matches_among(_likely_pairs(buckets, tries))]
+
+        prefixes = steps.store(_prefixes(without_keys_in(texts, found[0], ["textId"]), seek))
+        for wave in _waves(totals["targets"]):
+            searching = without_keys_in(prefixes.where("NOT target"), stack(found), ["textId"])
+            if searching.isEmpty():
                 break
-            searching = with_keys_in(buckets.where("NOT target"), best.where(unsettled), ["textId"])
-            nearby = with_keys_in(buckets.where("target"), searching, ["bucket"])
-            involved = with_keys_in(texts, stack([searching, nearby]), ["textId"])
+            found.append(matches_among(_possible_pairs(searching, prefixes.where("target").where(wave), seek)))
         return materialize(_with_both(stack(found), texts, "text", "match").select("text", "match", "similarity"))
 
 
@@ -70,19 +73,64 @@ def _minhash_buckets(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     )
 
 
-def _candidates(buckets: DataFrame, tries: int) -> DataFrame:
-    """The pairs to compare, with the text's ``crowded`` buckets and the most that an ``untried`` target shares."""
+def _likely_pairs(buckets: DataFrame, tries: int) -> DataFrame:
+    """Each text with the ``tries`` targets that it is offered most often, when a bucket offers as many."""
     targets = buckets.where("target").select("bucket", F.col("textId").alias("matchId"))
     offered = top_k(targets, ["bucket"], [F.xxhash64("bucket", "matchId")], tries)
-    own = Window.partitionBy("textId")
+    offers = lookup_join(buckets.where("NOT target"), offered, ["bucket"], "inner").groupBy("textId", "matchId").count()
+    return top_k(offers, ["textId"], [F.desc("count"), "matchId"], tries).select("textId", "matchId")
+
+
+def _prefixes(texts: DataFrame, seek: float) -> DataFrame:
+    """Each ``token`` that can be the first that a text shares with a match, taking those of few targets first.
+
+    With it come the number of tokens ``left`` from there on, and the text's ``size`` and ``parity``.
+    """
+    tokens = texts.select("textId", "target", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    commonest_first = Window.partitionBy("textId").orderBy(F.desc_nulls_last("count"), "token")
+    prefixes = (
+        lookup_join(tokens, tokens.where("target").groupBy("token").count(), ["token"])
+        .withColumn("left", F.row_number().over(commonest_first))
+        .where(F.col("count").isNotNull() & (F.col("left") >= seek * F.col("size") - _EPSILON))
+        .drop("count")
+    )
+    return prefixes.join(_parities(tokens), "textId")
+
+
+def _parities(tokens: DataFrame) -> DataFrame:
+    """A bitmap per text in which each token flips one bit, so two differ in no more bits than tokens."""
+    word, bit = F.pmod(F.shiftright("token", 6), _PARITY_WORDS), F.expr("shiftleft(1L, CAST(token & 63 AS INT))")
+    words = [F.bit_xor(F.when(word == place, bit).otherwise(0)) for place in range(_PARITY_WORDS)]
+    return tokens.groupBy("textId").agg(F.array(*words).alias("parity"))
+
+
+def _waves(targets: int) -> Iterator[Column]:
+    """Conditions that deal so many targets into growing parts, each target into exactly one."""
+    start, end = 0, _FIRST_WAVE
+    while start < targets:
+        yield F.pmod("textId", F.lit(targets)).between(start, end - 1)
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _possible_pairs(searching: DataFrame, targets: DataFrame, seek: float) -> DataFrame:
+    """All pairs that can reach ``seek``, by length, prefix and position (Xiao et al., 2008) and by their bitmaps.
+
+    Two texts share no more than what is left of either from their first common token on. That test is made
+    once per length and position, not once per target, so a family of near misses is ruled out as a whole.
+    """
+    shape = ["token", "matchSize", "matchLeft"]
+    targets = targets.select("token", "size", "left", "textId", "parity").toDF(*shape, "matchId", "matchParity")
+    sizes = F.col("size") + F.col("matchSize")
+    needed = seek / (1 + seek) * sizes - _EPSILON
+    shapes = lookup_join(searching, targets.select(*shape).distinct(), ["token"], "inner")
+    differing = sum(
+        F.bit_count(F.col("parity")[place].bitwiseXOR(F.col("matchParity")[place])) for place in range(_PARITY_WORDS)
+    )
     return (
-        lookup_join(buckets.where("NOT target"), offered, ["bucket"], "inner")
-        .groupBy("textId", "matchId")
-        .agg(F.count("*").alias("shared"), F.count_if(F.col("rank") == tries).alias("crowded"))
-        .withColumn("place", F.row_number().over(own.orderBy(F.desc("shared"), "matchId")))
-        .withColumn("crowded", F.sum("crowded").over(own))
-        .withColumn("untried", F.max(F.when(F.col("place") > tries, F.col("shared")).otherwise(0)).over(own))
-        .where(F.col("place") <= tries)
+        lookup_join(shapes.where(F.least("left", "matchLeft") >= needed), targets, shape, "inner")
+        .where(differing <= sizes - 2 * needed)
+        .select("textId", "matchId")
+        .distinct()
     )
 
 
@@ -92,9 +140,9 @@ def _best_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return (
         _with_both(pairs, texts, "tokens", "matchTokens")
         .withColumn("similarity", common / (F.size("tokens") + F.size("matchTokens") - common))
-        .groupBy("textId", "open")
+        .groupBy("textId")
         .agg(F.max(F.struct("similarity", "matchId")).alias("best"), F.count("*").alias("compared"))
-        .select("textId", "open", "best.*", "compared")
+        .select("textId", "best.*", "compared")
     )
 
 

@@ -54,6 +54,31 @@ def test_the_one_true_match_is_found_in_a_crowd_of_near_misses(spark):
     assert_sound_and_complete(tuples(near_matches(frame(spark, TEXTS, list(texts.items())))), texts)
 
 
+def test_a_bare_template_is_found_among_thousands_of_its_variants(spark):
+    # Made-up spam: a variant is just over 0.8 like the bare template, and about 0.67 like any other variant.
+    dice = random.Random(3)
+
+    def noise(length: int) -> str:
+        return "".join(dice.choices(string.ascii_lowercase, k=length))
+
+    template = noise(120)
+    standing = {template + noise(28) for _ in range(300)}
+    deleted = {template, *(template + noise(28) for _ in range(4000))}
+    texts = [(text, text in deleted) for text in sorted(standing | deleted)]
+
+    found = tuples(near_matches(frame(spark, TEXTS, texts)))
+    assert len(found) == len(standing)
+    assert {text for text, match, similarity in found if match in deleted and similarity >= 0.7} == standing
+
+
+def test_the_exact_search_alone_finds_matches_right_at_the_threshold(spark):
+    # 44 different characters have 40 substrings, of which their first 36 have 32 and their first 35 have 31.
+    first, second = ("".join(map(chr, range(start, start + 44))) for start in (0x4E00, 0x5E00))
+    texts = {first: True, first[:36]: False, first[:35]: False, second[:36]: True, second: False}
+    found = tuples(near_matches(frame(spark, TEXTS, list(texts.items())), accept=0.8, tries=0))
+    assert sorted(found) == [(first[:36], first, 0.8), (second, second[:36], 0.8)]
+
+
 def test_comparisons_grow_about_linearly_on_template_spam(spark, caplog):
     # Made-up spam: ten slots, each filled with one of four phrases.
     dice = random.Random(2)
