@@ -9,8 +9,7 @@ which catches verbatim copies whatever their capitals and however many slots the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import product
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +49,9 @@ _SPELLINGS = [
 _SLOT_HASHES, _SLOT_VALUES = (hash_strings(pa.array(row[column] for row in _SPELLINGS)) for column in (0, 1))
 _SLOT_KINDS = np.array([kind for _, _, kind in _SPELLINGS])
 
+# Placeholders alone would match any list of names or table of numbers, so a window grows to so many literal terms.
+_ENOUGH_LITERALS = 3
+
 # The filter of benchmark windows has a fixed largest size of 16 MB. A fuller one only lets more through.
 _MOST_FILTER_BITS = 1 << 27
 _FILTER_BITS_PER_WINDOW = 256
@@ -69,15 +71,62 @@ class Reading:
     kinds: np.ndarray
     values: np.ndarray
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and hashes of the windows of so many terms, in which a slot counts by its kind."""
-        starts = np.flatnonzero(self.terms.room() >= length)
+    @cached_property
+    def room(self) -> np.ndarray:
+        """For each term, how many terms its text has from there on."""
+        return self.terms.room()
+
+    @cached_property
+    def literals_before(self) -> np.ndarray:
+        """How many literal terms stand before each term, and before the end."""
+        return bounds_of(self.kinds == LITERAL)
+
+    def literals(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The number of literal terms in each window."""
+        return self.literals_before[starts + lengths] - self.literals_before[starts]
+
+    def sought_windows(self, shortest: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the windows by which these texts are recognised.
+
+        Where ``window`` terms hold too few literal ones, a longer window runs from a literal term until it has
+        enough. A text that has too few altogether is one window, however long, unless it has none.
+        """
+        counts, enough = self.terms.counts, min(_ENOUGH_LITERALS, (window + 1) // 2)
+        lengths = np.repeat(np.minimum(counts, window), counts)
+        literal = np.flatnonzero(self.kinds == LITERAL)
+        lasts = literal[enough - 1 :]
+        firsts = literal[: len(lasts)]
+        lengths[firsts] = np.maximum(lengths[firsts], lasts - firsts + 1)
+        starts = np.flatnonzero(lengths <= self.room)
+        starts = starts[self.literals(starts, lengths[starts]) >= enough]
+
+        openings = self.terms.bounds[:-1]
+        literals = self.literals(openings, counts)
+        whole = (literals > 0) & (literals < enough)
+        lengths[openings[whole]] = counts[whole]
+        starts = np.union1d(starts, openings[whole])
+        starts = starts[lengths[starts] >= shortest]
         if not self.verbatim:
-            slots = bounds_of(self.kinds != LITERAL)
-            slots = slots[starts + length] - slots[starts]
-            # A window that is mostly placeholders would match any list of names or table of numbers.
-            starts = starts[(slots > 0) & (2 * slots < length)]
-        return starts, ngram_hashes(np.where(self.kinds == LITERAL, self.values, self.kinds), length)[starts]
+            starts = starts[self.literals(starts, lengths[starts]) < lengths[starts]]
+        return starts, lengths[starts]
+
+    def possible_windows(self, lengths: list[int], window: int) -> Iterator[tuple[np.ndarray, int]]:
+        """For each of the rising lengths, the starts of all windows that may equal one of the ``sought_windows``."""
+        starts = np.arange(len(self.kinds))
+        for length in lengths:
+            starts = starts[self.room[starts] >= length]
+            if length > window:
+                starts = starts[self.literals(starts, length) <= _ENOUGH_LITERALS]
+            yield (starts if self.verbatim else starts[self.literals(starts, length) < length]), length
+
+    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The hashes of the windows of so many terms at rising starts, in which a slot counts by its kind."""
+        covered = slice(None)
+        if len(starts) * length < len(self.kinds):
+            sizes = np.minimum(np.diff(starts, append=len(self.kinds)), length)
+            covered, starts = ranges(starts, sizes), bounds_of(sizes)[:-1]
+        kinds = self.kinds[covered]
+        return ngram_hashes(np.where(kinds == LITERAL, self.values[covered], kinds), length)[starts].view(np.int64)
 
     def slot_patterns(self, starts: np.ndarray, length: int) -> pa.Array:
         """For each term of each window, how far back in the window its name or unit last stood, or 0.
@@ -85,12 +134,15 @@ class Reading:
         Two windows have equal patterns exactly if their names and units correspond one to one.
         """
         places = starts[:, None] + np.arange(length)
-        values, tracked = self.values[places], self.kinds[places] >= NAME
-        patterns = np.zeros(places.shape, np.uint8)
-        for gap in range(length - 1, 0, -1):
-            same = tracked[:, gap:] & tracked[:, :-gap] & (values[:, gap:] == values[:, :-gap])
-            patterns[:, gap:][same] = gap
-        return strings_from(patterns.ravel(), np.arange(len(starts) + 1) * length, pa.binary())
+        tracked = self.kinds[places] >= NAME
+        values = self.values[places] * tracked
+        order = np.argsort(values, axis=1, kind="stable")
+        repeated = np.diff(np.take_along_axis(values, order, axis=1)) == 0
+        patterns = np.zeros(places.shape, np.min_scalar_type(length))
+        np.put_along_axis(patterns, order[:, 1:], np.diff(order) * repeated, axis=1)
+        patterns *= tracked
+        offsets = np.arange(len(starts) + 1) * length * patterns.itemsize
+        return strings_from(patterns.ravel(), offsets, pa.binary())
 
 
 def readings(texts: pa.Array) -> tuple[Reading, Reading]:
@@ -135,6 +187,8 @@ def flag_contamination(
     ``n_verbatim`` and ``n_reparameterised``, the windows that match as they stand or only as templates;
     and ``n_inconsistent``, the windows whose template matches but whose slots don't, which don't count.
 
+    A template window with fewer than three literal terms is lengthened until it has them, or is the whole item.
+
     Every input row gives one output row, and its id plays no part. Null and empty texts are clean, and
     an empty benchmark leaves all clean. An item without an id contaminates but isn't listed.
     """
@@ -151,7 +205,7 @@ def flag_contamination(
         lengths = sorted(totals["lengths"])
         suspects = map_batches(
             rows.select("digest", "text"),
-            lambda batch: _suspect_windows(lengths, screen.value, batch),
+            lambda batch: _suspect_windows(lengths, window, screen.value, batch),
             "digest binary, start int, verbatim boolean, hash long, slots binary",
         )
         verdicts = materialize(_verdicts(lookup_join(suspects, windows, ["hash"], "inner")))
@@ -171,35 +225,35 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **o
 
 def _item_windows(shortest: int, window: int, batch: pa.RecordBatch):
     for reading in readings(batch["text"]):
-        owners, lengths = reading.terms.owners(), np.minimum(reading.terms.counts, window)
-        for length in np.unique(lengths[lengths >= shortest]).tolist():
-            starts, hashes = reading.windows(length)
-            own = lengths[owners[starts]] == length
+        owners = reading.terms.owners()
+        sought, lengths = reading.sought_windows(shortest, window)
+        for length in np.unique(lengths).tolist():
+            starts = sought[lengths == length]
             yield {
-                "item": batch["item"].take(owners[starts[own]]),
-                "length": np.full(own.sum(), length),
-                "hash": hashes[own].view(np.int64),
-                "slots": reading.slot_patterns(starts[own], length),
+                "item": batch["item"].take(owners[starts]),
+                "length": np.full(len(starts), length),
+                "hash": reading.hashes(starts, length),
+                "slots": reading.slot_patterns(starts, length),
             }
 
 
-def _suspect_windows(lengths: list[int], screen: np.ndarray, batch: pa.RecordBatch):
+def _suspect_windows(lengths: list[int], window: int, screen: np.ndarray, batch: pa.RecordBatch):
     mask = len(screen) * 8 - 1
-    for reading, length in product(readings(batch["text"]), lengths):
-        starts, hashes = reading.windows(length)
-        hashes = hashes.view(np.int64)
-        for shift in _PROBE_SHIFTS:
-            bit = hashes >> shift & mask
-            passed = np.flatnonzero(screen[bit >> 3] >> (bit.astype(np.uint8) & 7) & 1)
-            starts, hashes = starts[passed], hashes[passed]
-        row, _ = reading.terms.locate(starts)
-        yield {
-            "digest": batch["digest"].take(row),
-            "start": reading.numbers[starts],
-            "verbatim": np.full(len(row), reading.verbatim),
-            "hash": hashes,
-            "slots": reading.slot_patterns(starts, length),
-        }
+    for reading in readings(batch["text"]):
+        for starts, length in reading.possible_windows(lengths, window):
+            hashes = reading.hashes(starts, length)
+            for shift in _PROBE_SHIFTS:
+                bit = hashes >> shift & mask
+                passed = np.flatnonzero(screen[bit >> 3] >> (bit.astype(np.uint8) & 7) & 1)
+                starts, hashes = starts[passed], hashes[passed]
+            row, _ = reading.terms.locate(starts)
+            yield {
+                "digest": batch["digest"].take(row),
+                "start": reading.numbers[starts],
+                "verbatim": np.full(len(row), reading.verbatim),
+                "hash": hashes,
+                "slots": reading.slot_patterns(starts, length),
+            }
 
 
 def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:

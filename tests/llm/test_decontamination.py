@@ -52,6 +52,29 @@ def test_a_slot_may_take_several_words(spark):
     assert by_id(flagged, "item_ids") == list(cases.values())
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_parameters(spark):
+    def numbers(first: int, count: int) -> str:
+        return ", ".join(map(str, range(first, first + count)))
+
+    # Made up for the test: questions with few words besides their names, numbers and units.
+    items = [
+        (1, "Tom drives 60 miles in 2 hours. How far does he drive in 5 hours?"),
+        (2, f"put {numbers(100, 20)} in order"),
+        (3, f"Ann has {numbers(200, 300)}; Ann wins"),
+    ]
+    cases = {
+        "Sam drives 90 km in 3 hours. How far does he drive in 7 hours?": [1],
+        "Tom drives 90 miles in 2 hours. How far does he drive in 5 hours?": [1],
+        f"now put {numbers(1000, 20)} in order please": [2],
+        f"now put {numbers(1000, 20)} in boxes": [],
+        f"so Eve has {numbers(1000, 300)}; Eve wins again": [3],
+        f"so Eve has {numbers(1000, 300)}; Joe wins again": [],
+        numbers(1000, 400): [],
+    }
+    flagged = flag_contamination(documents(spark, list(cases)), benchmark(spark, items))
+    assert by_id(flagged, "contaminated", "item_ids") == [(bool(ids), ids) for ids in cases.values()]
+
+
 def test_planted_passages_are_found_from_the_window_length_on(spark):
     random = Random(3)
     items = [prose(random, 40) for _ in range(50)]
