@@ -7,6 +7,7 @@ slots are consistent: names and units must correspond one to one, so "Ann pays B
 which catches verbatim copies whatever their capitals and however many slots they have.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from chatledger.llm.frames import digest, restore, set_aside, text_of
 from chatledger.llm.tasks import bounds_of, map_batches, ranges
-from chatledger.llm.words import Words, hash_strings, ngram_hashes, split_terms, strings_from
+from chatledger.llm.words import Words, hash_strings, ngram_hashes, split_terms, split_unspaced, strings_from
 from chatledger.operators.joins import lookup_join
 from chatledger.workspace import Steps, materialize
 
+logger = logging.getLogger(__name__)
+
 LITERAL, NUMBER, PRONOUN, NAME, UNIT = range(5)
 
 # English terms that fill slots. Spellings joined by "/" are one value.
@@ -150,7 +153,7 @@ def readings(texts: pa.Array) -> tuple[Reading, Reading]:
 
     Names or numbers that only a space or hyphen divides fill one slot, whose value is the last of them.
     """
-    terms = split_terms(texts)
+    terms = split_unspaced(split_terms(texts))
     strings = terms.strings()
     plain = hash_strings(pc.utf8_lower(strings))
     kinds = pc.utf8_is_title(strings).to_numpy(zero_copy_only=False) * np.uint8(NAME)
@@ -188,6 +191,7 @@ def flag_contamination(
     and ``n_inconsistent``, the windows whose template matches but whose slots don't, which don't count.
 
     A template window with fewer than three literal terms is lengthened until it has them, or is the whole item.
+    Each character of an unspaced script, such as Chinese, is a term. A warning gives the number of ignored items.
 
     Every input row gives one output row, and its id plays no part. Null and empty texts are clean, and
     an empty benchmark leaves all clean. An item without an id contaminates but isn't listed.
@@ -199,8 +203,16 @@ def flag_contamination(
     with Steps(docs.sparkSession) as steps:
         schema = "item long, length int, hash long, slots binary"
         windows = map_batches(items, partial(_item_windows, shortest, window), schema)
-        windows = windows.groupBy("hash", "length", F.col("slots").alias("wanted")).agg(F.min("item").alias("item"))
-        windows, totals = steps.store_with(windows, count=F.count("*"), lengths=F.collect_set("length"))
+        windows = windows.groupBy("hash", "length", F.col("slots").alias("wanted"))
+        windows, totals = steps.store_with(
+            windows.agg(F.min("item").alias("item"), F.count_if(F.isnull("hash")).alias("ignored")),
+            count=F.count("hash"),
+            lengths=F.collect_set("length"),
+            ignored=F.sum("ignored"),
+        )
+        if totals["ignored"]:
+            logger.warning("Ignored %d benchmark items of fewer than %d terms.", totals["ignored"], shortest)
+        windows = windows.where("ignored = 0").drop("ignored")
         screen = docs.sparkSession.sparkContext.broadcast(_bloom_filter(windows, totals["count"]))
         lengths = sorted(totals["lengths"])
         suspects = map_batches(
@@ -224,7 +236,11 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **o
 
 
 def _item_windows(shortest: int, window: int, batch: pa.RecordBatch):
-    for reading in readings(batch["text"]):
+    """The windows of the items, and a row without a window for each item that is too short."""
+    verbatim, template = readings(batch["text"])
+    ignored = batch["item"].filter(verbatim.terms.counts < shortest)
+    yield {"item": ignored} | dict.fromkeys(["length", "hash", "slots"], [None] * len(ignored))
+    for reading in (verbatim, template):
         owners = reading.terms.owners()
         sought, lengths = reading.sought_windows(shortest, window)
         for length in np.unique(lengths).tolist():

@@ -1,7 +1,9 @@
 """Splitting batches of text into words and hashing them, without a Python object per word."""
 
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,25 @@ _TERM_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(25
 # Leading UTF-8 bytes and width of Latin-1 signs, general punctuation and symbols, CJK punctuation, emoji.
 _SIGNS = [(b"\xc2", 2), (b"\xe2", 3), (b"\xe3\x80", 3), (b"\xf0\x9f", 4)]
 
+# The first and last code points of scripts that are written without spaces.
+_UNSPACED = [
+    (0x0E00, 0x109F),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x1950, 0x1AAF),  # Tai scripts, Buginese
+    (0x1B00, 0x1B7F),  # Balinese
+    (0x3040, 0x312F),  # Kana, Bopomofo
+    (0x31A0, 0xA4CF),  # Their extensions, Han, Yi
+    (0xA980, 0xA9FF),  # Javanese, more Myanmar
+    (0xAA60, 0xAADF),  # More Myanmar, Tai Viet
+    (0xF900, 0xFAFF),  # Compatibility Han
+    (0xFF66, 0xFF9F),  # Half-width kana
+    (0x1AFF0, 0x1B16F),  # Rare kana
+    (0x20000, 0x3FFFF),  # Rare Han
+]
+# The full-width and vertical forms, among which is the punctuation of those scripts.
+_WIDE_FORMS = [(0xFE10, 0xFE6F), (0xFF01, 0xFFEE)]
+_SPACED, _CHARACTER, _MARK, _PUNCTUATION = range(4)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -126,6 +147,34 @@ def split_terms(texts: pa.Array, numbers: bool = True) -> Words:
     return _runs(data, offsets, inside)
 
 
+def split_unspaced(terms: Words) -> Words:
+    """Divide terms further, so that each character of an unspaced script is one, with its combining marks.
+
+    Such terms touch one another, so read them with ``strings``: ``joined`` needs a byte between two words.
+    """
+    data = terms.data
+    leads = np.flatnonzero(data >= 0xE0)
+    leads = leads[np.searchsorted(terms.starts, leads, "right") > np.searchsorted(terms.ends, leads, "right")]
+    if not len(leads):
+        return terms
+    first, second, third, fourth = (data[leads + place].astype(np.int32) for place in range(4))
+    points, wide = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F, first >= 0xF0
+    roles, follows = _roles()[np.where(wide, points << 6 | fourth & 0x3F, points)], leads + 3 + wide
+
+    alone = roles != _SPACED
+    cut = np.zeros(len(data), bool)
+    cut[leads[alone]] = cut[follows[alone]] = True
+    cut[leads[roles == _MARK]] = False
+    cut[follows[roles == _PUNCTUATION]] = True
+    opens, closes = cut, cut.copy()
+    opens[terms.ends] = closes[terms.starts] = False
+    opens[terms.starts] = closes[terms.ends] = True
+    opens[leads[roles == _PUNCTUATION]] = closes[follows[roles == _PUNCTUATION]] = False
+    starts = np.flatnonzero(opens)
+    offsets = np.append(terms.starts, len(data))[terms.bounds]
+    return Words(data, starts, np.flatnonzero(closes), np.searchsorted(starts, offsets))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings end to end, and where each starts and the last one ends."""
     texts = texts.cast(pa.large_binary())
@@ -180,6 +229,18 @@ def ngram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return longest
 
 
+@cache
+def _roles() -> np.ndarray:
+    """What each code point is to ``split_unspaced``."""
+    roles = np.full(0x110000, _SPACED, np.uint8)
+    special = {"M": _MARK, "P": _PUNCTUATION, "S": _PUNCTUATION}
+    for blocks, usual in ((_WIDE_FORMS, _SPACED), (_UNSPACED, _CHARACTER)):
+        for first, last in blocks:
+            categories = map(unicodedata.category, map(chr, range(first, last + 1)))
+            roles[first : last + 1] = [special.get(category[0], usual) for category in categories]
+    return roles
+
+
 def _terminated_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     nothing, line_feed = pa.scalar("", texts.type), pa.scalar("\n", texts.type)
     return text_bytes(pc.binary_join_element_wise(texts, nothing, line_feed))

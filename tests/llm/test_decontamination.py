@@ -75,6 +75,27 @@ def test_items_that_are_mostly_slots_are_found_with_other_parameters(spark):
     assert by_id(flagged, "contaminated", "item_ids") == [(bool(ids), ids) for ids in cases.values()]
 
 
+def test_items_in_unspaced_scripts_are_found_and_ignored_items_are_counted(spark, caplog):
+    # Made up for the test: questions in Chinese, Japanese and Thai.
+    items = [
+        (7, "一列火车两小时行驶了120公里，它五小时能行驶多少公里？"),
+        (8, "日本でいちばん長い川の名前は何ですか？"),
+        (9, "แม่น้ำสายใดยาวที่สุดในประเทศไทย"),
+        (10, "你好吗？"),
+    ]
+    cases = {
+        "请问一列火车两小时行驶了120公里, 它五小时能行驶多少公里呢": [7],
+        "一列火车两小时行驶了90公里，它五小时": [7],
+        "では日本でいちばん長い川の名前は何ですかと聞いた": [8],
+        "ถามว่าแม่น้ำสายใดยาวที่สุดในประเทศไทยครับ": [9],
+        "日本でいちばん高い山の名前は何ですか？": [],
+        "你好吗？": [],
+    }
+    flagged = flag_contamination(documents(spark, list(cases)), benchmark(spark, ITEMS + items))
+    assert by_id(flagged, "item_ids") == list(cases.values())
+    assert "Ignored 3 benchmark items of fewer than 8 terms." in caplog.messages
+
+
 def test_planted_passages_are_found_from_the_window_length_on(spark):
     random = Random(3)
     items = [prose(random, 40) for _ in range(50)]
