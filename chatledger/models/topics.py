@@ -1,14 +1,12 @@
 """Discovering what chat talks about, with latent Dirichlet allocation."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.models.lda import fit_topics
 from chatledger.sources.tables import no_rows
-from chatledger.workspace import Steps, materialize
+from chatledger.workspace import Steps
 
 TOPIC_MIX = {"videoId": "string", "topic": "int", "weight": "double", "topTerms": "string"}
 
@@ -35,39 +33,23 @@ def stream_topics(
     floods from dominating and bounds the busiest stream. One without any term gets the even prior mix.
     """
     spark = chats.sparkSession
+    bucket = F.pmod(F.hash(F.xxhash64("term")), F.lit(buckets))
     with Steps(spark) as steps:
         usage, totals = steps.store_with(
             chats.select("videoId", F.explode_outer(topic_terms("body")).alias("term"))
             .groupBy("videoId", "term")
             .count()
-            .withColumn("code", F.when(F.col("term").isNotNull(), F.xxhash64("term")))
-            # This is where HashingTF puts a whole number.
-            .withColumn("bucket", F.when(F.col("term").isNotNull(), F.pmod(F.hash("code"), F.lit(buckets)))),
+            .withColumn("bucket", F.when(F.col("term").isNotNull(), bucket)),
             terms=F.count("term"),
         )
         if not totals["terms"]:
             return no_rows(spark, TOPIC_MIX)
-        mentions = F.array_repeat(F.min("code"), F.ceil(F.log2(F.sum("count") + 1)).cast("int"))
-        bags = (
-            usage.groupBy("videoId", "bucket")
-            .agg(F.array_compact(mentions).alias("codes"))
-            # Inference is slow for so few bytes, so the documents are spread over all cores.
-            .repartition(spark.sparkContext.defaultParallelism, "videoId")
-            .groupBy("videoId")
-            .agg(F.flatten(F.collect_list("codes")).alias("codes"))
-        )
-        counter = HashingTF(numFeatures=buckets, inputCol="codes", outputCol="features")
-        documents = materialize(counter.transform(bags).drop("codes"))
-        # The priors are faint, since that of a topic is spread over all buckets, used or not.
-        learner = LDA(k=topics, optimizer="em", maxIter=passes, seed=seed)
-        model = learner.setParams(docConcentration=[1.1], topicConcentration=1.01).fit(documents).toLocal()
-        labels = F.lit(_labels(model.topicsMatrix().toArray(), usage))
-    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(1 / topics)
-    return (
-        model.transform(documents)
-        .select("videoId", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
-        .withColumns({"weight": weight, "topTerms": labels[F.col("topic")]})
-    )
+        mentions = F.ceil(F.log2(F.sum("count") + 1))
+        entries = usage.groupBy("videoId", "bucket").agg(mentions).toDF("document", "word", "count")
+        counts, mixes = fit_topics(entries, totals["terms"], topics, buckets, passes, seed)
+        labels = F.lit(_labels(counts, usage))
+    weights = mixes.select(F.col("document").alias("videoId"), F.posexplode("weights").alias("topic", "weight"))
+    return weights.withColumn("topTerms", labels[F.col("topic")])
 
 
 def _labels(counts: np.ndarray, usage: DataFrame, terms: int = 8) -> list[str]:
