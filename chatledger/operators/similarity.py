@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatledger.functions.text import shingles
-from chatledger.operators.joins import lookup_join, stack, without_keys_in
+from chatledger.operators.joins import lookup_join, stack, with_keys_in, without_keys_in
 from chatledger.operators.ranking import top_k
 from chatledger.workspace import Steps, materialize
 
@@ -26,6 +26,12 @@ _MISSES = 0.002
 _FIRST_WAVE, _WAVE_GROWTH = 256, 8
 # The 64-bit words of a text's parity bitmap.
 _PARITY_WORDS = 8
+# The characters that one task cuts into tokens, few enough to group and sort those in memory.
+_TASK_LENGTH = 2_000_000
+# Tasks are told the counts of at most so many tokens. All rarer ones are searched too, in the order of their hashes.
+_RANKED_TOKENS = 500_000
+# About the most targets whose bitmaps share one row.
+_BUNDLE = 2**15
 _EPSILON = 1e-9
 
 
@@ -36,72 +42,95 @@ def near_matches(texts: DataFrame, accept: float = 0.7, seek: float = 0.8, tries
     is first compared with the ``tries`` targets that its MinHash buckets offer most often, which settles most
     members of a family of copies. All other texts get an exact search, which takes the targets in growing
     waves. A text leaves it at its first match, or when no target is left.
+
+    Tokens are many times the size of their text, so tasks cut them afresh and only prefixes are shuffled.
     """
     spark = texts.sparkSession
     numbered = texts.withColumn("textId", F.xxhash64("text"))
-    tokens = F.transform(shingles("text", SHINGLE_WIDTH), lambda piece: F.xxhash64(piece))
     with Steps(spark) as steps:
 
-        def matches_among(pairs: DataFrame) -> DataFrame:
-            best, totals = steps.store_with(_best_of(pairs, texts), pairs=F.sum("compared"))
+        def matches_among(pairs: DataFrame, sought: DataFrame, targets: DataFrame) -> DataFrame:
+            best, totals = steps.store_with(_best_of(_with_both(pairs, sought, targets)), pairs=F.sum("compared"))
             logger.debug("Compared %d pairs.", totals["pairs"] or 0)
             return best.where(F.col("similarity") >= accept)
 
-        spread = numbered.repartition(spark.sparkContext.defaultParallelism, "textId")
-        texts, totals = steps.store_with(spread.withColumn("tokens", tokens), targets=F.count_if("target"))
+        texts, totals = steps.store_with(numbered, targets=F.count_if("target"), length=F.sum(F.length("text")))
+        sought, targets = texts.where("NOT target"), texts.where("target")
+        tasks = max(spark.sparkContext.defaultParallelism, (totals["length"] or 0) // _TASK_LENGTH)
         bands = math.ceil(-math.log(_MISSES) / seek**_BAND_ROWS)
-        buckets = steps.store(_minhash_buckets(texts, bands, _BAND_ROWS))
-        found = [matches_among(_likely_pairs(buckets, tries))]
-
-        prefixes = steps.store(_prefixes(without_keys_in(texts, found[0], ["textId"]), seek))
+        buckets = [_minhash_buckets(_tokens(side, tasks), bands, _BAND_ROWS) for side in (sought, targets)]
+        found = [matches_among(_likely_pairs(*buckets, tries), sought, targets)]
+
+        common = _commonest(steps.store(_tokens(targets, tasks).groupBy("token").count()))
+        offered = steps.store(_prefixes(_tokens(targets, tasks), common, seek))
+        unmatched = _prefixes(_tokens(without_keys_in(sought, found[0], ["textId"]), tasks), common, seek)
+        hopeful = steps.store(_with_possible_match(unmatched, offered, totals["targets"], seek))
+        hopeful_texts = steps.store(with_keys_in(sought, hopeful, ["textId"]))
         for wave in _waves(totals["targets"]):
-            searching = without_keys_in(prefixes.where("NOT target"), stack(found), ["textId"])
+            searching = without_keys_in(hopeful, stack(found), ["textId"])
             if searching.isEmpty():
                 break
-            found.append(matches_among(_possible_pairs(searching, prefixes.where("target").where(wave), seek)))
-        return materialize(_with_both(stack(found), texts, "text", "match").select("text", "match", "similarity"))
+            pairs = _possible_pairs(searching, offered.where(wave), seek)
+            found.append(matches_among(pairs, hopeful_texts, targets.where(wave)))
+        return materialize(_with_both(stack(found), sought, targets).select("text", "match", "similarity"))
+
 
+def _tokens(texts: DataFrame, tasks: int) -> DataFrame:
+    """Each ``token`` of each text. Texts are dealt out first, so that grouping by text needs no more shuffles."""
+    pieces = texts.repartition(tasks, "textId").withColumn("piece", F.explode(shingles("text", SHINGLE_WIDTH)))
+    return pieces.select("textId", F.xxhash64("piece").alias("token"))
 
-def _minhash_buckets(texts: DataFrame, bands: int, rows: int) -> DataFrame:
+
+def _minhash_buckets(tokens: DataFrame, bands: int, rows: int) -> DataFrame:
     minima = [F.min(F.hash("token", "band", F.lit(rows * rows + row))) for row in range(rows)]
     return (
-        texts.select("textId", "target", F.explode("tokens").alias("token"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("textId", "target", "band")
+        tokens.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("textId", "band")
         .agg(F.xxhash64("band", *minima).alias("bucket"))
         .drop("band")
     )
 
 
-def _likely_pairs(buckets: DataFrame, tries: int) -> DataFrame:
+def _likely_pairs(buckets: DataFrame, target_buckets: DataFrame, tries: int) -> DataFrame:
     """Each text with the ``tries`` targets that it is offered most often, when a bucket offers as many."""
-    targets = buckets.where("target").select("bucket", F.col("textId").alias("matchId"))
+    targets = target_buckets.select("bucket", F.col("textId").alias("matchId"))
     offered = top_k(targets, ["bucket"], [F.xxhash64("bucket", "matchId")], tries)
-    offers = lookup_join(buckets.where("NOT target"), offered, ["bucket"], "inner").groupBy("textId", "matchId").count()
+    offers = lookup_join(buckets, offered, ["bucket"], "inner").groupBy("textId", "matchId").count()
     return top_k(offers, ["textId"], [F.desc("count"), "matchId"], tries).select("textId", "matchId")
 
 
-def _prefixes(texts: DataFrame, seek: float) -> DataFrame:
-    """Each ``token`` that can be the first that a text shares with a match, taking those of few targets first.
+def _commonest(counts: DataFrame) -> DataFrame:
+    """The tokens with the highest ``count``, as many as every task can be given."""
+    room = _RANKED_TOKENS
+    # The number of different counts grows only with the square root of their sum.
+    for count, tokens in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        room -= tokens
+        if room < 0:
+            return counts.where(F.col("count") > count)
+    return counts
+
+
+def _prefixes(tokens: DataFrame, common: DataFrame, seek: float) -> DataFrame:
+    """Each ``token`` that can be the first that a text shares with a match, taking the ``common`` ones last.
 
     With it come the number of tokens ``left`` from there on, and the text's ``size`` and ``parity``.
+    Any order that all texts share finds every match; this one only finds fewer other pairs.
     """
-    tokens = texts.select("textId", "target", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     commonest_first = Window.partitionBy("textId").orderBy(F.desc_nulls_last("count"), "token")
-    prefixes = (
-        lookup_join(tokens, tokens.where("target").groupBy("token").count(), ["token"])
+    return (
+        tokens.join(F.broadcast(common), "token", "left")
         .withColumn("left", F.row_number().over(commonest_first))
-        .where(F.col("count").isNotNull() & (F.col("left") >= seek * F.col("size") - _EPSILON))
+        .join(_parities(tokens).hint("merge"), "textId")
+        .where(F.col("left") >= seek * F.col("size") - _EPSILON)
         .drop("count")
     )
-    return prefixes.join(_parities(tokens), "textId")
 
 
 def _parities(tokens: DataFrame) -> DataFrame:
-    """A bitmap per text in which each token flips one bit, so two differ in no more bits than tokens."""
+    """Each text's ``size``, and a bitmap in which each token flips a bit, so two differ in no more bits than tokens."""
     word, bit = F.pmod(F.shiftright("token", 6), _PARITY_WORDS), F.expr("shiftleft(1L, CAST(token & 63 AS INT))")
     words = [F.bit_xor(F.when(word == place, bit).otherwise(0)) for place in range(_PARITY_WORDS)]
-    return tokens.groupBy("textId").agg(F.array(*words).alias("parity"))
+    return tokens.groupBy("textId").agg(F.count("*").alias("size"), F.array(*words).alias("parity"))
 
 
 def _waves(targets: int) -> Iterator[Column]:
@@ -112,6 +141,18 @@ def _waves(targets: int) -> Iterator[Column]:
         start, end = end, end * _WAVE_GROWTH
 
 
+def _with_possible_match(prefixes: DataFrame, offered: DataFrame, targets: int, seek: float) -> DataFrame:
+    """The prefixes that give any of the ``_possible_pairs``. Most give none, and are spared all the waves."""
+    part = F.pmod("textId", F.lit(targets // _BUNDLE + 1))
+    bundles = (
+        offered.groupBy("token", "size", "left", part)
+        .agg(F.collect_list("parity"))
+        .toDF("matchToken", "matchSize", "matchLeft", "part", "parities")
+    )
+    possible = _enough_left(seek) & F.exists("parities", lambda parity: _close_to(parity, seek))
+    return prefixes.join(bundles, (F.col("token") == F.col("matchToken")) & possible, "left_semi")
+
+
 def _possible_pairs(searching: DataFrame, targets: DataFrame, seek: float) -> DataFrame:
     """All pairs that can reach ``seek``, by length, prefix and position (Xiao et al., 2008) and by their bitmaps.
 
@@ -120,34 +161,44 @@ def _possible_pairs(searching: DataFrame, targets: DataFrame, seek: float) -> Da
     """
     shape = ["token", "matchSize", "matchLeft"]
     targets = targets.select("token", "size", "left", "textId", "parity").toDF(*shape, "matchId", "matchParity")
-    sizes = F.col("size") + F.col("matchSize")
-    needed = seek / (1 + seek) * sizes - _EPSILON
     shapes = lookup_join(searching, targets.select(*shape).distinct(), ["token"], "inner")
-    differing = sum(
-        F.bit_count(F.col("parity")[place].bitwiseXOR(F.col("matchParity")[place])) for place in range(_PARITY_WORDS)
-    )
     return (
-        lookup_join(shapes.where(F.least("left", "matchLeft") >= needed), targets, shape, "inner")
-        .where(differing <= sizes - 2 * needed)
+        lookup_join(shapes.where(_enough_left(seek)), targets, shape, "inner")
+        .where(_close_to(F.col("matchParity"), seek))
         .select("textId", "matchId")
         .distinct()
     )
 
 
-def _best_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _needed(seek: float) -> Column:
+    """The tokens that a pair must share to reach ``seek``."""
+    return seek / (1 + seek) * (F.col("size") + F.col("matchSize")) - _EPSILON
+
+
+def _enough_left(seek: float) -> Column:
+    return F.least("left", "matchLeft") >= _needed(seek)
+
+
+def _close_to(parity: Column, seek: float) -> Column:
+    differing = sum(F.bit_count(F.col("parity")[place].bitwiseXOR(parity[place])) for place in range(_PARITY_WORDS))
+    return differing <= F.col("size") + F.col("matchSize") - 2 * _needed(seek)
+
+
+def _best_of(pairs: DataFrame) -> DataFrame:
     """Each text's best ``matchId`` with its ``similarity``, and how many targets it was ``compared`` with."""
-    common = F.size(F.array_intersect("tokens", "matchTokens"))
+    own, others = (shingles(side, SHINGLE_WIDTH).alias(side) for side in ("text", "match"))
+    common = F.size(F.array_intersect("text", "match"))
     return (
-        _with_both(pairs, texts, "tokens", "matchTokens")
-        .withColumn("similarity", common / (F.size("tokens") + F.size("matchTokens") - common))
+        # A generator is evaluated once, however often its columns are used.
+        pairs.select("textId", "matchId", F.inline(F.array(F.struct(own, others))))
+        .withColumn("similarity", common / (F.size("text") + F.size("match") - common))
         .groupBy("textId")
         .agg(F.max(F.struct("similarity", "matchId")).alias("best"), F.count("*").alias("compared"))
         .select("textId", "best.*", "compared")
     )
 
 
-def _with_both(pairs: DataFrame, texts: DataFrame, column: str, of_match: str) -> DataFrame:
-    """Add a column of each pair's text, and the same of its match under another name."""
-    sought = texts.where("NOT target").select("textId", column)
-    targets = texts.where("target").select("textId", column).toDF("matchId", of_match)
-    return lookup_join(lookup_join(pairs, sought, ["textId"], "inner"), targets, ["matchId"], "inner")
+def _with_both(pairs: DataFrame, sought: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add each pair's ``text`` and its ``match``."""
+    with_text = lookup_join(pairs, sought.select("textId", "text"), ["textId"], "inner")
+    return lookup_join(with_text, targets.select("textId", "text").toDF("matchId", "match"), ["matchId"], "inner")

@@ -10,6 +10,7 @@ from chatledger.queries.content import missed_spam_variants
 from chatledger.queries.moderation import FLAG_DELETED_CHATS_SQL
 from tests.builders import frame, tuples
 from tests.comparison import sql_frame
+from tests.traffic import made_up_texts, with_shuffled_bytes
 
 TEXTS = "text string, target boolean"
 
@@ -107,3 +108,24 @@ def test_whole_texts_are_compared_and_tiny_ones_match_nothing(spark):
     found = tuples(near_matches(frame(spark, TEXTS, list(texts.items()))))
     assert len(found) == 1
     assert_sound_and_complete(found, texts)
+
+
+def test_the_tokens_of_unmatched_texts_are_not_shuffled(spark):
+    noise = made_up_texts(600, 400)
+    texts = {text: number < 20 for number, text in enumerate(noise)} | {noise[0][:-9]: False}
+    rows = frame(spark, TEXTS, list(texts.items()))
+
+    found, shuffled = with_shuffled_bytes(spark, lambda: tuples(near_matches(rows)))
+
+    assert_sound_and_complete(found, texts)
+    assert shuffled < 20 * sum(map(len, texts))
+
+
+def test_the_exact_search_finds_every_match_when_few_tokens_are_ranked(spark, monkeypatch):
+    monkeypatch.setattr("chatledger.operators.similarity._RANKED_TOKENS", 100)
+    monkeypatch.setattr("chatledger.operators.similarity._BUNDLE", 16)
+    template, *endings = made_up_texts(101, 60)
+    matches = {template + ending[:-20]: template + ending for ending in endings}
+    texts = [(text, False) for text in matches] + [(text, True) for text in matches.values()]
+
+    assert dict(tuples(near_matches(frame(spark, TEXTS, texts), tries=0), "text", "match")) == matches
