@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatledger import schemas
 from chatledger.jobs.extraction import store_screened
 from chatledger.months import ALL_MONTHS
-from chatledger.operators.joins import with_keys_in, without_keys_in
+from chatledger.operators.joins import sieve, stack, with_keys_in, without_keys_in
 from chatledger.operators.ranking import first_per_key
 from chatledger.plans import directory, normalize
 from chatledger.plans.normalize import COVERAGE, Coverage
@@ -85,11 +85,17 @@ def _insert_missing(table: MonthlyTable, rows: DataFrame, first_by: str) -> Data
 
 
 def _drop_repeats(table: MonthlyTable) -> None:
-    """Keep the first document of each id, rewriting only the months that hold a repeated one."""
+    """Keep the first document of each id, rewriting only the months that hold a repeated one.
+
+    Only chats whose id may be repeated are shuffled. The others go straight from the old files to the new.
+    """
     stored = table.read()
-    repeated = stored.groupBy("id").count().where(F.col("count") > 1)
-    affected = with_keys_in(stored, materialize(repeated), ["id"]).select("period").distinct()
-    periods = [row.period for row in affected.collect()]
-    if periods:
-        firsts = first_per_key(stored.where(F.col("period").isin(periods)), ["id"], ["_id"])
-        table.refresh(balanced_by_month(firsts), periods)
+    with Steps(table.spark) as steps:
+        repeated = steps.store(stored.groupBy("id").count().where(F.col("count") > 1))
+        doubtful, single = sieve(stored, repeated, ["id"])
+        affected = with_keys_in(doubtful, repeated, ["id"]).select("period").distinct()
+        periods = [row.period for row in affected.collect()]
+        if periods:
+            rewritten = F.col("period").isin(periods)
+            firsts = first_per_key(doubtful.where(rewritten), ["id"], ["_id"])
+            table.refresh(stack([single.where(rewritten), balanced_by_month(firsts)]), periods)

@@ -3,9 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words in a bitmap of hashed keys, which is sent to every task.
+_SIEVE_WORDS = 2**19
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -17,10 +20,7 @@ def lookup_join(
     which isn't so when the lookup has just been grouped by the same keys. Joining on the keys' hash
     as well gives the lookup a shuffle of its own.
     """
-    types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
-    if any(types[key] != lookup_types[key] for key in keys):
-        raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike.")
-    key_hash = F.xxhash64(*keys)
+    key_hash = _shared_hash(rows, lookup, keys)
     joined = rows.withColumn("_keyHash", key_hash).join(
         lookup.withColumn("_keyHash", key_hash), ["_keyHash", *keys], how
     )
@@ -45,6 +45,28 @@ def flag_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     return lookup_join(rows, found, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def sieve(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without shuffling them, into those whose keys may occur in ``other`` and those whose keys don't.
+
+    Rows are tested against a bitmap of the keys' hashes, whose size is bounded however large ``other`` is.
+    So the first part has some strays, about 3% of all rows per million keys, and needs an exact step after it.
+    """
+    key_hash = _shared_hash(rows, other, keys)
+    word = F.pmod(F.shiftright(key_hash, 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    tested = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    caught = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tested.where(caught).select(*rows.columns), tested.where(~caught).select(*rows.columns)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def _shared_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
+    types, other_types = dict(rows.dtypes), dict(other.dtypes)
+    if any(types[key] != other_types[key] for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike.")
+    return F.xxhash64(*keys)

@@ -21,6 +21,7 @@ from chatledger.sources.editions import Folders, channel_history, open_editions,
 from chatledger.sources.export import Export
 from chatledger.sources.monthly_files import stored_months
 from tests.builders import at, ban, chat, data_files, deletion, frame, superchat, tuples, write_export
+from tests.traffic import made_up_texts, with_shuffled_bytes
 
 # Salts made up for the tests.
 PRIVACY, OTHER_PRIVACY = Privacy("pepper-and-thyme"), Privacy("sage-and-onion")
@@ -196,6 +197,19 @@ def test_merging_a_dump_keeps_first_copies_and_touches_few_files(spark, folders,
     assert tuples(rejects.read()) == [(3, "{", "malformed_json")]
 
 
+def test_a_merge_shuffles_only_the_repeated_chats_of_a_month(spark, folders, tmp_path):
+    texts = made_up_texts(1000, 1000)
+    stored = [chat(id=f"c{number}", message=text) for number, text in enumerate(texts)]
+    export = Export(spark, write_export(tmp_path / "export", raw_chats=[*stored, stored[1], chat(id="c0")]))
+    table = extraction.extract(export, folders.complete, folders.quarantine, ["chats"])["chats"]
+    dump = export.read("chat_dump")
+
+    _, shuffled = with_shuffled_bytes(spark, lambda: merges.merge_chat_dump(table, dump, folders.quarantine))
+
+    assert tuples(table.read(), "id", "body") == sorted((row["id"], row["message"]) for row in stored)
+    assert shuffled < sum(map(len, texts)) / 4
+
+
 def test_legacy_payments_are_inserted_once(spark, export, folders):
     table = extraction.extract(export, folders.complete, folders.quarantine, ["superchats"])["superchats"]
     old = {"currency": "CA$", "headerBackgroundColor": "4291821568"}
