@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatledger.functions.text import comparable
 from chatledger.functions.times import DAY, HOUR, MINUTE, slot
-from chatledger.operators.joins import lookup_join, stack, with_keys_in
+from chatledger.operators.joins import lookup_join, sieve, stack, with_keys_in
 from chatledger.operators.timeline import first_burst
 from chatledger.plans.moderation import dated, moderator_deletions
 from chatledger.sources import files
@@ -110,11 +110,12 @@ class LiveFloodAlerts:
         new = self.posts.read_load(batch)
         nearby = _Vicinity(new, self.width, self.partition).read(self.posts, before=batch + 1)
         nearby, new = (rows.withColumn("thread", F.xxhash64(*_THREAD)) for rows in (nearby, new))
-        nearby = with_keys_in(nearby, new, ["thread"])
-        # Few viewers repeat themselves at all, and finding those shuffles only hashes.
-        suspects = nearby.groupBy("thread").count().where(F.col("count") >= self.repeats)
-        with cached(suspects):
-            related = lookup_join(nearby, suspects, ["thread"], "left_semi")
+        # Few viewers repeat themselves at all. Finding those shuffles only hashes, and the sieve keeps
+        # the texts of nearly all others out of the join.
+        posted = with_keys_in(nearby, new, ["thread"]).groupBy("thread").count()
+        with cached(posted.where(F.col("count") >= self.repeats)) as suspects:
+            likely, _ = sieve(nearby, suspects, ["thread"])
+            related = lookup_join(likely, suspects, ["thread"], "left_semi")
             self.alerts.write(first_burst(related, list(_THREAD), "id", self.repeats, self.width), batch)
 
     def read(self) -> DataFrame:

@@ -23,6 +23,7 @@ from chatledger.streaming.runner import Runner, await_all
 from chatledger.streaming.statistics import LiveChatStats
 from tests.builders import at, ban, chat, deletion, frame, superchat, tuples
 from tests.comparison import run_sql
+from tests.traffic import made_up_texts, with_shuffled_bytes
 
 NEW_MONTH = "2022-04-01 00:00:00"
 
@@ -167,6 +168,17 @@ def test_a_late_chat_moves_a_flood_alert_earlier(spark, collector, output):
     assert tuples(feed.read()) == [("u1", "v1", "spam", at(NEW_MONTH, 3 * SECOND))]
 
 
+def test_the_flood_feed_shuffles_only_repeated_texts(spark, output):
+    feed, texts = LiveFloodAlerts(spark, output), made_up_texts(1000, 1000)
+    day = str(int(at().timestamp()) * SECOND // DAY)
+    rows = [("u1", "v1", text, f"c{number}", at(ms=number), day) for number, text in enumerate(["spam"] * 5 + texts)]
+
+    _, shuffled = with_shuffled_bytes(spark, lambda: feed.add(frame(spark, feed.posts.schema, rows), 0))
+
+    assert tuples(feed.read()) == [("u1", "v1", "spam", at(ms=4))]
+    assert shuffled < sum(map(len, texts)) / 4
+
+
 @pytest.mark.parametrize("live", [LiveSessions, LiveFloodAlerts, LiveDeletedChats])
 def test_a_few_late_rows_reread_only_their_own_days(spark, collector, output, monkeypatch, live):
     days = [at(ms=number * DAY) for number in range(12)]
