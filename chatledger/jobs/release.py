@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import period_or_undated
@@ -66,12 +66,17 @@ def package(edition: Edition, folder: str) -> DataFrame:
     write_together(spark, writes)
     outputs = files.matching(spark, files.join(folder, "*.parquet"))
     packaged = spark.read.schema("channelId string").parquet(*outputs)
-    name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
-    return packaged.groupBy(name.alias("fileName")).agg(
+    return packaged.groupBy(output_name().alias("fileName")).agg(
         F.count("*").alias("rowCount"), F.count_distinct("channelId").alias("channels")
     )
 
 
+def output_name() -> Column:
+    """The name of the folder that holds the file from which a row is read."""
+    # This runs for every row, where a regular expression would cost more than writing the package.
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+
+
 def package_elements(elements: Edition, folder: str) -> Edition:
     """Copy the channel index and the statistics into one plain, ordered CSV file each."""
     writes = [partial(table.copy_to_file, files.join(folder, f"{name}.csv")) for name, table in elements.items()]

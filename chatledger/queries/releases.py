@@ -116,7 +116,7 @@ def package_complete_and_elements(spark: SparkSession, data_dir: str) -> DataFra
     for name in _COUNTED_IN:
         if months := list(files.matching(spark, files.join(targets.complete, f"{name}_*.parquet"))):
             rows = spark.read.parquet(*months)
-            output = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1).alias("output")
+            output = release.output_name().alias("output")
             listed.append(rows.groupBy(output).agg(*totals("complete", rows, F.col("output"))).drop("output"))
     return stack(listed)
 

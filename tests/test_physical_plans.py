@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatledger.events import Events
 from chatledger.jobs.extraction import select_months
+from chatledger.jobs.release import package
 from chatledger.months import Months
 from chatledger.operators.joins import flag_keys_in
 from chatledger.plans import moderation, revenue, statistics
@@ -14,6 +15,7 @@ from chatledger.plans.normalize import normalize_chats
 from chatledger.plans.standard import Privacy, reidentification_risk, standard_chats
 from chatledger.session import session_settings
 from chatledger.sources.editions import complete_edition
+from tests.builders import frame, tuples
 
 # Makes a few megabytes behave like a table that is too large to broadcast or to merge into one task.
 AS_IF_LARGE = {
@@ -96,3 +98,13 @@ def test_a_join_splits_a_key_that_holds_a_third_of_the_rows(spark, plan_of):
         assert flagged.toArrow()["found"].to_numpy().sum() == 20_006
 
     assert "skew=true" in plan_of(flagged)
+
+
+def test_a_package_is_listed_without_a_regular_expression_per_row(spark, tmp_path, plan_of):
+    table = complete_edition(spark, tmp_path / "store")["chats"]
+    table.append(frame(spark, table.schema, [{"channelId": channel, "period": "2022-05"} for channel in "AAB"]))
+
+    listed = package({"chats": table}, str(tmp_path / "download"))
+
+    assert "regexp" not in plan_of(listed)
+    assert tuples(listed) == [("chats_2022-05.parquet", 3, 2)]
