@@ -3,6 +3,7 @@
 import random
 import string
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
 from unittest import mock
@@ -25,11 +26,15 @@ def with_shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> tuple
     def shuffle_files() -> set[Path]:
         return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
-    earlier, size = shuffle_files(), 0
+    earlier, sizes, finished = shuffle_files(), {}, False
     keeping_files = mock.patch("chatledger.workspace._FREE_SHUFFLES", {})
-    with keeping_files, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = job()
-    for file in shuffle_files() - earlier:
-        with suppress(FileNotFoundError):
-            size += file.stat().st_size
-    return result, size
+    as_if_large = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with keeping_files, as_if_large, ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        # Spark removes spent shuffles at any garbage collection, so they are measured while the job runs.
+        while not finished:
+            finished = bool(wait([running], timeout=0.05).done)
+            for file in shuffle_files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+    return running.result(), sum(sizes.values())
