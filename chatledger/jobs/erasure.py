@@ -2,30 +2,35 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.functions.privacy import pseudonym, secret
 from chatledger.functions.times import period_or_undated
 from chatledger.jobs.publication import consistent_privacy
-from chatledger.operators.joins import with_keys_in, without_keys_in
+from chatledger.operators.joins import flag_keys_in, stack, with_keys_in, without_keys_in
 from chatledger.plans import revenue, statistics
 from chatledger.plans.standard import Privacy
 from chatledger.session import write_together
 from chatledger.sources.editions import Edition, Folders, open_editions
 from chatledger.sources.tables import MonthlyTable, Table, balanced_by_month
-from chatledger.workspace import Steps
+from chatledger.workspace import Steps, materialize
 
+PERSONAL_TABLES = ("chats", "superchats", "ban_events")
 _VIEWER = ["authorChannelId"]
-_PERSONAL_TABLES = ("chats", "superchats", "ban_events")
 
 
-def erase_viewers(folders: Folders, requests: DataFrame, rates: DataFrame, privacy: Privacy) -> None:
+def erase_viewers(
+    folders: Folders, requests: DataFrame, rates: DataFrame, privacy: Privacy, **totals: Column
+) -> DataFrame:
     """Remove the chats, payments and bans of each requested ``authorChannelId``, and recount without them.
 
     Only the months that hold such a viewer are rewritten. The Complete edition goes last, as it shows
     which statistics are affected, so a run that was stopped is finished by running it again. The export,
     the staging folder and the quarantine are no editions and keep their rows.
+
+    Returns each ``edition``, ``tableName`` and ``period`` ('all' for a log) that was searched, and whether it
+    was ``affected``. ``totals`` aggregate the ``authorChannelId`` of the rows it had, in the same pass.
     """
     spark = requests.sparkSession
     editions = open_editions(spark, folders, privacy.linkable)
@@ -33,22 +38,42 @@ def erase_viewers(folders: Folders, requests: DataFrame, rates: DataFrame, priva
     with consistent_privacy(spark, folders, privacy, rewrites_all=False), Steps(spark) as steps:
         viewers = steps.store(requests.select(*_VIEWER).dropna().distinct())
         pseudonyms = steps.store(viewers.select(pseudonym(*_VIEWER, secret(spark, privacy.salt))).toDF(*_VIEWER))
-        affected = _affected_months(complete, viewers)
+        searched = materialize(_search(editions, {"complete": viewers, "standard": pseudonyms}, totals))
+        affected = _affected_months(searched)
         derived = [
-            *_recounts(complete, editions["elements"], affected, viewers, rates),
-            *_removals(standard, _affected_months(standard, pseudonyms), pseudonyms),
+            *_recounts(complete, editions["elements"], affected["complete"], viewers, rates),
+            *_removals(standard, affected["standard"], pseudonyms),
         ]
         write_together(spark, derived)
-        write_together(spark, _removals(complete, affected, viewers))
+        write_together(spark, _removals(complete, affected["complete"], viewers))
+    return searched
+
+
+def _search(editions: dict[str, Edition], wanted: dict[str, DataFrame], totals: dict[str, Column]) -> DataFrame:
+    """Each edition is searched for itself, since one may hold a viewer in a month where the other doesn't."""
+
+    def listed(edition: str, name: str) -> DataFrame:
+        table = editions[edition][name]
+        period = F.col("period") if "period" in table.schema else F.lit("all")
+        return table.read().select(F.lit(name).alias("tableName"), period.alias("period"), *_VIEWER)
+
+    def searched(edition: str) -> DataFrame:
+        rows = stack(listed(edition, name) for name in PERSONAL_TABLES)
+        return (
+            flag_keys_in(rows, wanted[edition], _VIEWER, "wanted")
+            .groupBy("tableName", "period")
+            .agg(F.bool_or("wanted").alias("affected"), *[total.alias(name) for name, total in totals.items()])
+            .select(F.lit(edition).alias("edition"), "*")
+        )
 
+    return stack(map(searched, wanted))
 
-def _affected_months(edition: Edition, viewers: DataFrame) -> dict[str, set[str]]:
-    def months(table: Table) -> set[str]:
-        period = F.col("period") if "period" in table.schema else period_or_undated("timestamp")
-        return _values(with_keys_in(table.read(), viewers, _VIEWER).select(period))
 
-    searches = [partial(months, edition[name]) for name in _PERSONAL_TABLES]
-    return dict(zip(_PERSONAL_TABLES, write_together(viewers.sparkSession, searches)))
+def _affected_months(searched: DataFrame) -> dict[str, dict[str, set[str]]]:
+    affected = {edition: {name: set() for name in PERSONAL_TABLES} for edition in ("complete", "standard")}
+    for row in searched.where("affected").collect():
+        affected[row.edition][row.tableName].add(row.period)
+    return affected
 
 
 def _removals(edition: Edition, affected: dict[str, set[str]], viewers: DataFrame) -> list[partial]:
@@ -67,7 +92,9 @@ def _recounts(
     def published(name: str) -> set[str]:
         return _values(elements[name].read().select("period"))
 
-    chatted = (affected["chats"] | affected["ban_events"]) & published("chat_stats")
+    erased_bans = with_keys_in(complete["ban_events"].read(), viewers, _VIEWER)
+    banned = _values(erased_bans.select(period_or_undated("timestamp"))) if affected["ban_events"] else set()
+    chatted = (affected["chats"] | banned) & published("chat_stats")
     chats, bans = (_remaining(complete[name], viewers, chatted) for name in ("chats", "ban_events"))
     chat_stats = statistics.chat_stats(chats, bans, complete["deletion_events"].read())
     paid = affected["superchats"] & published("superchat_stats")

@@ -155,16 +155,23 @@ def erase_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     export, folders = Export(spark, data_dir), scratch_dataset(spark)
     build.build_dataset(export, folders, _PRIVACY)
     editions, place = open_editions(spark, folders), ["edition", "tableName", "period"]
-    before = materialize(_census(editions).toDF(*place, "rowsBefore", "viewersBefore"))
-    erasure.erase_viewers(folders, export.read("erasure_requests"), export.read("exchange_rates"), _PRIVACY)
-    after = _census(editions).toDF(*place, "rowsAfter", "viewersAfter")
-    return before.join(after, place, "left").select(
-        *place,
-        "rowsBefore",
-        F.coalesce("rowsAfter", F.lit(0)).alias("rowsAfter"),
-        "viewersBefore",
-        F.when(F.col("viewersBefore").isNotNull(), F.coalesce("viewersAfter", F.lit(0))).alias("viewersAfter"),
+    # The erasure counts the tables that name viewers while it searches them.
+    counts = {"rowsBefore": F.count("*"), "viewersBefore": F.count_distinct("authorChannelId")}
+    others = materialize(_census(editions, ~F.col("tableName").isin(*erasure.PERSONAL_TABLES)).toDF(*place, *counts))
+    searched = erasure.erase_viewers(
+        folders, export.read("erasure_requests"), export.read("exchange_rates"), _PRIVACY, **counts
     )
+    # Files that it left untouched aren't read again.
+    affected = ["/".join(row) for row in searched.where("affected").select(*place).collect()]
+    changed = F.concat_ws("/", *place).isin(affected) | F.col("tableName").isin("chat_stats", "superchat_stats")
+    after = _census(editions, changed).toDF(*place, "rowsAfter", "viewersAfter")
+
+    def afterwards(count: str) -> Column:
+        recounted = F.coalesce(f"{count}After", F.lit(0))
+        return F.when(changed, recounted).otherwise(F.col(f"{count}Before")).alias(f"{count}After")
+
+    both = stack([searched, others]).join(after, place, "left")
+    return both.select(*place, "rowsBefore", afterwards("rows"), "viewersBefore", afterwards("viewers"))
 
 
 def after_erasure(sql: str) -> str:
@@ -235,8 +242,8 @@ DIFF_RELEASES_SQL = f"""
 """
 
 
-def _census(editions: dict[str, Edition]) -> DataFrame:
-    """The rows and viewers of each edition, table and month."""
+def _census(editions: dict[str, Edition], chosen: Column) -> DataFrame:
+    """The rows and viewers of each ``chosen`` edition, table and month; other event files aren't read."""
     people = {stats: F.col(column) for stats, _, column in _COUNTED_IN.values()}
     listed = stack(
         table.read().select(
@@ -250,4 +257,4 @@ def _census(editions: dict[str, Edition]) -> DataFrame:
         for name, table in tables.items()
     )
     viewers = F.coalesce(F.sum("people"), F.nullifzero(F.count_distinct("authorChannelId")))
-    return listed.groupBy("edition", "tableName", "period").agg(F.count("*"), viewers)
+    return listed.where(chosen).groupBy("edition", "tableName", "period").agg(F.count("*"), viewers)

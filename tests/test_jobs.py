@@ -17,11 +17,13 @@ from chatledger.jobs.incremental import ChatStatsStore
 from chatledger.jobs.release import ReleaseError, reconcile
 from chatledger.months import Months
 from chatledger.plans.standard import STANDARD_FORMS, Privacy
+from chatledger.queries import releases
 from chatledger.sources.editions import Folders, channel_history, open_editions, quarantine_table
 from chatledger.sources.export import Export
 from chatledger.sources.monthly_files import stored_months
 from tests.builders import at, ban, chat, data_files, deletion, frame, superchat, tuples, write_export
-from tests.traffic import made_up_texts, with_shuffled_bytes
+from tests.comparison import assert_matches_sql
+from tests.traffic import made_up_texts, with_rows_read, with_shuffled_bytes
 
 # Salts made up for the tests.
 PRIVACY, OTHER_PRIVACY = Privacy("pepper-and-thyme"), Privacy("sage-and-onion")
@@ -357,6 +359,48 @@ def test_an_erasure_that_was_stopped_is_finished_and_leaves_no_trace(spark, expo
     assert data_files(f"{folders.complete}/chats.parquet/period=2022-06") == june
 
 
+def test_an_erasure_and_its_report_read_an_untouched_month_once_per_edition(spark, folders, tmp_path):
+    bystanders = [chat(timestamp=JUNE) for _ in range(2000)]
+    folder = write_export(
+        tmp_path / "export",
+        raw_chats=[chat(timestamp=MAY, **PERSONAL), chat(timestamp=MAY), *bystanders],
+        erasure_requests=[(0, "private-id")],
+    )
+
+    _, building = with_rows_read(spark, lambda: build_dataset(Export(spark, folder), folders, PRIVACY))
+    report, in_all = with_rows_read(spark, lambda: tuples(releases.erase_viewers(spark, folder)))
+
+    assert ("standard", "chats", "2022-05", 2, 1, 2, 1) in report
+    assert ("standard", "chats", "2022-06", 2000, 2000, 1, 1) in report
+    assert 2 * len(bystanders) <= in_all - building < 3 * len(bystanders)
+
+
+@pytest.mark.parametrize("requested", [[], [None, "unknown"], ["private-id", "private-id", None, "undated", "U1"]])
+def test_an_erasure_reports_repeated_undated_and_emptied_rows(spark, tmp_path, requested):
+    repeated = chat(timestamp=MAY, **PERSONAL)
+    folder = write_export(
+        tmp_path / "export",
+        raw_chats=[repeated, repeated, chat(timestamp=JUNE), chat(authorChannelId=None)],
+        raw_superchats=[superchat(timestamp=JUNE, **PERSONAL)],
+        raw_bans=[ban("private-id", timestamp=JUNE), ban("undated", timestamp=None), ban("u1"), ban(None)],
+        raw_deletions=[deletion("c1")],
+        erasure_requests=list(enumerate(requested)),
+    )
+    assert_matches_sql(releases.erase_viewers(spark, folder), releases.ERASE_VIEWERS_SQL, folder)
+
+
+def test_an_erasure_reaches_a_month_that_only_the_standard_edition_still_holds(spark, export, folders):
+    build_dataset(export, folders, PRIVACY)
+    editions, requests = open_editions(spark, folders), frame(spark, "authorChannelId string", [("private-id",)])
+    chats = editions["complete"]["chats"]
+    chats.replace(chats.read(Months("2022-06")))
+
+    searched = erase_viewers(folders, requests, export.read("exchange_rates"), PRIVACY)
+
+    assert tuples(editions["standard"]["chats"].read(), "period") == [("2022-06",)]
+    assert tuples(searched.where("affected AND tableName = 'chats'")) == [("standard", "chats", "2022-05", True)]
+
+
 def test_a_package_follows_its_edition_and_can_be_published_from(spark, export, folders, tmp_path):
     build_dataset(export, folders, PRIVACY)
     editions, targets = open_editions(spark, folders), Folders.under(str(tmp_path / "package"))

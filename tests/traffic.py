@@ -1,4 +1,4 @@
-"""Measuring how much a job shuffles, and bulky text to send through it."""
+"""Measuring how much a job reads and shuffles, and bulky text to send through it."""
 
 import random
 import string
@@ -19,6 +19,16 @@ def made_up_texts(count: int, length: int) -> list[str]:
     return ["".join(dice.choices(string.ascii_lowercase + " " * 4, k=length)) for _ in range(count)]
 
 
+def with_rows_read(spark: SparkSession, job: Callable[[], object]) -> tuple[object, int]:
+    """A job's result and the number of rows that its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    result = job()
+    context.listenerBus().waitUntilEmpty()
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    return result, sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def with_shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> tuple[object, int]:
     """A job's result and the size of its shuffle files, when no table is small enough to be broadcast unasked."""
     folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
