stream_flood_alerts: compare a batch with history only where they meet

Symptom: Each batch was read back four times after it was logged, and was joined with itself to find the viewers who repeat a text.
Evidence: On 2M chats the job read 14.9M rows, and the step with that join wrote 123 of the 132 MB shuffled, although new posts always match themselves.
Fix: New posts are counted directly. Only those in or beside a period that earlier batches wrote to, which the log's folders show, are scanned for their times and joined with earlier posts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 936 -> 787 s, shuffle 1.38 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.49 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3014 -> 2405 s, shuffle 8.24 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 24.89 -> 21.19 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 928 -> 847 s, shuffle 1.39 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 3.46 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -60,6 +60,11 @@ class LoadLog:
         paths = files.matching(self.spark, files.join(self.path, "period=*", f"load={load}"))
         return [path.split("/")[-2].removeprefix("period=") for path in paths]
 
+    def begun(self, periods: Iterable[str], before: int) -> set[str]:
+        """Those of the given periods that hold rows of earlier loads."""
+        compacted, loads = self._live(sorted(periods), before)
+        return {*compacted, *loads}
+
     def read(self, periods: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows and their ``load``, optionally of some periods or earlier loads only."""
         compacted, loads = self._live(self.periods() if periods is None else sorted(periods), before)

@@ -6,6 +6,7 @@ of chat, so it is kept in Parquet logs and not as streaming state. The logs have
 """
 
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,13 +109,16 @@ class LiveFloodAlerts:
         """Log a batch, and append an alert for each flood that it takes part in."""
         self.posts.write(posts, batch)
         new = self.posts.read_load(batch)
-        nearby = _Vicinity(new, self.width, self.partition).read(self.posts, before=batch + 1)
-        nearby, new = (rows.withColumn("thread", F.xxhash64(*_THREAD)) for rows in (nearby, new))
+        bordering = new.where(F.col("period").isin(self._bordering_periods(batch)))
+        earlier = _Vicinity(bordering, self.width, self.partition).read(self.posts, before=batch)
+        new, bordering, earlier = (
+            rows.withColumn("thread", F.xxhash64(*_THREAD)) for rows in (new, bordering, earlier)
+        )
         # Few viewers repeat themselves at all. Finding those shuffles only hashes, and the sieve keeps
         # the texts of nearly all others out of the join.
-        posted = with_keys_in(nearby, new, ["thread"]).groupBy("thread").count()
+        posted = stack([new, with_keys_in(earlier, bordering, ["thread"])]).groupBy("thread").count()
         with cached(posted.where(F.col("count") >= self.repeats)) as suspects:
-            likely, _ = sieve(nearby, suspects, ["thread"])
+            likely, _ = sieve(stack([new, earlier]), suspects, ["thread"])
             related = lookup_join(likely, suspects, ["thread"], "left_semi")
             self.alerts.write(first_burst(related, list(_THREAD), "id", self.repeats, self.width), batch)
 
@@ -122,6 +126,16 @@ class LiveFloodAlerts:
         """When each flood first crossed the line; a late chat can move that earlier."""
         return self.alerts.read().groupBy(*_THREAD).agg(F.min("timestamp").alias("alertAt"))
 
+    def _bordering_periods(self, batch: int) -> list[str]:
+        """The periods in which a batch may continue earlier posts. The log's folders tell, without a scan."""
+        reach = ceil(self.width / self.partition)
+        around = {
+            period: {str(int(period) + step) for step in range(-reach, reach + 1)}
+            for period in self.posts.periods(batch)
+        }
+        begun = self.posts.begun(set().union(*around.values()), before=batch)
+        return [period for period, neighbours in around.items() if neighbours & begun]
+
 
 class _Vicinity:
     """The time within ``reach`` milliseconds of some events: its ``periods``, and a filter for it."""

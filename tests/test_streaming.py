@@ -23,7 +23,7 @@ from chatledger.streaming.runner import Runner, await_all
 from chatledger.streaming.statistics import LiveChatStats
 from tests.builders import at, ban, chat, deletion, frame, superchat, tuples
 from tests.comparison import run_sql
-from tests.traffic import made_up_texts, with_shuffled_bytes
+from tests.traffic import made_up_texts, with_rows_read, with_shuffled_bytes
 
 NEW_MONTH = "2022-04-01 00:00:00"
 
@@ -179,6 +179,43 @@ def test_the_flood_feed_shuffles_only_repeated_texts(spark, output):
     assert shuffled < sum(map(len, texts)) / 4
 
 
+def test_the_flood_feed_reads_the_posts_of_a_new_day_back_only_twice(spark, output):
+    feed, today = LiveFloodAlerts(spark, output), int(at().timestamp()) * SECOND // DAY
+    spam = [("u1", "v1", "spam", f"s{n}", at(ms=-7 * DAY), str(today - 7)) for n in range(5)]
+    fresh = [("u1", "v1", text, f"c{n}", at(), str(today)) for n, text in enumerate(made_up_texts(1000, 20))]
+
+    feed.add(frame(spark, feed.posts.schema, spam[:4]), 0)
+    _, read = with_rows_read(spark, lambda: feed.add(frame(spark, feed.posts.schema, fresh + spam[4:]), 1))
+
+    assert tuples(feed.read()) == [("u1", "v1", "spam", at(ms=-7 * DAY))]
+    assert 2 * len(fresh) <= read < 3 * len(fresh)
+
+
+@pytest.mark.parametrize("partition", [DAY, 20 * SECOND])
+def test_a_flood_is_found_across_periods_in_either_order_among_odd_chats(spark, collector, output, partition):
+    feed = LiveFloodAlerts(spark, output, partition=partition)
+    feed.posts = replace(feed.posts, compact_after=1)
+    before, after = at(NEW_MONTH, -MINUTE + SECOND), at(NEW_MONTH, SECOND)
+    early = [chat(message="onward", timestamp=before) for _ in range(4)]
+    late = [chat(message="back", timestamp=at(NEW_MONTH, 9 * DAY + SECOND)) for _ in range(4)]
+    copies = [chat(message="copied", timestamp=before)] * 5
+    odd = [{"message": None}, {"message": " "}, {"authorChannelId": None}, {"id": None}, {"timestamp": None}]
+
+    collector.deliver(feed.start, raw_chats=early + late + copies + [chat(**fields) for fields in odd * 5])
+    collector.deliver(feed.start, raw_chats=[chat(message=None)])
+    assert feed.read().isEmpty()
+
+    collector.deliver(
+        feed.start,
+        raw_chats=[
+            chat(message="onward", timestamp=after),
+            chat(message="back", timestamp=at(NEW_MONTH, 9 * DAY - MINUTE + SECOND)),
+        ],
+    )
+    collector.deliver(feed.start, raw_chats=copies)
+    assert tuples(feed.read(), "text", "alertAt") == [("back", late[0]["timestamp"]), ("onward", after)]
+
+
 @pytest.mark.parametrize("live", [LiveSessions, LiveFloodAlerts, LiveDeletedChats])
 def test_a_few_late_rows_reread_only_their_own_days(spark, collector, output, monkeypatch, live):
     days = [at(ms=number * DAY) for number in range(12)]
