@@ -1,6 +1,6 @@
 """Starting streaming queries with their checkpoints, triggers and sinks."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,13 @@ from chatledger.sources import files
 from chatledger.sources.loads import KeyedTable
 from chatledger.sources.tables import MonthlyTable
 
+_CHANGE_LOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 # State that never expires outgrows the heap, so it is kept on disk unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _CHANGE_LOGS: "true",
 }
 
 
@@ -36,7 +37,10 @@ class Runner:
     def append(self, name: str, rows: DataFrame, table: MonthlyTable) -> StreamingQuery:
         """Append every row exactly once. Batch jobs must not write to the same table."""
         writer = rows.select(*table.schema).writeStream.format("parquet").partitionBy("period")
-        return self._start(rows.sparkSession, name, writer.option("path", table.path))
+        # Change logs make commits quick, but a start must insert all their keys into the state again. A job that
+        # stops after each delivery therefore saves the state's own new files, which the next start just opens.
+        defaults = _STATE_DEFAULTS if self.interval else {**_STATE_DEFAULTS, _CHANGE_LOGS: "false"}
+        return self._start(rows.sparkSession, name, writer.option("path", table.path), defaults)
 
     def upsert(self, name: str, aggregates: DataFrame, table: KeyedTable) -> StreamingQuery:
         """After each batch, store the rows of a running aggregation that it touched."""
@@ -55,10 +59,12 @@ class Runner:
         """Pass on each batch with its number. After a failure the last batch may come again."""
         return self._start(rows.sparkSession, name, rows.writeStream.foreachBatch(handle))
 
-    def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(
+        self, spark: SparkSession, name: str, writer: DataStreamWriter, defaults: Mapping[str, str] = _STATE_DEFAULTS
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", files.join(self.checkpoints, name))
-        state = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        state = {key: spark.conf.get(key, value) for key, value in defaults.items()}
         if self.state_partitions:
             state["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts.

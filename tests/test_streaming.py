@@ -13,11 +13,12 @@ from chatledger.plans.standard import Privacy
 from chatledger.queries.extraction import EXTRACT_CHATS_SQL
 from chatledger.queries.streams import stream_dedupe_chats
 from chatledger.schemas import RAW_TABLES
+from chatledger.session import session_settings
 from chatledger.sources.editions import Folders, open_editions, quarantine_table
 from chatledger.sources.loads import LoadLog
 from chatledger.streaming.activity import LiveChatRate, LiveMemberships, LiveSessions
 from chatledger.streaming.inbox import Inbox, Job
-from chatledger.streaming.ingest import ingest_and_publish
+from chatledger.streaming.ingest import ingest, ingest_and_publish
 from chatledger.streaming.moderation import LiveDeletedChats, LiveFloodAlerts
 from chatledger.streaming.runner import Runner, await_all
 from chatledger.streaming.statistics import LiveChatStats
@@ -70,6 +71,42 @@ def test_each_chat_is_passed_on_once_as_one_of_its_copies(spark, awkward_dir):
     assert all(row in known for row in passed.to_pylist())
 
 
+def test_a_restart_opens_the_seen_ids_without_inserting_them_again(spark, collector, output):
+    folders, started = Folders.under(output), []
+
+    def job(inbox, runner):
+        started[:] = ingest(inbox, runner, folders, "chats", unique_ids=True)
+        return started
+
+    collector.deliver(job, raw_chats=[chat(id="a"), chat(id="b")])
+    collector.deliver(job, raw_chats=[chat(id="a"), chat(id="c")])
+
+    [state] = started[0].lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (3, 1)
+    assert state.customMetrics["rocksdbNumReplayChangelogFiles"] == 0
+
+
+@pytest.mark.parametrize("change_logs", ["true", "false"])
+def test_seen_ids_outlast_odd_chats_a_crash_and_a_change_of_checkpoint_form(spark, collector, output, change_logs):
+    folders = Folders.under(output)
+    job = partial(ingest, folders=folders, collection="chats", unique_ids=True)
+    repeated, nameless = chat(id="a"), chat(id=None)
+    setting = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": change_logs}
+
+    with session_settings(spark, setting):
+        collector.deliver(job, raw_chats=[repeated, repeated, nameless, nameless, chat(id="b", message=None)])
+    collector.deliver(job, raw_chats=[repeated, chat(id="b"), chat(id="", message="")])
+    collector.crash_and_restart(job)
+    collector.deliver(job, raw_chats=[])
+    with session_settings(spark, setting):
+        collector.deliver(job, raw_chats=[chat(id=name) for name in ("a", "b", "", "A")])
+
+    passed = open_editions(spark, folders)["complete"]["chats"].read()
+    assert tuples(passed, "id", "body") == [("", ""), ("A", "hi"), ("a", "hi"), ("b", "hi")]
+    rejects = quarantine_table(spark, folders.quarantine, "raw_chats").read()
+    assert tuples(rejects, "reason") == [("missing_field",), ("missing_field",), ("no_message",)]
+
+
 def test_when_one_query_of_a_running_job_fails_the_others_stop(spark, collector, output):
     def fail(rows, batch):
         raise RuntimeError("made-up failure")
