@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.functions.privacy import pseudonym, secret
@@ -21,7 +21,7 @@ _VIEWER = ["authorChannelId"]
 
 
 def erase_viewers(
-    folders: Folders, requests: DataFrame, rates: DataFrame, privacy: Privacy, **totals: Column
+    folders: Folders, requests: DataFrame, rates: DataFrame, privacy: Privacy, count_all: bool = False
 ) -> DataFrame:
     """Remove the chats, payments and bans of each requested ``authorChannelId``, and recount without them.
 
@@ -29,8 +29,8 @@ def erase_viewers(
     which statistics are affected, so a run that was stopped is finished by running it again. The export,
     the staging folder and the quarantine are no editions and keep their rows.
 
-    Returns each ``edition``, ``tableName`` and ``period`` ('all' for a log) that was searched, and whether it
-    was ``affected``. ``totals`` aggregate the ``authorChannelId`` of the rows it had, in the same pass.
+    Returns each ``edition``, ``tableName`` and ``period`` ('all' for a log) that was ``affected``, with the
+    erased ``rows`` and ``viewers``. With ``count_all``, the same pass counts all that each one held, affected or not.
     """
     spark = requests.sparkSession
     editions = open_editions(spark, folders, privacy.linkable)
@@ -38,7 +38,7 @@ def erase_viewers(
     with consistent_privacy(spark, folders, privacy, rewrites_all=False), Steps(spark) as steps:
         viewers = steps.store(requests.select(*_VIEWER).dropna().distinct())
         pseudonyms = steps.store(viewers.select(pseudonym(*_VIEWER, secret(spark, privacy.salt))).toDF(*_VIEWER))
-        searched = materialize(_search(editions, {"complete": viewers, "standard": pseudonyms}, totals))
+        searched = materialize(_search(editions, {"complete": viewers, "standard": pseudonyms}, count_all))
         affected = _affected_months(searched)
         derived = [
             *_recounts(complete, editions["elements"], affected["complete"], viewers, rates),
@@ -49,7 +49,7 @@ def erase_viewers(
     return searched
 
 
-def _search(editions: dict[str, Edition], wanted: dict[str, DataFrame], totals: dict[str, Column]) -> DataFrame:
+def _search(editions: dict[str, Edition], wanted: dict[str, DataFrame], count_all: bool) -> DataFrame:
     """Each edition is searched for itself, since one may hold a viewer in a month where the other doesn't."""
 
     def listed(edition: str, name: str) -> DataFrame:
@@ -59,10 +59,14 @@ def _search(editions: dict[str, Edition], wanted: dict[str, DataFrame], totals:
 
     def searched(edition: str) -> DataFrame:
         rows = stack(listed(edition, name) for name in PERSONAL_TABLES)
+        if not count_all:
+            rows = with_keys_in(rows, wanted[edition], _VIEWER)
+        # Tallied first, even the busiest viewer brings only one row a month to the join.
+        tallies = rows.groupBy("tableName", "period", *_VIEWER).count()
         return (
-            flag_keys_in(rows, wanted[edition], _VIEWER, "wanted")
+            flag_keys_in(tallies, wanted[edition], _VIEWER, "wanted")
             .groupBy("tableName", "period")
-            .agg(F.bool_or("wanted").alias("affected"), *[total.alias(name) for name, total in totals.items()])
+            .agg(F.bool_or("wanted").alias("affected"), F.sum("count").alias("rows"), F.count("*").alias("viewers"))
             .select(F.lit(edition).alias("edition"), "*")
         )
 

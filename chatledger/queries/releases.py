@@ -156,11 +156,11 @@ def erase_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     build.build_dataset(export, folders, _PRIVACY)
     editions, place = open_editions(spark, folders), ["edition", "tableName", "period"]
     # The erasure counts the tables that name viewers while it searches them.
-    counts = {"rowsBefore": F.count("*"), "viewersBefore": F.count_distinct("authorChannelId")}
+    counts = ["rowsBefore", "viewersBefore"]
     others = materialize(_census(editions, ~F.col("tableName").isin(*erasure.PERSONAL_TABLES)).toDF(*place, *counts))
     searched = erasure.erase_viewers(
-        folders, export.read("erasure_requests"), export.read("exchange_rates"), _PRIVACY, **counts
-    )
+        folders, export.read("erasure_requests"), export.read("exchange_rates"), _PRIVACY, count_all=True
+    ).toDF(*place, "affected", *counts)
     # Files that it left untouched aren't read again.
     affected = ["/".join(row) for row in searched.where("affected").select(*place).collect()]
     changed = F.concat_ws("/", *place).isin(affected) | F.col("tableName").isin("chat_stats", "superchat_stats")

@@ -398,7 +398,18 @@ def test_an_erasure_reaches_a_month_that_only_the_standard_edition_still_holds(s
     searched = erase_viewers(folders, requests, export.read("exchange_rates"), PRIVACY)
 
     assert tuples(editions["standard"]["chats"].read(), "period") == [("2022-06",)]
-    assert tuples(searched.where("affected AND tableName = 'chats'")) == [("standard", "chats", "2022-05", True)]
+    assert tuples(searched.where("tableName = 'chats'")) == [("standard", "chats", "2022-05", True, 1, 1)]
+
+
+def test_counting_during_an_erasure_does_not_shuffle_each_chat_of_a_busy_viewer(spark, folders, tmp_path):
+    export = Export(spark, write_export(tmp_path / "export", raw_chats=[chat() for _ in range(100_000)]))
+    build_dataset(export, folders, PRIVACY)
+    inputs = frame(spark, "authorChannelId string", [("unknown",)]), export.read("exchange_rates"), PRIVACY
+
+    searched, shuffled = with_shuffled_bytes(spark, lambda: erase_viewers(folders, *inputs, count_all=True))
+
+    assert tuples(searched, "affected", "rows", "viewers") == [(False, 100_000, 1)] * 2
+    assert shuffled < 10_000
 
 
 def test_a_package_follows_its_edition_and_can_be_published_from(spark, export, folders, tmp_path):
